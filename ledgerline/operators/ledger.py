@@ -1,0 +1,90 @@
+"""Bookings, routed by the size of their account.
+
+Nearly all accounts have a few dozen bookings, and one shuffle by customer serves every
+calculation on them. A collection account, though, can hold a third of the bank's rows. Such
+accounts are found up front and take a route that never brings one of them together in a task.
+Both routes give the same results, so it does no harm that sizes are only estimated.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+
+from ledgerline.functions.expressions import named
+from ledgerline.operators.lookup import join_lookup
+from ledgerline.settings import BUSY_ACCOUNT_ROWS, MAX_LOOKUP_ROWS
+from ledgerline.sources.schemas import ID
+from ledgerline.sources.scratch import materialize
+
+Step = Callable[[DataFrame], DataFrame]
+
+SAMPLES_PER_BUSY_ACCOUNT = 64
+SAMPLE_SEED = 29
+# Up to this many busy accounts are named in a filter, which reaches the file scan.
+MAX_NAMED_ACCOUNTS = 1_000
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """Rows of ordinary and of busy accounts. ``busy_rows`` estimates the latter's number."""
+
+    ordinary: DataFrame
+    busy: DataFrame | None = None
+    only_busy: Step | None = None
+    busy_rows: int = 0
+
+    @classmethod
+    def of(cls, transactions: DataFrame | Ledger) -> Ledger:
+        """Route ``transactions``, leaving out the rows that belong to no account."""
+        if isinstance(transactions, Ledger):
+            return transactions
+        spark = transactions.sparkSession
+        rows = transactions.where(f"{ID} IS NOT NULL")
+        limit = BUSY_ACCOUNT_ROWS.get(spark)
+        fraction = min(1.0, SAMPLES_PER_BUSY_ACCOUNT / limit)
+        sizes = (
+            rows.select(ID)
+            .sample(fraction, SAMPLE_SEED)
+            .groupBy(ID)
+            .agg(*named(bookings=f"bigint(count(*) / {fraction!r}D)"))
+            .where(f"bookings > {limit}")
+        )
+        most = min(MAX_NAMED_ACCOUNTS, MAX_LOOKUP_ROWS.get(spark))
+        found = dict(sizes.take(most + 1))
+        if not found:
+            return cls(rows)
+        if len(found) <= most:
+            is_busy = f"{ID} IN ({', '.join(f'{account}L' for account in found)})"
+            return cls(
+                rows.where(f"NOT {is_busy}"),
+                rows.where(is_busy),
+                lambda table: table.where(is_busy),
+                sum(found.values()),
+            )
+        sizes = materialize(sizes)
+        accounts = sizes.select(ID)
+        return cls(
+            join_lookup(rows, accounts, [ID], "left_anti"),
+            join_lookup(rows, accounts, [ID], "left_semi"),
+            lambda table: table.join(accounts, ID, "left_semi"),
+            sizes.selectExpr("sum(bookings)").first()[0],
+        )
+
+    def each(self, ordinary: Step, busy: Step | None = None) -> Ledger:
+        """Apply a step to both routes, or a different one to the busy accounts."""
+        changed = None if self.busy is None else (busy or ordinary)(self.busy)
+        return replace(self, ordinary=ordinary(self.ordinary), busy=changed)
+
+    def join(self, per_account: DataFrame, how: str) -> Ledger:
+        """Join a table with one row per account. Busy accounts are joined where they lie."""
+        return self.each(
+            lambda rows: rows.join(per_account, ID, how),
+            lambda rows: join_lookup(rows, self.only_busy(per_account), [ID], how),
+        )
+
+    def rows(self) -> DataFrame:
+        """Both routes as one table."""
+        return self.ordinary if self.busy is None else self.ordinary.unionByName(self.busy)

@@ -1,0 +1,26 @@
+"""Joining a lookup table to rows in which one key may be very frequent."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerline.settings import MAX_LOOKUP_ROWS
+
+MAX_LOOKUP_BYTES = 32 * 2**20
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join ``lookup`` to ``rows`` without sending a frequent key to a single task.
+
+    The lookup is measured first and broadcast only if it is small. A larger one is shuffled, and
+    the rebalance after the join leaves adaptive execution free to split the frequent keys.
+    """
+    spark = rows.sparkSession
+    limit = MAX_LOOKUP_ROWS.get(spark)
+    head = lookup.limit(limit + 1).toArrow()
+    if head.num_rows <= limit and head.nbytes <= MAX_LOOKUP_BYTES:
+        return rows.join(F.broadcast(spark.createDataFrame(head, lookup.schema)), list(keys), how)
+    return rows.join(lookup, list(keys), how).hint("rebalance")

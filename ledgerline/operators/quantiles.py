@@ -1,0 +1,72 @@
+"""Exact percentiles of groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from ledgerline.functions.expressions import EARLIER, SO_FAR, WHOLE, double, named
+from ledgerline.operators.slices import Slices
+
+
+def exact_percentiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    fractions: Mapping[str, float],
+    *,
+    weight: str = "1",
+    interpolate: bool = True,
+    size: int | None = None,
+) -> DataFrame:
+    """One row per group with a non-null value, and one column per named fraction.
+
+    A percentile lies at position ``(n - 1) * fraction`` of the sorted values, counted from 0.
+    Between two values it is interpolated, or else the lower one. ``weight`` says how many values
+    a row stands for.
+
+    Spark's own ``percentile`` holds a group's values in one task's memory. Here the values are
+    counted per slice, and only the slices that hold a wanted position are shuffled and sorted.
+    ``rows`` is read several times, so it should be stored or cheap.
+    """
+    values = rows.where(f"{column} IS NOT NULL").selectExpr(*keys, column, f"{weight} AS weight")
+    slices = Slices.plan(values, keys, [column], size)
+    positions = {name: f"((total - 1) * {double(share)})" for name, share in fractions.items()}
+    counts = (
+        _wanted_slices(slices.assign(values), slices, list(positions.values()))
+        .groupBy(*slices.partition, "below", "total", column)
+        .agg(*named(weight="sum(weight)"))
+    )
+    ranked = counts.selectExpr(
+        *keys,
+        f"double({column}) AS value",
+        f"below + sum(weight) {slices.over(SO_FAR)} AS through",
+        f"coalesce(total, sum(weight) {slices.over(WHOLE)}) AS total",
+    )
+
+    def value_at(position: str) -> str:
+        lower = f"min(if(through > floor({position}), value, NULL))"
+        upper = f"min(if(through > ceil({position}), value, NULL))"
+        return f"{lower} + ({upper} - {lower}) * ({position} % 1)" if interpolate else lower
+
+    picks = {name: value_at(position) for name, position in positions.items()}
+    return ranked.groupBy(*keys, "total").agg(*named(**picks)).drop("total")
+
+
+def _wanted_slices(values: DataFrame, slices: Slices, positions: Sequence[str]) -> DataFrame:
+    """Rows of the slices that reach a position, with the weight below their slice and in all."""
+    if not slices.cuts:
+        return values.selectExpr("*", "0L AS below", "bigint(NULL) AS total")
+    located = slices.hand_over(
+        values,
+        slices.per_slice(values, {"weight": "sum(weight)"}),
+        carried={
+            "earlier": f"sum(weight) {slices.across(EARLIER)}",
+            "so_far": f"sum(weight) {slices.across(SO_FAR)}",
+            "overall": f"sum(weight) {slices.across(WHOLE)}",
+        },
+        combined={"below": "coalesce(earlier, 0)", "reach": "so_far", "total": "overall"},
+    )
+    hits = [f"(below <= ceil({position}) AND reach > floor({position}))" for position in positions]
+    return located.where(" OR ".join(["total IS NULL", *hits]))

@@ -1,0 +1,37 @@
+"""Exact ranks within groups of any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ledgerline.functions.expressions import EARLIER, named
+from ledgerline.operators.slices import Slices
+from ledgerline.settings import task_slots
+
+
+def mean_ranks(rows: DataFrame, slices: Slices, row_id: str) -> DataFrame:
+    """Add each row's ``rank`` in its group, counted from 1. Tied rows share their mean rank.
+
+    A very frequent value always lies on a cut. Its rows all get one rank, which follows from the
+    slice's counts alone, so they are scattered by ``row_id`` instead of being sorted in one task.
+    """
+    order = ", ".join(slices.order)
+
+    def mean_rank(partition: list[str]) -> str:
+        window = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order})"
+        return f"(rank() {window} + count(*) {window}) / 2"
+
+    if not slices.cuts:
+        return rows.select("*", *named(rank=mean_rank(slices.partition)))
+    salt = f"if(on_cut, 1 + pmod(xxhash64({row_id}), {task_slots(rows.sparkSession)}), 0)"
+    sliced = slices.assign(rows).withColumn("on_cut", slices.starts_slice(rows))
+    ranked = sliced.select("*", *named(salt=salt)).select(
+        "*", *named(rank=mean_rank([*slices.partition, "salt"]))
+    )
+    return slices.hand_over(
+        ranked,
+        slices.per_slice(sliced, {"size": "count(*)", "tied": "count_if(on_cut)"}),
+        carried={"below": f"coalesce(sum(size) {slices.across(EARLIER)}, 0)", "ties": "tied"},
+        combined={"rank": "coalesce(below + if(on_cut, (ties + 1) / 2, ties + rank), rank)"},
+        also_where="tied > 0",
+    ).select(*rows.columns, "rank")

@@ -1,0 +1,45 @@
+"""Moving numbers between Arrow batches and numpy inside tasks."""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks, so executors need not install the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+ship_with_tasks(__name__)
+
+
+def dense_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """A column of equally long arrays as a matrix, with NaN for null."""
+    return batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+
+
+def cell_matrix(batch: pa.RecordBatch, field: str, width: int) -> np.ndarray:
+    """One field of gathered cells as a matrix with a column per series, NaN where none is."""
+    cells = batch.column(0)
+    flat = cells.flatten()
+    rows = np.repeat(np.arange(batch.num_rows), cells.value_lengths().to_numpy())
+    matrix = np.full((batch.num_rows, width), np.nan, order="F")
+    matrix[rows, flat.field("series").to_numpy()] = flat.field(field).to_numpy()
+    return matrix
+
+
+def pack(matrix: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Consecutive runs of a matrix's rows, each as one binary value, which shuffles cheaply."""
+    matrix = np.ascontiguousarray(matrix, dtype=np.float64)
+    offsets = np.append(starts, len(matrix)).astype(np.int32) * (matrix.shape[1] * matrix.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
+def unpack(blocks: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The matrix whose rows ``pack`` put into ``blocks``."""
+    return np.frombuffer(b"".join(blocks.to_pylist())).reshape(-1, width)

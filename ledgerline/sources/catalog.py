@@ -8,8 +8,7 @@ from dataclasses import dataclass, fields
 from pathlib import Path
 
 import yaml
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sources.revisions import RevisedTable
 from ledgerline.sources.schemas import BOOKING_KEY, ID, RAW_SCHEMAS, conform
@@ -106,30 +105,30 @@ class Catalog:
         """Read a dataset by path and format, even if it also has a table."""
         return self.spark.read.load(self.folder(name), self.entry(name).format)
 
-    def save(self, name: str, rows: DataFrame) -> int:
-        """Replace a dataset, whatever columns it had before. Returns the rows written."""
-        return self._write(name, rows, self.entry(name).table)
+    def save(self, name: str, rows: DataFrame) -> None:
+        """Replace a dataset, whatever columns it had before, and log its row count."""
+        self._write(name, rows, self.entry(name).table)
 
-    def save_folder(self, name: str, rows: DataFrame) -> int:
-        """Replace a dataset's folder, even if it also has a table. Returns the rows written."""
-        return self._write(name, rows, None)
+    def save_folder(self, name: str, rows: DataFrame) -> None:
+        """Replace a dataset's folder, even if it also has a table, and log its row count."""
+        self._write(name, rows, None)
 
     def revised(self, name: str) -> RevisedTable:
         """A dataset that is updated by upsert."""
         return RevisedTable(self.spark, self.folder(name), UPSERT_KEYS[name])
 
-    def _write(self, name: str, rows: DataFrame, table: str | None) -> int:
-        written = Observation()
-        counted = rows.observe(written, F.expr("count(*) AS row_count"))
-        writer = counted.write.format(self.entry(name).format).mode("overwrite")
+    def _write(self, name: str, rows: DataFrame, table: str | None) -> None:
+        writer = rows.write.format(self.entry(name).format).mode("overwrite")
         writer = writer.option("overwriteSchema", "true")
         if table:
             writer.saveAsTable(table, **self._location(table))
         else:
             writer.save(self.folder(name))
-        row_count = written.get["row_count"]
-        log.info("Saved %s: %d rows", name, row_count)
-        return row_count
+        # Counting what was stored reads only file footers. An Observation would be cheaper still,
+        # but in Spark 4.1 it leaves the session unable to apply freshly fitted MLlib models.
+        if log.isEnabledFor(logging.INFO):
+            stored = self.spark.table(table) if table else self.load_folder(name)
+            log.info("Saved %s: %d rows", name, stored.count())
 
     def _location(self, table: str) -> dict[str, str]:
         """Pin a session-catalog table to its usual folder.

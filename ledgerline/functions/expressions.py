@@ -6,9 +6,13 @@ JVM; built from ``Column`` operators it costs dozens, which adds seconds to ever
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Window frames.
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -19,11 +23,37 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
+def over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:
+    """An ``OVER`` clause."""
+    partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
+    return f"OVER ({partition_by} ORDER BY {', '.join(order)} {frame})"
+
+
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def double(value: float) -> str:
+def text(value: str) -> str:
+    """A string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def double(value: float | None) -> str:
     """A double literal. Spark reads a plain ``0.5`` as a decimal."""
-    return f"({float(value)!r}D)"
+    return "double(NULL)" if value is None else f"({float(value)!r}D)"
+
+
+def constant_array(values: Sequence, element_type: str) -> str:
+    """An array literal that stays a single node of the plan, however long it is."""
+    return f"from_json({text(json.dumps(list(values), default=str))}, 'array<{element_type}>')"
+
+
+def double_array(expressions: Iterable[str]) -> str:
+    """An array of expressions as doubles, which may be empty."""
+    return f"CAST(array({', '.join(expressions)}) AS array<double>)"
+
+
+def struct(**fields: str) -> str:
+    """A struct with one field per keyword."""
+    return f"named_struct({', '.join(f'{text(name)}, {sql}' for name, sql in fields.items())})"

@@ -8,7 +8,18 @@ def cents(amount: str) -> str:
     return f"bigint(rint({amount} * 100))"
 
 
+def money_sum(amount: str) -> str:
+    """The exact sum of the non-null amounts, or null without any."""
+    return f"sum({cents(amount)}) / 100"
+
+
+def money_mean(amount: str) -> str:
+    """The mean of the non-null amounts, from their sum in cents."""
+    return f"avg({cents(amount)}) / 100"
+
+
 def money_text(in_cents: str) -> str:
     """Cents as text with two decimals, no separators and no exponent."""
+    sign = f"if({in_cents} < 0, '-', '')"
     units, rest = f"abs({in_cents}) div 100", f"abs({in_cents}) % 100"
-    return f"concat(if({in_cents} < 0, '-', ''), string({units}), '.', lpad(string({rest}), 2, '0'))"
+    return f"concat({sign}, string({units}), '.', lpad(string({rest}), 2, '0'))"

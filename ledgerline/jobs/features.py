@@ -15,7 +15,7 @@ from ledgerline.operators.offers import OFFER_FEATURES
 from ledgerline.operators.tables import aggregate_to_rows, labelled_union
 from ledgerline.parameters import DEFAULTS, Parameters
 from ledgerline.selection.diagnostics import variances
-from ledgerline.selection.pruning import Selection, select_linear, select_thoroughly
+from ledgerline.selection.stages import Selection, select_linear, select_thoroughly
 from ledgerline.sources.catalog import Catalog
 from ledgerline.sources.schemas import BOOKING_KEY
 
@@ -29,20 +29,22 @@ def store_consolidated(
 ) -> DataFrame:
     """Store 'consolidated' from the stored prepared tables and the raw offers, and load it."""
     customers, bookings = catalog.load("prep_customer"), catalog.load("prep_transactions")
-    catalog.save("consolidated", consolidate(customers, bookings, catalog.load("loans"), parameters, wide))
+    table = consolidate(customers, bookings, catalog.load("loans"), parameters, wide)
+    catalog.save("consolidated", table)
     return catalog.load("consolidated")
 
 
 def build_features(catalog: Catalog, parameters: Parameters = DEFAULTS) -> Selection:
     """Store 'consolidated', and as 'features' its uncorrelated features with less skew."""
     table = encode_gender(store_consolidated(catalog, parameters))
-    selection = select_linear(table, _candidates(FEATURES, parameters), parameters.correlation_threshold)
+    candidates = _candidates(FEATURES, parameters)
+    selection = select_linear(table, candidates, parameters.correlation_threshold)
     catalog.save("features", selection.apply(table))
     return selection
 
 
 def build_wide_features(catalog: Catalog, parameters: Parameters = DEFAULTS) -> Selection:
-    """``build_features`` with the rolling features, pruned by rank and distance correlation too."""
+    """Store both tables with rolling features, and prune by rank and distance correlation too."""
     table = encode_gender(store_consolidated(catalog, parameters, wide=True), unknown_as_null=True)
     selection = select_thoroughly(table, _candidates(WIDE_FEATURES, parameters), parameters)
     transformed = replace(selection, kept=list(selection.transforms)).apply(table)
@@ -78,7 +80,8 @@ def describe_batch(catalog: Catalog) -> DataFrame:
         }
         return aggregate_to_rows(table, "column_name", rows)
 
-    return labelled_union("dataset", {name: describe(catalog.load(name)) for name in BATCH_DATASETS})
+    descriptions = {name: describe(catalog.load(name)) for name in BATCH_DATASETS}
+    return labelled_union("dataset", descriptions)
 
 
 def _candidates(features: Sequence[str], parameters: Parameters) -> list[str]:

@@ -11,7 +11,7 @@ from ledgerline.models.splits import DATA_SPLIT, IS_TRAINING
 from ledgerline.models.targeting import rank_prospects
 from ledgerline.operators.consolidation import FEATURES, encode_gender
 from ledgerline.parameters import DEFAULTS, Parameters
-from ledgerline.selection.pruning import select_linear
+from ledgerline.selection.stages import select_linear
 from ledgerline.sources.catalog import Catalog
 from ledgerline.sources.schemas import ID
 
@@ -48,7 +48,7 @@ def classify_customers(catalog: Catalog, parameters: Parameters = DEFAULTS) -> N
 
 
 def choose_targets(catalog: Catalog, parameters: Parameters = DEFAULTS) -> DataFrame:
-    """Rank the prospects by the stored 'logistic_model' and store those to approach as 'targets'."""
+    """Rank the prospects by the stored 'logistic_model', and store the best as 'targets'."""
     ranked = rank_prospects(
         load_model(catalog, "logistic_model"),
         catalog.load("consolidated"),
@@ -59,7 +59,9 @@ def choose_targets(catalog: Catalog, parameters: Parameters = DEFAULTS) -> DataF
     return ranked
 
 
-def _train_and_apply(catalog: Catalog, name: str, parameters: Parameters, balanced: bool) -> DataFrame:
+def _train_and_apply(
+    catalog: Catalog, name: str, parameters: Parameters, balanced: bool
+) -> DataFrame:
     table = catalog.load("consolidated")
     training = TrainingSet.of(table.where(IS_TRAINING), behaviour_inputs())
     catalog.save(name, training.fit(parameters.penalty, balanced).to_table(catalog.spark))

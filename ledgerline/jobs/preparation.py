@@ -9,13 +9,12 @@ from ledgerline.operators.balances import repair_balances
 from ledgerline.operators.brackets import repair_ages_by_histogram
 from ledgerline.operators.customers import clean_customers
 from ledgerline.operators.incomes import fill_missing_incomes
-from ledgerline.operators.ledger import Ledger
-from ledgerline.operators.tables import aggregate_to_rows, labelled_union
+from ledgerline.operators.tables import aggregate_to_rows, labelled_union, union_all
 from ledgerline.operators.validation import check_raw_tables, unusable_rows
 from ledgerline.parameters import DEFAULTS, Parameters
 from ledgerline.session import together
 from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.schemas import BOOKING_COLUMNS, ID
+from ledgerline.sources.schemas import BOOKING_COLUMNS, HAS_CUSTOMER, ID
 from ledgerline.sources.scratch import materialize
 
 # The raw datasets, by the names that their tables have at the bank.
@@ -43,49 +42,44 @@ def validate(catalog: Catalog, parameters: Parameters = DEFAULTS) -> None:
     )
 
 
-def store_customers(
-    catalog: Catalog, parameters: Parameters = DEFAULTS, ledger: Ledger | None = None
-) -> None:
+def store_customers(catalog: Catalog, parameters: Parameters = DEFAULTS) -> None:
     """Store the customers with filled incomes and repaired ages as 'prep_customer'."""
-    transactions = ledger or catalog.load("transactions")
-    cleaned = clean_customers(catalog.load("customer"), transactions, parameters.age_threshold)
+    customers, transactions = catalog.load("customer"), catalog.load("transactions")
+    cleaned = clean_customers(customers, transactions, parameters.age_threshold)
     catalog.save("prep_customer", cleaned)
 
 
-def store_transactions(
-    catalog: Catalog, parameters: Parameters = DEFAULTS, ledger: Ledger | None = None
-) -> None:
+def store_transactions(catalog: Catalog, parameters: Parameters = DEFAULTS) -> None:
     """Store the bookings with repaired balances as 'prep_transactions'."""
-    catalog.save("prep_transactions", _repaired(ledger or catalog.load("transactions"), parameters))
+    catalog.save("prep_transactions", _repaired(catalog, parameters))
 
 
 def prepare(catalog: Catalog, parameters: Parameters = DEFAULTS) -> None:
     """Store both prepared tables. The raw ones are checked first, and only read."""
-    catalog.load("customer")
-    ledger = Ledger.of(catalog.load("transactions"))
+    for raw in ("customer", "transactions"):
+        catalog.load(raw)
     together(
         catalog.spark,
-        lambda: store_customers(catalog, parameters, ledger),
-        lambda: store_transactions(catalog, parameters, ledger),
+        lambda: store_customers(catalog, parameters),
+        lambda: store_transactions(catalog, parameters),
     )
 
 
 def prepare_by_histogram(catalog: Catalog, parameters: Parameters = DEFAULTS) -> None:
-    """The exploratory variant of ``prepare``, which writes the prepared datasets' folders.
+    """Clean both tables in the exploratory way, and write the prepared datasets' folders.
 
     Ages are repaired first, from histogram brackets of the stated incomes, and incomes after.
     """
-    customers, ledger = catalog.load("customer"), Ledger.of(catalog.load("transactions"))
+    customers, transactions = catalog.load("customer"), catalog.load("transactions")
 
     def save_customers() -> None:
         with_ages = materialize(repair_ages_by_histogram(customers, parameters.age_threshold))
-        catalog.save_folder("prep_customer", fill_missing_incomes(with_ages, ledger))
+        catalog.save_folder("prep_customer", fill_missing_incomes(with_ages, transactions))
 
-    together(
-        catalog.spark,
-        save_customers,
-        lambda: catalog.save_folder("prep_transactions", _repaired(ledger, parameters)),
-    )
+    def save_transactions() -> None:
+        catalog.save_folder("prep_transactions", _repaired(catalog, parameters))
+
+    together(catalog.spark, save_customers, save_transactions)
 
 
 def repair_report(catalog: Catalog, parameters: Parameters = DEFAULTS) -> DataFrame:
@@ -104,9 +98,10 @@ def repair_report(catalog: Catalog, parameters: Parameters = DEFAULTS) -> DataFr
     return parts.groupBy("dataset", "column_name").agg(*named(**totals))
 
 
-def _repaired(transactions: DataFrame | Ledger, parameters: Parameters) -> DataFrame:
+def _repaired(catalog: Catalog, parameters: Parameters) -> DataFrame:
+    transactions = catalog.load("transactions", parameters.order_column)
     repaired = repair_balances(transactions, parameters.order_column, parameters.exact_backfill)
-    return repaired.rows().select(*BOOKING_COLUMNS)
+    return repaired.select(*BOOKING_COLUMNS)
 
 
 def _count_faults(raw: DataFrame, prepared: DataFrame, faults: dict[str, str]) -> DataFrame:
@@ -117,9 +112,9 @@ def _count_faults(raw: DataFrame, prepared: DataFrame, faults: dict[str, str]) -
         }
         return aggregate_to_rows(table, "column_name", rows)
 
-    faulty = raw.where(f"{ID} IS NOT NULL AND ({' OR '.join(faults.values())})").distinct()
-    return (
-        count(raw, rows_read="count(*)", rows_rejected=f"count(*) - count({ID})")
-        .unionByName(count(faulty, faulty_before="count_if({})"), True)
-        .unionByName(count(prepared, rows_written="count(*)", faulty_after="count_if({})"), True)
+    faulty = raw.where(f"{HAS_CUSTOMER} AND ({' OR '.join(faults.values())})").distinct()
+    return union_all(
+        count(raw, rows_read="count(*)", rows_rejected=f"count(*) - count({ID})"),
+        count(faulty, faulty_before="count_if({})"),
+        count(prepared, rows_written="count(*)", faulty_after="count_if({})"),
     )

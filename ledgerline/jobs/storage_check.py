@@ -14,7 +14,9 @@ from ledgerline.sources.catalog import Catalog
 from ledgerline.sources.local import local_frame
 from ledgerline.sources.scratch import new_folder
 
-REPORT_DDL = "dataset string, route string, row_count bigint, distinct_rows bigint, column_count int"
+REPORT_DDL = (
+    "dataset string, route string, row_count bigint, distinct_rows bigint, column_count int"
+)
 
 
 def check_storage(catalog: Catalog) -> DataFrame:

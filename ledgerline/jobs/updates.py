@@ -8,70 +8,81 @@ extract again, after a stop at any point, therefore leaves the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerline.operators.balances import revise_balances
-from ledgerline.operators.consolidation import ACCOUNT_FEATURES, consolidate, with_offers
+from ledgerline.operators.consolidation import (
+    ACCOUNT_FEATURES,
+    consolidate,
+    summarize_accounts,
+    with_offers,
+)
 from ledgerline.operators.customers import clean_customers, repair_ages
 from ledgerline.operators.incomes import fill_missing_incomes
-from ledgerline.operators.lookup import join_lookup
-from ledgerline.operators.periods import behaviour_summary
 from ledgerline.parameters import DEFAULTS, Parameters
 from ledgerline.session import together
 from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.revisions import RevisedTable
-from ledgerline.sources.schemas import ID
+from ledgerline.sources.revisions import RevisedTable, overlay
+from ledgerline.sources.schemas import BOOKING_COLUMNS, HAS_CUSTOMER, ID
 from ledgerline.sources.scratch import materialize
 
 
-def customer_extract(catalog: Catalog, extract: int) -> DataFrame:
-    """The customers of an extract: the full table at first, and then the updates."""
-    return catalog.load("customer_updates" if extract else "customer")
+def merge_extract(catalog: Catalog, extract: int, parameters: Parameters = DEFAULTS) -> None:
+    """Merge an extract into the raw, the prepared and the consolidated tables."""
+    upsert_raw_tables(catalog, extract)
+    together(
+        catalog.spark,
+        lambda: update_customers(catalog, extract, parameters),
+        lambda: update_balances(catalog, extract, parameters),
+    )
+    update_consolidated(catalog, extract, parameters)
 
 
-def transaction_extract(catalog: Catalog, extract: int) -> DataFrame:
-    """The bookings of an extract that belong to an account."""
-    return catalog.load("transaction_updates" if extract else "transactions").where(f"{ID} IS NOT NULL")
+def upsert_raw_tables(catalog: Catalog, extract: int) -> None:
+    """Merge an extract into 'stored_customers' and 'stored_transactions'."""
+    customers = catalog.load("customer_updates" if extract else "customer").distinct()
+    together(
+        catalog.spark,
+        lambda: catalog.revised("stored_customers").write(customers, extract),
+        lambda: upsert_raw_transactions(catalog, extract),
+    )
 
 
 def upsert_raw_transactions(catalog: Catalog, extract: int) -> None:
-    """Merge an extract into 'stored_transactions'. An update replaces the whole stored row."""
-    bookings = transaction_extract(catalog, extract).distinct()
-    catalog.revised("stored_transactions").upsert(bookings, extract)
+    """Merge an extract into 'stored_transactions'. An update replaces the whole stored row.
+
+    Rows are stored as they were delivered, which needs no shuffle. All readers count copies once.
+    """
+    catalog.revised("stored_transactions").write(_bookings(catalog, extract), extract)
 
 
-def update_balances(catalog: Catalog, extract: int) -> None:
+def update_balances(catalog: Catalog, extract: int, parameters: Parameters = DEFAULTS) -> None:
     """Bring 'current_transactions', the bookings with repaired balances, up to an extract."""
     current = catalog.revised("current_transactions")
-    changes = revise_balances(current.read(before=extract), transaction_extract(catalog, extract))
-    current.upsert(changes, extract)
+    stored, arrivals = current.read(before=extract), _bookings(catalog, extract)
+    current.write(revise_balances(stored, arrivals, parameters.exact_backfill), extract)
 
 
 def update_customers(catalog: Catalog, extract: int, parameters: Parameters = DEFAULTS) -> None:
-    """Merge an extract's raw rows, and bring the cleaned 'current_customers' up to it.
+    """Bring the cleaned 'current_customers' up to an extract whose raw rows are merged.
 
     Incomes are estimated again only for the customers that the extract mentions. Ages are
     repaired again for all, since one new income can move every bracket.
     """
     raw, bookings = catalog.revised("stored_customers"), catalog.revised("stored_transactions")
-    together(
-        catalog.spark,
-        lambda: raw.upsert(customer_extract(catalog, extract).distinct(), extract),
-        lambda: upsert_raw_transactions(catalog, extract),
-    )
-    current = catalog.revised("current_customers")
     customers, transactions = raw.read(before=extract + 1), bookings.read(before=extract + 1)
+    current = catalog.revised("current_customers")
     previous = current.read(before=extract)
     if previous is None:
-        current.upsert(clean_customers(customers, transactions, parameters.age_threshold), extract)
+        current.write(clean_customers(customers, transactions, parameters.age_threshold), extract)
         return
-    touched = _touched(extract, raw, bookings)
-    estimated = fill_missing_incomes(
-        customers.join(touched, ID, "left_semi"),
-        join_lookup(transactions.where("amount > 0"), touched, [ID], "left_semi"),
+    mentioned = materialize(customers.join(_touched(extract, raw, bookings), ID, "left_semi"))
+    others = customers.join(mentioned, ID, "left_anti").drop("income")
+    with_incomes = fill_missing_incomes(mentioned, transactions).unionByName(
+        others.join(previous.select(ID, "income"), ID)
     )
-    carried_over = customers.drop("income").join(previous.select(ID, "income"), ID)
-    with_incomes = materialize(carried_over.join(touched, ID, "left_anti").unionByName(estimated))
-    current.upsert(repair_ages(with_incomes, parameters.age_threshold).subtract(previous), extract)
+    cleaned = repair_ages(materialize(with_incomes), parameters.age_threshold)
+    current.write(cleaned.subtract(previous), extract)
 
 
 def update_consolidated(catalog: Catalog, extract: int, parameters: Parameters = DEFAULTS) -> None:
@@ -85,41 +96,41 @@ def update_consolidated(catalog: Catalog, extract: int, parameters: Parameters =
     current, offers = catalog.revised("current_consolidated"), catalog.load("loans")
     previous = current.read(before=extract)
     if previous is None:
-        current.upsert(consolidate(customers, transactions, offers, parameters), extract)
+        current.write(consolidate(customers, transactions, offers, parameters), extract)
         return
-    touched = _touched(extract, owners, bookings)
-    renewed = behaviour_summary(
-        join_lookup(transactions, touched, [ID], "left_semi"),
-        customers.join(touched, ID, "left_semi"),
-        parameters.analysis_level,
-        parameters.spent_base,
-    )
-    unchanged = previous.select(ID, *ACCOUNT_FEATURES).join(touched, ID, "left_anti")
+    touched = materialize(_touched(extract, owners, bookings))
+    renewed = summarize_accounts(touched, customers, transactions, parameters)
+    unchanged = previous.selectExpr(ID, *ACCOUNT_FEATURES).join(touched, ID, "left_anti")
     table = with_offers(unchanged.unionByName(renewed), offers, parameters).fillna(0)
-    current.upsert(table.exceptAll(previous), extract)
+    current.write(table.exceptAll(previous), extract)
 
 
-def merge_extract(catalog: Catalog, extract: int, parameters: Parameters = DEFAULTS) -> None:
-    """Merge an extract into the raw, the prepared and the consolidated tables."""
-    together(
-        catalog.spark,
-        lambda: update_customers(catalog, extract, parameters),
-        lambda: update_balances(catalog, extract),
+def merged_transactions(catalog: Catalog, extract: int) -> DataFrame:
+    """The repaired bookings after a later extract, which 'added', 'replaced' or 'kept' each."""
+    current = catalog.revised("current_transactions")
+    earlier = current.read(before=extract).withColumn("origin", F.lit("kept"))
+    merged = overlay(earlier, current.changes(extract), current.keys)
+    return merged.select(*BOOKING_COLUMNS, "origin")
+
+
+def merged_customers(catalog: Catalog, extract: int) -> DataFrame:
+    """The cleaned customers after a later extract, which 'added', 'replaced' or 'kept' each."""
+    raw = catalog.revised("stored_customers")
+    cleaned = catalog.revised("current_customers").read(before=extract + 1)
+    origin = "CASE WHEN arrived AND known THEN 'replaced' WHEN arrived THEN 'added' ELSE 'kept' END"
+    return (
+        cleaned.join(raw.changes(extract).selectExpr(ID, "true AS arrived"), ID, "left")
+        .join(raw.read(before=extract).selectExpr(ID, "true AS known"), ID, "left")
+        .selectExpr(*cleaned.columns, f"{origin} AS origin")
     )
-    update_consolidated(catalog, extract, parameters)
 
 
-def with_origin(rows: DataFrame, raw: RevisedTable, extract: int) -> DataFrame:
-    """Add whether a later extract 'added' or 'replaced' each row's key, or left it 'kept'."""
-    keys = list(raw.keys)
-    arrived = raw.changes(extract).select(keys)
-    replaced = raw.read(before=extract).join(arrived, keys, "left_semi")
-    origins = arrived.join(replaced.selectExpr(*keys, "'replaced' AS origin"), keys, "left")
-    marked = join_lookup(rows, origins.fillna({"origin": "added"}), keys, "left")
-    return marked.fillna({"origin": "kept"})
+def _bookings(catalog: Catalog, extract: int) -> DataFrame:
+    """The bookings of an extract: the full table at first, and then the updates."""
+    return catalog.load("transaction_updates" if extract else "transactions").where(HAS_CUSTOMER)
 
 
 def _touched(extract: int, customers: RevisedTable, bookings: RevisedTable) -> DataFrame:
     """The customers whose record or bookings an extract changed."""
     owners, accounts = customers.changes(extract).select(ID), bookings.changes(extract).select(ID)
-    return materialize(owners.union(accounts).distinct())
+    return owners.union(accounts).distinct()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +12,7 @@ from ledgerline.models.logistic import LogisticModel, TrainingSet
 from ledgerline.models.splits import DATA_SPLIT, FOLD, FOLDS, IS_OFFERED, IS_TRAINING, OneLabelError
 from ledgerline.operators.consolidation import GENDER_GROUP
 from ledgerline.operators.separation import separation
+from ledgerline.operators.tables import union_all
 from ledgerline.session import together
 from ledgerline.sources.scratch import materialize
 
@@ -23,7 +24,8 @@ TRIAL_TOLERANCE = 1e-4
 def evaluate(model: LogisticModel, consolidated: DataFrame) -> DataFrame:
     """The ``separation`` that the model reaches on the training and the held-out customers."""
     scored = model.score(consolidated.where(IS_OFFERED))
-    return separation(scored.select(*named(data_split=DATA_SPLIT), "label", "score"), ["data_split"])
+    splits = scored.select(*named(data_split=DATA_SPLIT), "label", "score")
+    return separation(splits, ["data_split"])
 
 
 def fairness(model: LogisticModel, consolidated: DataFrame) -> DataFrame:
@@ -62,8 +64,12 @@ def cross_validate(
         outcome = named(penalty=double(penalty), fitted=fitted, score=score)
         return rows.where(f"fold = {fold}").select("fold", "label", *outcome)
 
-    trials = [partial(trial, penalty, *split) for penalty in penalties for split in zip(folds, others)]
-    scores = reduce(DataFrame.unionByName, together(spark, *trials))
+    trials = [
+        partial(trial, penalty, fold, training)
+        for penalty in penalties
+        for fold, training in zip(folds, others)
+    ]
+    scores = union_all(*together(spark, *trials))
     size = len(penalties) * sum(training.customers for training in others) // (len(folds) - 1)
     return separation(scores, ["penalty", "fold", "fitted"], size).selectExpr(
         "penalty",

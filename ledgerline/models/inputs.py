@@ -5,7 +5,7 @@ from __future__ import annotations
 from ledgerline.operators.consolidation import gender_code
 from ledgerline.operators.offers import OFFER_FEATURES
 from ledgerline.operators.periods import BEHAVIOUR
-from ledgerline.selection.pruning import Selection
+from ledgerline.selection.stages import Selection
 
 
 def selected_inputs(selection: Selection) -> dict[str, str]:
@@ -18,7 +18,7 @@ def selected_inputs(selection: Selection) -> dict[str, str]:
 
 
 def behaviour_inputs() -> dict[str, str]:
-    """Every account feature on a log scale that keeps its sign, and a few signs of money running low.
+    """Every account feature on a signed log scale, and a few signs of money running low.
 
     Unlike ``selected_inputs`` these need no statistics, so nothing about the held-out customers
     reaches the model.
@@ -35,7 +35,9 @@ def behaviour_inputs() -> dict[str, str]:
         "age": "least(greatest(age, 0D), 100D)",
         **{name: signed_log(name) for name in ["income", *BEHAVIOUR]},
         "ever_overdrawn": "double(overdraft_spent > 0)",
-        "overdrawn_share": ratio("negative_end_balance", "negative_end_balance + positive_end_balance"),
+        "overdrawn_share": ratio(
+            "negative_end_balance", "negative_end_balance + positive_end_balance"
+        ),
         "months_of_cover": signed_log(ratio("avg_monthly_end_balance", "-avg_total_expenses")),
         "net_flow_share": ratio(
             "avg_total_income + avg_total_expenses", "avg_total_income - avg_total_expenses"

@@ -11,9 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import double, named
+from ledgerline.functions.expressions import double, double_array, named
 from ledgerline.models.splits import balancing_weight
-from ledgerline.selection.pairs import as_array
 from ledgerline.sources.local import local_frame
 
 INTERCEPT = "intercept"
@@ -36,6 +35,7 @@ class Term:
 
     @property
     def standardised(self) -> str:
+        """SQL for the input in standard deviations from its mean, or 0 if it was constant."""
         if self.train_std == 0:
             return "0D"
         return f"(({self.formula}) - {double(self.train_mean)}) / {double(self.train_std)}"
@@ -61,12 +61,14 @@ class LogisticModel:
         return scored.select("*", *named(prediction=f"int(score >= {double(self.threshold)})"))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as one row for the intercept and threshold, and one per input."""
         rows = [(0, INTERCEPT, None, None, None, self.intercept, self.threshold)]
         rows += [(place, *astuple(term), None) for place, term in enumerate(self.terms, start=1)]
         return local_frame(spark, rows, MODEL_DDL).coalesce(1)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> LogisticModel:
+        """The model that ``to_table`` described."""
         head, *rest = sorted(table.collect(), key=lambda row: row.position)
         terms = [Term(r.term, r.formula, r.train_mean, r.train_std, r.coefficient) for r in rest]
         return cls(terms, head.coefficient, head.threshold)
@@ -87,8 +89,8 @@ class TrainingSet:
         customers, takers, means, deviations = rows.selectExpr(
             "count(*)",
             "count_if(label = 1)",
-            as_array([f"avg({formula})" for formula in inputs.values()]),
-            as_array([f"stddev_pop({formula})" for formula in inputs.values()]),
+            double_array([f"avg({formula})" for formula in inputs.values()]),
+            double_array([f"stddev_pop({formula})" for formula in inputs.values()]),
         ).first()
         terms = [Term(*item, *scale) for item, *scale in zip(inputs.items(), means, deviations)]
         return cls(rows, terms, customers, takers)
@@ -103,7 +105,7 @@ class TrainingSet:
         if not any(term.train_std for term in self.terms):
             odds = 1.0 if balanced else self.takers / (self.customers - self.takers)
             return LogisticModel(self.terms, math.log(odds))
-        vector = array_to_vector(F.expr(as_array([term.standardised for term in self.terms])))
+        vector = array_to_vector(F.expr(double_array([term.standardised for term in self.terms])))
         examples = self.rows.select(
             vector.alias("features"), "label", *named(weight=weight if balanced else "1D")
         )

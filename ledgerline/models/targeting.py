@@ -24,7 +24,7 @@ def rank_prospects(
     """Rank the listed customers without a loan by score, and mark the best ``share`` of them."""
     if not 0 <= share <= 1:
         raise ValueError(f"The share to approach must lie between 0 and 1, not {share}")
-    prospects = consolidated.where("label = 0").join(customers.select(ID).distinct(), ID, "left_semi")
+    prospects = consolidated.where("label = 0").join(customers.select(ID), ID, "left_semi")
     scored = materialize(
         model.score(prospects).selectExpr(
             ID, "score", "-score AS best_first", f"{IS_OFFERED} AS offered_before"

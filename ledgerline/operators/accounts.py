@@ -1,0 +1,75 @@
+"""Bookings, split by the size of their account.
+
+Nearly all accounts have a few dozen bookings, which fit into an array. A collection account,
+though, can hold a third of the bank's rows and needs other methods. Both give the same results, so
+it does no harm that sizes are only estimated.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerline.functions.expressions import double, named
+from ledgerline.operators.lookup import join_lookup
+from ledgerline.settings import MAX_GROUP_ROWS
+from ledgerline.sources.schemas import ID
+from ledgerline.sources.scratch import materialize
+
+Step = Callable[[DataFrame], DataFrame]
+
+SAMPLES_PER_BUSY_ACCOUNT = 64
+SAMPLE_SEED = 29
+# Up to this many busy accounts are named in a filter, which reaches the file scan.
+MAX_NAMED_ACCOUNTS = 1_000
+
+
+@dataclass(frozen=True)
+class AccountSplit:
+    """The rows of ordinary and of busy accounts. ``busy_rows`` estimates the latter's number."""
+
+    ordinary: DataFrame
+    busy: DataFrame | None = None
+    busy_rows: int = 0
+
+    @classmethod
+    def of(cls, bookings: DataFrame) -> AccountSplit:
+        """Split stored ``bookings`` that all have a customer."""
+        sizes = _busy_account_sizes(bookings)
+        found = dict(sizes.take(MAX_NAMED_ACCOUNTS + 1))
+        if not found:
+            return cls(bookings)
+        if len(found) <= MAX_NAMED_ACCOUNTS:
+            is_busy = F.col(ID).isin(sorted(found))
+            return cls(bookings.where(~is_busy), bookings.where(is_busy), sum(found.values()))
+        sizes = materialize(sizes)
+        return cls(
+            join_lookup(bookings, sizes, [ID], "left_anti"),
+            join_lookup(bookings, sizes, [ID], "left_semi"),
+            sizes.selectExpr("sum(bookings)").first()[0],
+        )
+
+    def each(self, ordinary: Step, busy: Step) -> AccountSplit:
+        """Apply one step to the ordinary accounts and another to the busy ones."""
+        changed = None if self.busy is None else busy(self.busy)
+        return replace(self, ordinary=ordinary(self.ordinary), busy=changed)
+
+    def union(self) -> DataFrame:
+        """Both parts as one table."""
+        return self.ordinary if self.busy is None else self.ordinary.unionByName(self.busy)
+
+
+def _busy_account_sizes(bookings: DataFrame) -> DataFrame:
+    """The accounts that a sample of the ids shows to be busy, with their estimated ``bookings``."""
+    limit = MAX_GROUP_ROWS.get(bookings.sparkSession)
+    fraction = min(1.0, SAMPLES_PER_BUSY_ACCOUNT / limit)
+    return (
+        bookings.select(ID)
+        .sample(fraction, SAMPLE_SEED)
+        .groupBy(ID)
+        .agg(*named(bookings=f"bigint(count(*) / {double(fraction)})"))
+        .where(f"bookings > {limit}")
+    )

@@ -1,154 +1,122 @@
 """Running balances: filling their gaps, and finding where they contradict the amounts.
 
-Everything here rests on one fact. A balance minus the running total of the amounts is the
-account's opening balance, and stays the same from row to row unless a booking is missing.
+Both count the amounts on from a known balance, in posting order and in whole cents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import named
 from ledgerline.functions.money import cents
-from ledgerline.operators.ledger import Ledger
 from ledgerline.operators.lookup import join_lookup
-from ledgerline.operators.slices import Slices
-from ledgerline.sources.revisions import overlay
-from ledgerline.sources.schemas import BOOKING_COLUMNS, BOOKING_KEY, ID
+from ledgerline.operators.tallies import Tally, add_tallies
+from ledgerline.sources.schemas import BOOKING_COLUMNS, BOOKING_KEY, HAS_CUSTOMER, ID
 from ledgerline.sources.scratch import materialize
 
+IS_KNOWN = "balance IS NOT NULL"
+BALANCE = cents("balance")
 MOVEMENT = f"coalesce({cents('amount')}, 0)"
 HAS_AMOUNT = "int(amount IS NOT NULL)"
-OPENING = f"({cents('balance')} - moved)"
 
 
 def repair_balances(
-    transactions: DataFrame | Ledger, order_column: str = "row_index", exact_backfill: bool = False
-) -> Ledger:
-    """Drop copies, fill null balances from the nearest known one and add ``was_repaired``.
+    transactions: DataFrame, order_column: str = "row_index", exact_backfill: bool = False
+) -> DataFrame:
+    """Each booking of an account once, with null balances filled and ``was_repaired`` added.
 
     After a known balance, the amounts since are added to it; a known row without an amount
     repairs nothing. Before the first known balance, the amounts from the row itself up to that
     known row are taken off, provided there is one. Amounts 10, 20, 5 that end in a balance of 100
     thus give 70 and 80. ``exact_backfill`` takes off the amounts that follow each row instead,
     which gives 75 and 95. An account without any known balance keeps its nulls.
+
+    Ties in ``order_column`` are broken by ``row_index``. Without that column it must be unique.
     """
-    undone = "0" if exact_backfill else MOVEMENT
-
-    def repair(bookings: DataFrame, slices: Slices, columns: list[str]) -> DataFrame:
-        anchored = slices.known_values(
-            slices.running_totals(bookings, moved=MOVEMENT, amounts=HAS_AMOUNT),
-            previous={
-                "opening": OPENING,
-                "usable": "if(balance IS NULL, NULL, amount IS NOT NULL)",
-            },
-            first={
-                "first_opening": f"{OPENING} + {undone}",
-                "leading_amounts": f"if(balance IS NULL, NULL, amounts - {HAS_AMOUNT})",
-            },
-        )
-        estimate = f"""CASE
-            WHEN usable THEN opening + moved
-            WHEN usable IS NULL AND leading_amounts > amounts - {HAS_AMOUNT}
-                THEN first_opening + moved - {undone}
-        END / 100"""
-        result = {name: name for name in columns}
-        result["balance"] = f"coalesce(balance, {estimate})"
-        result["was_repaired"] = f"balance IS NULL AND ({estimate}) IS NOT NULL"
-        return anchored.select(*named(**result))
-
-    return _in_posting_order(transactions, order_column, repair)
-
-
-def continuity_breaks(transactions: DataFrame | Ledger) -> DataFrame:
+    own_amount = "0" if exact_backfill else MOVEMENT
+    tallies = {
+        "forwards": Tally(BALANCE, MOVEMENT),
+        "known_has_amount": Tally(HAS_AMOUNT, "0"),
+        "backwards": Tally(f"{BALANCE} + {own_amount}", MOVEMENT, backwards=True),
+        "amounts_between": Tally(f"-{HAS_AMOUNT}", f"-{HAS_AMOUNT}", backwards=True),
+    }
+    order = [order_column]
+    if order_column != "row_index" and "row_index" in transactions.columns:
+        order.append("row_index")
+    bookings = transactions.where(HAS_CUSTOMER)
+    counted = add_tallies(bookings, [ID], order, IS_KNOWN, tallies, size=transactions.count())
+
+    estimate = f"""CASE
+        WHEN known_has_amount = 1 THEN forwards
+        WHEN forwards IS NULL AND amounts_between + {HAS_AMOUNT} > 0 THEN backwards - {own_amount}
+    END"""
+    columns = {name: name for name in transactions.columns}
+    columns["balance"] = f"coalesce(balance, {estimate} / 100)"
+    columns["was_repaired"] = f"balance IS NULL AND {estimate} IS NOT NULL"
+    return counted.select(*named(**columns))
+
+
+def continuity_breaks(transactions: DataFrame) -> DataFrame:
     """The known balances that differ from the previous known one plus the amounts between."""
+    tallies = {
+        "expected": Tally(BALANCE, MOVEMENT),
+        "rows_spanned": Tally("0", "1"),
+        "null_amounts": Tally("0", f"1 - {HAS_AMOUNT}"),
+    }
+    bookings = transactions.where(HAS_CUSTOMER)
+    counted = add_tallies(
+        bookings, [ID], ["row_index"], IS_KNOWN, tallies, size=transactions.count(), at_marks=True
+    )
+    return counted.where(f"{BALANCE} != expected").selectExpr(
+        *BOOKING_KEY,
+        "balance",
+        "expected / 100 AS expected_balance",
+        f"({BALANCE} - expected) / 100 AS difference",
+        "rows_spanned",
+        "null_amounts",
+    )
 
-    def breaks(bookings: DataFrame, slices: Slices, _: list[str]) -> DataFrame:
-        anchored = slices.known_values(
-            slices.running_totals(bookings, moved=MOVEMENT, blanks=f"1 - {HAS_AMOUNT}", place="1"),
-            previous={
-                "opening": OPENING,
-                "known_blanks": "if(balance IS NULL, NULL, blanks)",
-                "known_place": "if(balance IS NULL, NULL, place)",
-            },
-            first={},
-        )
-        return anchored.where(f"{OPENING} != opening").selectExpr(
-            *BOOKING_KEY,
-            "balance",
-            "(opening + moved) / 100 AS expected_balance",
-            f"({OPENING} - opening) / 100 AS difference",
-            "place - known_place AS rows_spanned",
-            "blanks - known_blanks AS null_amounts",
-        )
-
-    return _in_posting_order(transactions, "row_index", breaks).rows()
-
-
-def revise_balances(stored: DataFrame | None, arrivals: DataFrame) -> DataFrame:
+
+def revise_balances(
+    stored: DataFrame | None, arrivals: DataFrame, exact_backfill: bool = False
+) -> DataFrame:
     """The rows to upsert into a table of repaired balances when new or corrected bookings arrive.
 
     ``stored`` is an earlier result of ``repair_balances``. A repair never reaches across a known
     balance, so only the stretch between the known balances on either side of an account's
-    arrivals is repaired again, and of its stored rows only those that change are returned.
+    arrivals is repaired again. ``origin`` is 'added' or 'replaced' for an arrival, and 'kept' for
+    a stored row whose repaired balance has changed.
     """
-    arrivals = arrivals.where(f"{ID} IS NOT NULL").select(*BOOKING_COLUMNS)
+    arrivals = arrivals.select(*BOOKING_COLUMNS)
     if stored is None:
-        return repair_balances(arrivals).rows()
-    nearby = _stretch_around(stored, arrivals).selectExpr(
-        *BOOKING_KEY,
-        "txn_date",
-        "amount",
-        "if(was_repaired, NULL, balance) AS balance",
-        "balance AS stored_balance",
-        "false AS arrived",
+        repaired = repair_balances(arrivals, exact_backfill=exact_backfill)
+        return repaired.selectExpr("*", "'added' AS origin")
+    old = _stretch_around(stored, arrivals).alias("old")
+    new = arrivals.where(HAS_CUSTOMER).dropDuplicates(BOOKING_KEY).alias("new")
+    merged = named(
+        txn_date="nvl2(new.row_index, new.txn_date, old.txn_date)",
+        amount="nvl2(new.row_index, new.amount, old.amount)",
+        balance="nvl2(new.row_index, new.balance, if(old.was_repaired, NULL, old.balance))",
+        origin="nvl2(new.row_index, nvl2(old.row_index, 'replaced', 'added'), 'kept')",
+        stored_balance="old.balance",
+    )
+    raw = materialize(old.join(new, BOOKING_KEY, "full").select(*BOOKING_KEY, *merged))
+    return (
+        repair_balances(raw, exact_backfill=exact_backfill)
+        .where("origin != 'kept' OR balance IS DISTINCT FROM stored_balance")
+        .select(*BOOKING_COLUMNS, "was_repaired", "origin")
     )
-    fresh = arrivals.selectExpr("*", "double(NULL) AS stored_balance", "true AS arrived")
-    repaired = repair_balances(materialize(overlay(nearby, fresh, BOOKING_KEY))).rows()
-    changed = repaired.where("arrived OR balance IS DISTINCT FROM stored_balance")
-    return changed.select(*BOOKING_COLUMNS, "was_repaired")
 
 
 def _stretch_around(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Stored rows from the last known balance before an account's arrivals to the next after."""
     spans = arrivals.groupBy(ID).agg(*named(earliest="min(row_index)", latest="max(row_index)"))
-    known = "balance IS NOT NULL AND NOT was_repaired"
+    known = f"{IS_KNOWN} AND NOT was_repaired"
     anchors = named(
         lower=f"max(if({known} AND row_index < earliest, row_index, NULL))",
         upper=f"min(if({known} AND row_index > latest, row_index, NULL))",
     )
-    bounds = join_lookup(stored, spans, [ID], "inner").groupBy(ID).agg(*anchors)
-    return join_lookup(stored, bounds, [ID], "inner").where(
+    bounds = join_lookup(stored, materialize(spans), [ID], "inner").groupBy(ID).agg(*anchors)
+    return join_lookup(stored, materialize(bounds), [ID], "inner").where(
         "row_index BETWEEN coalesce(lower, row_index) AND coalesce(upper, row_index)"
     )
-
-
-def _in_posting_order(
-    transactions: DataFrame | Ledger,
-    order_column: str,
-    step: Callable[[DataFrame, Slices, list[str]], DataFrame],
-) -> Ledger:
-    """Run ``step`` on the distinct bookings of each route, with the slices that suit it."""
-    ledger = Ledger.of(transactions)
-    columns = ledger.ordinary.columns
-    tie_break = ["row_index"] if "row_index" in columns and order_column != "row_index" else []
-    order = [order_column, *tie_break]
-
-    def ordinary(rows: DataFrame) -> DataFrame:
-        # Copies are neighbours once sorted, so dropping them needs no shuffle of its own.
-        whole = Slices([ID], order)
-        same = " AND ".join(f"{column} <=> lag({column}) {whole.over()}" for column in order)
-        bookings = rows.selectExpr("*", f"{same} AS is_copy").where("NOT is_copy")
-        return step(bookings, whole, columns)
-
-    def busy(rows: DataFrame) -> DataFrame:
-        slices = Slices.plan(rows, [ID], order, ledger.busy_rows)
-        if slices.has_crowded_point:
-            # Masses of copies of one booking are collapsed where they are read.
-            rows = rows.distinct()
-        bookings = slices.assign(rows).repartition(*slices.partition).distinct()
-        return step(bookings, slices, columns)
-
-    return ledger.each(ordinary, busy)

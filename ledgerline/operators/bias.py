@@ -8,7 +8,8 @@ from ledgerline.functions.expressions import named
 from ledgerline.functions.student import two_sided_p
 from ledgerline.operators.consolidation import GENDER_GROUP
 from ledgerline.operators.offers import offer_history
-from ledgerline.sources.schemas import ID
+from ledgerline.operators.tables import union_all
+from ledgerline.sources.schemas import HAS_CUSTOMER, ID
 
 HEAD_COUNTS = {"customers": "count(*)", "offered_customers": "count_if(total_offers > 0)"}
 
@@ -18,8 +19,8 @@ def roster(customers: DataFrame, offers: DataFrame, transactions: DataFrame) ->
 
     The reports here need no more than that, which spares them all work on amounts and balances.
     """
-    mentions = customers.select(ID, "gender").unionByName(transactions.select(ID), True)
-    known = mentions.where(f"{ID} IS NOT NULL").groupBy(ID).agg(
+    mentions = union_all(customers.select(ID, "gender"), transactions.select(ID))
+    known = mentions.where(HAS_CUSTOMER).groupBy(ID).agg(
         *named(gender="CASE WHEN any(gender = 'F') THEN 'F' WHEN any(gender = 'M') THEN 'M' END")
     )
     return known.join(offer_history(offers), ID, "full").fillna(0)

@@ -15,7 +15,7 @@ from ledgerline.functions.expressions import SO_FAR, WHOLE, double, named
 from ledgerline.functions.money import cents
 from ledgerline.operators.customers import PLACEHOLDER_AGE, replace_ages
 from ledgerline.operators.histograms import choose_bins, count_bins, measure_spread
-from ledgerline.operators.lookup import join_lookup
+from ledgerline.operators.lookup import join_statistics
 from ledgerline.parameters import DEFAULTS
 from ledgerline.sources.schemas import ID
 from ledgerline.sources.scratch import materialize
@@ -69,6 +69,7 @@ class AgeBrackets:
 
     @classmethod
     def of(cls, customers: DataFrame, age_threshold: int = DEFAULTS.age_threshold) -> AgeBrackets:
+        """Find the brackets of the raw customers' age outliers, and count their peers."""
         earners = materialize(_with_income(customers))
         span = _histogram_span(earners)
         binned, number = _in_span(*span), bin_number("income", *span)
@@ -115,7 +116,7 @@ class AgeBrackets:
         )
 
     def _per_outlier(self, per_bracket: DataFrame, how: str) -> DataFrame:
-        return join_lookup(self.outliers, per_bracket, BRACKET, how).drop(*BRACKET)
+        return join_statistics(self.outliers, per_bracket, BRACKET, how).drop(*BRACKET)
 
 
 def repair_ages_by_histogram(
@@ -134,8 +135,6 @@ def _with_income(customers: DataFrame) -> DataFrame:
 def _histogram_span(earners: DataFrame) -> tuple[str, str, str]:
     """The least and greatest income of a woman and the number of bins, as SQL literals."""
     low, high, bins = choose_bins(earners.where(IS_WOMAN), [], "income").first()
-    if low is None:
-        return "double(NULL)", "double(NULL)", f"{bins}L"
     return double(low), double(high), f"{bins}L"
 
 
@@ -160,11 +159,11 @@ def _peers_around(centres: DataFrame, peers: DataFrame) -> DataFrame:
     edges = centres.selectExpr("bracket", "explode(array(-1, 1)) AS side").select(
         "*", *named(**cell_and_offset(f"(bracket + side * {width // 2})"), count="0L")
     )
-    probes = join_lookup(edges, incomes.select("cell", "age").distinct(), ["cell"], "inner")
+    probes = join_statistics(edges, incomes.select("cell", "age").distinct(), ["cell"], "inner")
     window = "PARTITION BY cell, age ORDER BY offset, count"
     below, total = f"sum(count) OVER ({window} {SO_FAR})", f"sum(count) OVER ({window} {WHOLE})"
     return (
-        probes.unionByName(incomes, True)
+        probes.unionByName(incomes, allowMissingColumns=True)
         .select("bracket", "age", *named(inside=f"if(side = 1, {below}, {total} - {below})"))
         .where("bracket IS NOT NULL AND inside > 0")
         .groupBy(*named(binned="false"), "bracket", "age")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.ledger import Ledger
+from ledgerline.operators.lookup import join_lookup
 from ledgerline.operators.offers import OFFER_FEATURES, offer_history
 from ledgerline.operators.periods import BEHAVIOUR, behaviour_summary
-from ledgerline.operators.rolling import ROLLING_FEATURES, rolling_series, summarize_series
+from ledgerline.operators.rolling_summary import ROLLING_FEATURES, summarize_series
 from ledgerline.parameters import DEFAULTS, Parameters
 from ledgerline.sources.schemas import ID
+from ledgerline.sources.scratch import materialize
 
 ACCOUNT_FEATURES = ["gender", "age", "income", *BEHAVIOUR]
 # Pruning keeps the earlier of two alike features, so these orders are part of the result.
@@ -22,30 +23,35 @@ GENDER_GROUP = "if(gender IN ('F', 'M'), gender, 'other')"
 
 def combine_sources(
     customers: DataFrame,
-    bookings: DataFrame | Ledger,
+    bookings: DataFrame,
     offers: DataFrame,
     parameters: Parameters = DEFAULTS,
     wide: bool = False,
 ) -> DataFrame:
     """One row for every customer named in any table, with nulls where a source knows nothing.
 
-    Takes prepared customers and bookings, and raw offers. ``wide`` adds the rolling features.
+    Takes prepared customers and bookings, and raw offers. ``wide`` adds the rolling features, for
+    which the bookings should be stored.
     """
-    ledger = Ledger.of(bookings)
-    summary = behaviour_summary(ledger, customers, parameters.analysis_level, parameters.spent_base)
-    if wide:
-        summary = summary.join(summarize_series(rolling_series(ledger)), ID, "left")
-    return with_offers(summary, offers, parameters)
+    level, spent_base = parameters.analysis_level, parameters.spent_base
+    summary = behaviour_summary(bookings, customers, level, spent_base)
+    table = with_offers(summary, offers, parameters)
+    if not wide:
+        return table
+    rolling = summarize_series(bookings)
+    return table.join(rolling, ID, "left").selectExpr(ID, *WIDE_FEATURES, "label")
 
 
-def with_offers(summary: DataFrame, offers: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
+def with_offers(
+    summary: DataFrame, offers: DataFrame, parameters: Parameters = DEFAULTS
+) -> DataFrame:
     """Add the offer features and the label, and the customers who appear only in the offers."""
     return summary.join(offer_history(offers, parameters.reference_date), ID, "full")
 
 
 def consolidate(
     customers: DataFrame,
-    bookings: DataFrame | Ledger,
+    bookings: DataFrame,
     offers: DataFrame,
     parameters: Parameters = DEFAULTS,
     wide: bool = False,
@@ -54,9 +60,22 @@ def consolidate(
     return combine_sources(customers, bookings, offers, parameters, wide).fillna(0)
 
 
+def summarize_accounts(
+    wanted: DataFrame, customers: DataFrame, bookings: DataFrame, parameters: Parameters = DEFAULTS
+) -> DataFrame:
+    """The ``ACCOUNT_FEATURES``, nulls kept, of just the customers in a stored table of ids."""
+    return behaviour_summary(
+        join_lookup(bookings, wanted, [ID], "left_semi"),
+        materialize(customers.join(wanted, ID, "left_semi")),
+        parameters.analysis_level,
+        parameters.spent_base,
+    )
+
+
 def gender_code(unknown_as_null: bool = False) -> str:
     """Gender as 0 for 'M' and 1 for 'F'. Anything else becomes 1, or null if asked."""
-    return f"CASE gender WHEN 'M' THEN 0 WHEN 'F' THEN 1 ELSE {'NULL' if unknown_as_null else 1} END"
+    unknown = "NULL" if unknown_as_null else "1"
+    return f"CASE gender WHEN 'M' THEN 0 WHEN 'F' THEN 1 ELSE {unknown} END"
 
 
 def encode_gender(table: DataFrame, unknown_as_null: bool = False) -> DataFrame:

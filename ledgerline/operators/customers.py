@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import named
 from ledgerline.operators.incomes import fill_missing_incomes
-from ledgerline.operators.ledger import Ledger
-from ledgerline.operators.lookup import join_lookup
+from ledgerline.operators.lookup import join_statistics
 from ledgerline.parameters import DEFAULTS
 from ledgerline.sources.scratch import materialize
 
@@ -17,13 +16,10 @@ INCOME_BRACKETS = 30
 
 
 def clean_customers(
-    customers: DataFrame,
-    transactions: DataFrame | Ledger,
-    age_threshold: int = DEFAULTS.age_threshold,
+    customers: DataFrame, transactions: DataFrame, age_threshold: int = DEFAULTS.age_threshold
 ) -> DataFrame:
     """Drop copies, fill missing incomes from credits, and then repair unrealistic ages."""
-    with_incomes = materialize(fill_missing_incomes(customers.distinct(), transactions))
-    return repair_ages(with_incomes, age_threshold)
+    return repair_ages(materialize(fill_missing_incomes(customers, transactions)), age_threshold)
 
 
 def repair_ages(customers: DataFrame, age_threshold: int = DEFAULTS.age_threshold) -> DataFrame:
@@ -33,7 +29,7 @@ def repair_ages(customers: DataFrame, age_threshold: int = DEFAULTS.age_threshol
     thirtieth of the gender's top income. An age stays if there is nobody to compare with.
     """
     tops = customers.groupBy("gender").agg(*named(top_income="max(income)"))
-    bracketed = join_lookup(customers, tops, ["gender"], "left").selectExpr(
+    bracketed = join_statistics(customers, tops, ["gender"], "left").selectExpr(
         "*", f"try_cast(try_divide(income, top_income / {INCOME_BRACKETS}) AS bigint) AS bracket"
     )
     # The median's state is one count per year of age, however many customers share the bracket.
@@ -42,7 +38,7 @@ def repair_ages(customers: DataFrame, age_threshold: int = DEFAULTS.age_threshol
         .groupBy("gender", "bracket")
         .agg(*named(median_age="median(age)"))
     )
-    compared = join_lookup(bracketed, medians, ["gender", "bracket"], "left")
+    compared = join_statistics(bracketed, medians, ["gender", "bracket"], "left")
     return replace_ages(compared, customers.columns, age_threshold)
 
 
@@ -53,7 +49,9 @@ def replace_ages(compared: DataFrame, columns: list[str], age_threshold: int) ->
     return compared.select(*named(**result))
 
 
-def unrealistic_ages(customers: DataFrame, age_threshold: int = DEFAULTS.age_threshold) -> DataFrame:
+def unrealistic_ages(
+    customers: DataFrame, age_threshold: int = DEFAULTS.age_threshold
+) -> DataFrame:
     """The customers whose age is at or above the threshold, once each."""
     outliers = customers.where(f"age >= {age_threshold}").distinct()
     return outliers.selectExpr("*", f"age = {PLACEHOLDER_AGE} AS is_placeholder")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from ledgerline.functions.binning import bin_edge, bin_number, chosen_bins
 from ledgerline.functions.expressions import named
-from ledgerline.operators.lookup import join_lookup
+from ledgerline.operators.lookup import join_statistics
 from ledgerline.operators.quantiles import exact_percentiles
+from ledgerline.operators.tables import union_all
 
 
 def measure_spread(
@@ -23,12 +24,14 @@ def measure_spread(
         **more,
     }
     quartiles = exact_percentiles(values, keys, column, {"p25": 0.25, "p75": 0.75}, weight=weight)
-    both = values.groupBy(*keys).agg(*named(**totals)).unionByName(quartiles, True)
+    both = union_all(values.groupBy(*keys).agg(*named(**totals)), quartiles)
     merged = {name: f"max({name})" for name in totals}
     return both.groupBy(*keys).agg(*named(**merged, iqr="max(p75 - p25)"))
 
 
-def choose_bins(values: DataFrame, keys: Sequence[str], column: str, weight: str = "1") -> DataFrame:
+def choose_bins(
+    values: DataFrame, keys: Sequence[str], column: str, weight: str = "1"
+) -> DataFrame:
     """Each group's ``low`` and ``high`` value, and the number of ``bins`` that suits it."""
     bins = named(bins=chosen_bins("value_count", "high - low", "iqr"))
     return measure_spread(values, keys, column, weight).select(*keys, "low", "high", *bins)
@@ -46,7 +49,7 @@ def count_bins(
     """One row per group and non-empty bin of ``layout``, with its edges and ``value_count``."""
     edges = named(bin_low=bin_edge("bin_number"), bin_high=bin_edge("bin_number + 1"))
     return (
-        join_lookup(values, layout, keys, "inner")
+        join_statistics(values, layout, keys, "inner")
         .groupBy(*keys, "low", "high", "bins", *named(bin_number=bin_number(column)))
         .agg(*named(value_count=f"sum({weight})"))
         .select(*keys, "bin_number", *edges, "bins", "value_count")

@@ -1,4 +1,8 @@
-"""Estimating a customer's monthly income from the credits on their account."""
+"""Estimating a customer's monthly income from the credits on their account.
+
+Credits are reduced step by step, to distinct bookings, to counts per amount and to one row per
+account. Each step combines rows before it shuffles them, so a busy account burdens no single task.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +10,14 @@ from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import named
 from ledgerline.functions.money import cents
-from ledgerline.operators.ledger import Ledger
+from ledgerline.operators.lookup import join_lookup
 from ledgerline.operators.quantiles import exact_percentiles
 from ledgerline.sources.local import local_frame
 from ledgerline.sources.schemas import BOOKING_COLUMNS, BOOKING_KEY, ID
 from ledgerline.sources.scratch import materialize
 
+IS_CREDIT = "amount > 0"
+
 # Aggregates over an account's different credit amounts, each with the `times` it occurs.
 CREDIT_MEASURES = {
     "credit_count": "sum(times)",
@@ -30,7 +36,7 @@ TIER = """CASE
     WHEN mode_count >= distinct_amount_count THEN 'mode'
     ELSE 'average'
 END"""
-TIERED_INCOME = f"""CASE {TIER}
+TIERED_INCOME = """CASE tier
     WHEN 'consistent' THEN median_amount
     WHEN 'mode' THEN greatest_mode
     ELSE average_amount
@@ -45,96 +51,81 @@ ESTIMATORS = {
 EXACT_HIT = "0.001D"
 
 
-def credit_counts(transactions: DataFrame | Ledger, accounts: DataFrame) -> Ledger:
-    """How many ``times`` each positive amount was booked on the given accounts, copies aside."""
-    wanted = accounts.select(ID)
-
-    def count(credits: DataFrame) -> DataFrame:
-        return credits.distinct().groupBy(ID, "amount").agg(*named(times="count(*)"))
-
-    return (
-        Ledger.of(transactions)
-        .each(lambda rows: rows.where("amount > 0").select(*BOOKING_KEY, "amount"))
-        .join(wanted, "left_semi")
-        .each(lambda credits: count(credits.repartition(ID)), count)
-    )
+def without_income(customers: DataFrame) -> DataFrame:
+    """The ids of the customers who state no income."""
+    return customers.where("income IS NULL").select(ID)
 
 
-def credit_profiles(customers: DataFrame, transactions: DataFrame | Ledger) -> DataFrame:
-    """``CREDIT_MEASURES`` and ``median_amount`` for those of ``customers`` who have credits."""
+def credits_of(customers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The positive bookings on the accounts of stored ``customers``, copies included."""
+    return join_lookup(transactions.where(IS_CREDIT), customers.select(ID), [ID], "left_semi")
 
-    def ordinary(counts: DataFrame) -> DataFrame:
-        measures = named(**CREDIT_MEASURES, median_amount="percentile(amount, 0.5D, times)")
-        return counts.groupBy(ID).agg(*measures)
 
-    def busy(counts: DataFrame) -> DataFrame:
-        counts = materialize(counts)
-        medians = exact_percentiles(counts, [ID], "amount", {"median_amount": 0.5}, weight="times")
-        return counts.groupBy(ID).agg(*named(**CREDIT_MEASURES)).join(medians, ID)
+def credit_counts(customers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """How many ``times`` each amount was credited to each of ``customers``, copies aside."""
+    credits = credits_of(customers, transactions).select(*BOOKING_KEY, "amount").distinct()
+    return credits.groupBy(ID, "amount").agg(*named(times="count(*)"))
 
-    return credit_counts(transactions, customers).each(ordinary, busy).rows()
 
+def fill_missing_incomes(customers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Each customer once, and for a null income their most frequent credit, the lowest on ties.
 
-def without_income(customers: DataFrame) -> DataFrame:
-    """The ids of the customers who state no income, once each."""
-    return customers.where("income IS NULL").select(ID).distinct()
-
-
-def fill_missing_incomes(customers: DataFrame, transactions: DataFrame | Ledger) -> DataFrame:
-    """Give each customer without an income their most frequent credit, the lowest on ties.
-
-    ``customers`` has one row per customer. Whoever has no credits keeps the null.
+    Whoever has no credits keeps the null.
     """
-    counts = credit_counts(transactions, customers.where("income IS NULL"))
-    usual = named(usual_credit=CREDIT_MEASURES["lowest_mode"])
-    modes = counts.each(lambda rows: rows.groupBy(ID).agg(*usual)).rows()
+    counts = credit_counts(without_income(customers), transactions)
+    modes = counts.groupBy(ID).agg(*named(usual_credit=CREDIT_MEASURES["lowest_mode"]))
     columns = {name: name for name in customers.columns}
     columns["income"] = "coalesce(income, usual_credit)"
-    return customers.join(modes, ID, "left").select(*named(**columns))
+    return customers.dropDuplicates([ID]).join(modes, ID, "left").select(*named(**columns))
 
 
-def missing_income_profiles(customers: DataFrame, transactions: DataFrame | Ledger) -> DataFrame:
-    """One row per customer without an income: credit profile, ``tier`` and estimated ``income``."""
-    missing = without_income(customers)
-    derived = named(
-        row_count="coalesce(credit_count, 1)",
-        additional_income=f"({cents('max_amount')} - {cents('lowest_mode')}) / 100",
-        tier=TIER,
-        income=TIERED_INCOME,
-    )
-    return missing.join(credit_profiles(missing, transactions), ID, "left").select("*", *derived)
+def credit_profiles(
+    customers: DataFrame, transactions: DataFrame, with_median: bool = True
+) -> DataFrame:
+    """Each of ``customers`` once, with ``CREDIT_MEASURES``, ``additional_income`` and ``tier``.
 
+    ``median_amount`` takes a further pass, so it can be left out.
+    """
+    counts = credit_counts(customers, transactions)
+    profiles = customers.dropDuplicates([ID])
+    if with_median:
+        counts = materialize(counts)
+        medians = exact_percentiles(counts, [ID], "amount", {"median_amount": 0.5}, weight="times")
+        profiles = profiles.join(medians, ID, "left")
+    measures = counts.groupBy(ID).agg(*named(**CREDIT_MEASURES))
+    additional = f"({cents('max_amount')} - {cents('lowest_mode')}) / 100"
+    derived = named(additional_income=additional, tier=TIER)
+    return profiles.join(measures, ID, "left").select("*", *derived)
 
-def unresolved_credits(customers: DataFrame, transactions: DataFrame | Ledger) -> DataFrame:
+
+def unresolved_credits(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """The credits of customers without an income whose regular credit is not their largest.
 
     A customer without credits gets one row that is empty but for the id.
     """
-    ledger = Ledger.of(transactions)
-    tiers = materialize(missing_income_profiles(customers, ledger).select(ID, "tier"))
-    credits = (
-        ledger.each(lambda rows: rows.where("amount > 0").select(*BOOKING_COLUMNS))
-        .join(tiers.where("tier IN ('mode', 'average')").select(ID), "left_semi")
-        .each(lambda rows: rows.distinct())
-    )
-    return credits.rows().unionByName(tiers.where("tier = 'none'").select(ID), True)
+    profiles = credit_profiles(without_income(customers), transactions, with_median=False)
+    unresolved = materialize(profiles.where("tier != 'consistent'").select(ID, "tier"))
+    credits = credits_of(unresolved, transactions).select(*BOOKING_COLUMNS).distinct()
+    empty_handed = unresolved.where("tier = 'none'").select(ID)
+    return credits.unionByName(empty_handed, allowMissingColumns=True)
 
 
-def tiered_incomes(customers: DataFrame, transactions: DataFrame | Ledger) -> DataFrame:
+def tiered_incomes(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Every customer's income, stated or estimated, and the rule that it came from."""
     stated = customers.where("income IS NOT NULL").select(ID, "income").distinct()
-    estimated = missing_income_profiles(customers, transactions)
+    estimated = credit_profiles(without_income(customers), transactions)
     return stated.selectExpr(ID, "'stated' AS income_source", "income").unionByName(
-        estimated.selectExpr(ID, "tier AS income_source", "income")
+        estimated.selectExpr(ID, "tier AS income_source", f"{TIERED_INCOME} AS income")
     )
 
 
-def backtest_estimators(customers: DataFrame, transactions: DataFrame | Ledger) -> DataFrame:
+def backtest_estimators(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """The errors that each estimator makes on customers who state a positive income."""
-    stated = customers.where("income > 0").select(ID, "income").distinct()
+    stated = customers.where("income > 0").select(ID, "income")
     pairs = ", ".join(f"'{name}', {estimate} - income" for name, estimate in ESTIMATORS.items())
     errors = materialize(
-        stated.join(credit_profiles(stated, transactions), ID)
+        credit_profiles(stated, transactions)
+        .where("credit_count > 0")
         .selectExpr("income", f"stack({len(ESTIMATORS)}, {pairs}) AS (estimator, error)")
         .selectExpr("estimator", "error", "100 * abs(error) / income AS percent")
     )

@@ -1,0 +1,50 @@
+"""Lagged values within groups of any size.
+
+A large group is cut into slices that overlap. The cuts are sampled rows, so going back by so many
+sampled rows is sure to take in at least as many real ones.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from ledgerline.functions.expressions import named
+from ledgerline.operators.slices import SLICE, Slices, sample_large_groups
+
+# A slice is at least this many times as long as its overlap with the one before.
+SLICE_TO_OVERLAP = 8
+
+
+def add_lags(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    lags: Mapping[str, tuple[str, int]],
+    size: int = 0,
+) -> DataFrame:
+    """Add, per ``(column, distance)``, that column's value so many rows earlier in the group.
+
+    Also adds ``place``, a number that grows along each group. No two rows may have the same keys
+    and order. Give their rough ``size`` if a group may be large; they should then be stored.
+    """
+    reach = max(distance for _, distance in lags.values())
+    positions = rows.select(*keys, *order)
+    groups = list(sample_large_groups(positions, keys, size, SLICE_TO_OVERLAP * reach))
+    slices, early = (
+        Slices(keys, order, [group.rows[at - back] for group in groups for at in group.places])
+        for back in (0, reach)
+    )
+    lagged = {name: f"lag({column}, {by}) {slices.within()}" for name, (column, by) in lags.items()}
+    place = f"bigint(row_number() {slices.within()})"
+    if not slices.cuts:
+        return rows.select("*", *named(**lagged, place=place))
+    homes = "if(home = borrower, array(home), array(home, borrower))"
+    assigned = early.assign(slices.assign(rows, "home"), "borrower")
+    return (
+        slices.distribute(assigned.selectExpr("*", f"explode({homes}) AS {SLICE}"))
+        .select("*", *named(**lagged, place=f"shiftleft(bigint(home), 32) + {place}"))
+        .where(f"{SLICE} = home")
+        .select(*rows.columns, *lags, "place")
+    )

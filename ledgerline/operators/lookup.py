@@ -7,20 +7,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.settings import MAX_LOOKUP_ROWS
+from ledgerline.functions.expressions import quoted
+from ledgerline.settings import MAX_LOOKUP_BYTES
+from ledgerline.sources.scratch import materialize
 
-MAX_LOOKUP_BYTES = 32 * 2**20
+BYTES_PER_FIELD = 8
+MAX_FETCHED_ROWS = 10_000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join ``lookup`` to ``rows`` without sending a frequent key to a single task.
+    """Inner, left, semi or anti join that does not send a frequent key to a single task.
 
-    The lookup is measured first and broadcast only if it is small. A larger one is shuffled, and
-    the rebalance after the join leaves adaptive execution free to split the frequent keys.
+    The lookup is measured first, so it should be stored, and is broadcast only if it is small. A
+    larger one is shuffled, and adaptive execution splits the frequent keys. It does so only where
+    no later step counts on the join's partitioning, which null-safe keys see to.
     """
+    if _size_in_bytes(lookup) <= MAX_LOOKUP_BYTES.get(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    renamed = {key: f"lookup_{key}" for key in keys}
+    same_key = [F.expr(f"{key} <=> {other}") for key, other in renamed.items()]
+    joined = rows.join(lookup.dropna(subset=list(keys)).withColumnsRenamed(renamed), same_key, how)
+    others = [name for name in joined.columns if name not in (*keys, *renamed.values())]
+    return joined.select(*keys, *others)
+
+
+def join_statistics(
+    rows: DataFrame, statistics: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """``join_lookup`` for an aggregate that nearly always has a few rows, and is not stored."""
     spark = rows.sparkSession
-    limit = MAX_LOOKUP_ROWS.get(spark)
-    head = lookup.limit(limit + 1).toArrow()
-    if head.num_rows <= limit and head.nbytes <= MAX_LOOKUP_BYTES:
-        return rows.join(F.broadcast(spark.createDataFrame(head, lookup.schema)), list(keys), how)
-    return rows.join(lookup, list(keys), how).hint("rebalance")
+    head = statistics.limit(MAX_FETCHED_ROWS + 1).toArrow()
+    if head.num_rows > MAX_FETCHED_ROWS or head.nbytes > MAX_LOOKUP_BYTES.get(spark):
+        return join_lookup(rows, materialize(statistics), keys, how)
+    return rows.join(F.broadcast(spark.createDataFrame(head, statistics.schema)), list(keys), how)
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    """The size of a table of numbers, dates and strings."""
+    fixed = str(BYTES_PER_FIELD * (1 + len(table.columns)))
+    strings = [name for name, data_type in table.dtypes if data_type == "string"]
+    row_bytes = " + ".join([fixed, *(f"coalesce(octet_length({quoted(s)}), 0)" for s in strings)])
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]

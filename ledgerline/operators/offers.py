@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import named
-from ledgerline.functions.money import cents
+from ledgerline.functions.money import money_mean
 from ledgerline.parameters import DEFAULTS
-from ledgerline.sources.schemas import ID
+from ledgerline.sources.schemas import HAS_CUSTOMER, ID
 
 # Outcomes as the bank records them. Any other spelling counts only as an offer.
 TAKEN_UP = "TakeUp"
@@ -38,8 +38,8 @@ def offer_history(offers: DataFrame, reference_date: date = DEFAULTS.reference_d
         avg_inter_offer_time_days=f"try_divide({span}, count(offer_date) - 1)",
         declined_outcomes=f"count_if(outcome = '{DECLINED}')",
         success_outcome=f"count_if(outcome = '{TAKEN_UP}')",
-        avg_amount_offered=f"avg({cents('amount')}) / 100",
+        avg_amount_offered=money_mean("amount"),
         days_since_last_offer=f"datediff(DATE '{reference_date}', max(offer_date))",
         label=f"int(count_if(outcome = '{TAKEN_UP}') > 0)",
     )
-    return offers.where(f"{ID} IS NOT NULL").groupBy(ID).agg(*features)
+    return offers.where(HAS_CUSTOMER).groupBy(ID).agg(*features)

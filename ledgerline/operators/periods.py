@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import named
-from ledgerline.functions.money import cents
-from ledgerline.operators.ledger import Ledger
+from ledgerline.functions.expressions import named, over
+from ledgerline.functions.money import cents, money_mean, money_sum
+from ledgerline.operators.lookup import join_lookup
 from ledgerline.sources.schemas import ID
 
 # Each level's period column and how it is found. All but the last merge different years.
@@ -18,19 +18,19 @@ LEVELS = {
 }
 SPENT_BASES = ("income", "total_income")
 
-_DEBIT = f"if(amount < 0, {cents('amount')}, NULL)"
-_CREDIT = f"if(amount > 0, {cents('amount')}, NULL)"
+DEBIT = "if(amount < 0, amount, NULL)"
+CREDIT = "if(amount > 0, amount, NULL)"
 
 # The measures of a period that need nothing but its bookings.
 BOOKING_MEASURES = {
     "end_balance": "max_by(balance, row_index)",
     "trans_count": "count_if(amount < 0)",
     "income_count": "count_if(amount > 0)",
-    "avg_trans_amount": f"avg({_DEBIT}) / 100",
-    "total_income": f"sum({_CREDIT}) / 100",
-    "total_expenses": f"sum({_DEBIT}) / 100",
+    "avg_trans_amount": money_mean(DEBIT),
+    "total_income": money_sum(CREDIT),
+    "total_expenses": money_sum(DEBIT),
     "overdraft_spent": "count_if(amount < 0 AND balance < 0)",
-    "overdraft_amount": f"sum(if(balance < 0, {_DEBIT}, NULL)) / 100",
+    "overdraft_amount": money_sum(f"if(balance < 0, {DEBIT}, NULL)"),
 }
 
 PERIOD_COLUMNS = [
@@ -48,11 +48,12 @@ PERIOD_COLUMNS = [
     "income_spent_pct",
 ]
 
-# The behaviour features, as aggregates over a customer's periods.
+# The behaviour features, as aggregates over a customer's periods. The income day is the one that
+# most periods share; days lie below 32, so they count only in a tie, which the lowest wins.
 BEHAVIOUR = {
     "positive_end_balance": "count_if(end_balance > 0)",
     "negative_end_balance": "count_if(end_balance < 0)",
-    "avg_monthly_end_balance": f"avg({cents('end_balance')}) / 100",
+    "avg_monthly_end_balance": money_mean("end_balance"),
     "std_monthly_end_balance": "stddev(end_balance)",
     "avg_trans_count": "avg(trans_count)",
     "std_trans_count": "stddev(trans_count)",
@@ -60,16 +61,16 @@ BEHAVIOUR = {
     "std_income_count": "stddev(income_count)",
     "avg_trans_amount": "avg(avg_trans_amount)",
     "std_trans_amount": "stddev(avg_trans_amount)",
-    "avg_total_income": f"avg({cents('total_income')}) / 100",
+    "avg_total_income": money_mean("total_income"),
     "std_total_income": "stddev(total_income)",
-    "avg_total_expenses": f"avg({cents('total_expenses')}) / 100",
+    "avg_total_expenses": money_mean("total_expenses"),
     "std_total_expenses": "stddev(total_expenses)",
-    "income_day": "mode(income_day, true)",
-    "avg_overdraft_spent": f"avg({cents('overdraft_amount')}) / 100",
+    "income_day": "max_by(income_day, 32 * same_income_day - income_day)",
+    "avg_overdraft_spent": money_mean("overdraft_amount"),
     "overdraft_spent": "sum(overdraft_spent)",
-    "avg_add_income": f"avg({cents('add_income')}) / 100",
-    "add_income": f"sum({cents('add_income')}) / 100",
-    "living_means": f"avg({cents('living_means')}) / 100",
+    "avg_add_income": money_mean("add_income"),
+    "add_income": money_sum("add_income"),
+    "living_means": money_mean("living_means"),
     "income_spent_pct": "avg(income_spent_pct)",
 }
 
@@ -87,37 +88,36 @@ IDLE_BEHAVIOUR_ZEROS = [
 
 
 def period_activity(
-    bookings: DataFrame | Ledger,
-    customers: DataFrame,
-    level: str = "MONTH",
-    spent_base: str = "income",
+    bookings: DataFrame, customers: DataFrame, level: str = "MONTH", spent_base: str = "income"
 ) -> DataFrame:
-    """One row per account and period, from prepared bookings and customers.
+    """One row per account and period, from prepared bookings and stored, prepared customers.
 
     Undated bookings form a null period, and so does a listed customer without bookings. Expenses
     are negative, so ``living_means``, income minus expenses, is the money that moved either way.
     ``spent_base`` is what spending is a percentage of: the monthly income or the period's credits.
     """
-    periods = _booked_periods(bookings, customers, level, spent_base).rows()
+    periods = _booked_periods(bookings, customers, level, spent_base)
     return periods.join(customers.select(ID), ID, "full").fillna(0, IDLE_PERIOD_ZEROS)
 
 
 def behaviour_summary(
-    bookings: DataFrame | Ledger,
-    customers: DataFrame,
-    level: str = "MONTH",
-    spent_base: str = "income",
+    bookings: DataFrame, customers: DataFrame, level: str = "MONTH", spent_base: str = "income"
 ) -> DataFrame:
     """The attributes and ``BEHAVIOUR`` of everyone who is listed or has bookings, nulls kept."""
-    behaviour = named(**BEHAVIOUR)
-    periods = _booked_periods(bookings, customers, level, spent_base)
-    summary = periods.each(lambda rows: rows.groupBy(ID).agg(*behaviour)).rows()
+    # Spark's own `mode` would take the whole aggregation out of generated code.
+    peers = over([ID], ["income_day"], "RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
+    summary = (
+        _booked_periods(bookings, customers, level, spent_base)
+        .selectExpr("*", f"count(*) {peers} AS same_income_day")
+        .groupBy(ID)
+        .agg(*named(**BEHAVIOUR))
+    )
     return customers.join(summary, ID, "full").fillna(0, IDLE_BEHAVIOUR_ZEROS)
 
 
 def _booked_periods(
-    bookings: DataFrame | Ledger, customers: DataFrame, level: str, spent_base: str
-) -> Ledger:
+    bookings: DataFrame, customers: DataFrame, level: str, spent_base: str
+) -> DataFrame:
     if level not in LEVELS:
         raise ValueError(f"Unknown analysis level '{level}'; choose from {list(LEVELS)}")
     if spent_base not in SPENT_BASES:
@@ -132,9 +132,9 @@ def _booked_periods(
     columns["add_income"] = f"greatest({cents('total_income')} - {cents('income')}, 0) / 100"
     columns["living_means"] = f"({cents('total_income')} - {cents('total_expenses')}) / 100"
     columns["income_spent_pct"] = f"try_divide(-100 * total_expenses, {spent_base})"
-
-    def aggregate(rows: DataFrame) -> DataFrame:
-        grouped = rows.groupBy(ID, *named(**{period: period_sql}))
-        return grouped.agg(*measures).select(*named(**columns))
-
-    return Ledger.of(bookings).join(customers.select(ID, "income"), "left").each(aggregate)
+    return (
+        join_lookup(bookings, customers.select(ID, "income"), [ID], "left")
+        .groupBy(ID, *named(**{period: period_sql}))
+        .agg(*measures)
+        .select(*named(**columns))
+    )

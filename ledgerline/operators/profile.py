@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import double, named
+from ledgerline.functions.expressions import named, text
 from ledgerline.functions.money import cents, money_text
 from ledgerline.operators.histograms import count_bins, fixed_bins
 from ledgerline.operators.quantiles import exact_percentiles
@@ -34,49 +33,6 @@ STATISTICS = {
 COUNTS = {"row_count": "count(*)", "null_count": "count(*) - count({0})"}
 
 
-@dataclass(frozen=True)
-class Alert:
-    """A warning that is raised for columns of the given kinds whose measure reaches a threshold."""
-
-    name: str
-    kinds: tuple[str, ...]
-    measure: str
-    threshold: float
-    meaning: str
-
-
-ANY_KIND = tuple(STATISTICS)
-_FILLED = "nullif(row_count - null_count, 0)"
-ALERTS = (
-    Alert("missing", ANY_KIND, "try_divide(null_count, row_count)", 0.01, "share of nulls"),
-    Alert("zeros", ("measure",), "try_divide(zero_count, row_count)", 0.01, "share of zeros"),
-    Alert("skewed", ("measure",), "abs(skewness)", 3.0, "absolute skewness"),
-    Alert(
-        "imbalance",
-        ("text",),
-        f"1 - try_divide(ln({_FILLED}) - weighted_logs / {_FILLED}, ln(distinct_count))",
-        0.5,
-        "1 minus the entropy of the values, relative to an even spread",
-    ),
-    Alert(
-        "dominant_value",
-        ("identifier", "measure", "date"),
-        f"top_count / {_FILLED}",
-        0.05,
-        "share of the most frequent value",
-    ),
-    Alert("high_cardinality", ("text",), "distinct_count", 50, "number of different texts"),
-    Alert(
-        "mostly_distinct",
-        ANY_KIND,
-        f"distinct_count / {_FILLED}",
-        0.9,
-        "different values per non-null value",
-    ),
-    Alert("constant", ANY_KIND, f"top_count / {_FILLED}", 1.0, "share of the only value"),
-)
-
-
 def column_kinds(table: DataFrame) -> dict[str, str]:
     """Whether each column is an identifier, a measure, a date or text."""
     by_type = {"date": "date", "string": "text"}
@@ -94,15 +50,16 @@ def measure_columns(table: DataFrame) -> list[str]:
 def profile_columns(table: DataFrame) -> DataFrame:
     """One row per column, with counts and the statistics of the kinds that the table has."""
     kinds = column_kinds(table)
-    rows = {name: _for_column(name, COUNTS | STATISTICS[kind]) for name, kind in kinds.items()}
-    values = melt(table, measure_columns(table), COLUMN, "value")
+    rows = {name: for_column(name, COUNTS | STATISTICS[kind]) for name, kind in kinds.items()}
+    measures = measure_columns(table)
+    values, size = melt(table, measures, COLUMN, "value"), table.count() * len(measures)
     described = [
         name for kind in ("date", "text") if kind in kinds.values() for name in STATISTICS[kind]
     ]
     return (
         aggregate_to_rows(table, COLUMN, rows)
-        .join(_variety(table), COLUMN, "left")
-        .join(exact_percentiles(values, [COLUMN], "value", PERCENTILES), COLUMN, "left")
+        .join(value_variety(table), COLUMN, "left")
+        .join(exact_percentiles(values, [COLUMN], "value", PERCENTILES, size=size), COLUMN, "left")
         .fillna(0, ["distinct_count"])
         .select(COLUMN, *COUNTS, "distinct_count", *STATISTICS["measure"], *PERCENTILES, *described)
     )
@@ -143,36 +100,28 @@ def measure_histograms(tables: Mapping[str, DataFrame], bins: int = 50) -> DataF
     return count_bins(values, fixed_bins(values, keys, "value", bins), keys, "value").drop("bins")
 
 
-def raise_alerts(table: DataFrame, alerts: tuple[Alert, ...] = ALERTS) -> DataFrame:
-    """One row per column and alert that it sets off, with the measure that did."""
-    shape = {"zero_count": STATISTICS["measure"]["zero_count"], "skewness": "skewness({0})"}
-    rows = {
-        name: _for_column(name, {"kind": f"'{kind}'", **COUNTS, **(shape if kind == "measure" else {})})
-        for name, kind in column_kinds(table).items()
-    }
-    checks = ", ".join(
-        f"'{alert.name}', if(kind IN ({', '.join(map(repr, alert.kinds))}), double({alert.measure}), "
-        f"NULL), {double(alert.threshold)}, '{alert.meaning}'"
-        for alert in alerts
-    )
-    return (
-        aggregate_to_rows(table, COLUMN, rows)
-        .join(_variety(table), COLUMN, "left")
-        .selectExpr(COLUMN, f"stack({len(alerts)}, {checks}) AS (alert, measure, threshold, meaning)")
-        .where("measure >= threshold")
-    )
-
-
 def count_customers(table: DataFrame) -> DataFrame:
     """The number of rows and of different customer ids, where null counts as one id."""
     per_customer = table.groupBy(ID).count()
     return per_customer.agg(*named(row_count="coalesce(sum(count), 0)", distinct_ids="count(*)"))
 
 
-def _for_column(column: str, templates: Mapping[str, str]) -> dict[str, str]:
+def for_column(column: str, templates: Mapping[str, str]) -> dict[str, str]:
+    """Statistics with the column's name filled in."""
     return {name: template.format(column) for name, template in templates.items()}
 
 
+def value_variety(table: DataFrame) -> DataFrame:
+    """Per column with a value: its different values, the top count and the entropy in nats."""
+    measures = named(
+        **{COLUMN: _column_name(table)},
+        distinct_count="count(*)",
+        top_count="max(occurrences)",
+        entropy="ln(sum(occurrences)) - sum(occurrences * ln(occurrences)) / sum(occurrences)",
+    )
+    return _value_counts(table).groupBy("position").agg(*measures).drop("position")
+
+
 def _value_counts(table: DataFrame) -> DataFrame:
     """The ``occurrences`` of each non-null value of each column, in one shuffle of narrow rows."""
     as_number = {"string": "bigint(NULL)", "date": "bigint(unix_date({0}))", "double": cents("{0}")}
@@ -189,15 +138,5 @@ def _value_counts(table: DataFrame) -> DataFrame:
     )
 
 
-def _variety(table: DataFrame) -> DataFrame:
-    measures = named(
-        **{COLUMN: _column_name(table)},
-        distinct_count="count(*)",
-        top_count="max(occurrences)",
-        weighted_logs="sum(occurrences * ln(occurrences))",
-    )
-    return _value_counts(table).groupBy("position").agg(*measures).drop("position")
-
-
 def _column_name(table: DataFrame) -> str:
-    return f"elt(position + 1, {', '.join(map(repr, table.columns))})"
+    return f"elt(position + 1, {', '.join(map(text, table.columns))})"

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import EARLIER, SO_FAR, WHOLE, double, named
+from ledgerline.functions.expressions import EARLIER, SO_FAR, WHOLE, double, named, over
 from ledgerline.operators.slices import Slices
 
 
@@ -26,23 +26,18 @@ def exact_percentiles(
     Between two values it is interpolated, or else the lower one. ``weight`` says how many values
     a row stands for.
 
-    Spark's own ``percentile`` holds a group's values in one task's memory. Here the values are
+    Spark's own ``percentile`` holds a group's values in one task's memory. Here a large group is
     counted per slice, and only the slices that hold a wanted position are shuffled and sorted.
     ``rows`` is read several times, so it should be stored or cheap.
     """
     values = rows.where(f"{column} IS NOT NULL").selectExpr(*keys, column, f"{weight} AS weight")
     slices = Slices.plan(values, keys, [column], size)
     positions = {name: f"((total - 1) * {double(share)})" for name, share in fractions.items()}
-    counts = (
-        _wanted_slices(slices.assign(values), slices, list(positions.values()))
-        .groupBy(*slices.partition, "below", "total", column)
-        .agg(*named(weight="sum(weight)"))
-    )
-    ranked = counts.selectExpr(
+    ranked = _wanted_slices(values, slices, positions.values()).selectExpr(
         *keys,
         f"double({column}) AS value",
-        f"below + sum(weight) {slices.over(SO_FAR)} AS through",
-        f"coalesce(total, sum(weight) {slices.over(WHOLE)}) AS total",
+        f"below + sum(weight) {over(slices.partition, [column], SO_FAR)} AS through",
+        f"coalesce(total, sum(weight) {over(slices.partition, [column], WHOLE)}) AS total",
     )
 
     def value_at(position: str) -> str:
@@ -54,13 +49,17 @@ def exact_percentiles(
     return ranked.groupBy(*keys, "total").agg(*named(**picks)).drop("total")
 
 
-def _wanted_slices(values: DataFrame, slices: Slices, positions: Sequence[str]) -> DataFrame:
-    """Rows of the slices that reach a position, with the weight below their slice and in all."""
+def _wanted_slices(values: DataFrame, slices: Slices, positions: Collection[str]) -> DataFrame:
+    """The values of the slices that reach a position, with the weight below the slice and in all.
+
+    Equal values always share a slice, so they are counted up before the shuffle.
+    """
     if not slices.cuts:
         return values.selectExpr("*", "0L AS below", "bigint(NULL) AS total")
+    sliced = slices.assign(values)
     located = slices.hand_over(
-        values,
-        slices.per_slice(values, {"weight": "sum(weight)"}),
+        sliced,
+        slices.per_slice(sliced, {"weight": "sum(weight)"}),
         carried={
             "earlier": f"sum(weight) {slices.across(EARLIER)}",
             "so_far": f"sum(weight) {slices.across(SO_FAR)}",
@@ -69,4 +68,8 @@ def _wanted_slices(values: DataFrame, slices: Slices, positions: Sequence[str])
         combined={"below": "coalesce(earlier, 0)", "reach": "so_far", "total": "overall"},
     )
     hits = [f"(below <= ceil({position}) AND reach > floor({position}))" for position in positions]
-    return located.where(" OR ".join(["total IS NULL", *hits]))
+    return (
+        located.where(" OR ".join(["total IS NULL", *hits]))
+        .groupBy(*slices.partition, "below", "total", *slices.order)
+        .agg(*named(weight="sum(weight)"))
+    )

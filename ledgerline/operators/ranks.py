@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import EARLIER, named
-from ledgerline.operators.slices import Slices
+from ledgerline.functions.expressions import EARLIER, named, over
+from ledgerline.operators.slices import SLICE, Slices
 from ledgerline.settings import task_slots
 
+# Values are compared in millionths, so that rounding errors do not break ties.
+TIE_SCALE = 1_000_000
+
+
+def comparable(value: str) -> str:
+    """SQL for a number that sorts like ``value`` rounded to six decimals."""
+    return f"rint({value} * {TIE_SCALE})"
+
 
 def mean_ranks(rows: DataFrame, slices: Slices, row_id: str) -> DataFrame:
     """Add each row's ``rank`` in its group, counted from 1. Tied rows share their mean rank.
@@ -15,18 +23,19 @@ def mean_ranks(rows: DataFrame, slices: Slices, row_id: str) -> DataFrame:
     A very frequent value always lies on a cut. Its rows all get one rank, which follows from the
     slice's counts alone, so they are scattered by ``row_id`` instead of being sorted in one task.
     """
-    order = ", ".join(slices.order)
 
     def mean_rank(partition: list[str]) -> str:
-        window = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order})"
+        window = over(partition, slices.order)
         return f"(rank() {window} + count(*) {window}) / 2"
 
     if not slices.cuts:
         return rows.select("*", *named(rank=mean_rank(slices.partition)))
-    salt = f"if(on_cut, 1 + pmod(xxhash64({row_id}), {task_slots(rows.sparkSession)}), 0)"
-    sliced = slices.assign(rows).withColumn("on_cut", slices.starts_slice(rows))
-    ranked = sliced.select("*", *named(salt=salt)).select(
-        "*", *named(rank=mean_rank([*slices.partition, "salt"]))
+    tasks = task_slots(rows.sparkSession)
+    sliced = slices.assign(rows).select("*", *named(on_cut=slices.is_on_cut(rows)))
+    ranked = (
+        sliced.select("*", *named(task=f"if(on_cut, -1 - pmod(hash({row_id}), {tasks}), {SLICE})"))
+        .repartitionById(tasks, "task")
+        .select("*", *named(rank=mean_rank(["task", *slices.keys])))
     )
     return slices.hand_over(
         ranked,

@@ -1,19 +1,19 @@
-"""Trailing statistics for every booking, and their summary per account."""
+"""Trailing statistics, lagged amounts and the balance change of every booking.
 
-from __future__ import annotations
+An ordinary account gets them from plain windows. For a busy account, the trailing statistics are
+computed once per day from the days' totals and joined back, and the lags in overlapping slices.
+"""
 
-from collections.abc import Mapping
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import named
+from ledgerline.functions.expressions import named, over
 from ledgerline.functions.money import cents
-from ledgerline.operators.ledger import Ledger
-from ledgerline.operators.lookup import join_lookup
-from ledgerline.operators.quantiles import exact_percentiles
-from ledgerline.operators.slices import Slices
+from ledgerline.operators.accounts import AccountSplit
+from ledgerline.operators.lags import add_lags
+from ledgerline.operators.lookup import join_statistics
 from ledgerline.sources.schemas import BOOKING_COLUMNS, ID
-from ledgerline.sources.scratch import materialize
 
 SERIES = [
     "rolling_avg_7d",
@@ -29,18 +29,21 @@ SERIES = [
     "rolling_spend_income_ratio",
     "rolling_balance_change",
 ]
-STATISTICS = ["mean", "std", "min", "max", "median", "last", "trend"]
-ROLLING_FEATURES = [f"{statistic}_{series}" for series in SERIES for statistic in STATISTICS]
-ROLLING_FEATURES += [f"cv_{series}" for series in SERIES]
+MEAN_DAYS = (7, 30, 90)
+DEVIATION_DAYS = (7, 30)
+LAGS = {
+    "lag_1d": ("amount", 1),
+    "lag_7d": ("amount", 7),
+    "lag_30d": ("amount", 30),
+    "previous_balance": ("balance", 1),
+}
 
 # Undated bookings get a day so early that they come first and share no window with the others.
 DAY = "coalesce(bigint(unix_date(txn_date)), -1000000000000L)"
+DATE_ORDER = ["day", "row_index"]
 SPEND_RATIO = "try_divide(rolling_spend_7d, rolling_income_30d)"
-# A mean this close to 0 is the rounding error of values that cancel out.
-ZERO_MEAN = "1e-9D"
-MEDIAN_ACCURACY = 40_000
 
-# What a day contributes to a window. Squares are exact, so variances suffer no cancellation.
+# What a day contributes to a window, in cents. Exact squares spare variances any cancellation.
 DAY_TOTALS = {
     "amounts": "count(amount)",
     "spent": f"sum(least({cents('amount')}, 0))",
@@ -49,137 +52,70 @@ DAY_TOTALS = {
 DAY_SQUARES = f"sum(CAST({cents('amount')} AS decimal(18, 0)) * {cents('amount')})"
 
 
-def rolling_series(bookings: DataFrame | Ledger) -> Ledger:
-    """Add the twelve ``SERIES`` to prepared bookings, and each row's ``place`` in date order.
+def add_rolling_series(bookings: DataFrame) -> DataFrame:
+    """Add the twelve ``SERIES`` to stored, prepared bookings.
 
     A window of N days holds all bookings of the row's own day and the N - 1 days before. The
     lags count rows, not days.
     """
-    ledger = Ledger.of(bookings).each(lambda rows: rows.selectExpr(*BOOKING_COLUMNS, f"{DAY} AS day"))
-    order = ["day", "row_index"]
+    return split_series(bookings).union().drop("place")
+
+
+def split_series(bookings: DataFrame) -> AccountSplit:
+    """``add_rolling_series`` by size of account, with a ``place`` that grows in date order."""
+    accounts = AccountSplit.of(bookings.selectExpr(*BOOKING_COLUMNS, f"{DAY} AS day"))
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        lagged = _with_lags(rows, Slices([ID], order))
-        return _finish(_windows_from_rows(lagged))
+        return _with_derived_series(_windows_from_rows(add_lags(rows, [ID], DATE_ORDER, LAGS)))
 
     def busy(rows: DataFrame) -> DataFrame:
-        rows = materialize(rows)
-        lagged = _with_lags(rows, Slices.plan(rows, [ID], order, ledger.busy_rows))
+        lagged = add_lags(rows, [ID], DATE_ORDER, LAGS, accounts.busy_rows)
         days = rows.groupBy(ID, "day").agg(*named(**DAY_TOTALS, squares=DAY_SQUARES))
         windows = days.select(ID, "day", *named(**windows_from_days(), **_deviations_from_days()))
-        return _finish(join_lookup(lagged, windows, [ID, "day"], "left"))
+        return _with_derived_series(join_statistics(lagged, windows, [ID, "day"], "left"))
 
-    return ledger.each(ordinary, busy)
+    return accounts.each(ordinary, busy)
 
 
 def windows_from_days() -> dict[str, str]:
     """The trailing means and sums, over a table of ``DAY_TOTALS`` per account and ``day``."""
-    windows = {
-        f"rolling_avg_{days}d": (
-            f"try_divide(sum(spent + received) {_trailing(days)}, sum(amounts) {_trailing(days)})"
-            " / 100"
-        )
-        for days in (7, 30, 90)
-    }
+    windows = {}
+    for days in MEAN_DAYS:
+        total, count = f"sum(spent + received) {_trailing(days)}", f"sum(amounts) {_trailing(days)}"
+        windows[f"rolling_avg_{days}d"] = f"try_divide({total}, {count}) / 100"
     windows["rolling_spend_7d"] = f"sum(spent) {_trailing(7)} / 100"
     windows["rolling_income_30d"] = f"sum(received) {_trailing(30)} / 100"
     return windows
 
 
-def summarize_series(series: Ledger) -> DataFrame:
-    """The 96 ``ROLLING_FEATURES`` of each account, from ``rolling_series``.
-
-    Nulls are skipped. The median is the lower middle value, the trend is the last value minus
-    the first, and the coefficient of variation is null where the mean is 0.
-    """
-    moments = {}
-    for name in SERIES:
-        moments |= {
-            f"mean_{name}": f"avg({name})",
-            f"std_{name}": f"stddev({name})",
-            f"min_{name}": f"min({name})",
-            f"max_{name}": f"max({name})",
-            f"first_{name}": f"min_by({name}, if({name} IS NULL, NULL, place))",
-            f"last_{name}": f"max_by({name}, if({name} IS NULL, NULL, place))",
-        }
-
-    def ordinary(rows: DataFrame) -> DataFrame:
-        medians = {
-            f"median_{name}": f"get(sort_array(collect_list({name})), int((count({name}) - 1) div 2))"
-            for name in SERIES
-        }
-        return rows.groupBy(ID).agg(*named(**moments, **medians))
-
-    def busy(rows: DataFrame) -> DataFrame:
-        rows = materialize(rows.select(ID, "place", *SERIES))
-        medians = exact_percentiles(
-            rows.selectExpr(ID, f"posexplode(array({', '.join(SERIES)})) AS (series, value)"),
-            [ID, "series"],
-            "value",
-            {"median": 0.5},
-            interpolate=False,
-            size=series.busy_rows * len(SERIES),
-        )
-        spread = {
-            f"median_{name}": f"max(if(series = {index}, median, NULL))"
-            for index, name in enumerate(SERIES)
-        }
-        return _by_account(rows, moments).join(_by_account(medians, spread), ID, "left")
-
-    columns = {name: name for name in [ID, *ROLLING_FEATURES]}
-    for name in SERIES:
-        columns[f"trend_{name}"] = f"last_{name} - first_{name}"
-        columns[f"cv_{name}"] = f"if(abs(mean_{name}) > {ZERO_MEAN}, std_{name} / mean_{name}, NULL)"
-    return series.each(ordinary, busy).rows().select(*named(**columns))
-
-
-def sketch_medians(series: Ledger) -> DataFrame:
-    """One row per account and series with a value: its count and its median from a sketch.
-
-    The median is within a ten-thousandth of the values of the lower middle one, and so exact for
-    an account with fewer than 10,000. Sketches merge, so a busy account needs no further sort.
-    """
-    parts = [
-        f"'{name}', count({name}), percentile_approx({name}, 0.5D, {MEDIAN_ACCURACY})"
-        for name in SERIES
-    ]
-    summaries = ", ".join(f"struct({part})" for part in parts)
-    sketched = series.each(lambda rows: _by_account(rows, {"summaries": f"array({summaries})"}))
-    medians = sketched.rows().selectExpr(
-        ID, "inline(summaries) AS (series_name, value_count, median_value)"
-    )
-    return medians.where("value_count > 0")
-
-
-def _by_account(rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
-    return rows.groupBy(ID).agg(*named(**aggregates))
-
-
 def _trailing(days: int) -> str:
-    return f"OVER (PARTITION BY {ID} ORDER BY day RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW)"
-
-
-def _with_lags(rows: DataFrame, slices: Slices) -> DataFrame:
-    sliced = slices.assign(rows)
-    if slices.cuts:
-        placed = slices.running_totals(sliced, place="1")
-    else:
-        placed = sliced.selectExpr("*", f"bigint(row_number() {slices.over()}) AS place")
-    amounts = {f"lag_{distance}d": ("amount", distance) for distance in (1, 7, 30)}
-    return slices.lags(placed, **amounts, previous_balance=("balance", 1))
+    return over([ID], ["day"], f"RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW")
 
 
 def _windows_from_rows(rows: DataFrame) -> DataFrame:
-    windows = {f"rolling_avg_{days}d": f"avg(in_cents) {_trailing(days)} / 100" for days in (7, 30, 90)}
-    windows |= {f"rolling_std_{days}d": f"stddev(amount) {_trailing(days)}" for days in (7, 30)}
-    windows["rolling_spend_7d"] = f"sum(least(in_cents, 0)) {_trailing(7)} / 100"
-    windows["rolling_income_30d"] = f"sum(greatest(in_cents, 0)) {_trailing(30)} / 100"
+    """Spark adds up a sliding frame anew for each day, so sums are taken from running totals."""
+
+    def in_last(days: int, total: str) -> str:
+        now, then = (
+            over([ID], ["day"], f"RANGE BETWEEN UNBOUNDED PRECEDING AND {back} PRECEDING")
+            for back in (0, days)
+        )
+        return f"({total} {now} - coalesce({total} {then}, 0))"
+
+    windows = {}
+    for days in DEVIATION_DAYS:
+        windows[f"rolling_std_{days}d"] = f"stddev(amount) {_trailing(days)}"
+    for days in MEAN_DAYS:
+        total, count = in_last(days, "sum(in_cents)"), in_last(days, "count(in_cents)")
+        windows[f"rolling_avg_{days}d"] = f"try_divide({total}, {count}) / 100"
+    windows["rolling_spend_7d"] = f"{in_last(7, 'sum(least(in_cents, 0))')} / 100"
+    windows["rolling_income_30d"] = f"{in_last(30, 'sum(greatest(in_cents, 0))')} / 100"
     return rows.selectExpr("*", f"{cents('amount')} AS in_cents").select("*", *named(**windows))
 
 
 def _deviations_from_days() -> dict[str, str]:
     deviations = {}
-    for days in (7, 30):
+    for days in DEVIATION_DAYS:
         count = f"sum(amounts) {_trailing(days)}"
         total = f"CAST(sum(spent + received) {_trailing(days)} AS decimal(19, 0))"
         scatter = f"double({count} * sum(squares) {_trailing(days)} - {total} * {total})"
@@ -188,7 +124,7 @@ def _deviations_from_days() -> dict[str, str]:
     return deviations
 
 
-def _finish(rows: DataFrame) -> DataFrame:
+def _with_derived_series(rows: DataFrame) -> DataFrame:
     columns = {name: name for name in [*BOOKING_COLUMNS, *SERIES, "place"]}
     columns["rolling_spend_income_ratio"] = SPEND_RATIO
     columns["rolling_balance_change"] = f"({cents('balance')} - {cents('previous_balance')}) / 100"

@@ -5,7 +5,6 @@ The tasks' sketches are merged in two steps, so that no single task has to read
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import double, named
@@ -53,8 +52,9 @@ def frequent_items(table: DataFrame, column: str, share: float = 1 / 500) -> Dat
         "sketch": f"approx_top_k_accumulate({column} + 0, {counters})",
     }
     partial = _partial_sketches(table.where(f"{column} IS NOT NULL"), sketches)
-    merged = partial.selectExpr(
-        "sum(value_count) AS value_count", f"approx_top_k_combine(sketch, {counters}) AS sketch"
+    # Spark cannot combine no sketches at all. With a key, no values give no group.
+    merged = partial.groupBy(*named(everything="true")).agg(
+        *named(value_count="sum(value_count)", sketch=f"approx_top_k_combine(sketch, {counters})")
     )
     return (
         merged.selectExpr("value_count", f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))")
@@ -63,22 +63,6 @@ def frequent_items(table: DataFrame, column: str, share: float = 1 / 500) -> Dat
     )
 
 
-def quantile_grid(cells: DataFrame, width: int, steps: int) -> np.ndarray:
-    """A row of ``steps + 1`` evenly spaced quantiles for each of ``width`` numbered series.
-
-    ``cells`` has the columns ``series`` and ``value``. The least and greatest value are exact.
-    This uses Spark's deterministic sketch, whose rank error is below a quarter of a step.
-    """
-    fractions = ", ".join(double(step / steps) for step in range(1, steps))
-    inner = f"percentile_approx(value, array({fractions}), {max(10_000, 4 * steps)})"
-    points = named(points=f"concat(array(min(value)), {inner}, array(max(value)))")
-    found = cells.groupBy("series").agg(*points).toArrow()
-    grid = np.zeros((width, steps + 1))
-    for series, values in zip(found["series"], found["points"]):
-        grid[series.as_py()] = values.values.to_numpy()
-    return grid
-
-
 def _partial_sketches(table: DataFrame, sketches: dict[str, str]) -> DataFrame:
     spread = table.selectExpr("*", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
     return spread.groupBy("merge_group").agg(*named(**sketches))

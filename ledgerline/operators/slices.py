@@ -1,42 +1,78 @@
 """Window calculations over ordered groups that are too large for one task.
 
-A window sends each group to a single task. Here a large group is cut into consecutive slices,
-the window runs inside each slice, and what a slice needs from the others (a running total, the
-last known value, the last few rows) reaches it through a table with one row per slice.
+A window sends each group to a single task. Here a large group is cut into consecutive slices and
+the window runs inside each slice. What a slice needs from the others, such as a running total,
+reaches it through a small table with one row per slice. Small groups stay whole.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from ledgerline.functions.expressions import EARLIER, SO_FAR, WHOLE, named
-from ledgerline.settings import MIN_SLICE_ROWS, task_slots
+from ledgerline.functions.expressions import EARLIER, SO_FAR, WHOLE, constant_array, named, over
+from ledgerline.settings import MAX_GROUP_ROWS, task_slots
 
 SLICE = "slice_number"
-SLICES_PER_TASK = 4
+DESTINATION = "destination"
+SLICES_PER_TASK = 16
 # Bounds the cuts, the sample behind them and every per-slice table, whatever the data's size.
-MAX_SLICES = 32_768
-SAMPLES_PER_SLICE = 32
+MAX_SLICES = 16_384
+# No slice is shorter than this share of the rows that a whole group may have.
+SHORTEST_SLICE = 1 / 8
+SAMPLES_PER_SLICE = 64
 SAMPLE_SEED = 17
 
 
+@dataclass(frozen=True)
+class GroupSample:
+    """Sorted, sampled rows of one large group, and evenly spaced ``places`` to cut them at."""
+
+    rows: list[tuple]
+    places: range
+
+
+def sample_large_groups(
+    rows: DataFrame, keys: Sequence[str], size: int, least_stride: int = 1
+) -> Iterator[GroupSample]:
+    """Find the large groups in a sample of bounded size, as a range partitioner would.
+
+    The columns of ``rows`` are the keys followed by those to sort by. ``size`` is about their
+    number. The places lie at least ``least_stride`` sampled rows apart.
+    """
+    spark = rows.sparkSession
+    limit = MAX_GROUP_ROWS.get(spark)
+    if size <= limit:
+        return
+    slices = min(MAX_SLICES, SLICES_PER_TASK * task_slots(spark))
+    slice_rows = math.ceil(max(size / slices, limit * SHORTEST_SLICE, least_stride))
+    per_slice = min(slice_rows, max(SAMPLES_PER_SLICE, least_stride))
+    fraction = per_slice / slice_rows
+    columns = rows.sample(fraction, SAMPLE_SEED).dropna().toArrow().to_pydict().values()
+    for _, members in groupby(sorted(zip(*columns)), lambda row: row[: len(keys)]):
+        sampled = list(members)
+        if len(sampled) > limit * fraction and len(sampled) >= 2 * per_slice:
+            stride = math.ceil(len(sampled) / (len(sampled) // per_slice))
+            yield GroupSample(sampled, range(stride, len(sampled), stride))
+
+
 @dataclass(frozen=True)
 class Slices:
     """How the groups with equal, non-null ``keys`` are cut along their ``order`` columns.
 
-    ``cuts`` are the first points of the slices, ascending, as JSON. They only balance the work:
-    any cuts give the same results, and without cuts every method is one plain window.
+    ``cuts`` are the points at which slices start, ascending, each a tuple of key and order values.
+    They only balance the work: any cuts give the same results, and without cuts every method is
+    one plain window.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Sequence[str] = ()
+    cuts: Sequence[tuple] = ()
 
     @classmethod
     def plan(
@@ -47,125 +83,69 @@ class Slices:
         size: int | None = None,
         largest_group: int | None = None,
     ) -> Slices:
-        """Choose cuts from a sample.
+        """Choose the cuts for stored or cheap ``rows``.
 
         Rough numbers of rows, in all and in the largest group, save counting and sampling them.
         """
-        spark, whole = rows.sparkSession, cls(keys, order)
+        if largest_group is not None and largest_group <= MAX_GROUP_ROWS.get(rows.sparkSession):
+            return cls(keys, order)
         size = rows.count() if size is None else size
-        wanted = min(MAX_SLICES, SLICES_PER_TASK * task_slots(spark))
-        slice_rows = max(MIN_SLICE_ROWS.get(spark), math.ceil(size / wanted))
-        if (largest_group or size) <= slice_rows:
-            return whole
-        stride = min(SAMPLES_PER_SLICE, slice_rows)
-        points = (
-            rows.select(*keys, *order)
-            .sample(stride / slice_rows, SAMPLE_SEED)
-            .selectExpr("struct(*) AS point", f"row_number() {whole.over()} - 1 AS place")
-            .where(f"place > 0 AND place % {stride} = 0")
-            .selectExpr("transform(sort_array(collect_list(point)), cut -> to_json(cut))")
-        )
-        return cls(keys, order, points.first()[0])
+        groups = sample_large_groups(rows.select(*keys, *order), keys, size)
+        return cls(keys, order, [group.rows[place] for group in groups for place in group.places])
 
     @property
     def partition(self) -> list[str]:
         """The columns that identify a slice."""
-        return [*self.keys, SLICE] if self.cuts else list(self.keys)
-
-    @property
-    def has_crowded_point(self) -> bool:
-        """Whether rows with one and the same position fill a whole slice."""
-        return len(set(self.cuts)) < len(self.cuts)
+        return [SLICE, *self.keys] if self.cuts else list(self.keys)
 
-    def over(self, frame: str = "") -> str:
-        """The SQL window over the rows of one slice."""
-        return _over(self.partition, self.order, frame)
+    def within(self, frame: str = "") -> str:
+        """The SQL window over the rows of one slice, once they are distributed."""
+        return over([DESTINATION, *self.keys] if self.cuts else self.keys, self.order, frame)
 
     def across(self, frame: str) -> str:
         """The SQL window over the slices of one group, for a table with a row per slice."""
-        return _over(self.keys, [SLICE], frame)
+        return over(self.keys, [SLICE], frame)
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number, which the other methods expect.
+    def assign(self, rows: DataFrame, name: str = SLICE) -> DataFrame:
+        """Add each row's slice number, the count of cuts at or before it, for the methods below.
 
         This is a binary search with one projection per level, so it stays in generated code.
         """
         if not self.cuts:
             return rows
-        rows = rows.selectExpr("*", f"0 AS {SLICE}")
+        found = rows.selectExpr("*", f"0 AS {name}")
         for level in reversed(range(len(self.cuts).bit_length())):
-            pivots = self._literal(rows, self.cuts[2**level - 1 :: 2 ** (level + 1)])
-            passed = F.get(pivots, SLICE) <= self._point()
-            rows = rows.withColumn(SLICE, F.expr(f"2 * {SLICE}") + F.when(passed, 1).otherwise(0))
-        return rows
-
-    def starts_slice(self, rows: DataFrame) -> Column:
-        """Whether a row lies exactly on a cut, as all rows of a very frequent position do."""
-        cut = F.get(self._literal(rows, self.cuts), F.expr(f"{SLICE} - 1"))
-        return cut.eqNullSafe(self._point())
-
-    def running_totals(self, rows: DataFrame, **terms: str) -> DataFrame:
-        """Add, per non-null term, its sum up to each row and its group's sum as ``<name>_total``."""
-        local = {name: f"sum({term}) {self.over(SO_FAR)}" for name, term in terms.items()}
-        local |= {f"{name}_total": f"sum({term}) {self.over(WHOLE)}" for name, term in terms.items()}
-        result = rows.select("*", *named(**local))
+            pivots = self.cuts[2**level - 1 :: 2 ** (level + 1)]
+            *leading, (column, value) = self._cut_at(rows, pivots, name)
+            reached = f"{value} <= {column}"
+            for column, value in reversed(leading):
+                reached = f"{value} < {column} OR ({value} = {column} AND ({reached}))"
+            found = found.withColumn(name, F.expr(f"2 * {name} + if({reached}, 1, 0)"))
+        return found
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Deal each group's slices out to the tasks in turn, starting from a hash of its keys."""
         if not self.cuts:
-            return result
-        sums = self.per_slice(rows, {name: f"sum({term})" for name, term in terms.items()})
-        carried, combined = {}, {}
-        for name in terms:
-            carried[f"{name}_before"] = f"sum({name}) {self.across(EARLIER)}"
-            carried[f"{name}_overall"] = f"sum({name}) {self.across(WHOLE)}"
-            combined[name] = f"{name} + coalesce({name}_before, 0)"
-            combined[f"{name}_total"] = f"coalesce({name}_overall, {name}_total)"
-        return self.hand_over(result, sums, carried, combined)
-
-    def known_values(
-        self, rows: DataFrame, previous: Mapping[str, str], first: Mapping[str, str]
-    ) -> DataFrame:
-        """Add the nearest earlier, and the group's first, non-null value of some expressions."""
-        local = {name: f"last({sql}, true) {self.over(EARLIER)}" for name, sql in previous.items()}
-        local |= {name: f"first({sql}, true) {self.over(WHOLE)}" for name, sql in first.items()}
-        result = rows.select("*", *named(**local))
-        if not self.cuts:
-            return result
-        position = self.order[0] if len(self.order) == 1 else f"struct({', '.join(self.order)})"
-        ends, carried, combined = {}, {}, {}
-        for name, sql in previous.items():
-            ends[name] = f"max_by({sql}, {position}) FILTER (WHERE ({sql}) IS NOT NULL)"
-            carried[f"{name}_carried"] = f"last({name}, true) {self.across(EARLIER)}"
-            combined[name] = f"coalesce({name}, {name}_carried)"
-        for name, sql in first.items():
-            ends[name] = f"min_by({sql}, {position}) FILTER (WHERE ({sql}) IS NOT NULL)"
-            carried[f"{name}_carried"] = f"first({name}, true) {self.across(WHOLE)}"
-            combined[name] = f"coalesce({name}_carried, {name})"
-        return self.hand_over(result, self.per_slice(rows, ends), carried, combined)
-
-    def lags(self, rows: DataFrame, **lags: tuple[str, int]) -> DataFrame:
-        """Add, per ``(column, distance)``, that column's value so many rows earlier."""
-        local = {name: f"lag({column}, {by}) {self.over()}" for name, (column, by) in lags.items()}
-        if not self.cuts:
-            return rows.select("*", *named(**local))
-        result = rows.select("*", *named(**local, in_slice=f"row_number() {self.over()}"))
-        reach = max(by for _, by in lags.values())
-        fields = ", ".join(dict.fromkeys([*self.order, *(column for column, _ in lags.values())]))
-        backwards = _over(self.partition, [f"{column} DESC" for column in self.order])
-        last_rows = rows.selectExpr("*", f"row_number() {backwards} AS from_end")
-        tails = self.per_slice(
-            last_rows.where(f"from_end <= {reach}"),
-            {"tail": f"sort_array(collect_list(struct({fields})))"},
-        )
-        recent = self.across(f"ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING")
-        carried = {"preceding": f"slice(reverse(flatten(collect_list(tail) {recent})), 1, {reach})"}
-        combined = {
-            name: f"if(in_slice > {by}, {name}, get(`preceding`, {by} - in_slice).{column})"
-            for name, (column, by) in lags.items()
-        }
-        return self.hand_over(result, tails, carried, combined).drop("in_slice")
+            return rows
+        start = f"shiftrightunsigned(hash({', '.join(self.keys)}), 2)" if self.keys else "0"
+        destination = F.expr(f"{start} + {SLICE}")
+        shuffled = rows.repartitionById(task_slots(rows.sparkSession), destination)
+        return shuffled.withColumn(DESTINATION, destination)
+
+    def is_on_cut(self, rows: DataFrame) -> str:
+        """SQL for whether a row lies exactly on a cut, as all rows of a frequent position do."""
+        cut = self._cut_at(rows, self.cuts, f"{SLICE} - 1")
+        return " AND ".join(f"{column} <=> {value}" for column, value in cut)
+
+    def cut_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows whose keys all occur in the cuts. The filter reaches the file scan."""
+        for key, values in zip(self.keys, zip(*self.cuts)):
+            rows = rows.where(F.col(key).isin(sorted(set(values))))
+        return rows
 
     def per_slice(self, rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
-        """Aggregate the rows of each slice."""
-        return rows.groupBy(*self.partition).agg(*named(**aggregates))
+        """Aggregate each slice of the groups that are cut."""
+        return self.cut_groups(rows).groupBy(*self.partition).agg(*named(**aggregates))
 
     def hand_over(
         self,
@@ -181,19 +161,31 @@ class Slices:
         for slices that start at a cut. That leaves at most two rows per cut to broadcast.
         """
         needed = f"count(*) {self.across(WHOLE)} > 1 OR {also_where}"
-        carry = per_slice.select(*self.partition, *named(**carried, needed=needed))
-        carry = carry.where("needed").drop("needed")
-        joined = rows.join(F.broadcast(carry), self.partition, "left")
-        return joined.withColumns({name: F.expr(sql) for name, sql in combined.items()}).drop(*carried)
-
-    def _point(self) -> Column:
-        return F.expr(f"struct({', '.join([*self.keys, *self.order])})")
-
-    def _literal(self, rows: DataFrame, cuts: Sequence[str]) -> Column:
-        point_type = rows.select(*self.keys, *self.order).schema
-        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(point_type))
+        carry = per_slice.select(*self.partition, *named(**carried, needed=needed)).where("needed")
+        joined = rows.join(F.broadcast(carry.drop("needed")), self.partition, "left")
+        columns = {name: F.expr(sql) for name, sql in combined.items()}
+        return joined.withColumns(columns).drop(*carried)
 
+    def running_totals(self, rows: DataFrame, **terms: str) -> DataFrame:
+        """Add, per non-null term, its sum up to each row and its group's sum, ``<name>_total``."""
+        local, carried, combined = {}, {}, {}
+        for name, term in terms.items():
+            local[name] = f"sum({term}) {self.within(SO_FAR)}"
+            local[f"{name}_total"] = f"sum({term}) {self.within(WHOLE)}"
+            carried[f"{name}_before"] = f"sum({name}) {self.across(EARLIER)}"
+            carried[f"{name}_overall"] = f"sum({name}) {self.across(WHOLE)}"
+            combined[name] = f"{name} + coalesce({name}_before, 0)"
+            combined[f"{name}_total"] = f"coalesce({name}_overall, {name}_total)"
+        result = self.distribute(rows).select("*", *named(**local))
+        if not self.cuts:
+            return result
+        sums = self.per_slice(rows, {name: f"sum({term})" for name, term in terms.items()})
+        return self.hand_over(result, sums, carried, combined)
 
-def _over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:
-    partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
-    return f"OVER ({partition_by} ORDER BY {', '.join(order)} {frame})"
+    def _cut_at(self, rows: DataFrame, cuts: Sequence[tuple], index: str) -> list[tuple[str, str]]:
+        """Each key and order column, with SQL for its value in the cut at ``index``, or null."""
+        types = dict(rows.dtypes)
+        return [
+            (column, f"get({constant_array(values, types[column])}, {index})")
+            for column, values in zip([*self.keys, *self.order], zip(*cuts))
+        ]

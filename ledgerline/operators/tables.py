@@ -7,20 +7,25 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import quoted
+from ledgerline.functions.expressions import quoted, struct, text
+
+
+def union_all(*tables: DataFrame) -> DataFrame:
+    """The tables one below the other, with nulls where one lacks a column."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
 def labelled_union(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The tables one below the other, each row with its table's name in a first column."""
-    parts = [table.selectExpr(f"'{name}' AS {label}", "*") for name, table in tables.items()]
-    return reduce(DataFrame.unionByName, parts)
+    parts = [table.selectExpr(f"{text(name)} AS {label}", "*") for name, table in tables.items()]
+    return union_all(*parts)
 
 
 def melt(
     table: DataFrame, columns: Sequence[str], name: str, value: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per row and numeric column, with the column's name and its value as a double."""
-    pairs = ", ".join(f"'{column}', double({quoted(column)})" for column in columns)
+    pairs = ", ".join(f"{text(column)}, double({quoted(column)})" for column in columns)
     return table.selectExpr(*keep, f"stack({len(columns)}, {pairs}) AS ({name}, {value})")
 
 
@@ -32,8 +37,8 @@ def aggregate_to_rows(
     ``rows`` maps each label to its aggregates. One that a row does not mention is null there.
     """
     names = dict.fromkeys(name for aggregates in rows.values() for name in aggregates)
-    structs = []
-    for row, aggregates in rows.items():
-        fields = "".join(f", '{name}', {aggregates.get(name, 'NULL')}" for name in names)
-        structs.append(f"named_struct('{label}', '{row}'{fields})")
-    return table.selectExpr(f"array({', '.join(structs)}) AS laid_out").selectExpr("inline(laid_out)")
+    structs = ", ".join(
+        struct(**{label: text(row)}, **{name: aggregates.get(name, "NULL") for name in names})
+        for row, aggregates in rows.items()
+    )
+    return table.selectExpr(f"array({structs}) AS laid_out").selectExpr("inline(laid_out)")

@@ -1,0 +1,123 @@
+"""Running totals that start afresh at marked rows, within groups of any size.
+
+A large group is cut at marked rows wherever it can be, because a slice that begins with a mark
+needs nothing from the slice before. Only a very long run without marks forces an open cut, and
+only the slices beside such cuts are read a second time to pass their totals on.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerline.functions.expressions import EARLIER, SO_FAR, WHOLE, named
+from ledgerline.operators.slices import SLICE, Slices, sample_large_groups
+from ledgerline.sources.local import local_frame
+
+
+@dataclass(frozen=True)
+class Tally:
+    """A total that has the value ``start`` at a marked row and grows by ``step`` with each row.
+
+    It counts on from the nearest earlier mark, and is null if there is none. One that runs
+    ``backwards`` counts from the group's first mark, and holds only for the rows before that.
+    """
+
+    start: str
+    step: str
+    backwards: bool = False
+
+
+def add_tallies(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    is_mark: str,
+    tallies: Mapping[str, Tally],
+    *,
+    size: int,
+    at_marks: bool = False,
+) -> DataFrame:
+    """The distinct ``rows``, which should be stored and number about ``size``, with the tallies.
+
+    Rows with the same keys and order must be copies. The tallies of the marked rows themselves
+    hold only with ``at_marks``, which makes every cut an open one.
+    """
+    slices, open_cuts = _plan(rows, keys, order, "false" if at_marks else is_mark, size)
+    if len(set(slices.cuts)) < len(slices.cuts):
+        # Copies of one row fill a whole slice, so they are collapsed where they are read.
+        rows = rows.distinct()
+    sliced = slices.assign(rows)
+
+    # A tally is the running sum of its steps plus a base: the start minus that sum at the mark.
+    bases = {name: f"if({is_mark}, {t.start} - {name}_sum, NULL)" for name, t in tallies.items()}
+    local = {}
+    for name, tally in tallies.items():
+        pick, frame = ("first", WHOLE) if tally.backwards else ("last", EARLIER)
+        local[name] = f"{name}_sum + {pick}({bases[name]}, true) {slices.within(frame)}"
+    result = _with_sums(sliced, slices, tallies).select("*", *named(**local))
+    if open_cuts:
+        nearby = _with_sums(_beside(open_cuts, sliced, slices), slices, tallies)
+        result = _pass_on(result, nearby, slices, tallies, bases)
+    return result.selectExpr(*rows.columns, *tallies)
+
+
+def _plan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_mark: str, size: int
+) -> tuple[Slices, list[int]]:
+    """The slices, and the positions in their cuts of those that are open."""
+    cuts, open_cuts = [], []
+    candidates = rows.selectExpr(*keys, *order, f"{is_mark} AS marked")
+    for group in sample_large_groups(candidates, keys, size):
+        first_mark = next((row for row in group.rows if row[-1]), None)
+        for place in group.places:
+            # A cut at the first mark would leave the rows before it without one.
+            nearby = group.rows[place : place + group.places.step // 2]
+            mark = next((row for row in nearby if row[-1] and row != first_mark), None)
+            if mark is None:
+                open_cuts.append(len(cuts))
+            cuts.append((mark or group.rows[place])[:-1])
+    return Slices(keys, order, cuts), open_cuts
+
+
+def _with_sums(sliced: DataFrame, slices: Slices, tallies: Mapping[str, Tally]) -> DataFrame:
+    """Copies are neighbours once sorted, so dropping them needs no shuffle of its own."""
+    is_copy = " AND ".join(f"{name} <=> lag({name}) {slices.within()}" for name in slices.order)
+    sums = {f"{name}_sum": f"sum({t.step}) {slices.within(SO_FAR)}" for name, t in tallies.items()}
+    compared = slices.distribute(sliced).selectExpr("*", f"{is_copy} AS is_copy")
+    return compared.where("NOT is_copy").select("*", *named(**sums))
+
+
+def _beside(open_cuts: Sequence[int], sliced: DataFrame, slices: Slices) -> DataFrame:
+    """The rows of the slices on either side of the open cuts."""
+    numbers = sorted({cut + side for cut in open_cuts for side in (0, 1)})
+    wanted = F.broadcast(local_frame(sliced.sparkSession, zip(numbers), f"{SLICE} int"))
+    return slices.cut_groups(sliced).join(wanted, SLICE)
+
+
+def _pass_on(
+    result: DataFrame,
+    nearby: DataFrame,
+    slices: Slices,
+    tallies: Mapping[str, Tally],
+    bases: Mapping[str, str],
+) -> DataFrame:
+    """Give each row whose own slice has no mark to count from the base of the slice that has."""
+    position = slices.order[0] if len(slices.order) == 1 else f"struct({', '.join(slices.order)})"
+    ends, offsets, carried, combined = {}, {}, {}, {}
+    for name, tally in tallies.items():
+        pick_by, pick, frame = (
+            ("min_by", "first", WHOLE) if tally.backwards else ("max_by", "last", EARLIER)
+        )
+        ends[name] = f"{pick_by}({bases[name]}, nvl2({bases[name]}, {position}, NULL))"
+        ends[f"{name}_sum"] = f"sum({tally.step})"
+        offsets[f"{name}_offset"] = f"coalesce(sum({name}_sum) {slices.across(EARLIER)}, 0)"
+        carried[f"{name}_base"] = (
+            f"{name}_offset + {pick}({name} - {name}_offset, true) {slices.across(frame)}"
+        )
+        combined[name] = f"coalesce({name}, {name}_sum + {name}_base)"
+    per_slice = slices.per_slice(nearby, ends).select("*", *named(**offsets))
+    return slices.hand_over(result, per_slice, carried, combined)

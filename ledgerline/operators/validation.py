@@ -50,7 +50,7 @@ def unusable_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that belong to no customer, each whole as JSON, with its table and the reason."""
     record = "to_json(struct(*), map('ignoreNullFields', 'false'))"
     columns = named(reason=f"'{NO_CUSTOMER}'", record=record)
-    rejected = {name: table.where(f"{ID} IS NULL").select(*columns) for name, table in tables.items()}
+    rejected = {name: rows.where(f"{ID} IS NULL").select(*columns) for name, rows in tables.items()}
     return labelled_union("table_name", rejected)
 
 
@@ -70,8 +70,9 @@ def _count_failures(
     if listed is not None:
         per_customer = per_customer.join(listed.selectExpr(ID, "true AS listed"), ID, "left")
         failing["unknown_customer"] = f"if({ID} IS NOT NULL AND listed IS NULL, all_rows, 0)"
+    total = "coalesce(sum(all_rows), 0)"
     rows = {
-        name: {"failing_rows": f"coalesce(sum({sql}), 0)", "total_rows": "coalesce(sum(all_rows), 0)"}
+        name: {"failing_rows": f"coalesce(sum({sql}), 0)", "total_rows": total}
         for name, sql in failing.items()
     }
     return aggregate_to_rows(per_customer, "check_name", rows)

@@ -1,6 +1,6 @@
 """Every job and report as one call over a folder of raw files.
 
-Each public function of the packages here takes ``(spark, data_dir)`` and returns a DataFrame. It
+Each public function of a ``queries`` module takes ``(spark, data_dir)`` and returns a DataFrame. It
 starts from the raw files and uses the default parameters; whatever it stores goes to a new folder
 under ``spark.checkpoint.dir``. A ``.sql`` file of the same name, where there is one, states the
 result a second time in plain SQL, and the tests compare the two.

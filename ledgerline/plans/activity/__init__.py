@@ -1,71 +1 @@
-"""What customers were offered, and how they run their accounts."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerline.operators import incomes, offers, periods, rolling
-from ledgerline.operators.consolidation import ACCOUNT_FEATURES
-from ledgerline.operators.tables import labelled_union
-from ledgerline.plans.extract import Extract
-from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.schemas import ID
-from ledgerline.sources.scratch import materialize
-
-
-def offer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's offers: number, spacing, outcomes, mean amount, recency and the label."""
-    return offers.offer_history(Catalog.for_extract(spark, data_dir).load("loans"))
-
-
-def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's closing balance, spending, income, payday and overdrafts per month."""
-    return _activity(Extract(spark, data_dir), "MONTH")
-
-
-def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly measures per ISO week."""
-    return _activity(Extract(spark, data_dir), "WEEK")
-
-
-def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly measures per day of the month, which shows when money comes and goes."""
-    return _activity(Extract(spark, data_dir), "DAY")
-
-
-def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's months, condensed into 21 behaviour features."""
-    extract = Extract(spark, data_dir)
-    return periods.behaviour_summary(extract.bookings, extract.customers).fillna(0)
-
-
-def transaction_summary_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The behaviour features over weeks and over days, to compare the choices of period."""
-    extract = Extract(spark, data_dir)
-    summaries = {
-        level: periods.behaviour_summary(extract.bookings, extract.customers, level)
-        for level in ("WEEK", "DAY")
-    }
-    both = labelled_union("analysis_level", summaries)
-    return both.select(ID, "analysis_level", *ACCOUNT_FEATURES).fillna(0)
-
-
-def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every booking with its account's trailing statistics, lagged amounts and balance change."""
-    return rolling.rolling_series(Extract(spark, data_dir).bookings).rows().drop("place")
-
-
-def rolling_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's twelve rolling series, condensed into eight statistics apiece."""
-    return rolling.summarize_series(rolling.rolling_series(Extract(spark, data_dir).bookings))
-
-
-def approx_rolling_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median of each account's rolling series, from a sketch of bounded size."""
-    return rolling.sketch_medians(rolling.rolling_series(Extract(spark, data_dir).bookings))
-
-
-def _activity(extract: Extract, level: str) -> DataFrame:
-    stated = extract.raw_customers.select(ID, "income").distinct()
-    filled = materialize(incomes.fill_missing_incomes(stated, extract.raw_bookings))
-    return periods.period_activity(extract.bookings, filled, level)
+"""The plans about offers and account activity."""

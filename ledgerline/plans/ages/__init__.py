@@ -1,42 +1 @@
-"""Unrealistic ages, and the income brackets from which a better age can be guessed."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerline.operators import brackets, customers
-from ledgerline.sources.catalog import Catalog
-
-
-def unrealistic_age_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers recorded as 100 or older, and whether that age is the placeholder."""
-    return customers.unrealistic_ages(_customers(spark, data_dir))
-
-
-def income_bin_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four rules for the number of brackets of women's incomes, and the number chosen."""
-    return brackets.women_income_rules(_customers(spark, data_dir))
-
-
-def income_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Women per income bracket, with the brackets marked that hold an age outlier."""
-    return brackets.women_income_histogram(_customers(spark, data_dir))
-
-
-def outlier_bracket_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each age outlier's income bracket, and the typical age of the customers in it."""
-    return brackets.AgeBrackets.of(_customers(spark, data_dir)).age_statistics()
-
-
-def outlier_bracket_age_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each age outlier, the customers of each age in the same income bracket."""
-    return brackets.AgeBrackets.of(_customers(spark, data_dir)).age_counts()
-
-
-def outlier_bracket_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each age outlier, the shape of the ages in the bracket, to see if the median is fair."""
-    return brackets.AgeBrackets.of(_customers(spark, data_dir)).age_histograms()
-
-
-def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Catalog.for_extract(spark, data_dir).load("customer")
+"""The plans about unrealistic ages."""

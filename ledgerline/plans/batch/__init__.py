@@ -1,80 +1 @@
-"""The batch jobs, each run from the raw files and read back from what it stored."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerline.jobs import features, preparation, storage_check
-from ledgerline.operators.tables import melt
-from ledgerline.plans.extract import Extract
-from ledgerline.selection.pruning import Selection
-from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.schemas import ID
-
-
-def full_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole batch, and describe the numeric columns of its four stored tables."""
-    catalog = Catalog.for_extract(spark, data_dir)
-    features.run_batch(catalog)
-    return features.describe_batch(catalog)
-
-
-def preparation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store both prepared tables, and report how many faulty values were repaired."""
-    catalog = Catalog.for_extract(spark, data_dir)
-    preparation.prepare(catalog)
-    return preparation.repair_report(catalog)
-
-
-def prepare_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the customers with missing incomes filled and unrealistic ages replaced."""
-    catalog = Catalog.for_extract(spark, data_dir)
-    preparation.store_customers(catalog)
-    return catalog.load("prep_customer")
-
-
-def prepare_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each booking once, with the gaps in the running balance repaired."""
-    catalog = Catalog.for_extract(spark, data_dir)
-    preparation.store_transactions(catalog)
-    return catalog.load("prep_transactions")
-
-
-def exploratory_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean both tables with ages repaired from histogram brackets, and return the customers."""
-    catalog = Catalog.for_extract(spark, data_dir)
-    preparation.prepare_by_histogram(catalog)
-    return catalog.load_folder("prep_customer")
-
-
-def consolidated_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one row per customer with attributes, monthly behaviour, offer history and label."""
-    return Extract(spark, data_dir).store_consolidated()
-
-
-def wide_consolidated_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the consolidated table with the 96 rolling features added."""
-    return Extract(spark, data_dir).store_consolidated(wide=True)
-
-
-def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the model-ready features, and list each customer's value of each."""
-    catalog = Catalog.for_extract(spark, data_dir)
-    return _stored_features(catalog, features.run_batch(catalog))
-
-
-def wide_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the features selected from the wide table, and list each customer's value of each."""
-    catalog = Catalog.for_extract(spark, data_dir)
-    preparation.prepare(catalog)
-    return _stored_features(catalog, features.build_wide_features(catalog))
-
-
-def catalog_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the raw datasets as tables and folders through a registry, and count what loads back."""
-    return storage_check.check_storage(Catalog.for_extract(spark, data_dir))
-
-
-def _stored_features(catalog: Catalog, selection: Selection) -> DataFrame:
-    values = melt(catalog.load("features"), selection.kept, "feature", "feature_value", [ID, "label"])
-    return values.select(ID, "feature", "feature_value", "label")
+"""The plans about the batch jobs."""

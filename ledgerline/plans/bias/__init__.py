@@ -1,28 +1 @@
-"""Imbalance between the labels, and between women and men."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerline.jobs.preparation import load_raw_tables
-from ledgerline.operators import bias
-from ledgerline.sources.catalog import Catalog
-
-
-def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers took up an offer, and how many did not."""
-    return bias.label_shares(_roster(spark, data_dir))
-
-
-def gender_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each gender's share of the customers, of the offers made and of the take-ups."""
-    return bias.gender_shares(_roster(spark, data_dir))
-
-
-def gender_offer_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether women and men are offered different amounts on average."""
-    return bias.gender_t_test(_roster(spark, data_dir), "avg_amount_offered")
-
-
-def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bias.roster(*load_raw_tables(Catalog.for_extract(spark, data_dir)).values())
+"""The plans about imbalance and bias."""

@@ -1,162 +1 @@
-"""The features' shapes, how they depend on each other, and why selection keeps or drops each."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerline.functions.expressions import double, named
-from ledgerline.operators.consolidation import FEATURES, WIDE_FEATURES, encode_gender
-from ledgerline.parameters import DEFAULTS
-from ledgerline.plans.extract import Extract
-from ledgerline.selection import binned_distance, diagnostics, distance, pearson, pruning, spearman
-from ledgerline.selection.pairs import PAIR, PAIR_DDL, all_pairs
-from ledgerline.selection.skew import DECISION_DIGITS
-from ledgerline.sources.local import local_frame
-
-STRONG_DISTANCE_CORRELATION = 0.5
-
-
-def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing values of each wide column, including those that filling with 0 hides."""
-    unfilled = encode_gender(Extract(spark, data_dir).combined(wide=True), unknown_as_null=True)
-    return diagnostics.missing_values(unfilled, left_null=["gender"])
-
-
-def feature_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A histogram of each feature that survives linear pruning, before any transform."""
-    table = Extract(spark, data_dir).encoded
-    verdicts = pruning.by_pearson(table, FEATURES, DEFAULTS.correlation_threshold)
-    return diagnostics.distributions(table, _kept(verdicts))
-
-
-def feature_label_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each feature alone tells takers from others, and which give the label away."""
-    return diagnostics.label_screen(Extract(spark, data_dir).encoded, FEATURES)
-
-
-def pearson_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linear correlation of every feature pair, and whether both survive pruning."""
-    threshold = DEFAULTS.correlation_threshold
-    measured = pearson.pearson(Extract(spark, data_dir).encoded, FEATURES)
-    strengths = pruning.collect_strengths(measured, "pearson_r")
-    kept = set(_kept(pruning.compare_with_earlier(FEATURES, strengths, threshold)))
-    rows = [
-        (*pair, r, pruning.exceeds(r, threshold), kept.issuperset(pair))
-        for pair in all_pairs(FEATURES)
-        for r in [strengths.get(pair)]
-    ]
-    return local_frame(spark, rows, f"{PAIR_DDL}, pearson_r double, is_high boolean, both_kept boolean")
-
-
-def correlated_feature_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which features are linearly redundant, and which earlier feature makes each one so."""
-    table = Extract(spark, data_dir).encoded
-    verdicts = pruning.by_pearson(table, FEATURES, DEFAULTS.correlation_threshold)
-    return _verdict_table(spark, verdicts, "max_abs_r")
-
-
-def skewness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each kept feature's skewness, the transform that it calls for, and the skewness left."""
-    extract = Extract(spark, data_dir)
-    return diagnostics.transform_effects(extract.encoded, extract.selection)
-
-
-def zero_variance_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The variance of each column of the features table, and which have become constant."""
-    return diagnostics.variances(Extract(spark, data_dir).features)
-
-
-def second_correlation_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear pruning once more after the transforms, which can reveal what outliers hid."""
-    extract = Extract(spark, data_dir)
-    threshold = DEFAULTS.second_correlation_threshold
-    verdicts = pruning.by_pearson(extract.features, extract.selection.kept, threshold)
-    return _verdict_table(spark, verdicts, "max_abs_r").drop("feature_position")
-
-
-def spearman_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rank correlation of every feature pair, and its significance."""
-    tested = spearman.with_p_value(spearman.spearman(Extract(spark, data_dir).encoded, FEATURES))
-    return _mark_strong(tested.drop("customers"), "rho", DEFAULTS.spearman_threshold)
-
-
-def spearman_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transformed features that rise and fall with another although linear pruning kept them."""
-    verdicts = _rank_verdicts(Extract(spark, data_dir))
-    return _verdict_table(spark, verdicts, "max_abs_rho").drop("feature_position")
-
-
-def correlation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank minus linear correlation of the remaining features; a gap marks a curved relation."""
-    extract = Extract(spark, data_dir)
-    table, names = extract.features, sorted(extract.selection.kept)
-    rho = pruning.collect_strengths(spearman.spearman(table, names), "rho")
-    kept = _kept(pruning.compare_with_earlier(names, rho, DEFAULTS.spearman_threshold))
-    linear = pruning.collect_strengths(pearson.pearson(table, kept), "pearson_r")
-    rows = [(*pair, rho.get(pair), linear.get(pair)) for pair in all_pairs(kept)]
-    both = local_frame(spark, rows, f"{PAIR_DDL}, rho double, pearson_r double")
-    return both.selectExpr("*", "abs(rho) - abs(pearson_r) AS gap")
-
-
-def distance_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dependence of any shape between the transformed features, exactly and over all customers."""
-    extract = Extract(spark, data_dir)
-    pairs = all_pairs(sorted(extract.selection.kept))
-    measured = distance.distance_correlation(extract.features, pairs)
-    return _mark_strong(measured, "distance_correlation", STRONG_DISTANCE_CORRELATION)
-
-
-def distance_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features that still depend strongly on another after linear and rank pruning."""
-    extract = Extract(spark, data_dir)
-    kept = _kept(_rank_verdicts(extract))
-    verdicts = pruning.by_distance(extract.features, kept, DEFAULTS.distance_threshold)
-    return _verdict_table(spark, verdicts, "max_distance_correlation").drop("feature_position")
-
-
-def wide_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each of the 126 wide features, its transform and the stage and feature that removed it."""
-    selection = pruning.select_thoroughly(Extract(spark, data_dir).wide_encoded, WIDE_FEATURES)
-    transforms = {name: transform.name for name, transform in selection.transforms.items()}
-    rows = [
-        (name, position, *selection.removed.get(name, ("kept", None)), transforms.get(name))
-        for position, name in enumerate(WIDE_FEATURES, start=1)
-    ]
-    texts = "outcome string, first_match string, transform_name string"
-    return local_frame(spark, rows, f"feature string, feature_position int, {texts}")
-
-
-def approx_spearman_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated rank correlations of all pairs of the 126 wide features."""
-    return spearman.approximate_spearman(Extract(spark, data_dir).wide_encoded, WIDE_FEATURES)
-
-
-def approx_distance_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distance correlations of the wide features that linear and rank pruning leave."""
-    table = Extract(spark, data_dir).wide_encoded
-    selection = pruning.select_monotonic(table, WIDE_FEATURES)
-    pairs = all_pairs(sorted(selection.kept))
-    estimates = binned_distance.approximate_distance_correlation(selection.apply(table), pairs)
-    return estimates.select(*PAIR, "customers", "distance_correlation")
-
-
-def _rank_verdicts(extract: Extract) -> list[pruning.Verdict]:
-    return pruning.by_spearman(extract.features, extract.selection.kept, DEFAULTS.spearman_threshold)
-
-
-def _kept(verdicts: list[pruning.Verdict]) -> list[str]:
-    return [verdict.feature for verdict in verdicts if not verdict.dropped]
-
-
-def _verdict_table(spark: SparkSession, verdicts: list[pruning.Verdict], measure: str) -> DataFrame:
-    rows = [
-        (verdict.feature, verdict.dropped, position, verdict.strongest, verdict.first_match)
-        for position, verdict in enumerate(verdicts, start=1)
-    ]
-    columns = f"dropped boolean, feature_position int, {measure} double, first_match string"
-    return local_frame(spark, rows, f"feature string, {columns}")
-
-
-def _mark_strong(pairs: DataFrame, measure: str, threshold: float) -> DataFrame:
-    strong = f"round(abs({measure}), {DECISION_DIGITS}) > {double(threshold)}"
-    return pairs.select("*", *named(is_strong=f"coalesce({strong}, false)"))
+"""The plans about the features and their selection."""

@@ -6,7 +6,7 @@ import importlib
 import inspect
 import pkgutil
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 Plan = Callable[[SparkSession, str], DataFrame]
 
 FOLDER = Path(__file__).parent
+TABLE_READ = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+STAND_IN = re.compile(r"^-- (\w+) in place of (\w+)$", re.MULTILINE)
 
 
 def all_plans() -> dict[str, Plan]:
     """Every plan by its name."""
     areas = [area.name for area in pkgutil.iter_modules([str(FOLDER)]) if area.ispkg]
-    modules = [importlib.import_module(f"{__package__}.{area}") for area in areas]
+    modules = [importlib.import_module(f"{__package__}.{area}.queries") for area in areas]
     return {
         name: value
         for module in modules
@@ -33,20 +35,21 @@ def sql_files() -> dict[str, Path]:
     return {path.stem: path for path in sorted(FOLDER.glob("*/*.sql"))}
 
 
-def plain_sql(name: str) -> str:
+def plain_sql(name: str, stand_ins: Mapping[str, str] | None = None) -> str:
     """A plan as one DuckDB statement over the raw tables.
 
     A file reads other files' results as if they were tables; they are put before it as common
-    table expressions. A comment line ``-- a in place of b`` makes them all read ``a`` for ``b``.
+    table expressions. They all read ``a`` for ``b`` if ``stand_ins`` maps ``b`` to ``a``, or if the
+    plan's file has the comment line ``-- a in place of b``.
     """
     files, steps = sql_files(), {}
-    text = files[name].read_text(encoding="utf-8")
-    for stand_in, table in re.findall(r"^-- (\w+) in place of (\w+)$", text, re.MULTILINE):
+    declared = {b: a for a, b in STAND_IN.findall(files[name].read_text(encoding="utf-8"))}
+    for table, stand_in in {**declared, **(stand_ins or {})}.items():
         steps |= {stand_in: plain_sql(stand_in), table: f"SELECT * FROM {stand_in}"}
 
     def include(step: str) -> None:
         text = files[step].read_text(encoding="utf-8")
-        for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
+        for table in TABLE_READ.findall(text):
             if table in files and table not in steps:
                 include(table)
         steps[step] = text

@@ -6,48 +6,49 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.jobs import preparation
 from ledgerline.operators.balances import repair_balances
 from ledgerline.operators.consolidation import FEATURES, combine_sources, encode_gender
 from ledgerline.operators.customers import clean_customers
-from ledgerline.operators.ledger import Ledger
-from ledgerline.selection.pruning import Selection, select_linear
+from ledgerline.selection.stages import Selection, select_linear
+from ledgerline.session import together
 from ledgerline.sources.catalog import Catalog
 from ledgerline.sources.scratch import materialize
 
 
 class Extract:
-    """A folder of raw files and what derives from it, each step set up at most once per plan.
-
-    The bookings flow from repair to aggregation in one shuffle, without being stored in between.
-    """
+    """A folder of raw files and what derives from it, each step set up at most once per plan."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.catalog = Catalog.for_extract(spark, data_dir)
 
-    @cached_property
-    def raw_customers(self) -> DataFrame:
-        return self.catalog.load("customer")
-
-    @cached_property
-    def raw_bookings(self) -> Ledger:
-        return Ledger.of(self.catalog.load("transactions"))
-
-    @cached_property
-    def customers(self) -> DataFrame:
-        return clean_customers(self.raw_customers, self.raw_bookings)
-
-    @cached_property
-    def bookings(self) -> Ledger:
-        return repair_balances(self.raw_bookings)
+    def prepared(self, stored: bool = False) -> tuple[DataFrame, DataFrame]:
+        """The cleaned customers and the repaired bookings.
+
+        Bookings that are read only once need not be ``stored``, and flow straight on from repair.
+        """
+        catalog = self.catalog
+        if stored:
+            preparation.prepare(catalog)
+            return catalog.load("prep_customer"), catalog.load("prep_transactions")
+        transactions = catalog.load("transactions")
+        customers, bookings = together(
+            catalog.spark,
+            lambda: materialize(clean_customers(catalog.load("customer"), transactions)),
+            lambda: repair_balances(transactions),
+        )
+        return customers, bookings
 
     def combined(self, wide: bool = False) -> DataFrame:
         """One row per customer, before null numbers become 0."""
-        return combine_sources(self.customers, self.bookings, self.catalog.load("loans"), wide=wide)
+        return combine_sources(*self.prepared(stored=wide), self.catalog.load("loans"), wide=wide)
 
     def consolidated(self, wide: bool = False) -> DataFrame:
+        """One row per customer, with 0 for every null number."""
         return self.combined(wide).fillna(0)
 
     def store_consolidated(self, wide: bool = False) -> DataFrame:
+        """Store the consolidated table, and load it."""
         self.catalog.save("consolidated", self.consolidated(wide))
         return self.catalog.load("consolidated")
 
@@ -59,10 +60,11 @@ class Extract:
     @cached_property
     def wide_encoded(self) -> DataFrame:
         """The wide table with gender as 0, 1 or null."""
-        return materialize(encode_gender(self.consolidated(wide=True), unknown_as_null=True))
+        return encode_gender(self.store_consolidated(wide=True), unknown_as_null=True)
 
     @cached_property
     def selection(self) -> Selection:
+        """The features that linear pruning keeps, and their transforms."""
         return select_linear(self.encoded, FEATURES)
 
     @cached_property

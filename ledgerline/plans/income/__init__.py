@@ -1,83 +1 @@
-"""What the credits on an account say about an income that the customer did not state."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerline.operators import incomes
-from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.schemas import ID
-
-DESCRIPTION = [
-    ID,
-    "row_count",
-    "median_amount",
-    "average_amount",
-    "lowest_mode AS mode_amount",
-    "max_amount",
-    "additional_income",
-]
-
-
-def income_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credits of each customer without an income, to see whether one amount stands out."""
-    return _profiles(spark, data_dir).selectExpr(*DESCRIPTION)
-
-
-def consistent_income_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median credit as income, for those whose regular credit is also their largest."""
-    return _profiles(spark, data_dir).where("tier = 'consistent'").select(ID, "income")
-
-
-def unresolved_income_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credits of the other customers without an income, for someone to look through."""
-    return incomes.unresolved_credits(*_customers_and_credits(spark, data_dir))
-
-
-def additional_income_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers without an income who receive credits above their regular one."""
-    return _profiles(spark, data_dir).where("additional_income > 0").selectExpr(*DESCRIPTION)
-
-
-def income_mode_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the most frequent credit dominates, for customers with additional income."""
-    return (
-        _profiles(spark, data_dir)
-        .where("additional_income > 0")
-        .selectExpr(
-            ID,
-            "greatest_mode AS mode_amount",
-            "mode_count",
-            "distinct_amount_count",
-            "credit_count AS total_count",
-        )
-    )
-
-
-def income_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most frequent credit as income, where it recurs often enough to be a salary."""
-    return _profiles(spark, data_dir).where("tier = 'mode'").select(ID, "income")
-
-
-def income_by_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean credit as income, where no amount recurs often enough."""
-    return _profiles(spark, data_dir).where("tier = 'average'").select(ID, "income")
-
-
-def tiered_income_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One income per customer, stated or estimated, with the rule that gave it."""
-    return incomes.tiered_incomes(*_customers_and_credits(spark, data_dir))
-
-
-def income_estimate_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of four income estimators on the customers whose income is known."""
-    return incomes.backtest_estimators(*_customers_and_credits(spark, data_dir))
-
-
-def _customers_and_credits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    catalog = Catalog.for_extract(spark, data_dir)
-    return catalog.load("customer"), catalog.load("transactions").where("amount > 0")
-
-
-def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incomes.missing_income_profiles(*_customers_and_credits(spark, data_dir))
+"""The plans about missing incomes."""

@@ -1,90 +1 @@
-"""Profiles and checks of the raw tables."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerline.jobs import preparation
-from ledgerline.operators import balances, profile, sketches
-from ledgerline.operators.tables import labelled_union
-from ledgerline.plans.extract import Extract
-from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.schemas import ID
-
-
-def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and different customers before and after cleaning, to spot lost or repeated keys."""
-    extract = Extract(spark, data_dir)
-    tables = {name: extract.catalog.load(name) for name in preparation.RAW_TABLES.values()}
-    tables |= {"prep_customer": extract.customers, "prep_transactions": extract.bookings.rows()}
-    counts = {name: profile.count_customers(table) for name, table in tables.items()}
-    return labelled_union("dataset", counts)
-
-
-def transaction_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first and the last date of the bookings that belong to an account."""
-    bookings = _load(spark, data_dir, "transactions").where(f"{ID} IS NOT NULL")
-    return bookings.selectExpr("min(txn_date) AS min_date", "max(txn_date) AS max_date")
-
-
-def profile_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, extremes and exact percentiles of every column of the raw customers."""
-    return profile.profile_columns(_load(spark, data_dir, "customer"))
-
-
-def profile_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, extremes and exact percentiles of every column of the raw offers."""
-    return profile.profile_columns(_load(spark, data_dir, "loans"))
-
-
-def profile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, extremes and exact percentiles of every column of the raw transactions."""
-    return profile.profile_columns(_load(spark, data_dir, "transactions"))
-
-
-def profile_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw column's ten most common values, which show placeholders and odd spellings."""
-    tables = _raw_tables(spark, data_dir).items()
-    tops = {name: profile.frequent_values(table.drop("row_index")) for name, table in tables}
-    return labelled_union("table_name", tops)
-
-
-def profile_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A histogram with 50 bins of each raw measure column."""
-    return profile.measure_histograms(_raw_tables(spark, data_dir))
-
-
-def profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warnings about raw columns that are imbalanced, skewed, often 0, often null or too varied."""
-    tables = _raw_tables(spark, data_dir).items()
-    return labelled_union("table_name", {name: profile.raise_alerts(rows) for name, rows in tables})
-
-
-def validate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that fail each check, and set aside those without a customer."""
-    catalog = Catalog.for_extract(spark, data_dir)
-    preparation.validate(catalog)
-    return catalog.load("validation_report")
-
-
-def balance_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The known balances that contradict the amounts before them, a sign of missing bookings."""
-    return balances.continuity_breaks(_load(spark, data_dir, "transactions"))
-
-
-def approx_transaction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cheap profile of the transactions, with estimated distinct counts and percentiles."""
-    return sketches.sketch_columns(_load(spark, data_dir, "transactions"))
-
-
-def approx_frequent_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amounts, such as fees, that make up at least one booking in 500."""
-    return sketches.frequent_items(_load(spark, data_dir, "transactions"), "amount")
-
-
-def _load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Catalog.for_extract(spark, data_dir).load(name)
-
-
-def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return preparation.load_raw_tables(Catalog.for_extract(spark, data_dir))
+"""The plans about the quality of the raw tables."""

@@ -1,68 +1 @@
-"""The streams, each run until it has caught up with the files and then read from its table."""
-
-from __future__ import annotations
-
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-
-from ledgerline.jobs import modelling, preparation
-from ledgerline.operators.consolidation import consolidate
-from ledgerline.operators.rolling import DAY_TOTALS
-from ledgerline.session import together
-from ledgerline.sources.catalog import Catalog
-from ledgerline.streaming import aggregates, ingest, runner, scores
-
-
-def stream_transaction_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load arriving bookings exactly once, and set aside those that belong to no account."""
-    catalog = Catalog.for_extract(spark, data_dir)
-    return _catch_up(catalog, ingest.ingest_transactions, "ingested_transactions")
-
-
-def stream_balance_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the repaired balances current while bookings arrive out of order."""
-    return _catch_up(Catalog.for_extract(spark, data_dir), ingest.track_balances, "live_balances")
-
-
-def stream_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each account's monthly spending, income and overdraft totals current."""
-    catalog = Catalog.for_extract(spark, data_dir)
-    return _catch_up(catalog, aggregates.track_months, "live_monthly_activity")
-
-
-def stream_offer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each customer's offer history and take-up label current."""
-    catalog = Catalog.for_extract(spark, data_dir)
-    return _catch_up(catalog, aggregates.track_offers, "live_offer_features")
-
-
-def stream_income_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the income estimate of customers without a stated income current."""
-    return _catch_up(Catalog.for_extract(spark, data_dir), aggregates.track_incomes, "live_incomes")
-
-
-def stream_rolling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each account's trailing weekly spending and monthly income current."""
-    catalog = Catalog.for_extract(spark, data_dir)
-    return _catch_up(catalog, aggregates.track_windows, "live_rolling_windows").drop(*DAY_TOTALS)
-
-
-def stream_takeup_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a take-up model, and score customers with it again as their new bookings arrive."""
-    catalog = Catalog.for_extract(spark, data_dir)
-    _, history = together(
-        spark, lambda: preparation.store_customers(catalog), lambda: scores.store_history(catalog)
-    )
-    customers, offers = catalog.load("prep_customer"), catalog.load("loans")
-    catalog.save("consolidated", consolidate(customers, history, offers))
-    modelling.train_logistic(catalog)
-    return _catch_up(catalog, scores.track_scores, "live_scores")
-
-
-def _catch_up(
-    catalog: Catalog, streams: Callable[[Catalog], list[StreamingQuery]], dataset: str
-) -> DataFrame:
-    runner.await_all(*streams(catalog))
-    return catalog.load(dataset)
+"""The plans about the streams."""

@@ -1,76 +1 @@
-"""Models of who takes up a loan offer."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerline.jobs import modelling
-from ledgerline.models import evaluation, importance, inputs
-from ledgerline.operators.consolidation import FEATURES, WIDE_FEATURES, encode_gender
-from ledgerline.operators.offers import OFFER_FEATURES
-from ledgerline.plans.extract import Extract
-from ledgerline.selection.pruning import select_linear
-from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.scratch import materialize
-
-
-def takeup_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a model on account behaviour, and store every customer's probability of take-up."""
-    catalog = _with_consolidated(spark, data_dir)
-    modelling.score_customers(catalog)
-    return catalog.load("scores")
-
-
-def balanced_takeup_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict yes or no for every customer, giving the rare takers as much weight as the rest."""
-    catalog = _with_consolidated(spark, data_dir)
-    modelling.classify_customers(catalog)
-    return catalog.load("predictions")
-
-
-def takeup_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store an explainable logistic model on the selected features, and list each one's effect."""
-    catalog = _with_consolidated(spark, data_dir)
-    modelling.train_logistic(catalog)
-    return catalog.load("logistic_model").selectExpr(
-        "term", "coefficient", "exp(coefficient) AS odds_ratio", "train_mean", "train_std"
-    )
-
-
-def takeup_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the logistic model ranks the training and the held-out customers."""
-    catalog = _with_consolidated(spark, data_dir)
-    return evaluation.evaluate(modelling.train_logistic(catalog), catalog.load("consolidated"))
-
-
-def takeup_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logistic model's measures per penalty and fold, to choose how far to regularise it."""
-    table = materialize(Extract(spark, data_dir).consolidated())
-    selection = select_linear(encode_gender(table), FEATURES)
-    return evaluation.cross_validate(table, inputs.selected_inputs(selection))
-
-
-def takeup_fairness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the logistic model selects, and errs on, women and men at different rates."""
-    catalog = _with_consolidated(spark, data_dir)
-    return evaluation.fairness(modelling.train_logistic(catalog), catalog.load("consolidated"))
-
-
-def offer_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the customers without a loan by their chance of take-up, and store the best tenth."""
-    catalog = _with_consolidated(spark, data_dir)
-    modelling.train_logistic(catalog)
-    return modelling.choose_targets(catalog)
-
-
-def takeup_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the wide features, bar those from the offers, by their part in a random forest."""
-    table = materialize(encode_gender(Extract(spark, data_dir).consolidated(wide=True)))
-    features = [name for name in WIDE_FEATURES if name not in OFFER_FEATURES]
-    return importance.feature_importance(table, features)
-
-
-def _with_consolidated(spark: SparkSession, data_dir: str) -> Catalog:
-    extract = Extract(spark, data_dir)
-    extract.catalog.save("consolidated", extract.consolidated())
-    return extract.catalog
+"""The plans about the take-up models."""

@@ -1,47 +1 @@
-"""Storing the first extract, and then merging the next one into it."""
-
-from __future__ import annotations
-
-from datetime import date
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerline.jobs import updates
-from ledgerline.parameters import Parameters
-from ledgerline.session import together
-from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.schemas import BOOKING_COLUMNS
-
-FIRST, NEXT = 0, 1
-NEXT_EXTRACT_END = date(2022, 9, 6)
-
-
-def merge_transaction_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge new, late and corrected bookings, and bring the repaired balances up to date."""
-    catalog = Catalog.for_extract(spark, data_dir)
-    for extract in (FIRST, NEXT):
-        together(
-            spark,
-            partial(updates.upsert_raw_transactions, catalog, extract),
-            partial(updates.update_balances, catalog, extract),
-        )
-    bookings = catalog.load("current_transactions").select(*BOOKING_COLUMNS)
-    return updates.with_origin(bookings, catalog.revised("stored_transactions"), NEXT)
-
-
-def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge new and changed customers, and bring the filled incomes and ages up to date."""
-    catalog = Catalog.for_extract(spark, data_dir)
-    for extract in (FIRST, NEXT):
-        updates.update_customers(catalog, extract)
-    customers = catalog.load("current_customers")
-    return updates.with_origin(customers, catalog.revised("stored_customers"), NEXT)
-
-
-def refresh_consolidated_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the stored consolidated table up to the next extract and its last day."""
-    catalog = Catalog.for_extract(spark, data_dir)
-    updates.merge_extract(catalog, FIRST)
-    updates.merge_extract(catalog, NEXT, Parameters(reference_date=NEXT_EXTRACT_END))
-    return catalog.load("current_consolidated")
+"""The plans about merging extracts."""

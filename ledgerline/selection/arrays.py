@@ -40,6 +40,6 @@ def pack(matrix: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
-def unpack(blocks: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The matrix whose rows ``pack`` put into ``blocks``."""
-    return np.frombuffer(b"".join(blocks.to_pylist())).reshape(-1, width)
+def unpack(blocks: pa.Array | pa.ChunkedArray, width: int, dtype: type = float) -> np.ndarray:
+    """The matrix whose rows lie in the binary values ``blocks``."""
+    return np.frombuffer(b"".join(blocks.to_pylist()), dtype).reshape(-1, width)

@@ -1,22 +1,23 @@
-"""Distance correlation from joint histograms: two scans, and no customer is shuffled.
+"""Distance correlation from joint histograms, without shuffling any customer.
 
-Each value is replaced by the mean of its bin, and the measure is computed exactly for the binned
-values. How far that can be from the true measure follows from the variance inside the bins, so
-every estimate comes with a proven lower and upper bound.
+Every customer's value is replaced by the mean of its bin, and the measure is computed exactly for
+the binned values. How far that can be from the true measure follows from the variance inside the
+bins, so every estimate comes with a proven lower and upper bound.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerline.operators.sketches import quantile_grid
+from ledgerline.functions.expressions import constant_array, double, named
 from ledgerline.selection.arrays import dense_matrix, ship_with_tasks, unpack
-from ledgerline.selection.pairs import PAIR, PAIR_DDL, Pair, PairedSeries, as_array, to_cells
+from ledgerline.selection.pairs import PAIR, PAIR_DDL, Pair, PairedSeries, Series
 from ledgerline.settings import task_slots
+from ledgerline.sources.schemas import ID
 
 ship_with_tasks(__name__)
 
@@ -25,18 +26,21 @@ QUANTILE_BINS = 32
 TAIL_BINS = 96
 BINS = QUANTILE_BINS + TAIL_BINS
 MISSING = BINS - 1
+# About this many customers place the edges. All customers are then counted.
+EDGE_CUSTOMERS = 4096
 # A task counts its bin numbers, one byte each, whenever it holds this many.
 BUFFERED_CELLS = 64_000_000
 
-HISTOGRAM = ["joint", "x_bins", "y_bins"]
+HISTOGRAM = ["joint", "x_sums", "y_sums"]
+HISTOGRAM_DDL = ", ".join([PAIR_DDL, *(f"{name} binary" for name in HISTOGRAM)])
 ESTIMATE = ["distance_correlation", "at_least", "at_most"]
+ESTIMATE_DDL = ", ".join([PAIR_DDL, "customers bigint", *(f"{name} double" for name in ESTIMATE)])
 
 
 def approximate_distance_correlation(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """Per pair: ``customers``, the estimate, and the bounds ``at_least`` and ``at_most``."""
     paired = PairedSeries.of(table, pairs)
-    grid = quantile_grid(to_cells(table, paired.series), len(paired.series), QUANTILE_BINS)
-    edges, slots = [_lower_edges(points) for points in grid], list(zip(paired.pairs, paired.slots))
+    edges, slots = _bin_edges(table, paired), paired.slots
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, sums = [], 0.0
@@ -49,23 +53,38 @@ def approximate_distance_correlation(table: DataFrame, pairs: Sequence[Pair]) ->
         if numbers:
             yield from _histograms(np.hstack(numbers), sums, slots)
 
-    histogram_ddl = ", ".join([PAIR_DDL, *(f"{name} binary" for name in HISTOGRAM)])
-    estimate_ddl = ", ".join([PAIR_DDL, "customers bigint", *(f"{name} double" for name in ESTIMATE)])
     return (
-        table.selectExpr(as_array(paired.series))
-        .mapInArrow(count, histogram_ddl)
+        paired.arrays(table)
+        .mapInArrow(count, HISTOGRAM_DDL)
         .repartition(task_slots(table.sparkSession), *PAIR)
         .groupBy(*PAIR)
-        .applyInArrow(_estimate, estimate_ddl)
+        .applyInArrow(_estimate, ESTIMATE_DDL)
     )
 
 
-def _lower_edges(quantiles: np.ndarray) -> np.ndarray:
-    low, median, high = quantiles[[0, QUANTILE_BINS // 2, -1]]
-    scale = np.abs(quantiles[1:-1] - median).mean() or (high - low) / TAIL_BINS**2 or 1.0
-    reach = np.arcsinh((np.array([low, high]) - median) / scale)
+def _bin_edges(table: DataFrame, paired: PairedSeries) -> list[np.ndarray]:
+    """The lower edges of each series' bins.
+
+    The customers who place them are drawn by a hash of their id, so that the estimates do not
+    depend on how the table is partitioned.
+    """
+    share = EDGE_CUSTOMERS / max(paired.customers, 1)
+    drawn = table.where(f"abs(double(xxhash64({ID}))) <= {double(share * 2**63)}")
+    steps = constant_array([step / QUANTILE_BINS for step in range(1, QUANTILE_BINS)], "double")
+    measured = paired.cells(drawn).groupBy("series").agg(*named(at=f"percentile(value, {steps})"))
+    quantiles = dict(measured.collect())
+    return [
+        _lower_edges(series, np.array(quantiles.get(number, [series.mean])))
+        for number, series in enumerate(paired.series)
+    ]
+
+
+def _lower_edges(series: Series, quantiles: np.ndarray) -> np.ndarray:
+    median, span = np.median(quantiles), series.high - series.low
+    scale = np.abs(quantiles - median).mean() or span / TAIL_BINS**2 or 1.0
+    reach = np.arcsinh((np.array([series.low, series.high]) - median) / scale)
     widening = median + scale * np.sinh(np.linspace(*reach, TAIL_BINS + 1)[1:-1])
-    return np.sort(np.concatenate((quantiles[:-1], widening)))
+    return np.sort(np.concatenate(([series.low], quantiles, widening)))
 
 
 def _assign_bins(matrix: np.ndarray, edges: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -82,50 +101,53 @@ def _assign_bins(matrix: np.ndarray, edges: list[np.ndarray]) -> tuple[np.ndarra
 
 
 def _histograms(
-    numbers: np.ndarray, sums: np.ndarray, slots: list[tuple[Pair, tuple[int, int]]]
+    numbers: np.ndarray, sums: np.ndarray, slots: Mapping[Pair, tuple[int, int]]
 ) -> Iterator[pa.RecordBatch]:
-    for pair, (x, y) in slots:
+    """Per pair, the filled cells of its joint histogram and the sums of both series."""
+    for pair, (x, y) in slots.items():
         counts = np.bincount(numbers[x].astype(np.intp) * BINS + numbers[y])
         filled = np.flatnonzero(counts)
-        joint = np.column_stack((filled, counts[filled])).astype(float)
+        joint = np.column_stack((filled, counts[filled])).astype(np.int32)
         row = (*pair, joint.tobytes(), sums[x].tobytes(), sums[y].tobytes())
         yield pa.record_batch([[value] for value in row], [*PAIR, *HISTOGRAM])
 
 
 def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up one pair's histograms and measure the binned values.
+    """Add up one pair's histograms and measure the binned values."""
+    joint, sums = np.zeros(BINS * BINS), np.zeros((2, 3 * BINS))
+    for batch in batches:
+        pair = [batch[name][0].as_py() for name in PAIR]
+        cells, counts = unpack(batch["joint"], 2, np.int32).T
+        joint += np.bincount(cells, counts, BINS * BINS)
+        sums += [unpack(batch[name], 3 * BINS).sum(axis=0) for name in ("x_sums", "y_sums")]
+    joint = joint.reshape(BINS, BINS)[:MISSING, :MISSING]
+    row = (*pair, int(joint.sum()), *_bounded_measure(joint, *sums.reshape(2, 3, BINS)))
+    yield pa.record_batch([[value] for value in row], [*PAIR, "customers", *ESTIMATE])
+
+
+def _bounded_measure(joint: np.ndarray, x_sums: np.ndarray, y_sums: np.ndarray) -> list[float]:
+    """The ``ESTIMATE`` of one pair.
 
     The squared measure is the cosine of the angle between two centred distance matrices. Binning
     turns each of them by a bounded angle, and the triangle inequality gives the bounds.
     """
-    joint, sums = np.zeros(BINS * BINS), np.zeros((2, 3 * BINS))
-    for batch in batches:
-        pair = [batch[name][0].as_py() for name in PAIR]
-        cells, counts = unpack(batch["joint"], 2).T
-        joint += np.bincount(cells.astype(np.intp), counts, BINS * BINS)
-        sums += [unpack(batch[name], 3 * BINS).sum(axis=0) for name in ("x_bins", "y_bins")]
-    joint = joint.reshape(BINS, BINS)
-    joint[MISSING, MISSING] = 0
-    customers = joint.sum()
     rows, columns = np.flatnonzero(joint.any(axis=1)), np.flatnonzero(joint.any(axis=0))
-    measures = [0.0, 0.0, 1.0]
-    if min(len(rows), len(columns)) > 1:
-        joint = joint[np.ix_(rows, columns)]
-        x_sums, y_sums = sums.reshape(2, 3, BINS)
-        of_x, x_turn = _unit_distances(joint.sum(axis=1), x_sums[:, rows])
-        of_y, y_turn = _unit_distances(joint.sum(axis=0), y_sums[:, columns])
-        cosine = np.sum((of_x @ joint) * (joint @ of_y)) / customers**2
-        angles = np.arccos(np.clip(cosine, 0, 1)) + np.array([0, 1, -1]) * (x_turn + y_turn)
-        measures = np.sqrt(np.cos(np.clip(angles, 0, np.pi / 2)))
-    row = (*pair, int(customers), *measures)
-    yield pa.record_batch([[value] for value in row], [*PAIR, "customers", *ESTIMATE])
+    if min(len(rows), len(columns)) < 2:
+        return [0.0, 0.0, 1.0]
+    joint = joint[np.ix_(rows, columns)]
+    of_x, x_turn = _unit_distances(joint.sum(axis=1), x_sums[:, rows])
+    of_y, y_turn = _unit_distances(joint.sum(axis=0), y_sums[:, columns])
+    cosine = np.sum((of_x @ joint) * (joint @ of_y)) / joint.sum() ** 2
+    angles = np.arccos(np.clip(cosine, 0, 1)) + np.array([0, 1, -1]) * (x_turn + y_turn)
+    return np.sqrt(np.cos(np.clip(angles, 0, np.pi / 2))).tolist()
 
 
 def _unit_distances(counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, float]:
     """The centred distances between bin means, scaled to length 1, and how far binning turned them.
 
-    Binning changes a distance by at most the difference of two binning errors, whose mean square
-    is twice the variance inside the bins.
+    Binning changes a distance by the difference of two binning errors. Centring removes whatever
+    an error does to all of a customer's distances alike, which far out in a tail is nearly all of
+    it. ``exposure`` bounds the share of a bin's variance that is left.
     """
     values, offsets, squares = sums
     share, means = counts / counts.sum(), values / counts
@@ -133,6 +155,10 @@ def _unit_distances(counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, f
     average = distances @ share
     centred = distances - average[:, None] - average + share @ average
     length = np.sqrt(share @ np.square(centred) @ share) or 1.0
-    inside = max(np.sum(squares - offsets**2 / counts) / counts.sum(), 0.0)
-    change = np.sqrt(2 * inside) / length
+
+    below, above = share.cumsum() - share, 1 - share.cumsum()
+    lean = below - above
+    exposure = below * (1 - lean) ** 2 + above * (1 + lean) ** 2 + 2 * share * (1 + abs(lean)) ** 2
+    variance = np.maximum(squares - offsets**2 / counts, 0) / counts.sum()
+    change = np.sqrt(2 * variance @ np.clip(exposure, 0, 1)) / length
     return centred / length, np.arcsin(change) if change < 1 else np.pi

@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import double, named, quoted
 from ledgerline.operators.histograms import choose_bins, count_bins
+from ledgerline.operators.ranks import comparable
 from ledgerline.operators.separation import separation
 from ledgerline.operators.tables import aggregate_to_rows, melt
-from ledgerline.selection.pruning import Selection
 from ledgerline.selection.skew import CLIPPING, NEVER_TRANSFORMED
-from ledgerline.selection.spearman import DECIMALS
+from ledgerline.selection.stages import Selection
 from ledgerline.sources.local import local_frame
 
+EFFECTS_DDL = (
+    "feature string, skewness double, transform_name string, skewness_after double, "
+    "clipped_values bigint"
+)
+
 
 def variances(table: DataFrame) -> DataFrame:
     """The population variance of every column, and whether all its values are equal."""
@@ -38,27 +43,27 @@ def transform_effects(table: DataFrame, selection: Selection) -> DataFrame:
         if feature not in NEVER_TRANSFORMED:
             clipped = f"count_if({quoted(feature)} < -1e-6D)"
             rows[feature] = {
-                "skewness": "double(NULL)" if transform.skewness is None else double(transform.skewness),
+                "skewness": double(transform.skewness),
                 "transform_name": f"'{transform.name}'",
                 "skewness_after": f"skewness({transform.sql(quoted(feature))})",
                 "clipped_values": clipped if transform.name in CLIPPING else "0L",
             }
     if not rows:
-        columns = "skewness double, transform_name string, skewness_after double"
-        return local_frame(table.sparkSession, [], f"feature string, {columns}, clipped_values bigint")
+        return local_frame(table.sparkSession, [], EFFECTS_DDL)
     return aggregate_to_rows(table, "feature", rows)
 
 
 def label_screen(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """How well each feature alone separates the labels. One that does so perfectly is a leak."""
     values = melt(table, features, "feature", "value", keep=["label"])
+    spreads = "stddev_pop(value) * stddev_pop(label)"
     moments = named(
         mean_takers="avg(if(label = 1, value, NULL))",
         mean_others="avg(if(label = 0, value, NULL))",
-        label_correlation="try_divide(covar_pop(value, label), stddev_pop(value) * stddev_pop(label))",
+        label_correlation=f"try_divide(covar_pop(value, label), {spreads})",
     )
     customers = table.count()
-    scores = values.selectExpr("feature", "label", f"round(value, {DECIMALS}) AS score")
+    scores = values.selectExpr("feature", "label", f"{comparable('value')} AS score")
     ranking = separation(scores, ["feature"], customers * len(features), customers).selectExpr(
         "feature", "roc_auc AS auc", "coalesce(roc_auc IN (0, 1), false) AS leaks_label"
     )

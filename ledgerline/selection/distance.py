@@ -15,26 +15,32 @@ so four sums per cell are enough.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import EARLIER, double, named
+from ledgerline.functions.expressions import EARLIER, constant_array, named, over
 from ledgerline.operators.slices import Slices
 from ledgerline.selection.arrays import cell_matrix, pack, ship_with_tasks, unpack
-from ledgerline.selection.pairs import PAIR, PAIR_DDL, Pair, PairedSeries, gather_cells, to_cells
-from ledgerline.settings import MIN_SLICE_ROWS, task_slots
+from ledgerline.selection.pairs import PAIR, PAIR_DDL, Pair, PairedSeries, gather_cells
+from ledgerline.settings import MAX_GROUP_ROWS, task_slots
 from ledgerline.sources.schemas import ID
 
 ship_with_tasks(__name__)
 
+# The customers of one tile of x (`along_x`) or of y, for one pair of features.
 STRIP = [*PAIR, "along_x", "tile"]
 STRIP_DDL = f"{PAIR_DDL}, along_x boolean, tile bigint, block binary"
-# Per cell: sums of the centred values x and y and of the customers' summed distances a and b.
+
+# Sums per grid cell. Each name spells a product: n is 1, x and y are the centred values, and a and
+# b the customer's summed distances in x and in y.
 GRID_SUMS = ["n", "x", "y", "xy"]
 CELL_SUMS = [*GRID_SUMS, "xx", "yy", "a", "b", "ab", "aa", "bb"]
+# A signed sum is that of the strip's lower cells minus that of its higher ones. `within` is the
+# sum of |dx| * |dy| inside the strip.
 CELL_VALUES = [*CELL_SUMS, *(f"signed_{name}" for name in GRID_SUMS), "within"]
 CELL_DDL = ", ".join(
     [PAIR_DDL, "x_tile bigint", "y_tile bigint", *(f"{name} double" for name in CELL_VALUES)]
@@ -45,11 +51,11 @@ def distance_correlation(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """Per pair that some customer has: ``distance_correlation``, 0 if a feature is constant."""
     spark = table.sparkSession
     paired = PairedSeries.of(table, pairs)
+    width, slots = len(paired.series), paired.slots
     # At least the square root of the customers per tile keeps the grid smaller than the table.
-    tile_rows = max(MIN_SLICE_ROWS.get(spark), math.isqrt(paired.customers))
-    tiles = max(1, math.ceil(paired.customers / tile_rows))
+    largest_tile = max(MAX_GROUP_ROWS.get(spark), math.isqrt(paired.customers))
+    tiles = max(1, math.ceil(paired.customers / largest_tile))
     tile_rows = max(1, math.ceil(paired.customers / tiles))
-    width, slots = len(paired.series), list(zip(paired.pairs, paired.slots))
 
     def to_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,8 +73,8 @@ def distance_correlation(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
 
 def _summed_distances(table: DataFrame, paired: PairedSeries, tile_rows: int) -> DataFrame:
     """Each centred value with its tile and its summed distance to the others of its series."""
-    centred = [f"{series} - {double(mean)}" for series, mean in zip(paired.series, paired.centres)]
-    cells = to_cells(table, centred)
+    means = constant_array([series.mean for series in paired.series], "double")
+    cells = paired.cells(table).withColumn("value", F.expr(f"value - get({means}, series)"))
     slices = Slices.plan(cells, ["series"], ["value", ID], paired.cell_count, paired.customers)
     distance = "value * (2 * place - place_total) + upto_total - 2 * upto"
     # Of a constant series only rounding errors would be left; they are made exactly 0.
@@ -82,59 +88,45 @@ def _summed_distances(table: DataFrame, paired: PairedSeries, tile_rows: int) ->
     )
 
 
-def _from_cells(cells: DataFrame) -> DataFrame:
-    leftwards = f"OVER (PARTITION BY {', '.join(PAIR)}, y_tile ORDER BY x_tile {EARLIER})"
-    n, x, y, xy = (f"sum(signed_{name}) {leftwards}" for name in GRID_SUMS)
-    between_strips = f"coalesce(xy * {n} - x * {y} - y * {x} + n * {xy}, 0)"
-    totals = (
-        cells.selectExpr("*", f"within + {between_strips} AS products")
-        .groupBy(*PAIR)
-        .agg(*named(**{name: f"sum({name})" for name in [*CELL_SUMS, "products"]}))
-    )
-
-    def covariance(products: str, first: str, second: str) -> str:
-        return f"greatest(2 * ({products}) - 2 * {first}{second} / n + {first} * {second} / n / n, 0)"
-
-    joint = covariance("products", "a", "b")
-    of_x, of_y = covariance("n * xx - x * x", "a", "a"), covariance("n * yy - y * y", "b", "b")
-    squared = f"if(a > 0 AND b > 0, try_divide({joint}, sqrt({of_x}) * sqrt({of_y})), NULL)"
-    return totals.select(*PAIR, *named(distance_correlation=f"sqrt(least(coalesce({squared}, 0), 1))"))
-
-
 def _cut_strips(
-    batch: pa.RecordBatch, width: int, slots: list[tuple[Pair, tuple[int, int]]], tiles: int
+    batch: pa.RecordBatch, width: int, slots: Mapping[Pair, tuple[int, int]], tiles: int
 ) -> Iterator[pa.RecordBatch]:
     """A batch of customers as one packed block per pair and strip."""
-    values, tile, distances = (cell_matrix(batch, f, width) for f in ("value", "tile", "distance"))
-    by_tile = [np.argsort(column)[: np.isfinite(column).sum()] for column in tile.T]
-    runs = [np.unique(tile[rows, series], return_index=True) for series, rows in enumerate(by_tile)]
-    for pair, (x, y) in slots:
-        for own, other in ((x, y), (y, x))[: min(tiles, 2)]:
-            numbers, starts = runs[own]
-            columns = [values[:, own], values[:, other], tile[:, other]]
-            if own == x:
-                columns += [distances[:, x], distances[:, y]]
-            blocks = pack(np.column_stack([column[by_tile[own]] for column in columns]), starts)
-            key = [pa.repeat(part, len(starts)) for part in (*pair, own == x)]
-            yield pa.record_batch([*key, numbers.astype(np.int64), blocks], [*STRIP, "block"])
+    value, tile, distance = (cell_matrix(batch, f, width).T for f in ("value", "tile", "distance"))
+    # Per series: its customers in order of tile, and each tile's number and first place there.
+    by_tile = [np.argsort(numbers)[: np.isfinite(numbers).sum()] for numbers in tile]
+    runs = [np.unique(numbers[rows], return_index=True) for numbers, rows in zip(tile, by_tile)]
+
+    def blocks(pair: Pair, along_x: bool, series: int, *columns: np.ndarray) -> pa.RecordBatch:
+        numbers, starts = runs[series]
+        packed = pack(np.column_stack([column[by_tile[series]] for column in columns]), starts)
+        key = [pa.repeat(part, len(starts)) for part in (*pair, along_x)]
+        return pa.record_batch([*key, numbers.astype(np.int64), packed], [*STRIP, "block"])
+
+    for pair, (x, y) in slots.items():
+        yield blocks(pair, True, x, value[x], value[y], tile[y], distance[x], distance[y])
+        if tiles > 1:
+            yield blocks(pair, False, y, value[x], value[y], tile[x])
 
 
 def _sum_strip(strip: pa.Table, tiles: int) -> pa.Table:
-    """The sums of one strip. A strip along y adds only the pairs that no strip along x holds."""
+    """The cells of a strip along x. One along y adds only the pairs whose tiles of x differ."""
     first, second, along_x, tile = (strip[name][0].as_py() for name in STRIP)
-    own, other, other_tile, *distances = unpack(strip["block"], 5 if along_x else 3).T
-    other_tile = other_tile.astype(np.int64)
-    y_tiles = np.arange(tiles) if along_x else np.array([tile])
+    x_tile, y_tiles = (tile, np.arange(tiles)) if along_x else (-1, np.array([tile]))
     cells = {name: np.zeros(len(y_tiles)) for name in CELL_VALUES}
     if along_x:
-        factors = {"n": np.ones(len(own)), "x": own, "y": other, "a": distances[0], "b": distances[1]}
+        x, y, tile_of_y, a, b = unpack(strip["block"], 5).T
+        factors = {"n": np.ones(len(x)), "x": x, "y": y, "a": a, "b": b}
+        cell = tile_of_y.astype(int)
         for name in CELL_SUMS:
-            cells[name] = np.bincount(other_tile, math.prod(factors[f] for f in name), tiles)
+            cells[name] = np.bincount(cell, math.prod(factors[letter] for letter in name), tiles)
         for name in GRID_SUMS:
             cells[f"signed_{name}"] = 2 * cells[name].cumsum() - cells[name] - cells[name].sum()
-    level = np.unique(other, return_inverse=True)[1] if along_x else other_tile
-    cells["within"][0] = distance_products(own, other, level)
-    key = [pa.repeat(part, len(y_tiles)) for part in (first, second, tile if along_x else -1)]
+        cells["within"][0] = distance_products(x, y, np.unique(y, return_inverse=True)[1])
+    else:
+        x, y, tile_of_x = unpack(strip["block"], 3).T
+        cells["within"][0] = distance_products(y, x, tile_of_x.astype(int))
+    key = [pa.repeat(part, len(y_tiles)) for part in (first, second, x_tile)]
     return pa.table([*key, y_tiles, *cells.values()], [*PAIR, "x_tile", "y_tile", *CELL_VALUES])
 
 
@@ -152,10 +144,12 @@ def distance_products(u: np.ndarray, v: np.ndarray, level: np.ndarray) -> float:
         is_set = (level >> bit & 1).astype(bool)
         upper, lower = np.flatnonzero(is_set), np.flatnonzero(~is_set)
         u_low, v_low, u_up, v_up = u[lower], v[lower], u[upper], v[upper]
+        # Points that agree in all higher bits form a group, and lie side by side.
         group_edges = np.flatnonzero(np.diff(level >> (bit + 1), prepend=-1, append=-1))
         lower_edges = np.searchsorted(lower, group_edges)
         uppers_per_group = np.diff(group_edges - lower_edges)
         lowers_before = upper - np.arange(len(upper))
+        # The four terms of (u_up - u_low) * (v_up - v_low), negated for a lower point after it.
         terms = (
             (np.ones(len(lower)), u_up * v_up),
             (u_low, -v_up),
@@ -169,3 +163,24 @@ def distance_products(u: np.ndarray, v: np.ndarray, level: np.ndarray) -> float:
         u, v = np.concatenate((u_low, u_up)), np.concatenate((v_low, v_up))
         level = np.concatenate((level[lower], level[upper]))
     return total
+
+
+def _from_cells(cells: DataFrame) -> DataFrame:
+    """Add the products between strips to those within them, and form the measure."""
+    leftwards = over([*PAIR, "y_tile"], ["x_tile"], EARLIER)
+    n, x, y, xy = (f"sum(signed_{name}) {leftwards}" for name in GRID_SUMS)
+    between_strips = f"coalesce(xy * {n} - x * {y} - y * {x} + n * {xy}, 0)"
+    totals = (
+        cells.selectExpr("*", f"within + {between_strips} AS products")
+        .groupBy(*PAIR)
+        .agg(*named(**{name: f"sum({name})" for name in [*CELL_SUMS, "products"]}))
+    )
+
+    def covariance(products: str, p: str, q: str) -> str:
+        return f"greatest(2 * ({products}) - 2 * {p}{q} / n + {p} * {q} / n / n, 0)"
+
+    joint = covariance("products", "a", "b")
+    of_x, of_y = covariance("n * xx - x * x", "a", "a"), covariance("n * yy - y * y", "b", "b")
+    squared = f"if(a > 0 AND b > 0, try_divide({joint}, sqrt({of_x}) * sqrt({of_y})), NULL)"
+    measure = f"sqrt(least(coalesce({squared}, 0), 1))"
+    return totals.select(*PAIR, *named(distance_correlation=measure))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import named, quoted
+from ledgerline.functions.expressions import double_array, named, quoted
 from ledgerline.sources.schemas import ID
 
 Pair = tuple[str, str]
@@ -17,13 +17,23 @@ PAIR_DDL = "feature_1 string, feature_2 string"
 
 
 def all_pairs(features: Sequence[str]) -> list[Pair]:
-    """Every pair of feature names, the earlier one first."""
+    """Every pair of features, the earlier one first."""
     return list(combinations(features, 2))
 
 
-def as_array(expressions: Sequence[str]) -> str:
-    """SQL for an array of doubles, which may be empty."""
-    return f"CAST(array({', '.join(expressions)}) AS array<double>)"
+def pairs_by_name(features: Sequence[str]) -> list[Pair]:
+    """Every pair of features, the one whose name sorts earlier first."""
+    return all_pairs(sorted(features))
+
+
+@dataclass(frozen=True)
+class Series:
+    """The SQL for some or all values of a feature, with the mean and extremes of them all."""
+
+    sql: str
+    mean: float = 0.0
+    low: float = 0.0
+    high: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -34,44 +44,52 @@ class PairedSeries:
     a second series, without those customers. ``slots`` says which two series make up each pair.
     """
 
-    pairs: list[Pair]
-    slots: list[tuple[int, int]]
-    series: list[str]
-    centres: list[float]
+    slots: dict[Pair, tuple[int, int]]
+    series: list[Series]
     customers: int
 
     @classmethod
     def of(cls, table: DataFrame, pairs: Sequence[Pair]) -> PairedSeries:
+        """Find out in one pass which features have nulls."""
         features = sorted({feature for pair in pairs for feature in pair})
-        customers, counts, means = table.selectExpr(
-            "count(*)",
-            as_array([f"count({quoted(feature)})" for feature in features]),
-            as_array([f"coalesce(avg({quoted(feature)}), 0)" for feature in features]),
-        ).first()
-        incomplete = {feature for feature, count in zip(features, counts) if count < customers}
-        mean_of = dict(zip(features, means))
-        positions: dict[tuple[str, str | None], int] = {}
+        whole = {name: Series(f"double({quoted(name)})") for name in features}
+        cells = table.selectExpr(f"posexplode({double_array(map(quoted, features))}) AS (at, x)")
+        measures = named(
+            size="count(*)", known="count(x)", mean="avg(x)", low="min(x)", high="max(x)"
+        )
+        customers, incomplete = 0, set()
+        for row in cells.groupBy("at").agg(*measures).collect():
+            name, customers = features[row.at], row.size
+            if row.known < row.size:
+                incomplete.add(name)
+            if row.known:
+                whole[name] = Series(whole[name].sql, row.mean, row.low, row.high)
+
+        positions: dict[Series, int] = {}
 
         def slot(feature: str, partner: str) -> int:
-            key = (feature, partner if partner in incomplete else None)
-            return positions.setdefault(key, len(positions))
+            series = whole[feature]
+            if partner in incomplete:
+                series = replace(series, sql=f"nvl2({quoted(partner)}, {series.sql}, NULL)")
+            return positions.setdefault(series, len(positions))
 
-        slots = [(slot(first, second), slot(second, first)) for first, second in pairs]
-        series = [
-            f"double(nvl2({quoted(needed or feature)}, {quoted(feature)}, NULL))"
-            for feature, needed in positions
-        ]
-        return cls(list(pairs), slots, series, [mean_of[name] for name, _ in positions], customers)
+        slots = {(one, other): (slot(one, other), slot(other, one)) for one, other in pairs}
+        return cls(slots, list(positions), customers)
 
     @property
     def cell_count(self) -> int:
+        """The number of values, nulls included."""
         return self.customers * len(self.series)
 
+    def arrays(self, table: DataFrame) -> DataFrame:
+        """One array per customer, with the value of each series."""
+        return table.selectExpr(double_array(series.sql for series in self.series))
 
-def to_cells(table: DataFrame, series: Sequence[str]) -> DataFrame:
-    """One row per customer and non-null ``value``, with the position of its ``series``."""
-    cells = table.selectExpr(ID, f"posexplode({as_array(series)}) AS (series, value)")
-    return cells.where("value IS NOT NULL")
+    def cells(self, table: DataFrame) -> DataFrame:
+        """One row per customer and non-null ``value``, with the position of its ``series``."""
+        values = double_array(series.sql for series in self.series)
+        cells = table.selectExpr(ID, f"posexplode({values}) AS (series, value)")
+        return cells.where("value IS NOT NULL")
 
 
 def gather_cells(cells: DataFrame, *fields: str) -> DataFrame:

@@ -7,60 +7,71 @@ Spark merges the lines.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import named, quoted
+from ledgerline.functions.expressions import double_array, named, quoted
 from ledgerline.selection.arrays import dense_matrix, ship_with_tasks
-from ledgerline.selection.pairs import PAIR, PAIR_DDL, Pair, all_pairs, as_array
+from ledgerline.selection.pairs import PAIR, PAIR_DDL, Pair, all_pairs
 
 ship_with_tasks(__name__)
 
+# The count, the means, and the summed products of the deviations from them.
 MOMENTS = ["n", "mean_x", "mean_y", "xx", "yy", "xy"]
+MOMENTS_DDL = ", ".join([PAIR_DDL, *(f"{moment} double" for moment in MOMENTS)])
 
 
 def pearson(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per pair, in the features' order: ``customers`` and ``pearson_r``, null if one is constant."""
-    rows = table.selectExpr(as_array([quoted(feature) for feature in features]))
-    slots = all_pairs(range(len(features)))
-    return correlate(rows, dense_matrix, all_pairs(features), slots, "pearson_r")
+    """Per pair, in the features' order: ``customers`` and ``pearson_r``, null for a constant."""
+    rows = table.selectExpr(double_array(map(quoted, features)))
+    slots = dict(zip(all_pairs(features), combinations(range(len(features)), 2)))
+    return correlate(rows, dense_matrix, slots).selectExpr(*PAIR, "customers", "r AS pearson_r")
 
 
 def correlate(
     rows: DataFrame,
     to_matrix: Callable[[pa.RecordBatch], np.ndarray],
-    pairs: Sequence[Pair],
-    slots: Sequence[tuple[int, int]],
-    name: str,
+    slots: Mapping[Pair, tuple[int, int]],
 ) -> DataFrame:
-    """Correlate, for each pair, the two columns ``slots`` of the matrices made from ``rows``."""
-    left, right = np.array(slots, dtype=int).reshape(-1, 2).T
-    labels = [[pair[side] for pair in pairs] for side in (0, 1)]
+    """Correlate, for each pair, its two columns of the matrices made from ``rows``.
+
+    Gives the ``customers`` with both values, ``r``, and the deviations ``std_x`` and ``std_y``.
+    """
+    left, right = np.array(list(slots.values()), dtype=int).reshape(-1, 2).T
+    names = [[pair[side] for pair in slots] for side in (0, 1)]
 
     def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (_moments(to_matrix(batch), left, right) for batch in batches if len(left))
         moments = reduce(_merge, parts, np.zeros((len(MOMENTS), len(left))))
-        names = [pa.array(side, pa.string()) for side in labels]
-        yield pa.record_batch([*names, *moments], [*PAIR, *MOMENTS])
+        labels = [pa.array(side, pa.string()) for side in names]
+        yield pa.record_batch([*labels, *moments], [*PAIR, *MOMENTS])
 
-    schema = ", ".join([PAIR_DDL, *(f"{moment} double" for moment in MOMENTS)])
+    # The tasks' means are measured from that of the largest task, again to avoid cancellation.
     per_pair = f"OVER (PARTITION BY {', '.join(PAIR)})"
     shifted = {axis: f"mean_{axis} - max_by(mean_{axis}, n) {per_pair}" for axis in "xy"}
 
-    def scatter(a: str, b: str) -> str:
-        return f"(sum({a}{b} + n * {a} * {b}) - try_divide(sum(n * {a}) * sum(n * {b}), sum(n)))"
+    def covariance(a: str, b: str) -> str:
+        scatter = f"sum({a}{b} + n * {a} * {b}) - try_divide(sum(n * {a}) * sum(n * {b}), sum(n))"
+        return f"try_divide({scatter}, sum(n))"
 
-    ratio = f"try_divide({scatter('x', 'y')}, sqrt({scatter('x', 'x')}) * sqrt({scatter('y', 'y')}))"
+    merged = named(
+        customers="bigint(sum(n))",
+        covariance=covariance("x", "y"),
+        std_x=f"sqrt(greatest({covariance('x', 'x')}, 0))",
+        std_y=f"sqrt(greatest({covariance('y', 'y')}, 0))",
+    )
+    ratio = "try_divide(covariance, std_x * std_y)"
     return (
-        rows.mapInArrow(task_moments, schema)
+        rows.mapInArrow(task_moments, MOMENTS_DDL)
         .select("*", *named(**shifted))
         .groupBy(*PAIR)
-        .agg(*named(customers="bigint(sum(n))", r=ratio))
-        .select(*PAIR, "customers", *named(**{name: "if(abs(r) > 1, sign(r), r)"}))
+        .agg(*merged)
+        .select("*", *named(r=f"if(abs({ratio}) > 1, sign({ratio}), {ratio})"))
     )
 
 

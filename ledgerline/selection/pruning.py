@@ -1,29 +1,41 @@
-"""Dropping features that say what an earlier one already says."""
+"""Finding the features that say what an earlier one already says."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import named, quoted
-from ledgerline.parameters import DEFAULTS, Parameters
 from ledgerline.selection.binned_distance import approximate_distance_correlation
 from ledgerline.selection.distance import distance_correlation
-from ledgerline.selection.pairs import PAIR, Pair, all_pairs
+from ledgerline.selection.pairs import PAIR, Pair, pairs_by_name
 from ledgerline.selection.pearson import pearson
-from ledgerline.selection.skew import DECISION_DIGITS, Transform, choose_transforms
-from ledgerline.selection.spearman import spearman
-from ledgerline.sources.schemas import ID
+from ledgerline.selection.skew import DECISION_DIGITS
+from ledgerline.selection.spearman import approximate_spearman, spearman
 
 log = logging.getLogger(__name__)
 
+Strengths = dict[Pair, float | None]
+
 # A bound this close to a threshold does not settle a pair.
 BOUND_MARGIN = 1e-6
 
 
+@dataclass(frozen=True)
+class Measure:
+    """A costly measure of dependence, and a cheap estimate of it that comes with bounds."""
+
+    column: str
+    exact: Callable[[DataFrame, Sequence[Pair]], DataFrame]
+    estimate: Callable[[DataFrame, Sequence[Pair]], DataFrame]
+
+
+SPEARMAN = Measure("rho", spearman, approximate_spearman)
+DISTANCE = Measure("distance_correlation", distance_correlation, approximate_distance_correlation)
+
+
 @dataclass(frozen=True)
 class Verdict:
     """A feature's strongest tie to an earlier feature, and the first that makes it redundant."""
@@ -34,17 +46,35 @@ class Verdict:
 
     @property
     def dropped(self) -> bool:
+        """Whether the feature is redundant."""
         return self.first_match is not None
 
 
-def exceeds(strength: float | None, threshold: float) -> bool:
-    """Whether a defined correlation is stronger than the threshold, in either direction."""
-    return strength is not None and round(abs(strength), DECISION_DIGITS) > threshold
+def by_pearson(table: DataFrame, features: Sequence[str], threshold: float) -> list[Verdict]:
+    """Verdicts by linear correlation, with the features in their given order."""
+    strengths = collect_strengths(pearson(table, features), "pearson_r")
+    return compare_with_earlier(features, strengths, threshold)
 
 
-def collect_strengths(measured: DataFrame, column: str) -> dict[Pair, float | None]:
-    """One number per pair of features. Their count does not grow with the customers."""
-    return {(first, second): value for first, second, value in measured.select(*PAIR, column).collect()}
+def by_measure(
+    table: DataFrame,
+    features: Sequence[str],
+    measure: Measure,
+    threshold: float,
+    screen: bool = False,
+) -> list[Verdict]:
+    """Verdicts by rank or distance correlation, with the features in order of name.
+
+    With ``screen``, only the pairs whose bounds straddle the threshold are measured exactly. The
+    same features are dropped, but ``strongest`` may then be an estimate.
+    """
+    pairs = pairs_by_name(features)
+    strengths = _settled_by_bounds(table, pairs, measure, threshold) if screen else {}
+    open_pairs = [pair for pair in pairs if pair not in strengths]
+    log.info("Measuring %s for %d of %d pairs", measure.column, len(open_pairs), len(pairs))
+    if open_pairs:
+        strengths |= collect_strengths(measure.exact(table, open_pairs), measure.column)
+    return compare_with_earlier(sorted(features), strengths, threshold)
 
 
 def compare_with_earlier(
@@ -63,88 +93,28 @@ def compare_with_earlier(
     return verdicts
 
 
-def by_pearson(table: DataFrame, features: Sequence[str], threshold: float) -> list[Verdict]:
-    """Verdicts by linear correlation, with the features in their given order."""
-    return compare_with_earlier(features, collect_strengths(pearson(table, features), "pearson_r"), threshold)
+def survivors(verdicts: Sequence[Verdict]) -> list[str]:
+    """The features that are not dropped."""
+    return [verdict.feature for verdict in verdicts if not verdict.dropped]
 
 
-def by_spearman(table: DataFrame, features: Sequence[str], threshold: float) -> list[Verdict]:
-    """Verdicts by rank correlation, with the features in order of name."""
-    return compare_with_earlier(sorted(features), collect_strengths(spearman(table, features), "rho"), threshold)
-
-
-def by_distance(
-    table: DataFrame, features: Sequence[str], threshold: float, screen: bool = False
-) -> list[Verdict]:
-    """Verdicts by distance correlation, with the features in order of name.
-
-    With ``screen``, only the pairs whose proven bounds straddle the threshold are measured
-    exactly. The same features are dropped, but ``strongest`` may then be an estimate.
-    """
-    measure, order = "distance_correlation", sorted(features)
-    open_pairs, strengths = all_pairs(order), {}
-    if screen:
-        for row in approximate_distance_correlation(table, open_pairs).collect():
-            if not row.at_least - BOUND_MARGIN <= threshold <= row.at_most + BOUND_MARGIN:
-                strengths[row.feature_1, row.feature_2] = row[measure]
-        open_pairs = [pair for pair in open_pairs if pair not in strengths]
-        log.info("Bounds settle %d pairs and leave %d to measure", len(strengths), len(open_pairs))
-    if open_pairs:
-        strengths |= collect_strengths(distance_correlation(table, open_pairs), measure)
-    return compare_with_earlier(order, strengths, threshold)
-
-
-@dataclass(frozen=True)
-class Selection:
-    """The features still kept, their transforms, and the stage and match that removed the rest."""
-
-    kept: list[str]
-    transforms: dict[str, Transform] = field(default_factory=dict)
-    removed: dict[str, tuple[str, str]] = field(default_factory=dict)
-
-    def apply(self, table: DataFrame) -> DataFrame:
-        """The features table: id, each kept feature transformed, and the label."""
-        columns = {name: self.transforms[name].sql(quoted(name)) for name in self.kept}
-        return table.select(ID, *named(**columns), "label")
-
-    def without(self, verdicts: Sequence[Verdict], stage: str) -> Selection:
-        dropped = {v.feature: (stage, v.first_match) for v in verdicts if v.dropped}
-        log.info("Stage %s drops %d features: %s", stage, len(dropped), ", ".join(dropped))
-        kept = [feature for feature in self.kept if feature not in dropped]
-        return replace(self, kept=kept, removed=self.removed | dropped)
-
+def exceeds(strength: float | None, threshold: float) -> bool:
+    """Whether a defined correlation is stronger than the threshold, in either direction."""
+    return strength is not None and round(abs(strength), DECISION_DIGITS) > threshold
 
-def select_linear(
-    table: DataFrame, features: Sequence[str], threshold: float = DEFAULTS.correlation_threshold
-) -> Selection:
-    """Drop linearly redundant features and choose the transforms of the rest.
 
-    ``table`` has numeric features and is read twice, so it should be stored.
-    """
-    selection = Selection(list(features)).without(by_pearson(table, features, threshold), "pearson_first")
-    transforms = choose_transforms(table, selection.kept)
-    for feature, transform in transforms.items():
-        log.info("Transform of %s: %s (skewness %s)", feature, transform.name, transform.skewness)
-    return replace(selection, transforms=transforms)
-
-
-def select_monotonic(
-    table: DataFrame, features: Sequence[str], parameters: Parameters = DEFAULTS
-) -> Selection:
-    """``select_linear``, then prune the transformed features by linear and by rank correlation."""
-    selection = select_linear(table, features, parameters.correlation_threshold)
-    transformed = selection.apply(table)
-    verdicts = by_pearson(transformed, selection.kept, parameters.second_correlation_threshold)
-    selection = selection.without(verdicts, "pearson_second")
-    verdicts = by_spearman(transformed, selection.kept, parameters.spearman_threshold)
-    return selection.without(verdicts, "spearman")
-
-
-def select_thoroughly(
-    table: DataFrame, features: Sequence[str], parameters: Parameters = DEFAULTS
-) -> Selection:
-    """``select_monotonic``, then prune by distance correlation, which sees any dependence."""
-    selection = select_monotonic(table, features, parameters)
-    transformed = selection.apply(table)
-    verdicts = by_distance(transformed, selection.kept, parameters.distance_threshold, screen=True)
-    return selection.without(verdicts, "distance")
+def collect_strengths(measured: DataFrame, column: str) -> Strengths:
+    """One number per pair of features. Their count does not grow with the customers."""
+    return {(one, other): value for one, other, value in measured.select(*PAIR, column).collect()}
+
+
+def _settled_by_bounds(
+    table: DataFrame, pairs: Sequence[Pair], measure: Measure, threshold: float
+) -> Strengths:
+    """The estimates of the pairs that are undefined, or surely above or below the threshold."""
+    return {
+        (row.feature_1, row.feature_2): row[measure.column]
+        for row in measure.estimate(table, pairs).collect()
+        if row[measure.column] is None
+        or not row.at_least - BOUND_MARGIN <= threshold <= row.at_most + BOUND_MARGIN
+    }

@@ -35,6 +35,7 @@ class Transform:
 
     @property
     def name(self) -> str:
+        """The transform's key in ``FORMULAS``."""
         skewness = round(self.skewness or 0.0, DECISION_DIGITS)
         if skewness < 0:
             return "square" if skewness >= -1 else "reflect_log1p"

@@ -1,62 +1,60 @@
-"""Rank correlation of many feature pairs, exactly or from a sketch."""
+"""Rank correlation of many feature pairs, exactly or from a sketch.
+
+Values are compared at six decimals, and tied ones share their mean rank.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import named
+from ledgerline.functions.expressions import constant_array, double, named
 from ledgerline.functions.student import two_sided_p
-from ledgerline.operators.ranks import mean_ranks
-from ledgerline.operators.sketches import quantile_grid
+from ledgerline.operators.ranks import TIE_SCALE, comparable, mean_ranks
 from ledgerline.operators.slices import Slices
-from ledgerline.selection.arrays import cell_matrix, dense_matrix
-from ledgerline.selection.pairs import PairedSeries, all_pairs, as_array, gather_cells, to_cells
+from ledgerline.selection.arrays import cell_matrix, dense_matrix, ship_with_tasks
+from ledgerline.selection.pairs import PAIR, Pair, PairedSeries, gather_cells
 from ledgerline.selection.pearson import correlate
 from ledgerline.sources.schemas import ID
 
-# Values are ranked at six decimals, so that rounding errors do not break ties.
-DECIMALS = 6
-RANK_GRID = 2048
+ship_with_tasks(__name__)
+
+GRID_STEPS = 2048
+SKETCH_SIZE = 8192
+# Grid and sketch each move a rank, as a share of all, by about 0.00014. This leaves a wide margin.
+RANK_ERROR = 0.0005
 
 
-def spearman(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per pair, in order of name: ``customers`` and ``rho``, null if a feature is constant."""
-    paired = PairedSeries.of(table, all_pairs(sorted(features)))
-    width = len(paired.series)
-    cells = to_cells(table, paired.series).withColumn("value", F.round("value", DECIMALS))
+def spearman(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    """Per pair: ``customers`` and ``rho``, which is null if a feature is constant."""
+    paired = PairedSeries.of(table, pairs)
+    cells = paired.cells(table).withColumn("value", F.expr(comparable("value")))
     slices = Slices.plan(cells, ["series"], ["value"], paired.cell_count, paired.customers)
     rows = gather_cells(mean_ranks(cells, slices, ID), "rank")
-    return correlate(
-        rows, lambda batch: cell_matrix(batch, "rank", width), paired.pairs, paired.slots, "rho"
-    )
+    to_ranks = partial(cell_matrix, field="rank", width=len(paired.series))
+    return correlate(rows, to_ranks, paired.slots).selectExpr(*PAIR, "customers", "r AS rho")
 
 
-def approximate_spearman(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``spearman`` to within 0.01, in two scans and without shuffling any customer.
+def approximate_spearman(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    """``spearman`` to within 0.01, from scans alone, without shuffling any customer.
 
     A value's rank is read off a grid of its feature's quantiles. A frequent value covers a run of
     grid points and gets the middle one, and only the order of values matters, so neither a mass of
-    zeros nor an outlier does harm.
+    zeros nor an outlier does harm. The true strength lies between ``at_least`` and ``at_most``.
     """
-    paired = PairedSeries.of(table, all_pairs(sorted(features)))
-    grid = quantile_grid(to_cells(table, paired.series), len(paired.series), RANK_GRID)
-    grid = grid.round(DECIMALS)
-
-    def ranks(batch: pa.RecordBatch) -> np.ndarray:
-        columns = dense_matrix(batch).round(DECIMALS).T
-        places = [
-            points.searchsorted(values, "left") + points.searchsorted(values, "right")
-            for points, values in zip(grid, columns)
-        ]
-        return np.where(np.isnan(columns), np.nan, places).T
-
-    rows = table.selectExpr(as_array(paired.series))
-    return correlate(rows, ranks, paired.pairs, paired.slots, "rho")
+    paired = PairedSeries.of(table, pairs)
+    to_ranks = partial(_ranks_on_grid, grid=_quantile_grid(table, paired))
+    # An error in a vector turns it by an angle of at most asin(error / length).
+    turns = [f"asin(least(try_divide({double(RANK_ERROR)}, std_{axis}), 1))" for axis in "xy"]
+    margin = f"({' + '.join(turns)})"
+    estimate = named(rho="r", at_least=f"abs(r) - {margin}", at_most=f"abs(r) + {margin}")
+    measured = correlate(paired.arrays(table), to_ranks, paired.slots)
+    return measured.select(*PAIR, "customers", *estimate)
 
 
 def with_p_value(correlations: DataFrame) -> DataFrame:
@@ -67,3 +65,25 @@ def with_p_value(correlations: DataFrame) -> DataFrame:
     return tested.select(
         *correlations.columns, *named(p_value=two_sided_p("statistic", "(customers - 2)"))
     )
+
+
+def _quantile_grid(table: DataFrame, paired: PairedSeries) -> np.ndarray:
+    """A row of evenly spaced quantiles for each series."""
+    shares = constant_array([(step + 0.5) / GRID_STEPS for step in range(GRID_STEPS)], "double")
+    sketch = f"kll_sketch_agg_double({comparable('value')}, {SKETCH_SIZE})"
+    points = named(points=f"kll_sketch_get_quantile_double({sketch}, {shares})")
+    found = paired.cells(table).groupBy("series").agg(*points).toArrow()
+    grid = np.zeros((len(paired.series), GRID_STEPS))
+    for series, quantiles in zip(found["series"], found["points"]):
+        grid[series.as_py()] = quantiles.values.to_numpy()
+    return grid
+
+
+def _ranks_on_grid(batch: pa.RecordBatch, grid: np.ndarray) -> np.ndarray:
+    """Each value's rank as a share of all, or NaN for a null."""
+    columns = np.rint(dense_matrix(batch) * TIE_SCALE).T
+    places = [
+        points.searchsorted(values, "left") + points.searchsorted(values, "right")
+        for points, values in zip(grid, columns)
+    ]
+    return np.where(np.isnan(columns), np.nan, places).T / (2 * GRID_STEPS)

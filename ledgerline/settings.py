@@ -15,15 +15,14 @@ class Setting:
     default: int
 
     def get(self, spark: SparkSession) -> int:
+        """The session's value, or the default."""
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# An account with more bookings than this is spread over several tasks.
-BUSY_ACCOUNT_ROWS = Setting("spark.ledgerline.busyAccountRows", 100_000)
-# A large ordered group is never cut into slices smaller than this.
-MIN_SLICE_ROWS = Setting("spark.ledgerline.minSliceRows", 50_000)
-# A lookup table with more rows than this is shuffled instead of broadcast.
-MAX_LOOKUP_ROWS = Setting("spark.ledgerline.maxLookupRows", 500_000)
+# A group with more rows than this, such as a busy account, is spread over several tasks.
+MAX_GROUP_ROWS = Setting("spark.ledgerline.maxGroupRows", 100_000)
+# A lookup table whose rows take more bytes than this is shuffled instead of broadcast.
+MAX_LOOKUP_BYTES = Setting("spark.ledgerline.maxLookupBytes", 32 * 2**20)
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from pathlib import Path
@@ -11,28 +12,13 @@ import yaml
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sources.revisions import RevisedTable
-from ledgerline.sources.schemas import BOOKING_KEY, ID, RAW_SCHEMAS, conform
+from ledgerline.sources.schemas import RAW_SCHEMAS, REVISED_KEYS, conform
 from ledgerline.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
 STANDARD_REGISTRY = Path(__file__).with_name("standard_registry.yml")
-
-# The datasets that are updated by upsert, with the columns that identify a row.
-UPSERT_KEYS = {
-    "stored_customers": [ID],
-    "stored_transactions": BOOKING_KEY,
-    "current_customers": [ID],
-    "current_transactions": BOOKING_KEY,
-    "current_consolidated": [ID],
-    "live_balances": BOOKING_KEY,
-    "live_monthly_activity": [ID, "month_number"],
-    "live_offer_features": [ID],
-    "live_incomes": [ID],
-    "live_rolling_windows": [ID, "txn_date"],
-    "live_scored_bookings": BOOKING_KEY,
-    "live_scores": [ID],
-}
+VARIABLE = re.compile(r"\{(\w+)\}")
 
 
 @dataclass(frozen=True)
@@ -46,6 +32,7 @@ class Entry:
 
     @classmethod
     def parse(cls, name: str, values: Mapping[str, str | None]) -> Entry:
+        """An entry with exactly the four fields, or a ``ValueError``."""
         expected = {field.name for field in fields(cls)}
         missing, extra = sorted(expected - set(values)), sorted(set(values) - expected)
         if missing or extra:
@@ -65,18 +52,26 @@ class Catalog:
     @classmethod
     def from_yaml(cls, spark: SparkSession, path: str | Path, **variables: str) -> Catalog:
         """Read a registry file, replacing ``{name}`` in its values by ``variables[name]``."""
+
+        def substitute(variable: re.Match) -> str:
+            if variable[1] not in variables:
+                raise ValueError(f"The registry {path} needs a value for {variable[0]}")
+            return variables[variable[1]]
+
         entries = yaml.safe_load(Path(path).read_text(encoding="utf-8"))
         for values in entries.values():
-            values.update({key: text.format(**variables) for key, text in values.items() if text})
+            for key, value in values.items():
+                values[key] = VARIABLE.sub(substitute, value) if isinstance(value, str) else value
         return cls(spark, entries)
 
     @classmethod
     def for_extract(cls, spark: SparkSession, data_dir: str, output: str | None = None) -> Catalog:
-        """The standard registry over a folder of raw files. Results go to a new folder by default."""
+        """The standard registry over a folder of raw files. By default it writes to a new one."""
         output = output or new_folder(spark)
         return cls.from_yaml(spark, STANDARD_REGISTRY, data=str(data_dir), output=str(output))
 
     def entry(self, name: str) -> Entry:
+        """Where a dataset lives, or a ``KeyError``."""
         if name not in self._entries:
             raise KeyError(f"Unknown dataset '{name}'; the registry has {sorted(self._entries)}")
         return self._entries[name]
@@ -88,10 +83,13 @@ class Catalog:
             raise ValueError(f"Dataset '{name}' has no filepath")
         return filepath
 
-    def load(self, name: str) -> DataFrame:
-        """Read a dataset. The columns and types of raw tables are checked."""
+    def load(self, name: str, *further_columns: str) -> DataFrame:
+        """Read a dataset.
+
+        A raw table's columns and types are checked. Of any others, it keeps ``further_columns``.
+        """
         entry = self.entry(name)
-        if name in UPSERT_KEYS:
+        if name in REVISED_KEYS:
             rows = self.revised(name).read()
             if rows is None:
                 raise FileNotFoundError(f"Dataset '{name}' has not been stored yet")
@@ -99,7 +97,9 @@ class Catalog:
             rows = self.spark.table(entry.table)
         else:
             rows = self.load_folder(name)
-        return conform(rows, RAW_SCHEMAS[name], name) if name in RAW_SCHEMAS else rows
+        if name in RAW_SCHEMAS:
+            return conform(rows, RAW_SCHEMAS[name], name, further_columns)
+        return rows
 
     def load_folder(self, name: str) -> DataFrame:
         """Read a dataset by path and format, even if it also has a table."""
@@ -114,8 +114,8 @@ class Catalog:
         self._write(name, rows, None)
 
     def revised(self, name: str) -> RevisedTable:
-        """A dataset that is updated by upsert."""
-        return RevisedTable(self.spark, self.folder(name), UPSERT_KEYS[name])
+        """A dataset that changes by upsert or append."""
+        return RevisedTable(self.spark, self.folder(name), REVISED_KEYS[name])
 
     def _write(self, name: str, rows: DataFrame, table: str | None) -> None:
         writer = rows.write.format(self.entry(name).format).mode("overwrite")

@@ -1,11 +1,14 @@
-"""Upserts on plain Parquet folders."""
+"""Upserts and repeatable appends on plain Parquet folders."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.functions.expressions import over
 
 # Reading merges at most this many revisions; then they are folded into a snapshot.
 SNAPSHOT_EVERY = 32
@@ -13,22 +16,23 @@ SNAPSHOT_EVERY = 32
 
 @dataclass(frozen=True)
 class RevisedTable:
-    """A keyed table whose upserts are numbered folders; the latest row of each key counts.
+    """A table whose changes are numbered folders. The latest row of each key counts.
 
-    An upsert writes only its own rows and touches no earlier folder. Repeating one after a stop
-    overwrites the same folder, and ``read(before=n)`` still shows what it started from, so a
-    replayed extract or micro-batch has the same effect as a single run.
+    Without ``keys`` no row replaces another, so a revision is an append. A revision writes only
+    its own rows and touches no earlier folder. Repeating one after a stop overwrites the same
+    folder, and ``read(before=n)`` still shows what it started from, so a replayed extract or
+    micro-batch has the same effect as a single run.
     """
 
     spark: SparkSession
     folder: str
-    keys: Sequence[str]
+    keys: Sequence[str] = ()
     snapshot_every: int = SNAPSHOT_EVERY
 
-    def upsert(self, rows: DataFrame, revision: int) -> None:
-        """Add or replace ``rows``, which hold each key at most once."""
+    def write(self, rows: DataFrame, revision: int) -> None:
+        """Add ``rows``, in place of any stored rows with the same keys."""
         paths = self._paths(revision)
-        if len(paths) > self.snapshot_every:
+        if self.keys and len(paths) > self.snapshot_every:
             snapshot = f"{self.folder}/snapshot={revision - 1}"
             self._merge(paths).write.parquet(snapshot, mode="overwrite")
         rows.write.parquet(f"{self.folder}/revision={revision}", mode="overwrite")
@@ -42,15 +46,19 @@ class RevisedTable:
         """The rows that one revision added or replaced."""
         return self.spark.read.parquet(f"{self.folder}/revision={revision}")
 
+    def companion(self, name: str, keys: Sequence[str] = ()) -> RevisedTable:
+        """A further table inside this one's folder, for what is needed to keep it current."""
+        return replace(self, folder=f"{self.folder}/{name}", keys=keys)
+
     def _merge(self, paths: list[str]) -> DataFrame:
+        if not self.keys or len(paths) == 1:
+            return self.spark.read.parquet(*paths)
         base, later = self.spark.read.parquet(paths[0]), paths[1:]
-        if not later:
-            return base
         reader = self.spark.read.schema(base.schema).option("basePath", self.folder)
         changes = reader.parquet(*later)
         if len(later) > 1:
-            newest = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY revision DESC)"
-            changes = changes.selectExpr("*", f"{newest} AS recency").where("recency = 1")
+            recency = f"rank() {over(self.keys, ['revision DESC'])} AS recency"
+            changes = changes.selectExpr("*", recency).where("recency = 1")
         return overlay(base, changes.select(base.columns), self.keys)
 
     def _paths(self, before: int | None) -> list[str]:
@@ -69,8 +77,12 @@ class RevisedTable:
         return [number for number in numbers if before is None or number < before]
 
 
+def filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null is a key like any other."""
+    renamed = other.selectExpr(*(f"{key} AS other_{key}" for key in keys))
+    return rows.join(renamed, [F.expr(f"{key} <=> other_{key}") for key in keys], how)
+
+
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with the rows of ``changes`` added or put in place of those with equal keys."""
-    changed = changes.select(*keys).toDF(*[f"changed_{key}" for key in keys])
-    same_key = [stored[key].eqNullSafe(changed[f"changed_{key}"]) for key in keys]
-    return stored.join(changed, same_key, "left_anti").unionByName(changes)
+    return filter_by_keys(stored, changes, keys, "left_anti").unionByName(changes)

@@ -1,11 +1,14 @@
-"""The columns that the raw tables must have."""
+"""The columns that the raw tables must have, and the keys of the tables that are kept current."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructType
 
 ID = "customer_id"
+HAS_CUSTOMER = f"{ID} IS NOT NULL"
 BOOKING_KEY = [ID, "row_index"]
 BOOKING_COLUMNS = [*BOOKING_KEY, "txn_date", "amount", "balance"]
 
@@ -40,16 +43,41 @@ RAW_SCHEMAS = {
     "transaction_updates": TRANSACTIONS,
 }
 
+# The columns that identify a row of each upserted dataset. One without any is only appended to.
+REVISED_KEYS = {
+    "stored_customers": [ID],
+    "stored_transactions": BOOKING_KEY,
+    "current_customers": [ID],
+    "current_transactions": BOOKING_KEY,
+    "current_consolidated": [ID],
+    "ingested_transactions": [],
+    "ingest_quarantine": [],
+    "live_balances": BOOKING_KEY,
+    "live_monthly_activity": [ID, "month_number"],
+    "live_offer_features": [ID],
+    "live_incomes": [ID],
+    "live_rolling_windows": [ID, "txn_date"],
+    "live_scored_bookings": BOOKING_KEY,
+    "live_scores": [ID],
+}
+
 # What the bank's source system calls the columns whose names differ by more than case.
-SOURCE_NAMES = {ID: "id", "offer_date": "date", "txn_date": "date", "row_index": "__index_level_0__"}
+SOURCE_NAMES = {
+    ID: "id",
+    "offer_date": "date",
+    "txn_date": "date",
+    "row_index": "__index_level_0__",
+}
 
 
 class SchemaError(ValueError):
     """A table lacks a column, or holds it with the wrong type."""
 
 
-def conform(table: DataFrame, schema: StructType, name: str) -> DataFrame:
-    """The expected columns of ``table`` under their standard names, or a ``SchemaError``."""
+def conform(
+    table: DataFrame, schema: StructType, name: str, further: Sequence[str] = ()
+) -> DataFrame:
+    """The expected columns under their standard names, and ``further``; or a ``SchemaError``."""
     present = {field.name.lower(): field for field in table.schema}
     chosen, problems = [], []
     for expected in schema:
@@ -63,4 +91,7 @@ def conform(table: DataFrame, schema: StructType, name: str) -> DataFrame:
             chosen.append(field.name)
     if problems:
         raise SchemaError(f"Dataset '{name}': " + "; ".join(problems))
-    return table if table.columns == schema.names else table.select(chosen).toDF(*schema.names)
+    if table.columns == schema.names:
+        return table
+    extra = [column for column in further if column not in schema.names]
+    return table.select(*chosen, *extra).toDF(*schema.names, *extra)

@@ -1,20 +1,48 @@
-"""Per-customer aggregates that follow the arriving rows. They reuse the batch definitions."""
+"""Per-customer aggregates that follow the arriving rows.
+
+They reuse the batch definitions. Each micro-batch is aggregated by itself and added to the stored
+totals that it touches, so earlier bookings are never aggregated again.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.expressions import named
-from ledgerline.operators.incomes import without_income
+from ledgerline.functions.money import money_sum
+from ledgerline.operators.incomes import credits_of, without_income
 from ledgerline.operators.offers import offer_history
 from ledgerline.operators.periods import BOOKING_MEASURES, LEVELS
 from ledgerline.operators.rolling import DAY, DAY_TOTALS, SPEND_RATIO, windows_from_days
 from ledgerline.parameters import DEFAULTS, Parameters
 from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.revisions import overlay
+from ledgerline.sources.revisions import RevisedTable, filter_by_keys, overlay
 from ledgerline.sources.schemas import ID
-from ledgerline.streaming.runner import CATCH_UP, Pace, first_arrivals, read_files, upsert_stream
+from ledgerline.sources.scratch import materialize
+from ledgerline.streaming.ingest import record_unseen
+from ledgerline.streaming.runner import CATCH_UP, Pace, read_files, upsert_stream
+
+# How two rows of totals for the same account and month combine.
+COMBINED_MONTH = {
+    "end_balance": "max_by(end_balance, last_row_index)",
+    "trans_count": "sum(trans_count)",
+    "income_count": "sum(income_count)",
+    "avg_trans_amount": f"try_divide({money_sum('total_expenses')}, sum(trans_count))",
+    "total_income": money_sum("total_income"),
+    "total_expenses": money_sum("total_expenses"),
+    "overdraft_spent": "sum(overdraft_spent)",
+    "overdraft_amount": money_sum("overdraft_amount"),
+    "last_row_index": "max(last_row_index)",
+}
+# How the candidates for one customer's income combine.
+COMBINED_INCOME = {
+    "income": "min_by(income, struct(-mode_count, income))",
+    "mode_count": "max(mode_count)",
+    "credit_count": "sum(credit_count)",
+}
 
 LIVE_WINDOWS = ["rolling_avg_7d", "rolling_avg_30d", "rolling_spend_7d", "rolling_income_30d"]
 # The longest of those windows reaches this many days back.
@@ -23,75 +51,99 @@ WINDOW_REACH = 29
 
 def track_offers(
     catalog: Catalog, pace: Pace = CATCH_UP, parameters: Parameters = DEFAULTS
-) -> list[StreamingQuery]:
-    """Keep each customer's offer features and label in 'live_offer_features'."""
+) -> StreamingQuery:
+    """Keep each customer's offer features and label in 'live_offer_features'.
+
+    Repeated offers all count, so this is a streaming aggregation with one state row per customer.
+    """
     history = offer_history(read_files(catalog, "loans", pace), parameters.reference_date)
-    return [upsert_stream(catalog, "live_offer_features", history, pace)]
+    return upsert_stream(catalog.revised("live_offer_features"), history, pace)
 
 
-def track_months(catalog: Catalog, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
+def track_months(catalog: Catalog, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep each account's monthly totals, from the raw balances, in 'live_monthly_activity'."""
+    table = catalog.revised("live_monthly_activity")
     month, month_sql = LEVELS["MONTH"]
-    bookings = first_arrivals(read_files(catalog, "transactions", pace))
-    months = bookings.groupBy(ID, *named(**{month: month_sql})).agg(*named(**BOOKING_MEASURES))
-    return [upsert_stream(catalog, "live_monthly_activity", months, pace)]
 
+    def revise(arrivals: DataFrame, revision: int) -> DataFrame:
+        additions = (
+            record_unseen(arrivals, table, revision)
+            .groupBy(ID, *named(**{month: month_sql}))
+            .agg(*named(**BOOKING_MEASURES, last_row_index="max(row_index)"))
+        )
+        return _add_to_stored(additions, table, revision, COMBINED_MONTH)
+
+    return upsert_stream(table, read_files(catalog, "transactions", pace), pace, revise)
 
-def track_incomes(catalog: Catalog, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
+
+def track_incomes(catalog: Catalog, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the most frequent credit of each customer without an income in 'live_incomes'.
 
     Counts only grow, so the new favourite is the stored one or an amount of the current batch.
     """
     table, missing = catalog.revised("live_incomes"), without_income(catalog.load("customer"))
-    # The count under a null income is that of all the account's credits.
-    counts = (
-        first_arrivals(read_files(catalog, "transactions", pace).where("amount > 0"))
-        .selectExpr(ID, "explode(array(amount, NULL)) AS income")
-        .groupBy(ID, "income")
-        .agg(*named(mode_count="if(income IS NULL, 0, count(*))", credit_count="count(*)"))
-    )
-    favourite = named(
-        income="min_by(income, struct(-mode_count, income))",
-        mode_count="max(mode_count)",
-        credit_count="max(credit_count)",
-    )
-
-    def revise(changed: DataFrame, revision: int) -> DataFrame:
-        best = changed.groupBy(ID).agg(*favourite).join(missing, ID, "left_semi")
-        stored = table.read(before=revision)
-        if stored is None:
-            return best
-        return best.unionByName(stored.join(best, ID, "left_semi")).groupBy(ID).agg(*favourite)
+    counts = table.companion("amount_counts", [ID, "amount"])
+
+    def revise(arrivals: DataFrame, revision: int) -> DataFrame:
+        credits = record_unseen(credits_of(missing, arrivals), table, revision)
+        additions = credits.groupBy(*counts.keys).agg(*named(times="count(*)"))
+        counts.write(_add_to_stored(additions, counts, revision, {"times": "sum(times)"}), revision)
+        candidates = (
+            additions.withColumnRenamed("times", "credit_count")
+            .join(counts.changes(revision), counts.keys)
+            .selectExpr(ID, "amount AS income", "times AS mode_count", "credit_count")
+        )
+        best = candidates.groupBy(ID).agg(*named(**COMBINED_INCOME))
+        return _add_to_stored(best, table, revision, COMBINED_INCOME)
 
-    return [upsert_stream(catalog, "live_incomes", counts, pace, revise)]
+    return upsert_stream(table, read_files(catalog, "transactions", pace), pace, revise)
 
 
-def track_windows(catalog: Catalog, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
+def track_windows(catalog: Catalog, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep each account's totals and trailing windows per day in 'live_rolling_windows'.
 
     A batch changes some days' totals. Only the windows that can hold such a day are renewed.
     """
     table = catalog.revised("live_rolling_windows")
-    dated = read_files(catalog, "transactions", pace).where("txn_date IS NOT NULL")
-    totals = first_arrivals(dated).groupBy(*table.keys).agg(*named(**DAY_TOTALS))
+    combined = {name: f"sum({name})" for name in DAY_TOTALS}
     windows = {name: sql for name, sql in windows_from_days().items() if name in LIVE_WINDOWS}
 
-    def revise(changed: DataFrame, revision: int) -> DataFrame:
-        days = changed.selectExpr("*", "true AS affected")
-        stored = table.read(before=revision)
-        if stored is not None:
-            spans = changed.groupBy(ID).agg(*named(earliest="min(txn_date)", latest="max(txn_date)"))
-            nearby = (
-                stored.join(spans, ID)
-                .where(f"txn_date BETWEEN earliest - {WINDOW_REACH} AND latest + {WINDOW_REACH}")
-                .selectExpr(*changed.columns, "txn_date >= earliest AS affected")
-            )
-            days = overlay(nearby, days, table.keys)
+    def revise(arrivals: DataFrame, revision: int) -> DataFrame:
+        dated = record_unseen(arrivals.where("txn_date IS NOT NULL"), table, revision)
+        additions = dated.groupBy(*table.keys).agg(*named(**DAY_TOTALS))
+        changed = _add_to_stored(additions, table, revision, combined)
         return (
-            days.selectExpr("*", f"{DAY} AS day")
+            _with_nearby_days(changed, table.read(before=revision))
+            .selectExpr("*", f"{DAY} AS day")
             .select(*changed.columns, "affected", *named(**windows))
             .where("affected")
             .select(*changed.columns, *LIVE_WINDOWS, *named(rolling_spend_income_ratio=SPEND_RATIO))
         )
 
-    return [upsert_stream(catalog, "live_rolling_windows", totals, pace, revise)]
+    return upsert_stream(table, read_files(catalog, "transactions", pace), pace, revise)
+
+
+def _add_to_stored(
+    additions: DataFrame, table: RevisedTable, revision: int, combined: Mapping[str, str]
+) -> DataFrame:
+    """Each row of ``additions`` combined with the stored row of the same key, if there is one."""
+    stored = table.read(before=revision)
+    if stored is None:
+        return additions
+    touched = filter_by_keys(stored.select(additions.columns), additions, table.keys, "left_semi")
+    return touched.unionByName(additions).groupBy(*table.keys).agg(*named(**combined))
+
+
+def _with_nearby_days(changed: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The changed days and the stored ones within a window of them, with which are ``affected``."""
+    changed = changed.selectExpr("*", "true AS affected")
+    if stored is None:
+        return changed
+    changed = materialize(changed)
+    spans = changed.groupBy(ID).agg(*named(earliest="min(txn_date)", latest="max(txn_date)"))
+    nearby = (
+        stored.join(spans, ID)
+        .where(f"txn_date BETWEEN earliest - {WINDOW_REACH} AND latest + {WINDOW_REACH}")
+        .selectExpr(ID, "txn_date", *DAY_TOTALS, "txn_date >= earliest AS affected")
+    )
+    return overlay(nearby, changed, [ID, "txn_date"])

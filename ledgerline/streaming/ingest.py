@@ -3,35 +3,61 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.balances import revise_balances
+from ledgerline.operators.lookup import join_lookup
 from ledgerline.operators.validation import NO_CUSTOMER
+from ledgerline.parameters import DEFAULTS, Parameters
 from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.schemas import BOOKING_COLUMNS, ID
-from ledgerline.streaming.runner import CATCH_UP, Pace, first_arrivals, read_files, start, upsert_stream
+from ledgerline.sources.revisions import RevisedTable
+from ledgerline.sources.schemas import BOOKING_COLUMNS, BOOKING_KEY, HAS_CUSTOMER
+from ledgerline.streaming.runner import CATCH_UP, Pace, read_files, upsert_stream
 
 
-def ingest_transactions(catalog: Catalog, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
-    """Append each booking once to 'ingested_transactions', and rows without an account elsewhere.
+def unseen_bookings(arrivals: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Each arriving booking of an account once, unless it is among those ``seen`` before.
 
-    The file sink logs which batches it has committed, so a restart neither loses nor doubles rows.
+    A copy may come any time later, so streaming state would have to hold every key ever seen on
+    the executors. The stored keys are searched instead: two columns of those files whose
+    ``row_index`` range overlaps the batch's, and with no shuffle if the batch is small.
     """
-    transactions = read_files(catalog, "transactions", pace).select(*BOOKING_COLUMNS)
-    rejected = transactions.where(f"{ID} IS NULL").selectExpr("*", f"'{NO_CUSTOMER}' AS reason")
+    fresh = arrivals.where(HAS_CUSTOMER).select(*BOOKING_COLUMNS).distinct()
+    if seen is None:
+        return fresh
+    lowest, highest = arrivals.selectExpr("min(row_index)", "max(row_index)").first()
+    in_range = seen.select(*BOOKING_KEY).where(F.col("row_index").between(lowest, highest))
+    repeats = join_lookup(in_range, arrivals.select(*BOOKING_KEY), BOOKING_KEY, "left_semi")
+    return fresh.join(repeats, BOOKING_KEY, "left_anti")
 
-    def append(name: str, rows: DataFrame) -> StreamingQuery:
-        folder = catalog.folder(name)
-        writer = rows.writeStream.format(catalog.entry(name).format).option("path", folder)
-        return start(catalog.spark, writer, folder, pace)
 
-    return [
-        append("ingested_transactions", first_arrivals(transactions)),
-        append("ingest_quarantine", rejected),
-    ]
+def record_unseen(arrivals: DataFrame, table: RevisedTable, revision: int) -> DataFrame:
+    """The arrivals that ``table`` has not counted yet, now added to its log of seen bookings."""
+    log = table.companion("seen")
+    log.write(unseen_bookings(arrivals, log.read(before=revision)), revision)
+    return log.changes(revision)
 
 
-def track_balances(catalog: Catalog, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
+def ingest_transactions(catalog: Catalog, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Append each booking once to 'ingested_transactions'.
+
+    Rows that belong to no account go to 'ingest_quarantine' instead, with the reason.
+    """
+    table = catalog.revised("ingested_transactions")
+    quarantine = catalog.revised("ingest_quarantine")
+
+    def accept(arrivals: DataFrame, revision: int) -> DataFrame:
+        rejected = arrivals.where(f"NOT {HAS_CUSTOMER}").withColumn("reason", F.lit(NO_CUSTOMER))
+        quarantine.write(rejected, revision)
+        return unseen_bookings(arrivals, table.read(before=revision))
+
+    return upsert_stream(table, read_files(catalog, "transactions", pace), pace, accept)
+
+
+def track_balances(
+    catalog: Catalog, pace: Pace = CATCH_UP, parameters: Parameters = DEFAULTS
+) -> StreamingQuery:
     """Keep 'live_balances' equal to a repair of all the bookings that have arrived.
 
     The stored table is the only state. A late booking revises the repaired balances near it.
@@ -39,7 +65,7 @@ def track_balances(catalog: Catalog, pace: Pace = CATCH_UP) -> list[StreamingQue
     table = catalog.revised("live_balances")
 
     def revise(arrivals: DataFrame, revision: int) -> DataFrame:
-        return revise_balances(table.read(before=revision), arrivals)
+        stored = table.read(before=revision)
+        return revise_balances(stored, arrivals, parameters.exact_backfill).drop("origin")
 
-    arrivals = read_files(catalog, "transactions", pace)
-    return [upsert_stream(catalog, "live_balances", arrivals, pace, revise)]
+    return upsert_stream(table, read_files(catalog, "transactions", pace), pace, revise)

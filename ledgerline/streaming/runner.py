@@ -6,24 +6,15 @@ keeps its checkpoint beside the table that it writes, so starting it again resum
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.schemas import BOOKING_KEY, ID, RAW_SCHEMAS
-
-# State grows with the bookings, so it is kept on disk and only its changes are checkpointed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from ledgerline.sources.revisions import RevisedTable
+from ledgerline.sources.schemas import RAW_SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -36,8 +27,6 @@ class Pace:
 
 CATCH_UP = Pace()
 
-Revise = Callable[[DataFrame, int], DataFrame]
-
 
 def read_files(catalog: Catalog, name: str, pace: Pace) -> DataFrame:
     """A raw dataset's files as a stream with the declared schema."""
@@ -49,65 +38,27 @@ def read_files(catalog: Catalog, name: str, pace: Pace) -> DataFrame:
     return reader.load(f"{parent or '.'}/{{{last}}}")
 
 
-def first_arrivals(transactions: DataFrame) -> DataFrame:
-    """Each booking of an account once, however far apart its copies arrive.
-
-    The state is keyed by booking, not by account, so a busy account spreads over all tasks.
-    """
-    return transactions.where(f"{ID} IS NOT NULL").dropDuplicates(BOOKING_KEY)
-
-
-def start(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
-    """Start a stream that writes to ``folder``."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_settings(spark):
-        return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
-
-
 def upsert_stream(
-    catalog: Catalog, name: str, updates: DataFrame, pace: Pace, revise: Revise | None = None
+    table: RevisedTable,
+    updates: DataFrame,
+    pace: Pace,
+    revise: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Upsert each micro-batch of ``updates``, or what ``revise`` makes of it, into a dataset.
+    """Write each micro-batch of ``updates``, or what ``revise`` makes of it, to ``table``.
 
     Batches are stored as the revisions 1, 2 and so on, so one that is replayed after a stop
-    replaces itself. ``revise`` gets the batch as a stored table, and the revision's number.
+    replaces itself. ``revise`` gets the batch and the revision's number.
     """
-    spark, table = catalog.spark, catalog.revised(name)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if revise:
-            staged = f"{table.folder}/staged"
-            batch.write.parquet(staged, mode="overwrite")
-            batch = revise(spark.read.schema(batch.schema).parquet(staged), batch_id + 1)
-        table.upsert(batch, batch_id + 1)
-
-    return start(spark, updates.writeStream.outputMode("update").foreachBatch(store), table.folder, pace)
-
-
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until the streams end. If one fails or the wait is interrupted, stop them all."""
-    try:
-        while any([not query.awaitTermination(1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
+        revision = batch_id + 1
+        table.write(revise(batch, revision) if revise else batch, revision)
 
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for the stream that starts meanwhile.
-
-    A stream's partitions are fixed at its first start and adaptive execution cannot merge them,
-    so their number follows the cluster's cores unless it was chosen.
-    """
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    wanted = STATE_SETTINGS | partitions
-    open_settings = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in open_settings:
-        spark.conf.set(key, wanted[key])
-    try:
-        yield
-    finally:
-        for key in open_settings:
-            spark.conf.unset(key)
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    return (
+        updates.writeStream.outputMode("update")
+        .foreachBatch(store)
+        .option("checkpointLocation", f"{table.folder}/_checkpoint")
+        .trigger(**trigger)
+        .start()
+    )

@@ -7,44 +7,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.jobs.modelling import load_model
 from ledgerline.operators.balances import revise_balances
-from ledgerline.operators.lookup import join_lookup
-from ledgerline.operators.periods import behaviour_summary
+from ledgerline.operators.consolidation import summarize_accounts
 from ledgerline.parameters import DEFAULTS, Parameters
 from ledgerline.sources.catalog import Catalog
 from ledgerline.sources.schemas import ID
+from ledgerline.sources.scratch import materialize
 from ledgerline.streaming.runner import CATCH_UP, Pace, read_files, upsert_stream
 
 
-def store_history(catalog: Catalog) -> DataFrame:
+def store_history(catalog: Catalog, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The repaired bookings that the updates are merged into. They are stored on first use."""
     bookings = catalog.revised("live_scored_bookings")
     if bookings.read(before=1) is None:
-        bookings.upsert(revise_balances(None, catalog.load("transactions")), 0)
+        history = revise_balances(None, catalog.load("transactions"), parameters.exact_backfill)
+        bookings.write(history, 0)
     return bookings.changes(0)
 
 
 def track_scores(
     catalog: Catalog, pace: Pace = CATCH_UP, parameters: Parameters = DEFAULTS
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep in 'live_scores' the score of every customer who appears in 'transaction_updates'.
 
     The stored 'logistic_model' and 'prep_customer' stay as they are, so a score moves only with
     the customer's own bookings.
     """
     model, customers = load_model(catalog, "logistic_model"), catalog.load("prep_customer")
-    store_history(catalog)
+    store_history(catalog, parameters)
     bookings = catalog.revised("live_scored_bookings")
 
     def rescore(arrivals: DataFrame, revision: int) -> DataFrame:
-        bookings.upsert(revise_balances(bookings.read(before=revision), arrivals), revision)
-        touched = arrivals.select(ID).distinct()
-        summary = behaviour_summary(
-            join_lookup(bookings.read(before=revision + 1), touched, [ID], "left_semi"),
-            customers.join(touched, ID, "left_semi"),
-            parameters.analysis_level,
-            parameters.spent_base,
-        )
+        stored = bookings.read(before=revision)
+        bookings.write(revise_balances(stored, arrivals, parameters.exact_backfill), revision)
+        touched = materialize(bookings.changes(revision).select(ID).distinct())
+        current = bookings.read(before=revision + 1)
+        summary = summarize_accounts(touched, customers, current, parameters)
         return model.score(summary.fillna(0)).select(ID, "score")
 
     arrivals = read_files(catalog, "transaction_updates", pace)
-    return [upsert_stream(catalog, "live_scores", arrivals, pace, rescore)]
+    return upsert_stream(catalog.revised("live_scores"), arrivals, pace, rescore)

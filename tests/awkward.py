@@ -9,6 +9,7 @@ from pathlib import Path
 from tests.support import write_extract
 
 BUSY_ACCOUNT = 2**40 + 1
+SALARIES = [1500.0, 2000.0, 3333.33, 9000.0, -50.0, 0.0]
 GENDERS = ["M"] * 8 + ["F"] * 8 + [None, "", "f", " M", "Ｆ"]
 OUTCOMES = ["TakeUp"] * 3 + ["Declined"] * 6 + [None, "", "takeup", "TakeUp ", 'said "é"\n😀']
 
@@ -16,7 +17,7 @@ OUTCOMES = ["TakeUp"] * 3 + ["Declined"] * 6 + [None, "", "takeup", "TakeUp ", '
 def write_awkward_extract(folder: Path, seed: int = 5, accounts: int = 90) -> str:
     rng = random.Random(seed)
     ids = [0, -5, -7, 2**33, *rng.sample(range(1, 100_000), accounts - 4)]
-    salaries = {account: rng.choice([1500.0, 2000.0, 3333.33, 9000.0, -50.0, 0.0]) for account in ids}
+    salaries = {account: rng.choice(SALARIES) for account in ids}
 
     def maybe(value, null_share=0.08):
         return None if rng.random() < null_share else value
@@ -39,25 +40,32 @@ def write_awkward_extract(folder: Path, seed: int = 5, accounts: int = 90) -> st
 
     def history(account, size):
         gaps = rng.choice([0.0, 0.2, 0.5, 0.9, 1.0])
-        return [booking(account, index, gaps) for index in rng.sample(range(-(2**35), 2**40), size)]
+        indexes = rng.sample(range(-(2**35), 2**40), size)
+        return [booking(account, index, gaps) for index in indexes]
 
     customers = [customer(account) for account in ids[:-8]] + [(BUSY_ACCOUNT, "F", 104, None)]
     # Age outliers and peers far above the women's incomes, some exactly on a bracket's edge.
-    rich = [(120, 50_000.0), (101, 54_000.5), (30, 45_000.0), (44, 55_000.0), (2147483647, 90_000.0)]
+    rich = [(120, 50_000.0), (101, 54_000.5), (30, 45_000.0), (44, 55_000.0)]
+    rich.append((2147483647, 90_000.0))
     customers += [(200_000 + n, "M", age, income) for n, (age, income) in enumerate(rich)]
 
-    bookings = [row for account in ids[:60] + ids[-6:] for row in history(account, rng.randrange(1, 34))]
+    active = ids[:60] + ids[-6:]
+    bookings = [row for account in active for row in history(account, rng.randrange(1, 34))]
     # The busy account's balances are unknown at its start and for long runs in between.
     bookings += [booking(BUSY_ACCOUNT, 7 * n, 0.3 if n % 250 > 170 else 1.0) for n in range(700)]
     bookings += history(None, 9)
     bookings += rng.sample(bookings, 40) + [bookings[3]] * 500
 
     offered = [*rng.choices(ids, k=3 * accounts), *[BUSY_ACCOUNT] * 60, None, None, 777_777_777]
-    offers = [(a, some_day(), rng.choice(OUTCOMES), maybe(rng.randrange(1, 90) * 500.0)) for a in offered]
+    offers = [
+        (account, some_day(), rng.choice(OUTCOMES), maybe(rng.randrange(1, 90) * 500.0))
+        for account in offered
+    ]
 
     changed = rng.sample(sorted({(row[0], row[4]) for row in bookings if row[0] is not None}), 70)
     later = [booking(account, index, 0.5) for account, index in changed]
-    later += [row for account in [*rng.sample(ids, 30), 888_888, None] for row in history(account, 3)]
+    continued = [*rng.sample(ids, 30), 888_888, None]
+    later += [row for account in continued for row in history(account, 3)]
     later += [booking(BUSY_ACCOUNT, 7 * n + 3, 0.5) for n in range(650, 760)]
     newcomers = [customer(account) for account in [*rng.sample(ids, 14), 888_888, 999_999]]
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -15,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerline import settings
-from ledgerline.plans.directory import plain_sql
+from ledgerline.plans.directory import all_plans, plain_sql
 from ledgerline.sources.schemas import CUSTOMERS, OFFERS, TRANSACTIONS
 
 RAW_FILES = {
@@ -26,8 +28,8 @@ RAW_FILES = {
     "transaction_updates": TRANSACTIONS,
 }
 
-SPLIT_EVERYTHING = {settings.BUSY_ACCOUNT_ROWS.key: 24, settings.MIN_SLICE_ROWS.key: 4}
-NO_BROADCAST = {settings.MAX_LOOKUP_ROWS.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+SPLIT_EVERYTHING = {settings.MAX_GROUP_ROWS.key: 24}
+NO_BROADCAST = {settings.MAX_LOOKUP_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def session_with(spark: SparkSession, config: Mapping[str, object]) -> SparkSession:
@@ -69,6 +71,14 @@ def stated_result(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, plain_sql(name))
 
 
+def run_plans(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, pd.DataFrame]:
+    """Some plans' results, computed side by side because each alone leaves most cores idle."""
+    plans = all_plans()
+    with ThreadPoolExecutor(4) as pool:
+        results = pool.map(lambda name: plans[name](spark, data_dir).toArrow().to_pandas(), names)
+        return dict(zip(names, results))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows, in any order. Doubles may differ by a millionth."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
@@ -88,7 +98,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def column(rows: DataFrame, name: str, *order: str) -> list:
-    return [row[name] for row in sorted(rows.collect(), key=lambda row: [row[key] for key in order])]
+    ordered = sorted(rows.collect(), key=lambda row: [row[key] for key in order])
+    return [row[name] for row in ordered]
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    tasks = rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    return pc.value_counts(tasks).field("counts").to_pylist()
 
 
 def physical_plan(rows: DataFrame) -> str:

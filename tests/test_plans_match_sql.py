@@ -26,7 +26,8 @@ def outcomes(request, spark, sample_dir, awkward_dir):
         actual = all_plans()[name](session_with(spark, config), data_dir).toArrow()
         return actual, stated_result(data_dir, name)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["setup"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -8,20 +8,23 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from ledgerline.operators.lags import add_lags
 from ledgerline.operators.quantiles import exact_percentiles
 from ledgerline.operators.ranks import mean_ranks
 from ledgerline.operators.separation import separation
 from ledgerline.operators.slices import Slices
-from tests.support import assert_same_rows, column, frame
+from tests import definitions
+from tests.support import column, frame, rows_per_task
 
 DDL = "id int, team string, value double"
+SPREAD = "it's \\ \"spread\""
 
 
 @pytest.fixture(scope="module")
 def values() -> list[tuple]:
     rng = random.Random(3)
     teams = {
-        "spread": [rng.gauss(0, 50) for _ in range(900)],
+        SPREAD: [rng.gauss(0, 50) for _ in range(1500)],
         "mostly_zero": [rng.choice([0.0] * 8 + [-0.0, rng.gauss(0, 1)]) for _ in range(700)],
         "constant": [4.0] * 300,
         "single": [1.5],
@@ -31,6 +34,11 @@ def values() -> list[tuple]:
     return [(number, *pair) for number, pair in enumerate(pairs)]
 
 
+@pytest.fixture(scope="module")
+def teams(values):
+    return pd.DataFrame(values, columns=["id", "team", "value"]).groupby("team")
+
+
 def test_no_slice_holds_much_of_a_large_group(splitting, values):
     rows = frame(splitting, values, DDL)
     slices = Slices.plan(rows, ["team"], ["id"])
@@ -43,48 +51,65 @@ def test_small_tables_are_not_cut(spark, values):
     assert not Slices.plan(frame(spark, values, DDL), ["team"], ["id"]).cuts
 
 
-@pytest.mark.parametrize("first_ids", [None, [1, 2, 3, 5, 8, 8, 13, 600, 10_000]])
-def test_windows_do_not_depend_on_the_cuts(splitting, values, first_ids):
-    rows = frame(splitting, values, DDL).selectExpr("*", "if(id % 211 = 200, value, NULL) AS rare")
+def test_a_large_table_of_small_groups_is_not_cut(splitting):
+    rows = splitting.range(3000).selectExpr("id % 300 AS team", "id")
+    assert not Slices.plan(rows, ["team"], ["id"]).cuts
+
+
+@pytest.mark.parametrize("first_ids", [None, [], [1, 2, 3, 5, 8, 8, 13, 600, 10_000]])
+def test_running_totals_do_not_depend_on_the_cuts(splitting, values, teams, first_ids):
+    rows = frame(splitting, values, DDL)
     if first_ids is None:
-        cut = Slices.plan(rows, ["team"], ["id"])
+        slices = Slices.plan(rows, ["team"], ["id"])
     else:
-        cut = Slices(["team"], ["id"], [f'{{"team":"spread","id":{n}}}' for n in first_ids])
+        slices = Slices(["team"], ["id"], [(SPREAD, first) for first in first_ids])
+    totals = slices.running_totals(slices.assign(rows), upto="id").toPandas().sort_values("id")
+    assert totals.upto.tolist() == teams["id"].cumsum().tolist()
+    assert totals.upto_total.tolist() == teams["id"].transform("sum").tolist()
 
-    def windows(slices: Slices):
-        sliced = slices.assign(rows)
-        return [
-            slices.running_totals(sliced, upto="id").select("id", "upto", "upto_total"),
-            slices.known_values(sliced, {"seen": "rare"}, {"head": "rare"}).select("id", "seen", "head"),
-            slices.lags(sliced, near=("value", 1), far=("value", 30)).select("id", "near", "far"),
-        ]
 
-    for sliced, plain in zip(windows(cut), windows(Slices(["team"], ["id"]))):
-        assert_same_rows(sliced, plain)
+def test_lags_reach_across_cuts(either, values, teams):
+    lags = {"near": ("value", 1), "far": ("value", 30)}
+    lagged = add_lags(frame(either, values, DDL), ["team"], ["id"], lags, len(values))
+    found = lagged.toPandas().sort_values("id")
+    np.testing.assert_array_equal(found.near, teams["value"].shift(1))
+    np.testing.assert_array_equal(found.far, teams["value"].shift(30))
+    assert (found.groupby("team").place.diff().dropna() > 0).all()
 
 
-def test_tied_values_share_their_mean_rank(either, values):
+def test_lags_of_one_group_use_all_tasks(splitting):
+    rows = splitting.range(8000).selectExpr("1 AS team", "id")
+    lagged = add_lags(rows, ["team"], ["id"], {"before": ("id", 30)}, 8000)
+    assert max(rows_per_task(lagged)) < 8000 / 4
+
+
+def test_tied_values_share_their_mean_rank(either, values, teams):
     rows = frame(either, values, DDL)
     ranked = mean_ranks(rows, Slices.plan(rows, ["team"], ["value"]), "id")
-    expected = pd.DataFrame(values, columns=rows.columns).groupby("team")["value"].rank()
-    assert column(ranked, "rank", "id") == expected.tolist()
+    assert column(ranked, "rank", "id") == teams["value"].rank().tolist()
 
 
 def test_ranks_when_the_only_cut_is_the_lowest_value(spark):
     rows = frame(spark, [(n, "a", value) for n, value in enumerate([0.0] * 5 + [1.0, 2.0])], DDL)
-    slices = Slices(["team"], ["value"], ['{"team":"a","value":0.0}'])
+    slices = Slices(["team"], ["value"], [("a", 0.0)])
     assert column(mean_ranks(rows, slices, "id"), "rank", "id") == [3, 3, 3, 3, 3, 6, 7]
 
 
+def test_one_frequent_value_is_ranked_by_all_tasks(splitting):
+    rows = splitting.range(4000).selectExpr("id", "'a' AS team", "if(id < 3600, 0D, id) AS value")
+    ranked = mean_ranks(rows, Slices.plan(rows, ["team"], ["value"]), "id")
+    assert max(rows_per_task(ranked)) < 4000 / 4
+
+
 @pytest.mark.parametrize("method", ["linear", "lower"])
-def test_percentiles_equal_numpy(either, values, method):
+def test_percentiles_equal_numpy(either, values, teams, method):
     fractions = {"least": 0.0, "p05": 0.05, "middle": 0.5, "most": 1.0}
-    rows = frame(either, [*values, (-1, "spread", None), (-2, "empty", None)], DDL)
-    found = exact_percentiles(rows, ["team"], "value", fractions, interpolate=method == "linear").collect()
-    assert {row.team for row in found} == {team for _, team, _ in values}
-    for team, *percentiles in found:
-        members = [value for _, name, value in values if name == team]
-        assert percentiles == pytest.approx(np.quantile(members, list(fractions.values()), method=method))
+    rows = frame(either, [*values, (-1, SPREAD, None), (-2, "empty", None)], DDL)
+    found = exact_percentiles(rows, ["team"], "value", fractions, interpolate=method == "linear")
+    assert {team: percentiles for team, *percentiles in found.collect()} == {
+        team: pytest.approx(np.quantile(members.value, list(fractions.values()), method=method))
+        for team, members in teams
+    }
 
 
 def test_a_weight_counts_as_so_many_values(either):
@@ -101,8 +126,7 @@ def test_separation_equals_counting_pairs(either):
     scored = [("mixed", *row) for row in zip(score.tolist(), label.tolist())] + [("takers", 0.4, 1)]
     rows = frame(either, scored, "team string, score double, label int")
     mixed, takers_only = sorted(separation(rows, ["team"]).collect())
-    yes, no = score[label == 1], score[label == 0]
-    assert mixed.roc_auc == pytest.approx((np.sign(yes[:, None] - no).mean() + 1) / 2)
-    assert mixed.average_precision == pytest.approx(np.mean([label[score >= s].mean() for s in yes]))
-    assert mixed.balanced_log_loss == pytest.approx(-(np.log(yes).mean() + np.log(1 - no).mean()) / 2)
+    assert mixed.roc_auc == pytest.approx(definitions.roc_auc(score, label))
+    assert mixed.average_precision == pytest.approx(definitions.average_precision(score, label))
+    assert mixed.balanced_log_loss == pytest.approx(definitions.balanced_log_loss(score, label))
     assert tuple(takers_only) == ("takers", 1, 1, None, None, None)

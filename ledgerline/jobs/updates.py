@@ -51,9 +51,10 @@ def upsert_raw_tables(catalog: Catalog, extract: int) -> None:
 def upsert_raw_transactions(catalog: Catalog, extract: int) -> None:
     """Merge an extract into 'stored_transactions'. An update replaces the whole stored row.
 
-    Rows are stored as they were delivered, which needs no shuffle. All readers count copies once.
+    The large first extract keeps its copies, which saves a shuffle. All readers count them once.
     """
-    catalog.revised("stored_transactions").write(_bookings(catalog, extract), extract)
+    rows = _bookings(catalog, extract)
+    catalog.revised("stored_transactions").write(rows.distinct() if extract else rows, extract)
 
 
 def update_balances(catalog: Catalog, extract: int, parameters: Parameters = DEFAULTS) -> None:

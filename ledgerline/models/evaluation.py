@@ -18,7 +18,7 @@ from ledgerline.sources.scratch import materialize
 
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
 # Fits that are only compared by their measures need not settle as finely as a stored model.
-TRIAL_TOLERANCE = 1e-4
+TRIAL_TOLERANCE = 1e-5
 
 
 def evaluate(model: LogisticModel, consolidated: DataFrame) -> DataFrame:
@@ -70,8 +70,7 @@ def cross_validate(
         for fold, training in zip(folds, others)
     ]
     scores = union_all(*together(spark, *trials))
-    size = len(penalties) * sum(training.customers for training in others) // (len(folds) - 1)
-    return separation(scores, ["penalty", "fold", "fitted"], size).selectExpr(
+    return separation(scores, ["penalty", "fold", "fitted"]).selectExpr(
         "penalty",
         "fold",
         "customers",

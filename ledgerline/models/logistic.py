@@ -21,6 +21,9 @@ MODEL_DDL = (
     "coefficient double, threshold double"
 )
 MAX_ITERATIONS = 500
+# Tasks' sums are added in any order. Dropping the last digits makes every run store the same model.
+SCALING_DIGITS = 10
+COEFFICIENT_DECIMALS = 6
 
 
 @dataclass(frozen=True)
@@ -92,7 +95,10 @@ class TrainingSet:
             double_array([f"avg({formula})" for formula in inputs.values()]),
             double_array([f"stddev_pop({formula})" for formula in inputs.values()]),
         ).first()
-        terms = [Term(*item, *scale) for item, *scale in zip(inputs.items(), means, deviations)]
+        terms = [
+            Term(name, formula, _leading_digits(mean), _leading_digits(deviation))
+            for (name, formula), mean, deviation in zip(inputs.items(), means, deviations)
+        ]
         return cls(rows, terms, customers, takers)
 
     def fit(self, penalty: float, balanced: bool = True, tolerance: float = 1e-7) -> LogisticModel:
@@ -117,6 +123,10 @@ class TrainingSet:
             maxIter=MAX_ITERATIONS,
             tol=tolerance,
         ).fit(examples)
-        weights = fitted.coefficients.toArray().tolist()
+        weights = fitted.coefficients.toArray().round(COEFFICIENT_DECIMALS).tolist()
         terms = [replace(term, coefficient=value) for term, value in zip(self.terms, weights)]
-        return LogisticModel(terms, fitted.intercept)
+        return LogisticModel(terms, round(fitted.intercept, COEFFICIENT_DECIMALS))
+
+
+def _leading_digits(value: float | None) -> float:
+    return float(f"{value or 0:.{SCALING_DIGITS}g}")

@@ -10,11 +10,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.binning import bin_edge, bin_number, bin_position, bin_rules
+from ledgerline.functions.binning import bin_edge, bin_number, bin_position
 from ledgerline.functions.expressions import SO_FAR, WHOLE, double, named
 from ledgerline.functions.money import cents
 from ledgerline.operators.customers import PLACEHOLDER_AGE, replace_ages
-from ledgerline.operators.histograms import choose_bins, count_bins, measure_spread
+from ledgerline.operators.histograms import (
+    choose_bins,
+    compare_bin_rules,
+    count_bins,
+    measure_spread,
+)
 from ledgerline.operators.lookup import join_statistics
 from ledgerline.parameters import DEFAULTS
 from ledgerline.sources.schemas import ID
@@ -31,10 +36,7 @@ def women_income_rules(customers: DataFrame) -> DataFrame:
     """One row that compares the rules for the number of bins of women's stated incomes."""
     women = _with_income(customers).where(IS_WOMAN)
     spread = measure_spread(materialize(women), [], "income", std_value="stddev(income)")
-    rules = bin_rules("value_count", "high - low", "iqr", "std_value")
-    return spread.select(
-        "value_count", *named(value_range="high - low"), "iqr", "std_value", *named(**rules)
-    )
+    return compare_bin_rules(spread, [])
 
 
 def women_income_histogram(
@@ -92,7 +94,7 @@ class AgeBrackets:
 
     def age_counts(self) -> DataFrame:
         """Per outlier and age, the number of peers."""
-        return self._per_outlier(self.peer_ages, "inner").select(ID, "age", "peers")
+        return self._per_outlier(self.peer_ages)
 
     def age_statistics(self) -> DataFrame:
         """Per outlier, the bracket and the mean, median and most frequent age of the peers."""
@@ -104,19 +106,30 @@ class AgeBrackets:
             mode_count="max(peers)",
         )
         per_bracket = self.peer_ages.groupBy(*BRACKET).agg(*statistics)
-        return self._per_outlier(per_bracket, "left").fillna(0, ["peers"])
+        described = join_statistics(self.outliers, per_bracket, BRACKET, "left")
+        return described.drop(*BRACKET).fillna(0, ["peers"])
+
+    def age_bin_rules(self) -> DataFrame:
+        """Per outlier with peers, the bins that each rule asks for to show the peers' ages."""
+        total, squares = "sum(peers * double(age))", "sum(peers * pow(age, 2))"
+        scatter = f"greatest({squares} - {total} * ({total} / sum(peers)), 0)"
+        deviation = f"sqrt(try_divide({scatter}, sum(peers) - 1))"
+        ages = materialize(self.peer_ages)
+        spread = measure_spread(ages, BRACKET, "age", "peers", std_value=deviation)
+        return self._per_outlier(compare_bin_rules(spread, BRACKET))
 
     def age_histograms(self) -> DataFrame:
         """Per outlier, the histogram of the peers' ages."""
         ages = materialize(self.peer_ages)
         layout = choose_bins(ages, BRACKET, "age", "peers")
         bins = count_bins(ages, layout, BRACKET, "age", "peers")
-        return self._per_outlier(bins, "inner").selectExpr(
+        return self._per_outlier(bins).selectExpr(
             ID, "bin_number", "bin_low", "bin_high", "bins AS chosen_bins", "value_count AS peers"
         )
 
-    def _per_outlier(self, per_bracket: DataFrame, how: str) -> DataFrame:
-        return join_statistics(self.outliers, per_bracket, BRACKET, how).drop(*BRACKET)
+    def _per_outlier(self, per_bracket: DataFrame) -> DataFrame:
+        outliers = self.outliers.select(ID, *BRACKET)
+        return join_statistics(outliers, per_bracket, BRACKET, "inner").drop(*BRACKET)
 
 
 def repair_ages_by_histogram(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.binning import bin_edge, bin_number, chosen_bins
+from ledgerline.functions.binning import bin_edge, bin_number, bin_rules, chosen_bins
 from ledgerline.functions.expressions import named
 from ledgerline.operators.lookup import join_statistics
 from ledgerline.operators.quantiles import exact_percentiles
@@ -29,6 +29,13 @@ def measure_spread(
     return both.groupBy(*keys).agg(*named(**merged, iqr="max(p75 - p25)"))
 
 
+def compare_bin_rules(spread: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The bins that each rule asks for, from a ``measure_spread`` that includes ``std_value``."""
+    rules = named(**bin_rules("value_count", "high - low", "iqr", "std_value"))
+    value_range = named(value_range="high - low")
+    return spread.select(*keys, "value_count", *value_range, "iqr", "std_value", *rules)
+
+
 def choose_bins(
     values: DataFrame, keys: Sequence[str], column: str, weight: str = "1"
 ) -> DataFrame:

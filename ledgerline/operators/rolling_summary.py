@@ -47,7 +47,7 @@ def sketch_medians(bookings: DataFrame) -> DataFrame:
     """
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        arrays = _as_arrays(rows).selectExpr(ID, "posexplode(arrays) AS (series, numbers)")
+        arrays = _as_arrays(rows).selectExpr(ID, "posexplode_outer(arrays) AS (series, numbers)")
         measures = named(value_count="bigint(size(numbers))", median=LOWER_MIDDLE)
         return arrays.select(ID, "series", *measures)
 

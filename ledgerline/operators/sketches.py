@@ -49,6 +49,7 @@ def frequent_items(table: DataFrame, column: str, share: float = 1 / 500) -> Dat
     counters = int(COUNTERS_PER_SHARE / share)
     sketches = {
         "value_count": "count(*)",
+        # Adding 0 makes a negative zero the same value as a positive one.
         "sketch": f"approx_top_k_accumulate({column} + 0, {counters})",
     }
     partial = _partial_sketches(table.where(f"{column} IS NOT NULL"), sketches)

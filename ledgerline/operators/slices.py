@@ -121,7 +121,9 @@ class Slices:
             for column, value in reversed(leading):
                 reached = f"{value} < {column} OR ({value} = {column} AND ({reached}))"
             found = found.withColumn(name, F.expr(f"2 * {name} + if({reached}, 1, 0)"))
-        return found
+        # The optimizer traces join keys and filters back through projections, which would multiply
+        # the expression's size at every level. It stops at a generator.
+        return found.withColumn(name, F.expr(f"explode(array({name}))"))
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Deal each group's slices out to the tasks in turn, starting from a hash of its keys."""

@@ -7,15 +7,16 @@ only the slices beside such cuts are read a second time to pass their totals on.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import EARLIER, SO_FAR, WHOLE, named
-from ledgerline.operators.slices import SLICE, Slices, sample_large_groups
-from ledgerline.sources.local import local_frame
+from ledgerline.operators.slices import SLICE, GroupSample, Slices, sample_large_groups
+
+# To avoid an open cut, a slice may grow to this many times its usual length.
+LONGEST_SLICE = 3
 
 
 @dataclass(frozen=True)
@@ -72,17 +73,27 @@ def _plan(
     cuts, open_cuts = [], []
     candidates = rows.selectExpr(*keys, *order, f"{is_mark} AS marked")
     for group in sample_large_groups(candidates, keys, size):
-        first_mark = next((row for row in group.rows if row[-1]), None)
-        for place in group.places:
-            # A cut at the first mark would leave the rows before it without one.
-            nearby = group.rows[place : place + group.places.step // 2]
-            mark = next((row for row in nearby if row[-1] and row != first_mark), None)
-            if mark is None:
+        for point, is_open in _choose_cuts(group):
+            if is_open:
                 open_cuts.append(len(cuts))
-            cuts.append((mark or group.rows[place])[:-1])
+            cuts.append(point)
     return Slices(keys, order, cuts), open_cuts
 
 
+def _choose_cuts(group: GroupSample) -> Iterator[tuple[tuple, bool]]:
+    """The points to cut a group at, and whether each cut is open."""
+    points = [row[:-1] for row in group.rows]
+    marks = sorted({row[:-1] for row in group.rows if row[-1]})
+    # A cut at the first mark would leave the rows before it without one.
+    safe = set(marks[1:])
+    last_cut, stride = 0, group.places.step
+    for place in group.places:
+        mark = next((point for point in points[place : place + stride] if point in safe), None)
+        if mark or place - last_cut >= LONGEST_SLICE * stride:
+            yield mark or points[place], mark is None
+            last_cut = place
+
+
 def _with_sums(sliced: DataFrame, slices: Slices, tallies: Mapping[str, Tally]) -> DataFrame:
     """Copies are neighbours once sorted, so dropping them needs no shuffle of its own."""
     is_copy = " AND ".join(f"{name} <=> lag({name}) {slices.within()}" for name in slices.order)
@@ -94,8 +105,7 @@ def _with_sums(sliced: DataFrame, slices: Slices, tallies: Mapping[str, Tally])
 def _beside(open_cuts: Sequence[int], sliced: DataFrame, slices: Slices) -> DataFrame:
     """The rows of the slices on either side of the open cuts."""
     numbers = sorted({cut + side for cut in open_cuts for side in (0, 1)})
-    wanted = F.broadcast(local_frame(sliced.sparkSession, zip(numbers), f"{SLICE} int"))
-    return slices.cut_groups(sliced).join(wanted, SLICE)
+    return slices.cut_groups(sliced).where(f"{SLICE} IN ({', '.join(map(str, numbers))})")
 
 
 def _pass_on(

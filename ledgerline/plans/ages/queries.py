@@ -33,6 +33,11 @@ def outlier_bracket_age_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return brackets.AgeBrackets.of(_customers(spark, data_dir)).age_counts()
 
 
+def outlier_bracket_age_bin_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each age outlier, four rules for the number of bins of the ages in the bracket."""
+    return brackets.AgeBrackets.of(_customers(spark, data_dir)).age_bin_rules()
+
+
 def outlier_bracket_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each age outlier, the shape of the ages in the bracket, to see if the median is fair."""
     return brackets.AgeBrackets.of(_customers(spark, data_dir)).age_histograms()

@@ -13,22 +13,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import constant_array, double, named
 from ledgerline.selection.arrays import dense_matrix, ship_with_tasks, unpack
-from ledgerline.selection.pairs import PAIR, PAIR_DDL, Pair, PairedSeries, Series
+from ledgerline.selection.pairs import PAIR, PAIR_DDL, Pair, PairedSeries
 from ledgerline.settings import task_slots
-from ledgerline.sources.schemas import ID
 
 ship_with_tasks(__name__)
 
-# Quantile edges resolve the bulk of a feature, and edges that widen outwards resolve its tails.
-QUANTILE_BINS = 32
-TAIL_BINS = 96
-BINS = QUANTILE_BINS + TAIL_BINS
+# Bins are even on an asinh scale: narrow around the mean, and ever wider in the tails. They are
+# this wide on it, or wider if a feature would otherwise need more numbers than a byte has.
+BIN_STEP = 0.08
+BINS = 256
 MISSING = BINS - 1
-# About this many customers place the edges. All customers are then counted.
-EDGE_CUSTOMERS = 4096
-# A task counts its bin numbers, one byte each, whenever it holds this many.
+# A task counts its bin numbers whenever it holds this many.
 BUFFERED_CELLS = 64_000_000
 
 HISTOGRAM = ["joint", "x_sums", "y_sums"]
@@ -40,12 +36,13 @@ ESTIMATE_DDL = ", ".join([PAIR_DDL, "customers bigint", *(f"{name} double" for n
 def approximate_distance_correlation(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """Per pair: ``customers``, the estimate, and the bounds ``at_least`` and ``at_most``."""
     paired = PairedSeries.of(table, pairs)
-    edges, slots = _bin_edges(table, paired), paired.slots
+    shapes = paired.statistics("array(avg(value), var_pop(value), min(value), max(value))", 4)
+    slots = paired.slots
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, sums = [], 0.0
         for batch in batches if slots else ():
-            batch_numbers, batch_sums = _assign_bins(dense_matrix(batch), edges)
+            batch_numbers, batch_sums = _assign_bins(dense_matrix(batch), shapes)
             numbers, sums = [*numbers, batch_numbers], sums + batch_sums
             if sum(part.size for part in numbers) > BUFFERED_CELLS:
                 yield from _histograms(np.hstack(numbers), sums, slots)
@@ -54,7 +51,7 @@ def approximate_distance_correlation(table: DataFrame, pairs: Sequence[Pair]) ->
             yield from _histograms(np.hstack(numbers), sums, slots)
 
     return (
-        paired.arrays(table)
+        paired.arrays()
         .mapInArrow(count, HISTOGRAM_DDL)
         .repartition(task_slots(table.sparkSession), *PAIR)
         .groupBy(*PAIR)
@@ -62,41 +59,19 @@ def approximate_distance_correlation(table: DataFrame, pairs: Sequence[Pair]) ->
     )
 
 
-def _bin_edges(table: DataFrame, paired: PairedSeries) -> list[np.ndarray]:
-    """The lower edges of each series' bins.
-
-    The customers who place them are drawn by a hash of their id, so that the estimates do not
-    depend on how the table is partitioned.
-    """
-    share = EDGE_CUSTOMERS / max(paired.customers, 1)
-    drawn = table.where(f"abs(double(xxhash64({ID}))) <= {double(share * 2**63)}")
-    steps = constant_array([step / QUANTILE_BINS for step in range(1, QUANTILE_BINS)], "double")
-    measured = paired.cells(drawn).groupBy("series").agg(*named(at=f"percentile(value, {steps})"))
-    quantiles = dict(measured.collect())
-    return [
-        _lower_edges(series, np.array(quantiles.get(number, [series.mean])))
-        for number, series in enumerate(paired.series)
-    ]
-
-
-def _lower_edges(series: Series, quantiles: np.ndarray) -> np.ndarray:
-    median, span = np.median(quantiles), series.high - series.low
-    scale = np.abs(quantiles - median).mean() or span / TAIL_BINS**2 or 1.0
-    reach = np.arcsinh((np.array([series.low, series.high]) - median) / scale)
-    widening = median + scale * np.sinh(np.linspace(*reach, TAIL_BINS + 1)[1:-1])
-    return np.sort(np.concatenate(([series.low], quantiles, widening)))
-
-
-def _assign_bins(matrix: np.ndarray, edges: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Bin numbers per series, and per bin the sums of the values, of their offsets and squares."""
+def _assign_bins(matrix: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bin numbers per series, and per bin the sums of the scaled values and of their squares."""
     numbers = np.full(matrix.T.shape, MISSING, dtype=np.uint8)
-    sums = np.zeros((len(edges), 3, BINS))
-    for series, (column, lower) in enumerate(zip(matrix.T, edges)):
+    sums = np.zeros((len(shapes), 2, BINS))
+    for series, (column, (mean, variance, low, high)) in enumerate(zip(matrix.T, shapes)):
+        # The measure works at the scale of the mean absolute deviation. This is somewhat less.
+        scale = variance / max(high - mean, mean - low) if variance else 1.0
+        start, end = np.arcsinh((np.array([low, high]) - mean) / scale)
+        step = max(BIN_STEP, (end - start) / (MISSING - 1))
         present = ~np.isnan(column)
-        values = column[present]
-        numbers[series, present] = found = lower.searchsorted(values, "right") - 1
-        offsets = values - lower[found]
-        sums[series] = [np.bincount(found, term, BINS) for term in (values, offsets, offsets**2)]
+        scaled = (column[present] - mean) / scale
+        numbers[series, present] = found = ((np.arcsinh(scaled) - start) / step).astype(int)
+        sums[series] = [np.bincount(found, term, BINS) for term in (scaled, scaled**2)]
     return numbers, sums
 
 
@@ -105,8 +80,8 @@ def _histograms(
 ) -> Iterator[pa.RecordBatch]:
     """Per pair, the filled cells of its joint histogram and the sums of both series."""
     for pair, (x, y) in slots.items():
-        counts = np.bincount(numbers[x].astype(np.intp) * BINS + numbers[y])
-        filled = np.flatnonzero(counts)
+        counts = np.bincount(numbers[x].astype(np.uint16) * BINS + numbers[y])
+        filled = np.flatnonzero(counts > 0)
         joint = np.column_stack((filled, counts[filled])).astype(np.int32)
         row = (*pair, joint.tobytes(), sums[x].tobytes(), sums[y].tobytes())
         yield pa.record_batch([[value] for value in row], [*PAIR, *HISTOGRAM])
@@ -114,14 +89,14 @@ def _histograms(
 
 def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up one pair's histograms and measure the binned values."""
-    joint, sums = np.zeros(BINS * BINS), np.zeros((2, 3 * BINS))
+    joint, sums = np.zeros(BINS * BINS), np.zeros((2, 2 * BINS))
     for batch in batches:
         pair = [batch[name][0].as_py() for name in PAIR]
         cells, counts = unpack(batch["joint"], 2, np.int32).T
         joint += np.bincount(cells, counts, BINS * BINS)
-        sums += [unpack(batch[name], 3 * BINS).sum(axis=0) for name in ("x_sums", "y_sums")]
+        sums += [unpack(batch[name], 2 * BINS).sum(axis=0) for name in ("x_sums", "y_sums")]
     joint = joint.reshape(BINS, BINS)[:MISSING, :MISSING]
-    row = (*pair, int(joint.sum()), *_bounded_measure(joint, *sums.reshape(2, 3, BINS)))
+    row = (*pair, int(joint.sum()), *_bounded_measure(joint, *sums.reshape(2, 2, BINS)))
     yield pa.record_batch([[value] for value in row], [*PAIR, "customers", *ESTIMATE])
 
 
@@ -135,22 +110,23 @@ def _bounded_measure(joint: np.ndarray, x_sums: np.ndarray, y_sums: np.ndarray)
     if min(len(rows), len(columns)) < 2:
         return [0.0, 0.0, 1.0]
     joint = joint[np.ix_(rows, columns)]
-    of_x, x_turn = _unit_distances(joint.sum(axis=1), x_sums[:, rows])
-    of_y, y_turn = _unit_distances(joint.sum(axis=0), y_sums[:, columns])
+    of_x, x_turn = _unit_distances(joint.sum(axis=1), *x_sums[:, rows])
+    of_y, y_turn = _unit_distances(joint.sum(axis=0), *y_sums[:, columns])
     cosine = np.sum((of_x @ joint) * (joint @ of_y)) / joint.sum() ** 2
     angles = np.arccos(np.clip(cosine, 0, 1)) + np.array([0, 1, -1]) * (x_turn + y_turn)
     return np.sqrt(np.cos(np.clip(angles, 0, np.pi / 2))).tolist()
 
 
-def _unit_distances(counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, float]:
+def _unit_distances(
+    counts: np.ndarray, totals: np.ndarray, squares: np.ndarray
+) -> tuple[np.ndarray, float]:
     """The centred distances between bin means, scaled to length 1, and how far binning turned them.
 
     Binning changes a distance by the difference of two binning errors. Centring removes whatever
     an error does to all of a customer's distances alike, which far out in a tail is nearly all of
     it. ``exposure`` bounds the share of a bin's variance that is left.
     """
-    values, offsets, squares = sums
-    share, means = counts / counts.sum(), values / counts
+    share, means = counts / counts.sum(), totals / counts
     distances = np.abs(means[:, None] - means)
     average = distances @ share
     centred = distances - average[:, None] - average + share @ average
@@ -159,6 +135,6 @@ def _unit_distances(counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, f
     below, above = share.cumsum() - share, 1 - share.cumsum()
     lean = below - above
     exposure = below * (1 - lean) ** 2 + above * (1 + lean) ** 2 + 2 * share * (1 + abs(lean)) ** 2
-    variance = np.maximum(squares - offsets**2 / counts, 0) / counts.sum()
+    variance = np.maximum(squares - totals * means, 0) / counts.sum()
     change = np.sqrt(2 * variance @ np.clip(exposure, 0, 1)) / length
     return centred / length, np.arcsin(change) if change < 1 else np.pi

@@ -62,9 +62,8 @@ def label_screen(table: DataFrame, features: Sequence[str]) -> DataFrame:
         mean_others="avg(if(label = 0, value, NULL))",
         label_correlation=f"try_divide(covar_pop(value, label), {spreads})",
     )
-    customers = table.count()
     scores = values.selectExpr("feature", "label", f"{comparable('value')} AS score")
-    ranking = separation(scores, ["feature"], customers * len(features), customers).selectExpr(
+    ranking = separation(scores, ["feature"]).selectExpr(
         "feature", "roc_auc AS auc", "coalesce(roc_auc IN (0, 1), false) AS leaks_label"
     )
     return values.groupBy("feature").agg(*moments).join(ranking, "feature")

@@ -62,7 +62,7 @@ def distance_correlation(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
             yield from _cut_strips(batch, width, slots, tiles)
 
     cells = (
-        gather_cells(_summed_distances(table, paired, tile_rows), "value", "tile", "distance")
+        gather_cells(_summed_distances(paired, tile_rows), "value", "tile", "distance")
         .mapInArrow(to_strips, STRIP_DDL)
         .repartition(task_slots(spark), *STRIP)
         .groupBy(*STRIP)
@@ -71,10 +71,10 @@ def distance_correlation(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     return _from_cells(cells)
 
 
-def _summed_distances(table: DataFrame, paired: PairedSeries, tile_rows: int) -> DataFrame:
+def _summed_distances(paired: PairedSeries, tile_rows: int) -> DataFrame:
     """Each centred value with its tile and its summed distance to the others of its series."""
-    means = constant_array([series.mean for series in paired.series], "double")
-    cells = paired.cells(table).withColumn("value", F.expr(f"value - get({means}, series)"))
+    means = constant_array(paired.statistics("array(avg(value))", 1).ravel().tolist(), "double")
+    cells = paired.cells().withColumn("value", F.expr(f"value - get({means}, series)"))
     slices = Slices.plan(cells, ["series"], ["value", ID], paired.cell_count, paired.customers)
     distance = "value * (2 * place - place_total) + upto_total - 2 * upto"
     # Of a constant series only rounding errors would be left; they are made exactly 0.

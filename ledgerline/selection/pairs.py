@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import double_array, named, quoted
@@ -26,70 +27,62 @@ def pairs_by_name(features: Sequence[str]) -> list[Pair]:
     return all_pairs(sorted(features))
 
 
-@dataclass(frozen=True)
-class Series:
-    """The SQL for some or all values of a feature, with the mean and extremes of them all."""
-
-    sql: str
-    mean: float = 0.0
-    low: float = 0.0
-    high: float = 0.0
-
-
 @dataclass(frozen=True)
 class PairedSeries:
     """The value series that some pairs need, such that a pair's two have their nulls in common.
 
     A rank depends on who else is ranked. So a feature that is paired with one that has nulls gets
-    a second series, without those customers. ``slots`` says which two series make up each pair.
+    a second series, without those customers. ``series`` holds their SQL, and ``slots`` says which
+    two make up each pair.
     """
 
+    table: DataFrame
+    series: list[str]
     slots: dict[Pair, tuple[int, int]]
-    series: list[Series]
     customers: int
 
     @classmethod
     def of(cls, table: DataFrame, pairs: Sequence[Pair]) -> PairedSeries:
         """Find out in one pass which features have nulls."""
         features = sorted({feature for pair in pairs for feature in pair})
-        whole = {name: Series(f"double({quoted(name)})") for name in features}
-        cells = table.selectExpr(f"posexplode({double_array(map(quoted, features))}) AS (at, x)")
-        measures = named(
-            size="count(*)", known="count(x)", mean="avg(x)", low="min(x)", high="max(x)"
-        )
-        customers, incomplete = 0, set()
-        for row in cells.groupBy("at").agg(*measures).collect():
-            name, customers = features[row.at], row.size
-            if row.known < row.size:
-                incomplete.add(name)
-            if row.known:
-                whole[name] = Series(whole[name].sql, row.mean, row.low, row.high)
-
-        positions: dict[Series, int] = {}
+        counts = double_array(f"count({quoted(feature)})" for feature in features)
+        customers, known = table.selectExpr("count(*)", counts).first()
+        incomplete = {feature for feature, count in zip(features, known) if count < customers}
+        positions: dict[str, int] = {}
 
         def slot(feature: str, partner: str) -> int:
-            series = whole[feature]
+            sql = f"double({quoted(feature)})"
             if partner in incomplete:
-                series = replace(series, sql=f"nvl2({quoted(partner)}, {series.sql}, NULL)")
-            return positions.setdefault(series, len(positions))
+                sql = f"nvl2({quoted(partner)}, {sql}, NULL)"
+            return positions.setdefault(sql, len(positions))
 
         slots = {(one, other): (slot(one, other), slot(other, one)) for one, other in pairs}
-        return cls(slots, list(positions), customers)
+        return cls(table, list(positions), slots, customers)
 
     @property
     def cell_count(self) -> int:
         """The number of values, nulls included."""
         return self.customers * len(self.series)
 
-    def arrays(self, table: DataFrame) -> DataFrame:
+    def arrays(self) -> DataFrame:
         """One array per customer, with the value of each series."""
-        return table.selectExpr(double_array(series.sql for series in self.series))
+        return self.table.selectExpr(double_array(self.series))
 
-    def cells(self, table: DataFrame) -> DataFrame:
+    def cells(self) -> DataFrame:
         """One row per customer and non-null ``value``, with the position of its ``series``."""
-        values = double_array(series.sql for series in self.series)
-        cells = table.selectExpr(ID, f"posexplode({values}) AS (series, value)")
-        return cells.where("value IS NOT NULL")
+        exploded = f"posexplode({double_array(self.series)}) AS (series, value)"
+        return self.table.selectExpr(ID, exploded).where("value IS NOT NULL")
+
+    def statistics(self, aggregate: str, length: int) -> np.ndarray:
+        """A row per series from an aggregate of ``value`` that gives an array of this length.
+
+        A series without values gets zeros.
+        """
+        found = self.cells().groupBy("series").agg(*named(numbers=aggregate)).toArrow()
+        matrix = np.zeros((len(self.series), length))
+        for series, numbers in zip(found["series"], found["numbers"]):
+            matrix[series.as_py()] = numbers.values.to_numpy()
+        return matrix
 
 
 def gather_cells(cells: DataFrame, *fields: str) -> DataFrame:

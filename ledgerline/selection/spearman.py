@@ -33,7 +33,7 @@ RANK_ERROR = 0.0005
 def spearman(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """Per pair: ``customers`` and ``rho``, which is null if a feature is constant."""
     paired = PairedSeries.of(table, pairs)
-    cells = paired.cells(table).withColumn("value", F.expr(comparable("value")))
+    cells = paired.cells().withColumn("value", F.expr(comparable("value")))
     slices = Slices.plan(cells, ["series"], ["value"], paired.cell_count, paired.customers)
     rows = gather_cells(mean_ranks(cells, slices, ID), "rank")
     to_ranks = partial(cell_matrix, field="rank", width=len(paired.series))
@@ -45,15 +45,16 @@ def approximate_spearman(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
 
     A value's rank is read off a grid of its feature's quantiles. A frequent value covers a run of
     grid points and gets the middle one, and only the order of values matters, so neither a mass of
-    zeros nor an outlier does harm. The true strength lies between ``at_least`` and ``at_most``.
+    zeros nor an outlier does harm. ``at_least`` and ``at_most`` bound the true strength, given
+    that the ranks are off by less than ``RANK_ERROR`` on average.
     """
     paired = PairedSeries.of(table, pairs)
-    to_ranks = partial(_ranks_on_grid, grid=_quantile_grid(table, paired))
+    to_ranks = partial(_ranks_on_grid, grid=_quantile_grid(paired))
     # An error in a vector turns it by an angle of at most asin(error / length).
     turns = [f"asin(least(try_divide({double(RANK_ERROR)}, std_{axis}), 1))" for axis in "xy"]
     margin = f"({' + '.join(turns)})"
     estimate = named(rho="r", at_least=f"abs(r) - {margin}", at_most=f"abs(r) + {margin}")
-    measured = correlate(paired.arrays(table), to_ranks, paired.slots)
+    measured = correlate(paired.arrays(), to_ranks, paired.slots)
     return measured.select(*PAIR, "customers", *estimate)
 
 
@@ -67,16 +68,11 @@ def with_p_value(correlations: DataFrame) -> DataFrame:
     )
 
 
-def _quantile_grid(table: DataFrame, paired: PairedSeries) -> np.ndarray:
+def _quantile_grid(paired: PairedSeries) -> np.ndarray:
     """A row of evenly spaced quantiles for each series."""
     shares = constant_array([(step + 0.5) / GRID_STEPS for step in range(GRID_STEPS)], "double")
     sketch = f"kll_sketch_agg_double({comparable('value')}, {SKETCH_SIZE})"
-    points = named(points=f"kll_sketch_get_quantile_double({sketch}, {shares})")
-    found = paired.cells(table).groupBy("series").agg(*points).toArrow()
-    grid = np.zeros((len(paired.series), GRID_STEPS))
-    for series, quantiles in zip(found["series"], found["points"]):
-        grid[series.as_py()] = quantiles.values.to_numpy()
-    return grid
+    return paired.statistics(f"kll_sketch_get_quantile_double({sketch}, {shares})", GRID_STEPS)
 
 
 def _ranks_on_grid(batch: pa.RecordBatch, grid: np.ndarray) -> np.ndarray:

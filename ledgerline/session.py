@@ -14,6 +14,7 @@ T = TypeVar("T")
 MAX_CONCURRENT_ACTIONS = 8
 
 RECOMMENDED = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -29,7 +30,10 @@ RECOMMENDED = {
 
 
 def get_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Without ``master``, spark-submit decides."""
+    """A session with ``config`` on top of the recommended settings.
+
+    Without ``master``, spark-submit decides where it runs.
+    """
     builder = SparkSession.builder.appName("ledgerline")
     builder = builder.config(map={**RECOMMENDED, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()

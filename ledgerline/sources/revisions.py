@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import over
 
+log = logging.getLogger(__name__)
+
 # Reading merges at most this many revisions; then they are folded into a snapshot.
 SNAPSHOT_EVERY = 32
 
@@ -36,6 +39,7 @@ class RevisedTable:
             snapshot = f"{self.folder}/snapshot={revision - 1}"
             self._merge(paths).write.parquet(snapshot, mode="overwrite")
         rows.write.parquet(f"{self.folder}/revision={revision}", mode="overwrite")
+        log.info("Stored revision %d of %s", revision, self.folder)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The table, or its state before a revision. ``None`` if nothing was stored by then."""

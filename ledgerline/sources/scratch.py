@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -13,7 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder,
+    which is removed when Python exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -22,6 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.split("[")[0] != "local":
                 raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="ledgerline-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 

@@ -12,7 +12,7 @@ from ledgerline.operators.lags import add_lags
 from ledgerline.operators.quantiles import exact_percentiles
 from ledgerline.operators.ranks import mean_ranks
 from ledgerline.operators.separation import separation
-from ledgerline.operators.slices import Slices
+from ledgerline.operators.slices import MAX_SLICES, Slices
 from tests import definitions
 from tests.support import column, frame, rows_per_task
 
@@ -68,6 +68,14 @@ def test_running_totals_do_not_depend_on_the_cuts(splitting, values, teams, firs
     assert totals.upto_total.tolist() == teams["id"].transform("sum").tolist()
 
 
+def test_as_many_cuts_as_a_large_cluster_makes(spark):
+    rows = spark.range(3 * MAX_SLICES).selectExpr("'a' AS team", "1 AS season", "id")
+    cuts = [("a", 1, 3 * number) for number in range(1, MAX_SLICES)]
+    slices = Slices(["team", "season"], ["id"], cuts)
+    places = slices.running_totals(slices.assign(rows), place="1")
+    assert places.where("place = id + 1").count() == 3 * MAX_SLICES
+
+
 def test_lags_reach_across_cuts(either, values, teams):
     lags = {"near": ("value", 1), "far": ("value", 30)}
     lagged = add_lags(frame(either, values, DDL), ["team"], ["id"], lags, len(values))

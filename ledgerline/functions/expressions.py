@@ -54,6 +54,11 @@ def double_array(expressions: Iterable[str]) -> str:
     return f"CAST(array({', '.join(expressions)}) AS array<double>)"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def struct(**fields: str) -> str:
     """A struct with one field per keyword."""
     return f"named_struct({', '.join(f'{text(name)}, {sql}' for name, sql in fields.items())})"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from numpy.polynomial.legendre import leggauss
 
-from ledgerline.functions.expressions import double
+from ledgerline.functions.expressions import double, let
 
 QUADRATURE_POINTS = 48
 SMALLEST_P_VALUE = 1e-12
@@ -31,5 +31,5 @@ def two_sided_p(statistic: str, freedom: str) -> str:
 
     tail = area_beyond(f"atan(abs({statistic}) / sqrt({freedom}))")
     share = f"{tail} / {area_beyond('0D')}"
-    floored = f"transform(array({share}), p -> if(p < {double(SMALLEST_P_VALUE)}, 0D, p))[0]"
+    floored = let("p", share, f"if(p < {double(SMALLEST_P_VALUE)}, 0D, p)")
     return f"if({freedom} >= 1 AND {statistic} IS NOT NULL, {floored}, NULL)"

@@ -55,7 +55,7 @@ def build_wide_features(catalog: Catalog, parameters: Parameters = DEFAULTS) ->
 
 
 def run_batch(catalog: Catalog, parameters: Parameters = DEFAULTS) -> Selection:
-    """Check the raw tables, then store all four ``BATCH_DATASETS``.
+    """Check the raw tables, then store the prepared, consolidated and features tables.
 
     Every table is overwritten whole and computed only from those before it, so the remedy for a
     stop at any point is to run again.

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import named
 from ledgerline.operators.balances import repair_balances
 from ledgerline.operators.brackets import repair_ages_by_histogram
 from ledgerline.operators.customers import clean_customers
 from ledgerline.operators.incomes import fill_missing_incomes
-from ledgerline.operators.tables import aggregate_to_rows, labelled_union, union_all
-from ledgerline.operators.validation import check_raw_tables, unusable_rows
+from ledgerline.operators.tables import labelled_union
+from ledgerline.operators.validation import check_raw_tables, count_repairs, unusable_rows
 from ledgerline.parameters import DEFAULTS, Parameters
 from ledgerline.session import together
 from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.schemas import BOOKING_COLUMNS, HAS_CUSTOMER, ID
+from ledgerline.sources.schemas import BOOKING_COLUMNS
 from ledgerline.sources.scratch import materialize
 
 # The raw datasets, by the names that their tables have at the bank.
@@ -23,7 +22,6 @@ RAW_TABLES = {
     "loan_offers": "loans",
     "account_transactions": "transactions",
 }
-REPORT_COUNTS = ["rows_read", "rows_rejected", "rows_written", "faulty_before", "faulty_after"]
 
 
 def load_raw_tables(catalog: Catalog) -> dict[str, DataFrame]:
@@ -85,36 +83,18 @@ def prepare_by_histogram(catalog: Catalog, parameters: Parameters = DEFAULTS) ->
 def repair_report(catalog: Catalog, parameters: Parameters = DEFAULTS) -> DataFrame:
     """Per repaired column: the rows read, rejected and written, and the faults before and after."""
     customer_faults = {"income": "income IS NULL", "age": f"age >= {parameters.age_threshold}"}
-    comparisons = {
-        "prep_customer": ("customer", customer_faults),
-        "prep_transactions": ("transactions", {"balance": "balance IS NULL"}),
+    comparisons = [
+        ("customer", "prep_customer", customer_faults),
+        ("transactions", "prep_transactions", {"balance": "balance IS NULL"}),
+    ]
+    reports = {
+        prepared: count_repairs(catalog.load(raw), catalog.load(prepared), faults)
+        for raw, prepared, faults in comparisons
     }
-    counts = {
-        prepared: _count_faults(catalog.load(raw), catalog.load(prepared), faults)
-        for prepared, (raw, faults) in comparisons.items()
-    }
-    parts = labelled_union("dataset", counts)
-    totals = {name: f"sum({name})" for name in REPORT_COUNTS}
-    return parts.groupBy("dataset", "column_name").agg(*named(**totals))
+    return labelled_union("dataset", reports)
 
 
 def _repaired(catalog: Catalog, parameters: Parameters) -> DataFrame:
     transactions = catalog.load("transactions", parameters.order_column)
     repaired = repair_balances(transactions, parameters.order_column, parameters.exact_backfill)
     return repaired.select(*BOOKING_COLUMNS)
-
-
-def _count_faults(raw: DataFrame, prepared: DataFrame, faults: dict[str, str]) -> DataFrame:
-    def count(table: DataFrame, **templates: str) -> DataFrame:
-        rows = {
-            column: {name: template.format(fault) for name, template in templates.items()}
-            for column, fault in faults.items()
-        }
-        return aggregate_to_rows(table, "column_name", rows)
-
-    faulty = raw.where(f"{HAS_CUSTOMER} AND ({' OR '.join(faults.values())})").distinct()
-    return union_all(
-        count(raw, rows_read="count(*)", rows_rejected=f"count(*) - count({ID})"),
-        count(faulty, faulty_before="count_if({})"),
-        count(prepared, rows_written="count(*)", faulty_after="count_if({})"),
-    )

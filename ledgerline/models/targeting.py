@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from ledgerline.models.logistic import LogisticModel
 from ledgerline.models.splits import IS_OFFERED
-from ledgerline.operators.slices import Slices
 from ledgerline.parameters import DEFAULTS
+from ledgerline.partitioning.slices import Slices
 from ledgerline.sources.schemas import ID
 from ledgerline.sources.scratch import materialize
 

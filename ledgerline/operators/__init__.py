@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames."""
+"""Cleaning, features and profiles, as functions from DataFrames to DataFrames."""

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import named
 from ledgerline.functions.money import cents
-from ledgerline.operators.lookup import join_lookup
-from ledgerline.operators.tallies import Tally, add_tallies
+from ledgerline.partitioning.lookup import join_lookup
+from ledgerline.partitioning.tallies import Tally, add_tallies
 from ledgerline.sources.schemas import BOOKING_COLUMNS, BOOKING_KEY, HAS_CUSTOMER, ID
 from ledgerline.sources.scratch import materialize
 

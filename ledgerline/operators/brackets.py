@@ -20,8 +20,8 @@ from ledgerline.operators.histograms import (
     count_bins,
     measure_spread,
 )
-from ledgerline.operators.lookup import join_statistics
 from ledgerline.parameters import DEFAULTS
+from ledgerline.partitioning.lookup import join_statistics
 from ledgerline.sources.schemas import ID
 from ledgerline.sources.scratch import materialize
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.lookup import join_lookup
 from ledgerline.operators.offers import OFFER_FEATURES, offer_history
 from ledgerline.operators.periods import BEHAVIOUR, behaviour_summary
 from ledgerline.operators.rolling_summary import ROLLING_FEATURES, summarize_series
 from ledgerline.parameters import DEFAULTS, Parameters
+from ledgerline.partitioning.lookup import join_lookup
 from ledgerline.sources.schemas import ID
 from ledgerline.sources.scratch import materialize
 

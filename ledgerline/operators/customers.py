@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import named
 from ledgerline.operators.incomes import fill_missing_incomes
-from ledgerline.operators.lookup import join_statistics
 from ledgerline.parameters import DEFAULTS
+from ledgerline.partitioning.lookup import join_statistics
 from ledgerline.sources.scratch import materialize
 
 # The age that the source system writes when it has none: the largest 32-bit integer.

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from ledgerline.functions.binning import bin_edge, bin_number, bin_rules, chosen_bins
 from ledgerline.functions.expressions import named
-from ledgerline.operators.lookup import join_statistics
-from ledgerline.operators.quantiles import exact_percentiles
 from ledgerline.operators.tables import union_all
+from ledgerline.partitioning.lookup import join_statistics
+from ledgerline.partitioning.quantiles import exact_percentiles
 
 
 def measure_spread(

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import named
 from ledgerline.functions.money import cents
-from ledgerline.operators.lookup import join_lookup
-from ledgerline.operators.quantiles import exact_percentiles
+from ledgerline.partitioning.lookup import join_lookup
+from ledgerline.partitioning.quantiles import exact_percentiles
 from ledgerline.sources.local import local_frame
 from ledgerline.sources.schemas import BOOKING_COLUMNS, BOOKING_KEY, ID
 from ledgerline.sources.scratch import materialize

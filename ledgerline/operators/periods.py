@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import named, over
 from ledgerline.functions.money import cents, money_mean, money_sum
-from ledgerline.operators.lookup import join_lookup
+from ledgerline.partitioning.lookup import join_lookup
 from ledgerline.sources.schemas import ID
 
 # Each level's period column and how it is found. All but the last merge different years.

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from ledgerline.functions.expressions import named, text
 from ledgerline.functions.money import cents, money_text
 from ledgerline.operators.histograms import count_bins, fixed_bins
-from ledgerline.operators.quantiles import exact_percentiles
 from ledgerline.operators.tables import aggregate_to_rows, labelled_union, melt
+from ledgerline.partitioning.quantiles import exact_percentiles
 from ledgerline.sources.schemas import BOOKING_KEY, ID
 
 COLUMN = "column_name"

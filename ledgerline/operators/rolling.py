@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import named, over
 from ledgerline.functions.money import cents
-from ledgerline.operators.accounts import AccountSplit
-from ledgerline.operators.lags import add_lags
-from ledgerline.operators.lookup import join_statistics
+from ledgerline.partitioning.accounts import AccountSplit
+from ledgerline.partitioning.lags import add_lags
+from ledgerline.partitioning.lookup import join_statistics
 from ledgerline.sources.schemas import BOOKING_COLUMNS, ID
 
 SERIES = [

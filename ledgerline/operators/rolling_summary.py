@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import named, struct, text
-from ledgerline.operators.lookup import join_statistics
-from ledgerline.operators.quantiles import exact_percentiles
+from ledgerline.functions.expressions import let, named, struct, text
 from ledgerline.operators.rolling import SERIES, split_series
+from ledgerline.partitioning.lookup import join_statistics
+from ledgerline.partitioning.quantiles import exact_percentiles
 from ledgerline.sources.schemas import ID
 from ledgerline.sources.scratch import materialize
 
@@ -20,7 +20,6 @@ ROLLING_FEATURES = [
 # A mean this close to 0 is the rounding error of values that cancel out.
 ZERO_MEAN = "1e-9D"
 MEDIAN_ACCURACY = 40_000
-LOWER_MIDDLE = "get(sort_array(numbers), int((size(numbers) - 1) div 2))"
 
 
 def summarize_series(bookings: DataFrame) -> DataFrame:
@@ -47,8 +46,8 @@ def sketch_medians(bookings: DataFrame) -> DataFrame:
     """
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        arrays = _as_arrays(rows).selectExpr(ID, "posexplode_outer(arrays) AS (series, numbers)")
-        measures = named(value_count="bigint(size(numbers))", median=LOWER_MIDDLE)
+        arrays = _as_arrays(rows).selectExpr(ID, "posexplode_outer(ascending) AS (series, xs)")
+        measures = named(value_count="bigint(size(xs))", median=_lower_middle("xs"))
         return arrays.select(ID, "series", *measures)
 
     def busy(rows: DataFrame) -> DataFrame:
@@ -62,11 +61,12 @@ def sketch_medians(bookings: DataFrame) -> DataFrame:
 
 
 def _as_arrays(rows: DataFrame) -> DataFrame:
-    """Per ordinary account, whose size is bounded, an array of each series in date order."""
+    """Per ordinary account, whose size is bounded, each series ``dated`` and ``ascending``."""
     gathered = f"sort_array(collect_list(struct(place, {', '.join(SERIES)})))"
     arrays = ", ".join(f"array_compact(bookings.{name})" for name in SERIES)
     accounts = rows.groupBy(ID).agg(*named(bookings=gathered))
-    return accounts.selectExpr(ID, f"array({arrays}) AS arrays")
+    dated = accounts.selectExpr(ID, f"array({arrays}) AS dated")
+    return dated.selectExpr("*", "transform(dated, xs -> sort_array(xs)) AS ascending")
 
 
 def _as_values(rows: DataFrame) -> DataFrame:
@@ -75,26 +75,29 @@ def _as_values(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(ID, "place", values).where("value IS NOT NULL")
 
 
+def _lower_middle(ascending: str) -> str:
+    return f"get({ascending}, int((size({ascending}) - 1) div 2))"
+
+
 def _summaries_from_arrays(rows: DataFrame) -> DataFrame:
     """The ``STATISTICS`` of ordinary accounts, as an array with a struct per series."""
-    first, last = "get(numbers, 0)", "try_element_at(numbers, -1)"
-    # Measured from the first value, a constant series has exactly that mean and no deviation.
-    offsets = f"aggregate(numbers, 0D, (total, x) -> total + (x - {first}))"
-    mean = f"{first} + try_divide({offsets}, size(numbers))"
-    scatter = "aggregate(numbers, 0D, (total, x) -> total + (x - mean) * (x - mean))"
+    least, greatest = "get(xs, 0)", "try_element_at(xs, -1)"
+    first, last = "get(dated[series], 0)", "try_element_at(dated[series], -1)"
+    total = "aggregate(xs, 0D, (total, x) -> total + x)"
+    # A constant series gets exactly its value as the mean, and so no deviation.
+    mean = f"if({least} = {greatest}, {least}, try_divide({total}, size(xs)))"
+    scatter = "aggregate(xs, 0D, (total, x) -> total + pow(x - mean, 2))"
     summary = struct(
         mean="mean",
-        std=f"if(size(numbers) > 1, sqrt({scatter} / (size(numbers) - 1)), NULL)",
-        min="array_min(numbers)",
-        max="array_max(numbers)",
-        median=LOWER_MIDDLE,
+        std=f"if(size(xs) > 1, sqrt({scatter} / (size(xs) - 1)), NULL)",
+        min=least,
+        max=greatest,
+        median=_lower_middle("xs"),
         last=last,
         trend=f"{last} - {first}",
     )
-    means = f"transform(arrays, numbers -> {mean})"
-    return _as_arrays(rows).selectExpr(
-        ID, f"zip_with(arrays, {means}, (numbers, mean) -> {summary}) AS summaries"
-    )
+    summaries = f"transform(ascending, (xs, series) -> {let('mean', mean, summary)})"
+    return _as_arrays(rows).select(ID, *named(summaries=summaries))
 
 
 def _summaries_from_counts(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checks of the raw tables against what the jobs assume."""
+"""Checks of the raw tables against what the jobs assume, and of what cleaning achieved."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ from ledgerline.functions.expressions import named
 from ledgerline.operators.offers import DECLINED, TAKEN_UP
 from ledgerline.operators.tables import aggregate_to_rows, labelled_union
 from ledgerline.parameters import DEFAULTS
-from ledgerline.sources.schemas import ID
+from ledgerline.sources.schemas import HAS_CUSTOMER, ID
 
 NO_CUSTOMER = "null_customer_id"
+REPAIR_COUNTS = ["rows_read", "rows_rejected", "rows_written", "faulty_before", "faulty_after"]
 
 
 def check_raw_tables(
@@ -54,6 +55,25 @@ def unusable_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return labelled_union("table_name", rejected)
 
 
+def count_repairs(raw: DataFrame, prepared: DataFrame, faults: Mapping[str, str]) -> DataFrame:
+    """The ``REPAIR_COUNTS`` of each column in ``faults``, which holds the SQL for its fault."""
+
+    def count(table: DataFrame, faulty_as: str | None = None, **totals: str) -> DataFrame:
+        rows = {
+            column: totals | ({faulty_as: f"count_if({is_faulty})"} if faulty_as else {})
+            for column, is_faulty in faults.items()
+        }
+        return aggregate_to_rows(table, "column_name", rows)
+
+    faulty = raw.where(f"{HAS_CUSTOMER} AND ({' OR '.join(faults.values())})").distinct()
+    return (
+        count(raw, rows_read="count(*)", rows_rejected=f"count(*) - count({ID})")
+        .join(count(faulty, "faulty_before"), "column_name")
+        .join(count(prepared, "faulty_after", rows_written="count(*)"), "column_name")
+        .select("column_name", *REPAIR_COUNTS)
+    )
+
+
 def _count_failures(
     table: DataFrame, row_checks: Mapping[str, str], listed: DataFrame | None
 ) -> DataFrame:
@@ -69,7 +89,7 @@ def _count_failures(
     failing = {NO_CUSTOMER: f"if({ID} IS NULL, all_rows, 0)", **{name: name for name in counts}}
     if listed is not None:
         per_customer = per_customer.join(listed.selectExpr(ID, "true AS listed"), ID, "left")
-        failing["unknown_customer"] = f"if({ID} IS NOT NULL AND listed IS NULL, all_rows, 0)"
+        failing["unknown_customer"] = f"if({HAS_CUSTOMER} AND listed IS NULL, all_rows, 0)"
     total = "coalesce(sum(all_rows), 0)"
     rows = {
         name: {"failing_rows": f"coalesce(sum({sql}), 0)", "total_rows": total}

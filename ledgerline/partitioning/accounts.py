@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import double, named
-from ledgerline.operators.lookup import join_lookup
+from ledgerline.partitioning.lookup import join_lookup
 from ledgerline.settings import MAX_GROUP_ROWS
 from ledgerline.sources.schemas import ID
 from ledgerline.sources.scratch import materialize

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import named
-from ledgerline.operators.slices import SLICE, Slices, sample_large_groups
+from ledgerline.partitioning.slices import SLICE, Slices, sample_large_groups
 
 # A slice is at least this many times as long as its overlap with the one before.
 SLICE_TO_OVERLAP = 8

@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import EARLIER, SO_FAR, WHOLE, double, named, over
-from ledgerline.operators.slices import Slices
+from ledgerline.partitioning.slices import Slices
 
 
 def exact_percentiles(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import EARLIER, named, over
-from ledgerline.operators.slices import SLICE, Slices
+from ledgerline.partitioning.slices import SLICE, Slices
 from ledgerline.settings import task_slots
 
 # Values are compared in millionths, so that rounding errors do not break ties.

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import EARLIER, SO_FAR, WHOLE, named
-from ledgerline.operators.slices import SLICE, GroupSample, Slices, sample_large_groups
+from ledgerline.partitioning.slices import SLICE, GroupSample, Slices, sample_large_groups
 
 # To avoid an open cut, a slice may grow to this many times its usual length.
 LONGEST_SLICE = 3
@@ -115,7 +115,11 @@ def _pass_on(
     tallies: Mapping[str, Tally],
     bases: Mapping[str, str],
 ) -> DataFrame:
-    """Give each row whose own slice has no mark to count from the base of the slice that has."""
+    """Give each row whose own slice has no mark to count from the base of the slice that has.
+
+    Running sums start from 0 in every slice. A base moves from one slice to another by the
+    difference of their offsets, which are the sums of the slices before them.
+    """
     position = slices.order[0] if len(slices.order) == 1 else f"struct({', '.join(slices.order)})"
     ends, offsets, carried, combined = {}, {}, {}, {}
     for name, tally in tallies.items():

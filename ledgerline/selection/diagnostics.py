@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import double, named, quoted
 from ledgerline.operators.histograms import choose_bins, count_bins
-from ledgerline.operators.ranks import comparable
 from ledgerline.operators.separation import separation
 from ledgerline.operators.tables import aggregate_to_rows, melt
+from ledgerline.partitioning.ranks import comparable
 from ledgerline.selection.skew import CLIPPING, NEVER_TRANSFORMED
 from ledgerline.selection.stages import Selection
 from ledgerline.sources.local import local_frame

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import EARLIER, constant_array, named, over
-from ledgerline.operators.slices import Slices
+from ledgerline.partitioning.slices import Slices
 from ledgerline.selection.arrays import cell_matrix, pack, ship_with_tasks, unpack
 from ledgerline.selection.pairs import PAIR, PAIR_DDL, Pair, PairedSeries, gather_cells
 from ledgerline.settings import MAX_GROUP_ROWS, task_slots

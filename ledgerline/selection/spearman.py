@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import constant_array, double, named
 from ledgerline.functions.student import two_sided_p
-from ledgerline.operators.ranks import TIE_SCALE, comparable, mean_ranks
-from ledgerline.operators.slices import Slices
+from ledgerline.partitioning.ranks import TIE_SCALE, comparable, mean_ranks
+from ledgerline.partitioning.slices import Slices
 from ledgerline.selection.arrays import cell_matrix, dense_matrix, ship_with_tasks
 from ledgerline.selection.pairs import PAIR, Pair, PairedSeries, gather_cells
 from ledgerline.selection.pearson import correlate

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.balances import revise_balances
-from ledgerline.operators.lookup import join_lookup
 from ledgerline.operators.validation import NO_CUSTOMER
 from ledgerline.parameters import DEFAULTS, Parameters
+from ledgerline.partitioning.lookup import join_lookup
 from ledgerline.sources.catalog import Catalog
 from ledgerline.sources.revisions import RevisedTable
 from ledgerline.sources.schemas import BOOKING_COLUMNS, BOOKING_KEY, HAS_CUSTOMER

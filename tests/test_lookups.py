@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.operators import accounts, lookup
+from ledgerline.partitioning import accounts, lookup
 from ledgerline.settings import MAX_LOOKUP_BYTES
 from tests.support import NO_BROADCAST, assert_same_rows, column, frame, physical_plan, session_with
 

@@ -19,7 +19,7 @@ from ledgerline.operators.consolidation import WIDE_FEATURES
 from ledgerline.operators.offers import OFFER_FEATURES
 from ledgerline.sources.schemas import ID
 from tests import definitions
-from tests.support import assert_same_rows, run_plans, stated_result
+from tests.support import run_plans, stated_result
 
 PLANS = [
     "takeup_feature_importance",
@@ -74,7 +74,7 @@ def scored(inputs, customers, optimum) -> pd.DataFrame:
 @pytest.fixture
 def catalog(spark, sample_dir, consolidated) -> Catalog:
     catalog = Catalog.for_extract(spark, sample_dir)
-    catalog.save("consolidated", spark.createDataFrame(consolidated))
+    catalog.save("consolidated", spark.createDataFrame(consolidated).coalesce(2))
     return catalog
 
 
@@ -179,9 +179,10 @@ def test_neither_holdout_labels_nor_offers_reach_a_model(catalog, consolidated,
     changed = consolidated.to_pandas()
     changed.loc[changed[ID] % 5 == 0, "label"] ^= 1
     changed[OFFER_FEATURES] *= 3
-    catalog.save("consolidated", catalog.spark.createDataFrame(pa.Table.from_pandas(changed)))
+    table = catalog.spark.createDataFrame(pa.Table.from_pandas(changed))
+    catalog.save("consolidated", table.coalesce(3))
     job(catalog)
-    assert_same_rows(catalog.load(dataset).drop("label"), before)
+    assert catalog.load(dataset).drop("label").toArrow().sort_by(ID) == before.sort_by(ID)
 
 
 def test_training_needs_both_labels(spark):

@@ -8,11 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ledgerline.operators.lags import add_lags
-from ledgerline.operators.quantiles import exact_percentiles
-from ledgerline.operators.ranks import mean_ranks
 from ledgerline.operators.separation import separation
-from ledgerline.operators.slices import MAX_SLICES, Slices
+from ledgerline.partitioning.lags import add_lags
+from ledgerline.partitioning.quantiles import exact_percentiles
+from ledgerline.partitioning.ranks import mean_ranks
+from ledgerline.partitioning.slices import MAX_SLICES, Slices
 from tests import definitions
 from tests.support import column, frame, rows_per_task
 

@@ -29,6 +29,8 @@ from ledgerline.sources.scratch import materialize
 
 def merge_extract(catalog: Catalog, extract: int, parameters: Parameters = DEFAULTS) -> None:
     """Merge an extract into the raw, the prepared and the consolidated tables."""
+    if extract and not catalog.revised("current_consolidated").has(extract - 1):
+        raise ValueError(f"Extract {extract - 1} must be merged in full before extract {extract}")
     upsert_raw_tables(catalog, extract)
     together(
         catalog.spark,

@@ -19,15 +19,24 @@ BOUNDS = ["at_least", "at_most"]
 
 def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values of each wide column, including those that filling with 0 hides."""
-    unfilled = encode_gender(Extract(spark, data_dir).combined(wide=True), unknown_as_null=True)
-    return diagnostics.missing_values(unfilled, left_null=["gender"])
+    return diagnostics.missing_values(_unfilled(spark, data_dir), left_null=["gender"])
+
+
+def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which wide columns are missing together, such as for lack of offers or of a long history."""
+    return diagnostics.null_patterns(_unfilled(spark, data_dir))
 
 
 def feature_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of each feature that survives linear pruning, before any transform."""
     table = Extract(spark, data_dir).encoded
-    verdicts = pruning.by_pearson(table, FEATURES, DEFAULTS.correlation_threshold)
-    return diagnostics.distributions(table, pruning.survivors(verdicts))
+    return diagnostics.distributions(table, pruning.survivors(_linear_verdicts(table)))
+
+
+def feature_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A smooth curve to lay over each feature's histogram, which no choice of bins distorts."""
+    table = Extract(spark, data_dir).encoded
+    return diagnostics.densities(table, pruning.survivors(_linear_verdicts(table)))
 
 
 def feature_label_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +52,7 @@ def pearson_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlated_feature_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features are linearly redundant, and which earlier feature makes each one so."""
-    table = Extract(spark, data_dir).encoded
-    verdicts = pruning.by_pearson(table, FEATURES, DEFAULTS.correlation_threshold)
+    verdicts = _linear_verdicts(Extract(spark, data_dir).encoded)
     return reports.verdict_table(spark, verdicts, "max_abs_r")
 
 
@@ -122,6 +130,14 @@ def approx_distance_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     return approximate_distance_correlation(selection.apply(table), pairs).drop(*BOUNDS)
 
 
+def _unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encode_gender(Extract(spark, data_dir).combined(wide=True), unknown_as_null=True)
+
+
+def _linear_verdicts(table: DataFrame) -> list[pruning.Verdict]:
+    return pruning.by_pearson(table, FEATURES, DEFAULTS.correlation_threshold)
+
+
 def _rank_verdicts(extract: Extract) -> list[pruning.Verdict]:
     kept, threshold = extract.selection.kept, DEFAULTS.spearman_threshold
     return pruning.by_measure(extract.features, kept, pruning.SPEARMAN, threshold)

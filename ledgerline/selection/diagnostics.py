@@ -1,4 +1,4 @@
-"""Reports with one row per feature."""
+"""Reports on the features one by one: their shapes, their gaps and their ties to the label."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import double, named, quoted
+from ledgerline.functions.expressions import constant_array, double, named, quoted, text
+from ledgerline.operators.density import density_curves
 from ledgerline.operators.histograms import choose_bins, count_bins
 from ledgerline.operators.separation import separation
 from ledgerline.operators.tables import aggregate_to_rows, melt
@@ -36,6 +37,12 @@ def distributions(table: DataFrame, features: Sequence[str]) -> DataFrame:
     return counted.withColumnsRenamed({"bins": "chosen_bins", "value_count": "customers"})
 
 
+def densities(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """A smooth density curve of each feature that is not constant."""
+    values = melt(table, features, "feature", "feature_value")
+    return density_curves(values, ["feature"], "feature_value")
+
+
 def transform_effects(table: DataFrame, selection: Selection) -> DataFrame:
     """Each transformable feature's skewness before and after, and the values that were clipped."""
     rows = {}
@@ -76,7 +83,7 @@ def missing_values(unfilled: DataFrame, left_null: Sequence[str]) -> DataFrame:
         .groupBy("column_name")
         .agg(*named(customers="count(*)", nulls="count(*) - count(value)"))
     )
-    stays = f"column_name IN ({', '.join(map(repr, left_null))})"
+    stays = f"column_name IN ({', '.join(map(text, left_null))})"
     missing, filled = f"if({stays}, nulls, 0)", f"if({stays}, 0, nulls)"
     shares = named(
         missing_count=missing,
@@ -85,3 +92,15 @@ def missing_values(unfilled: DataFrame, left_null: Sequence[str]) -> DataFrame:
         zero_filled_pct=f"100 * {filled} / customers",
     )
     return nulls.select("column_name", *shares)
+
+
+def null_patterns(unfilled: DataFrame) -> DataFrame:
+    """The customers per set of columns that are null together, with those columns by name."""
+    names = sorted(unfilled.columns)
+    flags = ", ".join(f"{quoted(name)} IS NULL" for name in names)
+    missing = f"filter({constant_array(names, 'string')}, (name, place) -> is_null[place])"
+    patterns = unfilled.groupBy(*named(is_null=f"array({flags})")).agg(*named(customers="count(*)"))
+    return patterns.select(
+        *named(missing_columns=f"array_join({missing}, ', ')", missing_count=f"size({missing})"),
+        "customers",
+    )

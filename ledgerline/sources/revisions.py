@@ -36,9 +36,8 @@ class RevisedTable:
         """Add ``rows``, in place of any stored rows with the same keys."""
         paths = self._paths(revision)
         if self.keys and len(paths) > self.snapshot_every:
-            snapshot = f"{self.folder}/snapshot={revision - 1}"
-            self._merge(paths).write.parquet(snapshot, mode="overwrite")
-        rows.write.parquet(f"{self.folder}/revision={revision}", mode="overwrite")
+            _write_marked(self._merge(paths), f"{self.folder}/snapshot={revision - 1}")
+        _write_marked(rows, f"{self.folder}/revision={revision}")
         log.info("Stored revision %d of %s", revision, self.folder)
 
     def read(self, before: int | None = None) -> DataFrame | None:
@@ -46,6 +45,10 @@ class RevisedTable:
         paths = self._paths(before)
         return self._merge(paths) if paths else None
 
+    def has(self, revision: int) -> bool:
+        """Whether a revision has been stored in full."""
+        return revision in self._complete("revision", None)
+
     def changes(self, revision: int) -> DataFrame:
         """The rows that one revision added or replaced."""
         return self.spark.read.parquet(f"{self.folder}/revision={revision}")
@@ -90,3 +93,9 @@ def filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with the rows of ``changes`` added or put in place of those with equal keys."""
     return filter_by_keys(stored, changes, keys, "left_anti").unionByName(changes)
+
+
+def _write_marked(rows: DataFrame, folder: str) -> None:
+    """Replace a folder and mark it as complete, even on a cluster that turns such marks off."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, mode="overwrite")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructType
@@ -75,13 +75,17 @@ class SchemaError(ValueError):
 
 
 def conform(
-    table: DataFrame, schema: StructType, name: str, further: Sequence[str] = ()
+    table: DataFrame,
+    schema: StructType,
+    name: str,
+    further: Sequence[str] = (),
+    other_names: Mapping[str, str] = SOURCE_NAMES,
 ) -> DataFrame:
     """The expected columns under their standard names, and ``further``; or a ``SchemaError``."""
     present = {field.name.lower(): field for field in table.schema}
     chosen, problems = [], []
     for expected in schema:
-        field = present.get(expected.name) or present.get(SOURCE_NAMES.get(expected.name))
+        field = present.get(expected.name) or present.get(other_names.get(expected.name))
         if field is None:
             problems.append(f"column {expected.name} is missing")
         elif field.dataType != expected.dataType:

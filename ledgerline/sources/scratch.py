@@ -6,6 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +20,16 @@ def shared_folder(spark: SparkSession) -> str:
     which is removed when Python exits.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None:
-            if context.master.split("[")[0] != "local":
-                raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="ledgerline-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+    current, configured = context.getCheckpointDir(), spark.conf.get(CHECKPOINT_SETTING, None)
+    if configured:
+        if current is None or urlparse(configured).path not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if context.master.split("[")[0] != "local":
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        temporary = tempfile.mkdtemp(prefix="ledgerline-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

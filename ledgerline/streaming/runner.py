@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.sources.catalog import Catalog
 from ledgerline.sources.revisions import RevisedTable
-from ledgerline.sources.schemas import RAW_SCHEMAS
+from ledgerline.sources.schemas import RAW_SCHEMAS, conform
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,7 @@ CATCH_UP = Pace()
 
 def read_files(catalog: Catalog, name: str, pace: Pace) -> DataFrame:
     """A raw dataset's files as a stream with the declared schema."""
+    _check_arrived_files(catalog, name)
     reader = catalog.spark.readStream.format(catalog.entry(name).format).schema(RAW_SCHEMAS[name])
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
@@ -62,3 +64,14 @@ def upsert_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def _check_arrived_files(catalog: Catalog, name: str) -> None:
+    """Fail if the files so far lack a declared column, which a stream would read as nulls."""
+    try:
+        arrived = catalog.load_folder(name)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    conform(arrived, RAW_SCHEMAS[name], name, other_names={})

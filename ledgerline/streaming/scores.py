@@ -18,7 +18,7 @@ from ledgerline.streaming.runner import CATCH_UP, Pace, read_files, upsert_strea
 def store_history(catalog: Catalog, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The repaired bookings that the updates are merged into. They are stored on first use."""
     bookings = catalog.revised("live_scored_bookings")
-    if bookings.read(before=1) is None:
+    if not bookings.has(0):
         history = revise_balances(None, catalog.load("transactions"), parameters.exact_backfill)
         bookings.write(history, 0)
     return bookings.changes(0)

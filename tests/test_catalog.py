@@ -110,5 +110,7 @@ def test_a_cluster_must_name_its_shared_folder():
     )
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    configured = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "/shared"})
-    assert shared_folder(configured) == "/shared"
+    for folder in ("hdfs:///shared", "hdfs:///shared", "/moved"):
+        configured = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: folder})
+        assert shared_folder(configured) == folder
+    assert chosen == [None, "hdfs:///shared", "/moved"]

@@ -9,14 +9,16 @@ import pandas as pd
 import pytest
 
 from ledgerline.operators.alerts import raise_alerts
+from ledgerline.operators.density import density_curves
 from ledgerline.operators.profile import COLUMN, PERCENTILES
 from ledgerline.operators.rolling import SERIES, add_rolling_series
 from ledgerline.operators.rolling_summary import sketch_medians
 from ledgerline.operators.sketches import frequent_items
 from ledgerline.plans.activity.queries import approx_rolling_medians
+from ledgerline.plans.dependence.queries import feature_densities
 from ledgerline.plans.quality import queries as quality
 from ledgerline.sources.schemas import ID
-from tests.support import stated_result
+from tests.support import frame, stated_result
 
 
 @pytest.fixture(params=["large", "awkward"])
@@ -86,6 +88,25 @@ def test_medians_of_a_busy_account(spark):
     assert_near_the_middle(sketch_medians(bookings).toPandas(), series)
 
 
+def test_density_curves_equal_a_sum_over_all_customers(spark, awkward_dir):
+    values = stated_result(awkward_dir, "feature_values").to_pandas().groupby("feature")["x"]
+    curves = feature_densities(spark, awkward_dir).toPandas().sort_values("point")
+    pruned = stated_result(awkward_dir, "correlated_feature_pruning").to_pandas()
+    assert set(curves.feature) == set(pruned.feature[~pruned.dropped])
+    for feature, curve in curves.groupby("feature"):
+        x = values.get_group(feature).to_numpy()
+        grid, bandwidth = np.linspace(x.min(), x.max(), 200), x.std(ddof=1) * len(x) ** -0.2
+        kernels = np.exp(-(((grid[:, None] - x) / bandwidth) ** 2) / 2)
+        exact = kernels.mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
+        np.testing.assert_allclose(curve.feature_value, grid, atol=1e-6)
+        np.testing.assert_allclose(curve.density, exact, atol=1e-4 * exact.max())
+
+
+def test_equal_or_absent_values_have_no_density_curve(spark):
+    rows = frame(spark, [(1, 4.0), (1, 4.0), (2, 5.0), (3, None)], "key int, x double")
+    assert density_curves(rows, ["key"], "x").collect() == []
+
+
 def test_each_alert_fires_on_the_column_made_for_it(spark):
     table = spark.range(1000).selectExpr(
         "id AS row_index",

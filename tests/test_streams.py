@@ -14,7 +14,7 @@ from ledgerline.jobs import features, modelling
 from ledgerline.plans.directory import plain_sql
 from ledgerline.plans.streams.queries import stream_takeup_scores
 from ledgerline.session import together
-from ledgerline.sources.schemas import ID
+from ledgerline.sources.schemas import ID, SchemaError
 from ledgerline.streaming import aggregates, ingest, scores
 from ledgerline.streaming.runner import Pace
 from tests.support import RAW_FILES, assert_same_rows, run_sql, stated_result
@@ -78,6 +78,16 @@ def test_rows_without_a_customer_are_set_aside_once(catalogs, awkward_dir):
     assert_same_rows(quarantine, run_sql(awkward_dir, ownerless))
 
 
+def test_a_stream_may_start_on_no_files_but_not_on_the_wrong_ones(spark, tmp_path):
+    inbox = tmp_path / "loan_offers.parquet"
+    inbox.mkdir()
+    catalog = Catalog.for_extract(spark, str(tmp_path))
+    aggregates.track_offers(catalog).awaitTermination()
+    pq.write_table(pa.table({"ID": [1]}), inbox / "first.parquet")
+    with pytest.raises(SchemaError, match="column customer_id is missing"):
+        aggregates.track_offers(catalog)
+
+
 def test_scores_follow_the_merged_bookings_with_a_frozen_model(catalogs, spark, awkward_dir):
     catalog = catalogs["stream_takeup_scores"]
     merged_summary = plain_sql(

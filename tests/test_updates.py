@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from ledgerline import Catalog, Parameters
 from ledgerline.jobs.updates import merge_extract
 from ledgerline.sources.revisions import RevisedTable
@@ -42,6 +44,8 @@ def test_merging_again_after_a_stop_or_as_a_further_extract_changes_nothing(
     merge_extract(catalog, 1, later)
     for unfinished in ("current_transactions", "current_consolidated"):
         Path(catalog.folder(unfinished), "revision=1", "_SUCCESS").unlink()
+    with pytest.raises(ValueError, match="Extract 1 must be merged in full"):
+        merge_extract(catalog, 2, later)
     merge_extract(catalog, 1, later)
     merge_extract(catalog, 2, later)
 

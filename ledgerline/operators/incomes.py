@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import named
 from ledgerline.functions.money import cents
-from ledgerline.partitioning.lookup import join_lookup
+from ledgerline.operators.tables import union_all
+from ledgerline.partitioning.lookup import join_lookup, prefilter
 from ledgerline.partitioning.quantiles import exact_percentiles
 from ledgerline.sources.local import local_frame
-from ledgerline.sources.schemas import BOOKING_COLUMNS, BOOKING_KEY, ID
+from ledgerline.sources.schemas import BOOKING_COLUMNS, BOOKING_KEY, HAS_CUSTOMER, ID
 from ledgerline.sources.scratch import materialize
 
 IS_CREDIT = "amount > 0"
@@ -57,14 +58,17 @@ def without_income(customers: DataFrame) -> DataFrame:
 
 
 def credits_of(customers: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The positive bookings on the accounts of stored ``customers``, copies included."""
-    return join_lookup(transactions.where(IS_CREDIT), customers.select(ID), [ID], "left_semi")
+    """Each positive booking on the accounts of stored ``customers`` once."""
+    wanted = customers.select(ID).distinct()
+    credits = transactions.where(IS_CREDIT).select(*BOOKING_COLUMNS).distinct()
+    return join_lookup(credits, wanted, [ID], "left_semi")
 
 
 def credit_counts(customers: DataFrame, transactions: DataFrame) -> DataFrame:
-    """How many ``times`` each amount was credited to each of ``customers``, copies aside."""
-    credits = credits_of(customers, transactions).select(*BOOKING_KEY, "amount").distinct()
-    return credits.groupBy(ID, "amount").agg(*named(times="count(*)"))
+    """How many ``times`` each amount was credited, copies aside, to at least these customers."""
+    credits = prefilter(transactions.where(f"{HAS_CUSTOMER} AND {IS_CREDIT}"), customers.select(ID))
+    bookings = credits.select(*BOOKING_KEY, "amount").distinct()
+    return bookings.groupBy(ID, "amount").agg(*named(times="count(*)"))
 
 
 def fill_missing_incomes(customers: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -105,9 +109,8 @@ def unresolved_credits(customers: DataFrame, transactions: DataFrame) -> DataFra
     """
     profiles = credit_profiles(without_income(customers), transactions, with_median=False)
     unresolved = materialize(profiles.where("tier != 'consistent'").select(ID, "tier"))
-    credits = credits_of(unresolved, transactions).select(*BOOKING_COLUMNS).distinct()
     empty_handed = unresolved.where("tier = 'none'").select(ID)
-    return credits.unionByName(empty_handed, allowMissingColumns=True)
+    return union_all(credits_of(unresolved, transactions), empty_handed)
 
 
 def tiered_incomes(customers: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -13,16 +13,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import double, named
-from ledgerline.partitioning.lookup import join_lookup
-from ledgerline.settings import MAX_GROUP_ROWS
+from ledgerline.partitioning.lookup import frequent_keys, join_lookup
 from ledgerline.sources.schemas import ID
 from ledgerline.sources.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
-SAMPLES_PER_BUSY_ACCOUNT = 64
-SAMPLE_SEED = 29
 # Up to this many busy accounts are named in a filter, which reaches the file scan.
 MAX_NAMED_ACCOUNTS = 1_000
 
@@ -38,7 +34,7 @@ class AccountSplit:
     @classmethod
     def of(cls, bookings: DataFrame) -> AccountSplit:
         """Split stored ``bookings`` that all have a customer."""
-        sizes = _busy_account_sizes(bookings)
+        sizes = frequent_keys(bookings.select(ID))
         found = dict(sizes.take(MAX_NAMED_ACCOUNTS + 1))
         if not found:
             return cls(bookings)
@@ -49,7 +45,7 @@ class AccountSplit:
         return cls(
             join_lookup(bookings, sizes, [ID], "left_anti"),
             join_lookup(bookings, sizes, [ID], "left_semi"),
-            sizes.selectExpr("sum(bookings)").first()[0],
+            sizes.selectExpr("sum(key_rows)").first()[0],
         )
 
     def each(self, ordinary: Step, busy: Step) -> AccountSplit:
@@ -60,16 +56,3 @@ class AccountSplit:
     def union(self) -> DataFrame:
         """Both parts as one table."""
         return self.ordinary if self.busy is None else self.ordinary.unionByName(self.busy)
-
-
-def _busy_account_sizes(bookings: DataFrame) -> DataFrame:
-    """The accounts that a sample of the ids shows to be busy, with their estimated ``bookings``."""
-    limit = MAX_GROUP_ROWS.get(bookings.sparkSession)
-    fraction = min(1.0, SAMPLES_PER_BUSY_ACCOUNT / limit)
-    return (
-        bookings.select(ID)
-        .sample(fraction, SAMPLE_SEED)
-        .groupBy(ID)
-        .agg(*named(bookings=f"bigint(count(*) / {double(fraction)})"))
-        .where(f"bookings > {limit}")
-    )

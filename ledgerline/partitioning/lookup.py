@@ -1,4 +1,9 @@
-"""Joining a lookup table to rows in which one key may be very frequent."""
+"""Joining a lookup table to rows in which one key may be very frequent.
+
+A lookup is measured, and broadcast only if it is small. A larger one is shuffled, with the frequent
+keys salted. Adaptive execution alone would not do: it sees only average block sizes once a shuffle
+has thousands of partitions.
+"""
 
 from __future__ import annotations
 
@@ -7,28 +12,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import quoted
-from ledgerline.settings import MAX_LOOKUP_BYTES
+from ledgerline.functions.expressions import double, named, quoted
+from ledgerline.settings import MAX_GROUP_ROWS, MAX_LOOKUP_BYTES, task_slots
 from ledgerline.sources.scratch import materialize
 
 BYTES_PER_FIELD = 8
 MAX_FETCHED_ROWS = 10_000
+# Any further key has less than a ten-thousandth of the rows, and is joined without salt.
+MAX_SALTED_KEYS = 10_000
+SALTS_PER_TASK = 16
+SAMPLES_PER_FREQUENT_KEY = 64
+SAMPLE_SEED = 29
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Inner, left, semi or anti join that does not send a frequent key to a single task.
 
-    The lookup is measured first, so it should be stored, and is broadcast only if it is small. A
-    larger one is shuffled, and adaptive execution splits the frequent keys. It does so only where
-    no later step counts on the join's partitioning, which null-safe keys see to.
+    The lookup is read twice, so it should be stored. So should the rows, if it may be large.
     """
-    if _size_in_bytes(lookup) <= MAX_LOOKUP_BYTES.get(rows.sparkSession):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    renamed = {key: f"lookup_{key}" for key in keys}
-    same_key = [F.expr(f"{key} <=> {other}") for key, other in renamed.items()]
-    joined = rows.join(lookup.dropna(subset=list(keys)).withColumnsRenamed(renamed), same_key, how)
-    others = [name for name in joined.columns if name not in (*keys, *renamed.values())]
-    return joined.select(*keys, *others)
+    return _join_salted(rows, lookup, keys, how)
 
 
 def join_statistics(
@@ -42,9 +46,51 @@ def join_statistics(
     return rows.join(F.broadcast(spark.createDataFrame(head, statistics.schema)), list(keys), how)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """The size of a table of numbers, dates and strings."""
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the rows whose keys are ``wanted``. The others go only if that needs no shuffle."""
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return rows
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table of numbers, dates and strings against the limit for lookups."""
     fixed = str(BYTES_PER_FIELD * (1 + len(table.columns)))
     strings = [name for name, data_type in table.dtypes if data_type == "string"]
     row_bytes = " + ".join([fixed, *(f"coalesce(octet_length({quoted(s)}), 0)" for s in strings)])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
+    size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return size <= MAX_LOOKUP_BYTES.get(table.sparkSession)
+
+
+def frequent_keys(keys: DataFrame) -> DataFrame:
+    """The keys that a sample shows to be too frequent for one task, with estimated ``key_rows``."""
+    limit = MAX_GROUP_ROWS.get(keys.sparkSession)
+    fraction = min(1.0, SAMPLES_PER_FREQUENT_KEY / limit)
+    return (
+        keys.sample(fraction, SAMPLE_SEED)
+        .groupBy(*keys.columns)
+        .agg(*named(key_rows=f"bigint(count(*) / {double(fraction)})"))
+        .where(f"key_rows > {limit}")
+    )
+
+
+def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Spread a frequent key's rows by a hash of their values, and repeat its lookup rows to match.
+
+    Equal rows get the same salt, so masses of copies should be dropped beforehand.
+    """
+    spark, types = rows.sparkSession, dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
+    most = SALTS_PER_TASK * task_slots(spark)
+    count = f"int(least(ceil(key_rows / {MAX_GROUP_ROWS.get(spark)}), {most}))"
+    frequent = frequent_keys(rows.selectExpr(f"{key_hash} AS key_hash"))
+    most_frequent = frequent.orderBy(F.desc("key_rows")).limit(MAX_SALTED_KEYS)
+    salts = materialize(most_frequent.selectExpr("key_hash", f"{count} AS salts"))
+
+    def with_salt(table: DataFrame, salt: str) -> DataFrame:
+        counted = table.join(F.broadcast(salts), F.expr(f"{key_hash} = key_hash"), "left")
+        return counted.selectExpr(*table.columns, f"{salt} AS salt")
+
+    spread = with_salt(rows, f"pmod(hash({', '.join(rows.columns)}), coalesce(salts, 1))")
+    repeated = with_salt(lookup, "explode(sequence(0, coalesce(salts, 1) - 1))")
+    return spread.join(repeated, [*keys, "salt"], how).drop("salt")

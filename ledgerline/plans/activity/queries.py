@@ -4,10 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.jobs.preparation import store_transactions
-from ledgerline.operators.balances import repair_balances
 from ledgerline.operators.consolidation import ACCOUNT_FEATURES
-from ledgerline.operators.incomes import fill_missing_incomes
 from ledgerline.operators.offers import offer_history
 from ledgerline.operators.periods import behaviour_summary, period_activity
 from ledgerline.operators.rolling import add_rolling_series
@@ -17,7 +14,6 @@ from ledgerline.plans.extract import Extract
 from ledgerline.session import together
 from ledgerline.sources.catalog import Catalog
 from ledgerline.sources.schemas import ID
-from ledgerline.sources.scratch import materialize
 
 
 def offer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +38,15 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's months, condensed into 21 behaviour features."""
-    customers, bookings = Extract(spark, data_dir).prepared()
+    extract = Extract(spark, data_dir)
+    bookings, customers = together(spark, extract.bookings, extract.customers)
     return behaviour_summary(bookings, customers).fillna(0)
 
 
 def transaction_summary_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behaviour features over weeks and over days, to compare the choices of period."""
-    customers, bookings = Extract(spark, data_dir).prepared()
+    extract = Extract(spark, data_dir)
+    bookings, customers = together(spark, extract.bookings, extract.customers)
     summaries = {level: behaviour_summary(bookings, customers, level) for level in ("WEEK", "DAY")}
     both = labelled_union("analysis_level", summaries)
     return both.selectExpr(ID, "analysis_level", *ACCOUNT_FEATURES).fillna(0)
@@ -56,32 +54,20 @@ def transaction_summary_by_level(spark: SparkSession, data_dir: str) -> DataFram
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every booking with its account's trailing statistics, lagged amounts and balance change."""
-    return add_rolling_series(_stored_bookings(spark, data_dir))
+    return add_rolling_series(Extract(spark, data_dir).stored_bookings())
 
 
 def rolling_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's twelve rolling series, condensed into eight statistics apiece."""
-    return summarize_series(_stored_bookings(spark, data_dir))
+    return summarize_series(Extract(spark, data_dir).stored_bookings())
 
 
 def approx_rolling_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median of each account's rolling series, from a sketch where the account is large."""
-    return sketch_medians(_stored_bookings(spark, data_dir))
+    return sketch_medians(Extract(spark, data_dir).stored_bookings())
 
 
 def _activity(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
-    catalog = Catalog.for_extract(spark, data_dir)
-    stated = catalog.load("customer").select(ID, "income")
-    transactions = catalog.load("transactions")
-    bookings, incomes = together(
-        spark,
-        lambda: repair_balances(transactions),
-        lambda: materialize(fill_missing_incomes(stated, transactions)),
-    )
+    extract = Extract(spark, data_dir)
+    bookings, incomes = together(spark, extract.bookings, extract.incomes)
     return period_activity(bookings, incomes, level)
-
-
-def _stored_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    catalog = Catalog.for_extract(spark, data_dir)
-    store_transactions(catalog)
-    return catalog.load("prep_transactions")

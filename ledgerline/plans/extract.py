@@ -6,42 +6,58 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.jobs import preparation
+from ledgerline.jobs.preparation import store_transactions
 from ledgerline.operators.balances import repair_balances
 from ledgerline.operators.consolidation import FEATURES, combine_sources, encode_gender
 from ledgerline.operators.customers import clean_customers
+from ledgerline.operators.incomes import fill_missing_incomes
+from ledgerline.partitioning.lookup import fits_broadcast
 from ledgerline.selection.stages import Selection, select_linear
 from ledgerline.session import together
 from ledgerline.sources.catalog import Catalog
+from ledgerline.sources.schemas import ID
 from ledgerline.sources.scratch import materialize
 
 
 class Extract:
-    """A folder of raw files and what derives from it, each step set up at most once per plan."""
+    """A folder of raw files, and the tables that one plan derives from it."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.catalog = Catalog.for_extract(spark, data_dir)
 
-    def prepared(self, stored: bool = False) -> tuple[DataFrame, DataFrame]:
-        """The cleaned customers and the repaired bookings.
+    def customers(self) -> DataFrame:
+        """The cleaned customers."""
+        raw, transactions = self.catalog.load("customer"), self.catalog.load("transactions")
+        return materialize(clean_customers(raw, transactions))
 
-        Bookings that are read only once need not be ``stored``, and flow straight on from repair.
+    def incomes(self) -> DataFrame:
+        """Just the ids and incomes of the cleaned customers."""
+        stated = self.catalog.load("customer").select(ID, "income")
+        return materialize(fill_missing_incomes(stated, self.catalog.load("transactions")))
+
+    def stored_bookings(self) -> DataFrame:
+        """The repaired bookings, for steps that read them several times."""
+        store_transactions(self.catalog)
+        return self.catalog.load("prep_transactions")
+
+    def bookings(self) -> DataFrame:
+        """The repaired bookings, for aggregation by period.
+
+        That reads them only once if the incomes can be broadcast, so they are then not stored.
         """
-        catalog = self.catalog
-        if stored:
-            preparation.prepare(catalog)
-            return catalog.load("prep_customer"), catalog.load("prep_transactions")
-        transactions = catalog.load("transactions")
-        customers, bookings = together(
-            catalog.spark,
-            lambda: materialize(clean_customers(catalog.load("customer"), transactions)),
-            lambda: repair_balances(transactions),
-        )
-        return customers, bookings
+        if fits_broadcast(self.catalog.load("customer").select(ID, "income")):
+            return repair_balances(self.catalog.load("transactions"))
+        return self.stored_bookings()
 
     def combined(self, wide: bool = False) -> DataFrame:
         """One row per customer, before null numbers become 0."""
-        return combine_sources(*self.prepared(stored=wide), self.catalog.load("loans"), wide=wide)
+        customers, bookings, offers = together(
+            self.catalog.spark,
+            self.customers,
+            self.stored_bookings if wide else self.bookings,
+            lambda: self.catalog.load("loans"),
+        )
+        return combine_sources(customers, bookings, offers, wide=wide)
 
     def consolidated(self, wide: bool = False) -> DataFrame:
         """One row per customer, with 0 for every null number."""

@@ -8,6 +8,7 @@ from ledgerline.jobs import preparation
 from ledgerline.operators import alerts, balances, profile, sketches
 from ledgerline.operators.tables import labelled_union
 from ledgerline.plans.extract import Extract
+from ledgerline.session import together
 from ledgerline.sources.catalog import Catalog
 from ledgerline.sources.schemas import HAS_CUSTOMER
 
@@ -16,7 +17,8 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and different customers before and after cleaning, to spot lost or repeated keys."""
     extract = Extract(spark, data_dir)
     tables = {name: extract.catalog.load(name) for name in preparation.RAW_TABLES.values()}
-    tables |= dict(zip(["prep_customer", "prep_transactions"], extract.prepared()))
+    customers, bookings = together(spark, extract.customers, extract.bookings)
+    tables |= {"prep_customer": customers, "prep_transactions": bookings}
     counts = {name: profile.count_customers(table) for name, table in tables.items()}
     return labelled_union("dataset", counts)
 

@@ -17,6 +17,8 @@ RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets adaptive execution see skew in shuffles with thousands of partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job generates a few hundred classes. The default keeps 100, and compiles the others again.

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators.balances import revise_balances
 from ledgerline.operators.validation import NO_CUSTOMER
 from ledgerline.parameters import DEFAULTS, Parameters
-from ledgerline.partitioning.lookup import join_lookup
+from ledgerline.partitioning.lookup import prefilter
 from ledgerline.sources.catalog import Catalog
 from ledgerline.sources.revisions import RevisedTable
 from ledgerline.sources.schemas import BOOKING_COLUMNS, BOOKING_KEY, HAS_CUSTOMER
@@ -28,8 +28,8 @@ def unseen_bookings(arrivals: DataFrame, seen: DataFrame | None) -> DataFrame:
         return fresh
     lowest, highest = arrivals.selectExpr("min(row_index)", "max(row_index)").first()
     in_range = seen.select(*BOOKING_KEY).where(F.col("row_index").between(lowest, highest))
-    repeats = join_lookup(in_range, arrivals.select(*BOOKING_KEY), BOOKING_KEY, "left_semi")
-    return fresh.join(repeats, BOOKING_KEY, "left_anti")
+    candidates = prefilter(in_range, arrivals.select(*BOOKING_KEY))
+    return fresh.join(candidates, BOOKING_KEY, "left_anti")
 
 
 def record_unseen(arrivals: DataFrame, table: RevisedTable, revision: int) -> DataFrame:

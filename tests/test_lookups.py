@@ -6,22 +6,28 @@ import pytest
 
 from ledgerline.partitioning import accounts, lookup
 from ledgerline.settings import MAX_LOOKUP_BYTES
-from tests.support import NO_BROADCAST, assert_same_rows, column, frame, physical_plan, session_with
-
-SENSITIVE_TO_SKEW = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-}
+from tests.support import (
+    NO_BROADCAST,
+    SPLIT_EVERYTHING,
+    assert_same_rows,
+    column,
+    frame,
+    physical_plan,
+    rows_per_task,
+    session_with,
+)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("join", [lookup.join_lookup, lookup.join_statistics])
-def test_a_shuffled_lookup_equals_a_plain_join(spark, join, how):
-    session = session_with(spark, NO_BROADCAST)
-    rows = frame(session, [("a", 1), ("b", 1), ("c", 2), ("d", None)], "name string, key int")
-    table = frame(session, [(1, 0.5), (3, 0.7), (None, 0.9)], "key int, rate double")
+def test_a_salted_lookup_equals_a_plain_join(spark, join, how):
+    session = session_with(spark, NO_BROADCAST | SPLIT_EVERYTHING)
+    keys = [1, 2, None] * 100 + [3, 4]
+    rows = frame(session, [(str(n), key) for n, key in enumerate(keys)], "name string, key bigint")
+    rates = [(1, 0.5), (1, 0.6), (3, 0.7), (5, 0.8), (None, 0.9)]
+    table = frame(session, rates, "key int, rate double")
     joined = join(rows, table, ["key"], how)
-    assert "Broadcast" not in physical_plan(joined)
+    assert "SortMergeJoin" in physical_plan(joined)
     assert joined.columns == rows.join(table, "key", how).columns
     assert_same_rows(joined, rows.join(table, "key", how))
 
@@ -31,16 +37,23 @@ def test_long_texts_count_towards_the_size(spark, length, is_broadcast):
     session = session_with(spark, NO_BROADCAST | {MAX_LOOKUP_BYTES.key: 1000})
     table = frame(session, [(1, "x" * length)], "id bigint, note string")
     joined = lookup.join_lookup(session.range(5), table, ["id"], "left")
-    assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+    assert ("SortMergeJoin" not in physical_plan(joined)) == is_broadcast
+
+
+@pytest.mark.parametrize("frequent", ["0", "NULL"])
+def test_a_frequent_key_is_spread_over_the_tasks_without_adaptive_execution(spark, frequent):
+    settings = NO_BROADCAST | SPLIT_EVERYTHING | {"spark.sql.adaptive.enabled": "false"}
+    session = session_with(spark, settings)
+    rows = session.range(20_000).selectExpr(f"if(id % 10 > 0, {frequent}, id) AS key", "id")
+    table = session.range(20_000).selectExpr("id AS key", "id / 2 AS rate")
+    tasks = rows_per_task(lookup.join_lookup(rows, table, ["key"], "left"))
+    assert sum(tasks) == 20_000
+    assert max(tasks) < 20_000 / 4
 
 
-def test_a_frequent_key_is_split_even_before_an_aggregation_by_that_key(spark):
-    session = session_with(spark, NO_BROADCAST | SENSITIVE_TO_SKEW)
-    rows = session.range(60_000).selectExpr("if(id % 10 > 0, 0, id) AS key", "rand(1) AS amount")
-    table = session.range(60_000).selectExpr("id AS key", "id / 2 AS rate")
-    totals = lookup.join_lookup(rows, table, ["key"], "left").groupBy("key").sum("amount", "rate")
-    assert len(totals.collect()) == 6000
-    assert "skew=true" in physical_plan(totals)
+def test_a_prefilter_drops_rows_only_if_it_can_broadcast(spark):
+    for session, left in [(spark, 3), (session_with(spark, NO_BROADCAST), 10)]:
+        assert lookup.prefilter(session.range(10), session.range(3)).count() == left
 
 
 @pytest.mark.parametrize("named_at_most", [1000, 1])

@@ -1,7 +1,7 @@
 """Every plan that is also stated in SQL gives that statement's rows.
 
 Each runs on the sample tables, and on the awkward extract with limits so low that its accounts and
-features are cut into slices as they would be on a cluster.
+features are cut into slices as they would be on a cluster. Some also run with no lookup broadcast.
 """
 
 from __future__ import annotations
@@ -11,15 +11,38 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from ledgerline.plans.directory import all_plans, sql_files
-from tests.support import SPLIT_EVERYTHING, assert_same_rows, session_with, stated_result
+from tests.support import (
+    NO_BROADCAST,
+    SPLIT_EVERYTHING,
+    assert_same_rows,
+    session_with,
+    stated_result,
+)
 
 STATED = [name for name in all_plans() if name in sql_files()]
+# The plans that lean most on lookups.
+WITH_LOOKUPS = [
+    "refresh_consolidated_features",
+    "wide_consolidated_features",
+    "monthly_activity",
+    "outlier_bracket_age_histogram",
+    "outlier_bracket_age_stats",
+    "income_estimate_backtest",
+    "unresolved_income_credits",
+    "stream_income_estimate",
+]
+CASES = [(setup, name) for setup in ("sample", "awkward") for name in STATED]
+CASES += [("salted", name) for name in WITH_LOOKUPS]
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, sample_dir, awkward_dir):
     """The selected cases, run side by side because each alone leaves most cores idle."""
-    setups = {"sample": (sample_dir, {}), "awkward": (awkward_dir, SPLIT_EVERYTHING)}
+    setups = {
+        "sample": (sample_dir, {}),
+        "awkward": (awkward_dir, SPLIT_EVERYTHING),
+        "salted": (awkward_dir, SPLIT_EVERYTHING | NO_BROADCAST),
+    }
 
     def run(name, setup):
         data_dir, config = setups[setup]
@@ -33,8 +56,7 @@ def outcomes(request, spark, sample_dir, awkward_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("setup", ["sample", "awkward"])
+@pytest.mark.parametrize("setup, name", CASES)
 def test_plan_matches_its_sql(outcomes, name, setup):
     actual, expected = outcomes[name, setup].result()
     assert expected.num_rows > 0

@@ -89,8 +89,10 @@ class AgeBrackets:
             .agg(*named(peers="count(*)"))
             .join(outliers.select(*BRACKET).distinct(), BRACKET, "left_semi")
         )
-        centres = outliers.where("NOT binned").select("bracket").distinct()
-        return cls(outliers, in_bins.unionByName(_peers_around(centres, peers)))
+        centres = outliers.where("NOT binned").select("bracket")
+        if centres.isEmpty():
+            return cls(outliers, in_bins)
+        return cls(outliers, in_bins.unionByName(_peers_around(centres.distinct(), peers)))
 
     def age_counts(self) -> DataFrame:
         """Per outlier and age, the number of peers."""
@@ -160,7 +162,9 @@ def _peers_around(centres: DataFrame, peers: DataFrame) -> DataFrame:
     """Peers per age within ``MARGIN`` of each centre, by running counts instead of a range join.
 
     Incomes are laid out in cells as wide as a bracket, so a bracket is the end of one cell and the
-    start of the next. A cell has a fixed number of different incomes, which bounds each window.
+    start of the next. Each of its two edges is sorted in among a cell's incomes as a probe, which
+    reads off the count on its inner side. A cell has a fixed number of different incomes, which
+    bounds each window.
     """
     width = 2 * MARGIN * 100
 

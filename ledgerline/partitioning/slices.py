@@ -27,6 +27,10 @@ MAX_SLICES = 16_384
 SHORTEST_SLICE = 1 / 8
 SAMPLES_PER_SLICE = 64
 SAMPLE_SEED = 17
+# The search for a slice passes its result through a generator every few levels. That starts a new
+# generated method, small enough for the JIT. It also stops the optimizer from tracing the slice
+# number back through all levels, which would multiply the expression's size at each.
+LEVELS_PER_GENERATOR = 4
 
 
 @dataclass(frozen=True)
@@ -120,10 +124,11 @@ class Slices:
             reached = f"{value} <= {column}"
             for column, value in reversed(leading):
                 reached = f"{value} < {column} OR ({value} = {column} AND ({reached}))"
-            found = found.withColumn(name, F.expr(f"2 * {name} + if({reached}, 1, 0)"))
-        # The optimizer traces join keys and filters back through projections, which would multiply
-        # the expression's size at every level. It stops at a generator.
-        return found.withColumn(name, F.expr(f"explode(array({name}))"))
+            narrowed = f"2 * {name} + if({reached}, 1, 0)"
+            if level % LEVELS_PER_GENERATOR == 0:
+                narrowed = f"explode(array({narrowed}))"
+            found = found.withColumn(name, F.expr(narrowed))
+        return found
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Deal each group's slices out to the tasks in turn, starting from a hash of its keys."""

@@ -83,7 +83,9 @@ def spearman_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spearman_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transformed features that linear pruning kept, but that rise and fall with another."""
-    verdicts = _rank_verdicts(Extract(spark, data_dir))
+    extract = Extract(spark, data_dir)
+    threshold = DEFAULTS.spearman_threshold
+    verdicts = pruning.by_spearman(extract.features, extract.selection.kept, threshold)
     return reports.verdict_table(spark, verdicts, "max_abs_rho").drop("feature_position")
 
 
@@ -104,8 +106,10 @@ def distance_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def distance_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that still depend strongly on another after linear and rank pruning."""
     extract = Extract(spark, data_dir)
-    kept, threshold = pruning.survivors(_rank_verdicts(extract)), DEFAULTS.distance_threshold
-    verdicts = pruning.by_measure(extract.features, kept, pruning.DISTANCE, threshold)
+    table, candidates = extract.features, extract.selection.kept
+    by_rank = pruning.by_screening(table, candidates, pruning.SPEARMAN, DEFAULTS.spearman_threshold)
+    kept, threshold = pruning.survivors(by_rank), DEFAULTS.distance_threshold
+    verdicts = pruning.by_screening(table, kept, pruning.DISTANCE, threshold, exact_strongest=True)
     report = reports.verdict_table(spark, verdicts, "max_distance_correlation")
     return report.drop("feature_position")
 
@@ -136,8 +140,3 @@ def _unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _linear_verdicts(table: DataFrame) -> list[pruning.Verdict]:
     return pruning.by_pearson(table, FEATURES, DEFAULTS.correlation_threshold)
-
-
-def _rank_verdicts(extract: Extract) -> list[pruning.Verdict]:
-    kept, threshold = extract.selection.kept, DEFAULTS.spearman_threshold
-    return pruning.by_measure(extract.features, kept, pruning.SPEARMAN, threshold)

@@ -108,7 +108,8 @@ def _bounded_measure(joint: np.ndarray, x_sums: np.ndarray, y_sums: np.ndarray)
     """
     rows, columns = np.flatnonzero(joint.any(axis=1)), np.flatnonzero(joint.any(axis=0))
     if min(len(rows), len(columns)) < 2:
-        return [0.0, 0.0, 1.0]
+        # A feature's extremes lie many bins apart unless it is constant.
+        return [0.0, 0.0, 0.0]
     joint = joint[np.ix_(rows, columns)]
     of_x, x_turn = _unit_distances(joint.sum(axis=1), *x_sums[:, rows])
     of_y, y_turn = _unit_distances(joint.sum(axis=0), *y_sums[:, columns])

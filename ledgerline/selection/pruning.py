@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from ledgerline.selection.binned_distance import approximate_distance_correlation
 from ledgerline.selection.distance import distance_correlation
@@ -56,22 +57,38 @@ def by_pearson(table: DataFrame, features: Sequence[str], threshold: float) -> l
     return compare_with_earlier(features, strengths, threshold)
 
 
-def by_measure(
+def by_spearman(table: DataFrame, features: Sequence[str], threshold: float) -> list[Verdict]:
+    """Verdicts by rank correlation, with the features in order of name."""
+    strengths = collect_strengths(spearman(table, pairs_by_name(features)), "rho")
+    return compare_with_earlier(sorted(features), strengths, threshold)
+
+
+def by_screening(
     table: DataFrame,
     features: Sequence[str],
     measure: Measure,
     threshold: float,
-    screen: bool = False,
+    exact_strongest: bool = False,
 ) -> list[Verdict]:
-    """Verdicts by rank or distance correlation, with the features in order of name.
+    """Verdicts by a costly measure, with the features in order of name.
 
-    With ``screen``, only the pairs whose bounds straddle the threshold are measured exactly. The
-    same features are dropped, but ``strongest`` may then be an estimate.
+    All pairs are estimated, and only those whose bounds straddle the threshold are measured. That
+    drops the same features as measuring all would, but leaves ``strongest`` an estimate. With
+    ``exact_strongest``, every pair that may be a feature's strongest is measured too.
     """
-    pairs = pairs_by_name(features)
-    strengths = _settled_by_bounds(table, pairs, measure, threshold) if screen else {}
-    open_pairs = [pair for pair in pairs if pair not in strengths]
-    log.info("Measuring %s for %d of %d pairs", measure.column, len(open_pairs), len(pairs))
+    estimates = measure.estimate(table, pairs_by_name(features)).dropna().collect()
+    strengths = {(row.feature_1, row.feature_2): row[measure.column] for row in estimates}
+    surely_reached = defaultdict(float)
+    for row in estimates:
+        surely_reached[row.feature_2] = max(surely_reached[row.feature_2], row.at_least)
+
+    def is_open(row: Row) -> bool:
+        low, high = row.at_least - BOUND_MARGIN, row.at_most + BOUND_MARGIN
+        may_be_strongest = high >= surely_reached[row.feature_2]
+        return low <= threshold <= high or (exact_strongest and may_be_strongest)
+
+    open_pairs = [(row.feature_1, row.feature_2) for row in estimates if is_open(row)]
+    log.info("Measuring %s for %d of %d pairs", measure.column, len(open_pairs), len(estimates))
     if open_pairs:
         strengths |= collect_strengths(measure.exact(table, open_pairs), measure.column)
     return compare_with_earlier(sorted(features), strengths, threshold)
@@ -106,15 +123,3 @@ def exceeds(strength: float | None, threshold: float) -> bool:
 def collect_strengths(measured: DataFrame, column: str) -> Strengths:
     """One number per pair of features. Their count does not grow with the customers."""
     return {(one, other): value for one, other, value in measured.select(*PAIR, column).collect()}
-
-
-def _settled_by_bounds(
-    table: DataFrame, pairs: Sequence[Pair], measure: Measure, threshold: float
-) -> Strengths:
-    """The estimates of the pairs that are undefined, or surely above or below the threshold."""
-    return {
-        (row.feature_1, row.feature_2): row[measure.column]
-        for row in measure.estimate(table, pairs).collect()
-        if row[measure.column] is None
-        or not row.at_least - BOUND_MARGIN <= threshold <= row.at_most + BOUND_MARGIN
-    }

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import named, quoted
 from ledgerline.parameters import DEFAULTS, Parameters
-from ledgerline.selection.pruning import DISTANCE, SPEARMAN, Verdict, by_measure, by_pearson
+from ledgerline.selection.pruning import DISTANCE, SPEARMAN, Verdict, by_pearson, by_screening
 from ledgerline.selection.skew import Transform, choose_transforms
 from ledgerline.sources.schemas import ID
 
@@ -62,8 +62,7 @@ def select_monotonic(
     transformed = selection.apply(table)
     verdicts = by_pearson(transformed, selection.kept, parameters.second_correlation_threshold)
     selection = selection.without(verdicts, "pearson_second")
-    threshold = parameters.spearman_threshold
-    verdicts = by_measure(transformed, selection.kept, SPEARMAN, threshold, screen=True)
+    verdicts = by_screening(transformed, selection.kept, SPEARMAN, parameters.spearman_threshold)
     return selection.without(verdicts, "spearman")
 
 
@@ -72,6 +71,6 @@ def select_thoroughly(
 ) -> Selection:
     """``select_monotonic``, then prune by distance correlation, which sees any dependence."""
     selection = select_monotonic(table, features, parameters)
-    threshold = parameters.distance_threshold
-    verdicts = by_measure(selection.apply(table), selection.kept, DISTANCE, threshold, screen=True)
+    transformed = selection.apply(table)
+    verdicts = by_screening(transformed, selection.kept, DISTANCE, parameters.distance_threshold)
     return selection.without(verdicts, "distance")

@@ -118,11 +118,22 @@ def test_screening_measures_a_close_call_exactly(spark, caplog, measure, exact):
     table, names = on_spark(spark, features), list(features)
     caplog.set_level(logging.INFO, "ledgerline")
     for nudge, kept in [(-1e-8, names[:2]), (1e-8, names)]:
-        verdicts = pruning.by_measure(table, names, measure, strength + nudge, screen=True)
+        verdicts = pruning.by_screening(table, names, measure, strength + nudge)
         assert pruning.survivors(verdicts) == kept
     assert "for 1 of 3 pairs" in caplog.text
 
 
+def test_screening_can_give_each_features_strongest_tie_exactly(spark):
+    names, measure = list(SMALL), definitions.distance_correlation
+    table = on_spark(spark, SMALL)
+    verdicts = pruning.by_screening(table, names, pruning.DISTANCE, 0.85, exact_strongest=True)
+    strongest = [
+        max((measure(SMALL[other], SMALL[name]) for other in names[:position]), default=None)
+        for position, name in enumerate(names)
+    ]
+    assert [verdict.strongest for verdict in verdicts] == pytest.approx(strongest, abs=1e-7)
+
+
 def test_a_dropped_feature_still_makes_a_later_one_redundant():
     strengths = {("a", "b"): -0.9, ("b", "c"): 0.81, ("a", "c"): 0.1, ("a", "d"): 0.8}
     verdicts = pruning.compare_with_earlier(list("abcde"), strengths | {("a", "e"): None}, 0.8)

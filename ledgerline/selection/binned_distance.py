@@ -7,21 +7,28 @@ bins, so every estimate comes with a proven lower and upper bound.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerline.functions.expressions import constant_array
 from ledgerline.selection.arrays import dense_matrix, ship_with_tasks, unpack
 from ledgerline.selection.pairs import PAIR, PAIR_DDL, Pair, PairedSeries
 from ledgerline.settings import task_slots
 
 ship_with_tasks(__name__)
 
-# Bins are even on an asinh scale: narrow around the mean, and ever wider in the tails. They are
-# this wide on it, or wider if a feature would otherwise need more numbers than a byte has.
-BIN_STEP = 0.08
+# A series' mean, its scale, and the edges of its bins on the asinh of the scaled values.
+Layout = tuple[float, float, np.ndarray]
+
+# Even steps there are narrow around the mean and ever wider in the tails. Quantiles add edges
+# wherever customers crowd together. Bin numbers fit into a byte.
+BIN_STEP = 0.1
+QUANTILE_BINS = 32
+GRID = 1024
 BINS = 256
 MISSING = BINS - 1
 # A task counts its bin numbers whenever it holds this many.
@@ -36,13 +43,12 @@ ESTIMATE_DDL = ", ".join([PAIR_DDL, "customers bigint", *(f"{name} double" for n
 def approximate_distance_correlation(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """Per pair: ``customers``, the estimate, and the bounds ``at_least`` and ``at_most``."""
     paired = PairedSeries.of(table, pairs)
-    shapes = paired.statistics("array(avg(value), var_pop(value), min(value), max(value))", 4)
-    slots = paired.slots
+    layouts, slots = _choose_bins(paired), paired.slots
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, sums = [], 0.0
         for batch in batches if slots else ():
-            batch_numbers, batch_sums = _assign_bins(dense_matrix(batch), shapes)
+            batch_numbers, batch_sums = _assign_bins(dense_matrix(batch), layouts)
             numbers, sums = [*numbers, batch_numbers], sums + batch_sums
             if sum(part.size for part in numbers) > BUFFERED_CELLS:
                 yield from _histograms(np.hstack(numbers), sums, slots)
@@ -59,18 +65,38 @@ def approximate_distance_correlation(table: DataFrame, pairs: Sequence[Pair]) ->
     )
 
 
-def _assign_bins(matrix: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _choose_bins(paired: PairedSeries) -> list[Layout]:
+    """Lay out each series' bins in two scans. They do not depend on the table's partitions."""
+    shapes = paired.statistics("array(avg(value), var_pop(value), min(value), max(value))", 4)
+    means = shapes[:, 0].tolist()
+    # The measure works at the scale of the mean absolute deviation. This is somewhat less.
+    scales = [
+        variance / max(high - mean, mean - low) if variance else 1.0
+        for mean, variance, low, high in shapes.tolist()
+    ]
+    mean_of, scale_of = (f"get({constant_array(v, 'double')}, series)" for v in (means, scales))
+    # On a grid there are only so many positions, which bounds the state of the percentiles.
+    position = f"(rint(asinh((value - {mean_of}) / {scale_of}) * {GRID}) - 0.5D) / {GRID}"
+    shares = constant_array([step / QUANTILE_BINS for step in range(1, QUANTILE_BINS)], "double")
+    quantiles = paired.statistics(f"percentile({position}, {shares})", QUANTILE_BINS - 1)
+
+    layouts = []
+    for mean, scale, extremes, crowded in zip(means, scales, shapes[:, 2:], quantiles):
+        start, end = np.arcsinh((extremes - mean) / scale)
+        steps = min(math.ceil((end - start) / BIN_STEP), MISSING - QUANTILE_BINS)
+        even = np.linspace(start, end, steps + 1)[1:-1]
+        layouts.append((mean, scale, np.union1d(even, crowded)))
+    return layouts
+
+
+def _assign_bins(matrix: np.ndarray, layouts: list[Layout]) -> tuple[np.ndarray, np.ndarray]:
     """Bin numbers per series, and per bin the sums of the scaled values and of their squares."""
     numbers = np.full(matrix.T.shape, MISSING, dtype=np.uint8)
-    sums = np.zeros((len(shapes), 2, BINS))
-    for series, (column, (mean, variance, low, high)) in enumerate(zip(matrix.T, shapes)):
-        # The measure works at the scale of the mean absolute deviation. This is somewhat less.
-        scale = variance / max(high - mean, mean - low) if variance else 1.0
-        start, end = np.arcsinh((np.array([low, high]) - mean) / scale)
-        step = max(BIN_STEP, (end - start) / (MISSING - 1))
+    sums = np.zeros((len(layouts), 2, BINS))
+    for series, (column, (mean, scale, edges)) in enumerate(zip(matrix.T, layouts)):
         present = ~np.isnan(column)
         scaled = (column[present] - mean) / scale
-        numbers[series, present] = found = ((np.arcsinh(scaled) - start) / step).astype(int)
+        numbers[series, present] = found = edges.searchsorted(np.arcsinh(scaled))
         sums[series] = [np.bincount(found, term, BINS) for term in (scaled, scaled**2)]
     return numbers, sums
 

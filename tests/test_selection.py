@@ -93,6 +93,21 @@ def test_estimated_distance_correlations_lie_within_their_bounds(spark):
         assert row.at_least - 1e-6 <= exact <= row.at_most + 1e-6
 
 
+def test_estimated_distance_correlations_see_into_tight_clusters(spark):
+    signal = np.random.default_rng(6).permutation(1500) / 1500
+    features = pd.DataFrame(
+        {
+            "beside_outlier": np.where(signal == 0.5, 15_000, signal),
+            "signal": signal,
+            "two_clusters": signal + 20 * (np.arange(1500) % 2),
+        }
+    ).rename_axis(ID)
+    pairs = all_pairs(list(features))
+    estimates = approximate_distance_correlation(on_spark(spark, features), pairs)
+    found = pruning.collect_strengths(estimates, "distance_correlation")
+    assert found == by_definition(features, definitions.distance_correlation, 0.01)
+
+
 def test_estimated_distance_correlations_do_not_depend_on_the_partitions(spark):
     table = on_spark(spark, odd_features(20_000))
     few, many = (

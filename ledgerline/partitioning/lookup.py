@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.expressions import double, named, quoted
 from ledgerline.settings import MAX_GROUP_ROWS, MAX_LOOKUP_BYTES, task_slots
@@ -54,11 +55,9 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of numbers, dates and strings against the limit for lookups."""
-    fixed = str(BYTES_PER_FIELD * (1 + len(table.columns)))
-    strings = [name for name, data_type in table.dtypes if data_type == "string"]
-    row_bytes = " + ".join([fixed, *(f"coalesce(octet_length({quoted(s)}), 0)" for s in strings)])
-    size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    """Measure a table against the limit for lookups."""
+    fields = [_bytes(quoted(field.name), field.dataType) for field in table.schema]
+    size = table.selectExpr(f"coalesce(sum({BYTES_PER_FIELD} + {' + '.join(fields)}), 0)").first()[0]
     return size <= MAX_LOOKUP_BYTES.get(table.sparkSession)
 
 
@@ -74,23 +73,44 @@ def frequent_keys(keys: DataFrame) -> DataFrame:
     )
 
 
+def salts_per_key(keys: DataFrame) -> DataFrame:
+    """The most frequent keys, few enough to broadcast, with the number of ``salts`` each needs."""
+    spark = keys.sparkSession
+    most = SALTS_PER_TASK * task_slots(spark)
+    count = f"int(least(ceil(key_rows / {MAX_GROUP_ROWS.get(spark)}), {most}))"
+    most_frequent = frequent_keys(keys).orderBy(F.desc("key_rows")).limit(MAX_SALTED_KEYS)
+    return materialize(most_frequent.selectExpr(*keys.columns, f"{count} AS salts"))
+
+
+def _bytes(value: str, data_type: T.DataType) -> str:
+    """SQL for the room that a value takes in a row."""
+    if isinstance(data_type, T.StringType | T.BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(data_type, T.ArrayType):
+        element = _bytes("element", data_type.elementType)
+        content = f"aggregate({value}, 0L, (total, element) -> total + {element})"
+    elif isinstance(data_type, T.StructType):
+        content = " + ".join(_bytes(f"{value}.{quoted(f.name)}", f.dataType) for f in data_type)
+    else:
+        return f"{BYTES_PER_FIELD}L"
+    return f"{BYTES_PER_FIELD}L + coalesce({content}, 0)"
+
+
 def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spread a frequent key's rows by a hash of their values, and repeat its lookup rows to match.
 
     Equal rows get the same salt, so masses of copies should be dropped beforehand.
     """
-    spark, types = rows.sparkSession, dict(rows.dtypes)
+    types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
-    most = SALTS_PER_TASK * task_slots(spark)
-    count = f"int(least(ceil(key_rows / {MAX_GROUP_ROWS.get(spark)}), {most}))"
-    frequent = frequent_keys(rows.selectExpr(f"{key_hash} AS key_hash"))
-    most_frequent = frequent.orderBy(F.desc("key_rows")).limit(MAX_SALTED_KEYS)
-    salts = materialize(most_frequent.selectExpr("key_hash", f"{count} AS salts"))
+    salts = salts_per_key(rows.selectExpr(f"{key_hash} AS key_hash"))
 
     def with_salt(table: DataFrame, salt: str) -> DataFrame:
         counted = table.join(F.broadcast(salts), F.expr(f"{key_hash} = key_hash"), "left")
         return counted.selectExpr(*table.columns, f"{salt} AS salt")
 
-    spread = with_salt(rows, f"pmod(hash({', '.join(rows.columns)}), coalesce(salts, 1))")
+    # Spark does not hash maps, but it does hash their text.
+    values = [f"string({name})" if "map<" in types[name] else name for name in rows.columns]
+    spread = with_salt(rows, f"pmod(hash({', '.join(values)}), coalesce(salts, 1))")
     repeated = with_salt(lookup, "explode(sequence(0, coalesce(salts, 1) - 1))")
     return spread.join(repeated, [*keys, "salt"], how).drop("salt")

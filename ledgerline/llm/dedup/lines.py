@@ -1,0 +1,224 @@
+"""Removing lines that nearly repeat an earlier line, by an exact set-similarity join in SQL.
+
+With the tokens of every line ordered from rare to common, two similar lines must share a token
+among their first few. Only those prefix tokens are shuffled, without any text. Filters on length,
+on position and on a bitmap of the tokens leave the suspects, the lines that may have a match. Only
+their tokens are then fetched, to verify the Jaccard similarity.
+
+A line needs just one earlier match to go, so both joins are semi-joins. A line in a million
+variants thus never turns into a million squared pairs.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerline.functions.expressions import let
+from ledgerline.llm.dedup.partners import with_partner
+from ledgerline.llm.support.documents import one_row_per_id, wrapped
+from ledgerline.llm.support.tables import Workspace, stored
+from ledgerline.partitioning.lookup import join_lookup
+
+LINE = ["doc_id", "line_no"]
+EARLIER = "(b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no)"
+TOKENS = r"array_remove(split(line, '[ \\t\\x0B\\f\\r]'), '')"
+# A token's code is its rarity class in the high bits, followed by this many bits of its hash.
+HASH_BITS = 56
+# The 64-bit words of each bitmap, and the least number of tokens for which it is worth having.
+BITMAPS = {1: 0, 4: 80, 16: 320}
+
+
+@dataclass(frozen=True)
+class LineMatch:
+    """When two lines match: their sets of tokens have a Jaccard similarity of ``threshold``.
+
+    Tokens are separated by ASCII white space and compared as they are. A line with fewer than
+    ``min_tokens`` different ones matches nothing. Rarity is counted over all documents in
+    ``2**rarity_bits`` hash cells; more cells mean fewer suspects, and never another result.
+    """
+
+    threshold: float = 0.8
+    min_tokens: int = 1
+    rarity_bits: int = 20
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1 or self.min_tokens < 1:
+            raise ValueError("The threshold must lie in (0, 1], and a line needs a token to match")
+
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction, so that a similarity right at it is not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
+
+def remove_repeated_lines(
+    docs: DataFrame, match: LineMatch = LineMatch(), keep_emptied: bool = False
+) -> DataFrame:
+    """The same columns, with ``text`` cleared of the lines that ``repeated_lines`` finds.
+
+    A document that this leaves without any token goes, unless ``keep_emptied``.
+    """
+    cleared = _cleared(docs, match)
+    if not keep_emptied:
+        cleared = cleared.where(r"removed IS NULL OR remainder RLIKE '\\S'")
+    rows = cleared.select(F.col("row").withField("text", F.col("remainder")).alias("row"))
+    return rows.select("row.*")
+
+
+def line_removal_report(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
+    """Per row: ``doc_id``, the cleared ``text``, ``n_lines`` before, and the ``removed_lines``."""
+    return _cleared(docs, match).selectExpr(
+        "doc_id",
+        "remainder AS text",
+        r"coalesce(bigint(octet_length(row.text) - octet_length(replace(row.text, '\n')) + 1), 0) "
+        "AS n_lines",
+        "coalesce(removed, array()) AS removed_lines",
+    )
+
+
+def repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
+    """``doc_id`` and ``removed``: the numbers, from 0, of its lines that match an earlier line.
+
+    Lines end at a line feed, and are ordered by id and then by number. The earlier line may be in
+    the same document, and may be removed itself. Blank lines, null texts and rows without an id
+    match nothing. Rows that share an id are one document, judged by the greatest of their texts.
+    """
+    texts = one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna())
+    with Workspace(docs.sparkSession) as work:
+        rarity = work.store(_rarity_table(_lines(texts), match))
+        sketches = work.store(_sketches(_lines(texts), rarity, match))
+        copies, originals = _set_copies_aside(sketches, work)
+        suspects = work.store(_suspects(originals, match))
+        verified = _verified(texts, _circles(suspects, work), match, work)
+        return stored(
+            copies.unionByName(verified)
+            .groupBy("doc_id")
+            .agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+        )
+
+
+def _cleared(docs: DataFrame, match: LineMatch) -> DataFrame:
+    kept = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
+    rebuilt = let("lines", r"split(row.text, '\n')", rf"array_join({kept}, '\n')")
+    remainder = f"explode(array(if(removed IS NULL, row.text, {rebuilt}))) AS remainder"
+    marked = join_lookup(wrapped(docs), repeated_lines(docs, match), ["doc_id"], "left")
+    return marked.selectExpr("*", remainder)
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (line_no, line)")
+
+
+def _rarity_table(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """One row, whose ``rarity`` has a number per hash cell that grows with its tokens' count."""
+    cells = 1 << match.rarity_bits
+    counted = (
+        lines.selectExpr(f"explode({TOKENS}) AS token")
+        .selectExpr(f"xxhash64(token) & {cells - 1} AS cell")
+        .unionByName(lines.sparkSession.range(cells).toDF("cell"))
+        .groupBy("cell")
+        .agg(F.expr("cell << 8 | bigint(2 * log2(count(*))) AS entry"))
+    )
+    classes = "transform(sort_array(collect_list(entry)), entry -> tinyint(entry & 127))"
+    return counted.selectExpr(f"{classes} AS rarity")
+
+
+def _sketches(lines: DataFrame, rarity: DataFrame, match: LineMatch) -> DataFrame:
+    """Per line: a digest, its number of tokens, its prefix and its bitmaps.
+
+    Exploding an array of one keeps Spark from computing the codes anew for each use.
+    """
+    p, q = match.ratio
+    rank = f"shiftleft(bigint(rarity[int(xxhash64(t) & {(1 << match.rarity_bits) - 1})]), {HASH_BITS})"
+    code = f"{rank} | shiftrightunsigned(xxhash64(t), {64 - HASH_BITS})"
+    codes = f"sort_array(array_distinct(transform({TOKENS}, t -> {code})))"
+    return (
+        lines.withColumn("rarity", rarity.scalar())
+        .selectExpr(*LINE, "line", f"explode(array({codes})) AS codes")
+        .where(f"size(codes) >= {match.min_tokens}")
+        .selectExpr(
+            *LINE,
+            "unhex(left(sha2(line, 256), 32)) AS digest",
+            "size(codes) AS size",
+            f"transform(slice(codes, 1, int(size(codes) * {q - p}L div {q}) + 1), c -> hash(c)) AS prefix",
+            *(f"{_bitmap(words, least)} AS bitmap_{words}" for words, least in BITMAPS.items()),
+        )
+    )
+
+
+def _bitmap(words: int, least_tokens: int) -> str:
+    """SQL for words in which every token flips one bit. Bits then differ only where tokens do."""
+    flip = "shiftleft(1L, int(c & 63))"
+    if words == 1:
+        return f"aggregate(codes, 0L, (bits, c) -> bits ^ {flip})"
+    parts = [
+        f"aggregate(codes, 0L, (bits, c) -> if(c & {(words - 1) << 6}L = {word << 6}L, bits ^ {flip}, bits))"
+        for word in range(words)
+    ]
+    return f"if(size(codes) >= {least_tokens}, array({', '.join(parts)}), NULL)"
+
+
+def _differing_bits(words: int) -> str:
+    if words == 1:
+        return "bit_count(a.bitmap_1 ^ b.bitmap_1)"
+    parts = [f"bit_count(a.bitmap_{words}[{w}] ^ b.bitmap_{words}[{w}])" for w in range(words)]
+    return f"coalesce({' + '.join(parts)}, 0)"
+
+
+def _set_copies_aside(sketches: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The lines that repeat an earlier one letter for letter, and the sketches of the others."""
+    firsts = (
+        sketches.groupBy("digest")
+        .agg(F.min(F.struct(*LINE)).alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .drop("copies")
+    )
+    marked = join_lookup(sketches, work.store(firsts), ["digest"], "left")
+    is_copy = F.coalesce(F.struct(*LINE) > F.col("first"), F.lit(False))
+    return marked.where(is_copy).select(*LINE), marked.where(~is_copy)
+
+
+def _suspects(sketches: DataFrame, match: LineMatch) -> DataFrame:
+    """The prefix tokens at which a line meets another that no filter rules out."""
+    p, q = match.ratio
+    bitmaps = [f"bitmap_{words}" for words in BITMAPS]
+    postings = sketches.selectExpr(*LINE, "size", *bitmaps, "posexplode(prefix) AS (place, token)")
+    both = "(a.size + b.size)"
+    filters = [
+        f"{p}L * greatest(a.size, b.size) <= {q}L * least(a.size, b.size)",
+        f"{p}L * {both} <= {p + q}L * least(a.size - a.place, b.size - b.place)",
+        *(f"{p + q}L * {_differing_bits(words)} <= {q - p}L * {both}" for words in BITMAPS),
+        "(a.doc_id != b.doc_id OR a.line_no != b.line_no)",
+    ]
+    return with_partner(postings, "token", LINE, " AND ".join(filters)).select("token", *LINE)
+
+
+def _circles(suspects: DataFrame, work: Workspace) -> DataFrame:
+    """Per document, its suspect lines with the circles in which they are to be compared.
+
+    A token's circle is named after its earliest suspect. Lines that meet at a token so share a
+    circle, while lines that meet at many tokens are mostly compared only once.
+    """
+    circles = suspects.groupBy("token").agg(F.xxhash64(F.min(F.struct(*LINE))).alias("circle"))
+    return work.store(
+        join_lookup(suspects, work.store(circles), ["token"], "inner")
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("line_no", "circle")).alias("wanted"))
+    )
+
+
+def _verified(texts: DataFrame, circles: DataFrame, match: LineMatch, work: Workspace) -> DataFrame:
+    """The suspects whose tokens do match those of an earlier line."""
+    p, q = match.ratio
+    tokens = let("line", "lines[w.line_no]", f"array_distinct({TOKENS})")
+    fetched = f"transform(wanted, w -> struct(w.line_no, w.circle, {tokens} AS tokens))"
+    members = join_lookup(texts, circles, ["doc_id"], "inner").selectExpr(
+        "doc_id", f"""inline({let("lines", "split(text, chr(10))", fetched)})"""
+    )
+    shared = "size(array_intersect(a.tokens, b.tokens))"
+    similar = f"{p + q}L * {shared} >= {p}L * (size(a.tokens) + size(b.tokens))"
+    return with_partner(work.store(members), "circle", LINE, f"{EARLIER} AND {similar}").select(*LINE)

@@ -1,0 +1,36 @@
+"""A self semi-join that stays parallel when one key has a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerline.partitioning.lookup import salts_per_key
+
+
+def with_partner(rows: DataFrame, key: str, identity: Sequence[str], condition: str) -> DataFrame:
+    """The rows ``a`` for which some row ``b`` with the same key meets the SQL ``condition``.
+
+    The search for a row ends at its first partner, and no pair is ever emitted. A frequent key is
+    cut into parts by a hash of ``identity``. Rows look in their own part first, and only those
+    without a partner there visit the others, from which they may come back more than once. The
+    rows are read several times, so they should be stored.
+    """
+
+    def search(seekers: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        on = " AND ".join([*(f"a.{name} = b.{name}" for name in keys), f"({condition})"])
+        return seekers.alias("a").join(others.alias("b").hint("merge"), F.expr(on), how)
+
+    salts = salts_per_key(rows.select(key))
+    if salts.isEmpty():
+        return search(rows, rows, [key], "left_semi")
+    salt = F.expr(f"pmod(hash({', '.join(identity)}), coalesce(salts, 1))")
+    salted = rows.join(F.broadcast(salts), key, "left").withColumn("salt", salt)
+    frequent, keys = salted.where("salts > 1"), [key, "salt"]
+    visitors = search(frequent, frequent, keys, "left_anti").withColumn(
+        "salt", F.expr("explode(array_remove(sequence(0, salts - 1), salt))")
+    )
+    at_home = search(salted, salted, keys, "left_semi")
+    return at_home.unionByName(search(visitors, frequent, keys, "left_semi")).select(*rows.columns)

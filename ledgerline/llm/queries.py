@@ -7,17 +7,31 @@ be compared; the operators return the values themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import text
 from ledgerline.llm.dedup.hash_index import exact_duplicates
+from ledgerline.llm.dedup.lines import line_removal_report
+from ledgerline.llm.dedup.minhash import Resemblance
+from ledgerline.llm.dedup.near import near_duplicates
+from ledgerline.llm.filters.quality import fit_quality, grade_documents
 from ledgerline.llm.filters.secrets import PATTERNS, find_secrets
+from ledgerline.llm.filters.toxicity import fit_toxicity, score_toxicity
+from ledgerline.llm.scoring.attention import Shape
+from ledgerline.llm.scoring.language_model import fit_language_model, score_texts, subword_texts
+from ledgerline.llm.scoring.unigrams import count_words, unigram_scores
+from ledgerline.llm.search.neighbours import nearest_neighbours
+from ledgerline.llm.support.documents import id_and_text, one_row_per_id
+from ledgerline.llm.support.tables import stored
 from ledgerline.llm.tokens.byte_pairs import BytePairs
 from ledgerline.llm.tokens.files import vocabulary_file
 from ledgerline.llm.tokens.packing import pack_documents
 from ledgerline.llm.tokens.sentence_pieces import PieceModel, decoded, encode_documents
 
+# The labels as ordered grades: junk, readable but toxic, readable and harmless.
+JUNK, READABLE, CLEAN = 0, 1, 2
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
@@ -29,6 +43,17 @@ def standard_tokenizer() -> BytePairs:
     return BytePairs.load(vocabulary_file("byte_bpe_50k.json"))
 
 
+def graded_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``grade``. That is null where the quality is; unknown toxicity is harmless."""
+    grade = f"CASE WHEN quality = 0 THEN {JUNK} WHEN quality = 1 THEN if(toxic = 1, {READABLE}, {CLEAN}) END"
+    return labels.selectExpr("doc_id", f"{grade} AS grade")
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of ``doc_id``, written in decimal, leaves the remainder ``fold``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 1024 tokens."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), standard_tokenizer())
@@ -55,11 +80,64 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that never saw the labels of the held-out quarter."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scores = score_toxicity(docs, model, threshold=0.3)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the group that 85 % similarity of three-word shingles connects it to."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates(docs, Resemblance(shingle_words=3, threshold=0.85))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by attention, with a tenth held out."""
+    docs = one_row_per_id(id_and_text(read_table(spark, data_dir, "documents")).dropna())
+    tokenizer, held_out = standard_tokenizer(), in_fold(0, 10)
+    counts = count_words(docs.where(~held_out))
+    baseline = unigram_scores(docs, counts).withColumnRenamed("score", "base_score")
+    texts = stored(subword_texts(docs, tokenizer))
+    model = fit_language_model(texts.where(~held_out), Shape(tokenizer.size + 1))
+    return baseline.join(score_texts(texts, model), "doc_id").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(counts.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade, its probability of being readable, and whether it stays."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality(docs, graded_labels(read_table(spark, data_dir, "labels")))
+    return grade_documents(docs, model, READABLE)
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many have the very same text, and which of them stays."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the lines that share 80 % of their tokens with an earlier line."""
+    report = line_removal_report(read_table(spark, data_dir, "documents"))
+    return report.withColumn("n_removed", F.size("removed_lines").cast("bigint"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others of largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of SentencePiece ids, and digests of them and of their decoding."""
     model = PieceModel(vocabulary_file("piece_bpe_32k.model"))

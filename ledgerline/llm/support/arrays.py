@@ -79,8 +79,8 @@ class Ragged:
         taken = table.take(self.values)
         return Ragged(taken.values, taken.offsets[self.offsets])
 
-    def ending_in(self, value: int) -> Ragged:
-        """Every row with ``value`` appended."""
+    def ending_in(self, value: float | np.ndarray) -> Ragged:
+        """Every row with ``value`` appended, or with its own if there is one per row."""
         values = np.insert(self.values, self.offsets[1:], value)
         return Ragged(values, self.offsets + np.arange(len(self.offsets)))
 
@@ -130,10 +130,13 @@ def small_columns(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[part] for part in slice_bounds(pc.binary_length(texts).to_numpy()))
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about ``SLICE_BYTES`` of the column ``by``."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES, by: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``limit`` bytes of the column ``by``."""
     for batch in batches:
-        yield from (batch[part] for part in slice_bounds(pc.binary_length(batch[by]).to_numpy()))
+        sizes = pc.binary_length(batch[by]).to_numpy()
+        yield from (batch[part] for part in slice_bounds(sizes, limit))
 
 
 def whole_groups(

@@ -1,0 +1,57 @@
+"""Adding up one long vector per task, without sending them all to one place."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from ledgerline.llm.support.arrays import Ragged, whole_groups
+
+BLOCK = 2048
+# The tasks whose blocks meet in the first of two steps. Two steps so serve a million tasks.
+FAN_IN = 1024
+BLOCKS = "team bigint, block bigint, numbers binary"
+
+
+def sum_over_tasks(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+) -> np.ndarray:
+    """The sum of the vectors of ``size`` numbers that ``compute`` makes of each partition with rows."""
+    blocks = -(-size // BLOCK)
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            matrix = np.zeros((blocks, BLOCK))
+            matrix.ravel()[:size] = compute(chain([first], batches))
+            team = np.full(blocks, TaskContext.get().partitionId() // FAN_IN)
+            yield _batch(team, np.arange(blocks), matrix)
+
+    partial = _add_up(rows.mapInArrow(emit, BLOCKS), ["team", "block"])
+    totals = _add_up(partial, ["block"]).toArrow()
+    matrix = np.zeros((blocks, BLOCK))
+    matrix[totals["block"].to_numpy()] = _matrix(totals["numbers"].combine_chunks())
+    return matrix.ravel()[:size]
+
+
+def _add_up(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, groups in whole_groups(batches, keys):
+            matrix, starts = _matrix(batch["numbers"]), [group.start for group in groups]
+            sums = np.stack([matrix[group].sum(axis=0) for group in groups])
+            yield _batch(batch["team"].take(starts), batch["block"].take(starts), sums)
+
+    return blocks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(add, BLOCKS)
+
+
+def _batch(team: np.ndarray | pa.Array, block: np.ndarray | pa.Array, matrix: np.ndarray) -> pa.RecordBatch:
+    numbers = Ragged.from_lengths(matrix.ravel(), [BLOCK] * len(matrix)).to_bytes()
+    return pa.record_batch({"team": team, "block": block, "numbers": numbers})
+
+
+def _matrix(numbers: pa.Array) -> np.ndarray:
+    return Ragged.from_bytes(numbers, "f8").values.reshape(-1, BLOCK)

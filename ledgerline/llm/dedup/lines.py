@@ -25,9 +25,12 @@ from ledgerline.partitioning.lookup import join_lookup
 
 LINE = ["doc_id", "line_no"]
 EARLIER = "(b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no)"
-TOKENS = r"array_remove(split(line, '[ \\t\\x0B\\f\\r]'), '')"
+# Splitting at one character is three times as fast as at a class, and nearly always enough.
+HAS_OTHER_BLANKS = " OR ".join(f"contains(line, chr({code}))" for code in (9, 11, 12, 13))
+TOKENS = rf"array_remove(split(line, if({HAS_OTHER_BLANKS}, '\\s', ' ')), '')"
 # A token's code is its rarity class in the high bits, followed by this many bits of its hash.
 HASH_BITS = 56
+TOKEN_HASH = f"shiftrightunsigned(xxhash64(token), {64 - HASH_BITS})"
 # The 64-bit words of each bitmap, and the least number of tokens for which it is worth having.
 BITMAPS = {1: 0, 4: 80, 16: 320}
 
@@ -49,6 +52,11 @@ class LineMatch:
         if not 0 < self.threshold <= 1 or self.min_tokens < 1:
             raise ValueError("The threshold must lie in (0, 1], and a line needs a token to match")
 
+    @property
+    def cells(self) -> int:
+        """The size of the rarity table, which every task holds."""
+        return 1 << self.rarity_bits
+
     @property
     def ratio(self) -> tuple[int, int]:
         """The threshold as a fraction, so that a similarity right at it is not lost to rounding."""
@@ -115,34 +123,34 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 def _rarity_table(lines: DataFrame, match: LineMatch) -> DataFrame:
     """One row, whose ``rarity`` has a number per hash cell that grows with its tokens' count."""
-    cells = 1 << match.rarity_bits
     counted = (
         lines.selectExpr(f"explode({TOKENS}) AS token")
-        .selectExpr(f"xxhash64(token) & {cells - 1} AS cell")
-        .unionByName(lines.sparkSession.range(cells).toDF("cell"))
+        .selectExpr(f"{TOKEN_HASH} & {match.cells - 1} AS cell")
+        .unionByName(lines.sparkSession.range(match.cells).toDF("cell"))
         .groupBy("cell")
         .agg(F.expr("cell << 8 | bigint(2 * log2(count(*))) AS entry"))
     )
-    classes = "transform(sort_array(collect_list(entry)), entry -> tinyint(entry & 127))"
+    classes = f"transform(sort_array(collect_list(entry)), entry -> entry << {HASH_BITS})"
     return counted.selectExpr(f"{classes} AS rarity")
 
 
 def _sketches(lines: DataFrame, rarity: DataFrame, match: LineMatch) -> DataFrame:
     """Per line: a digest, its number of tokens, its prefix and its bitmaps.
 
-    Exploding an array of one keeps Spark from computing the codes anew for each use.
+    The rarity table is used up in one projection, so that it is never copied into a row. Exploding
+    an array of one then keeps Spark from computing the codes anew for each use.
     """
     p, q = match.ratio
-    rank = f"shiftleft(bigint(rarity[int(xxhash64(t) & {(1 << match.rarity_bits) - 1})]), {HASH_BITS})"
-    code = f"{rank} | shiftrightunsigned(xxhash64(t), {64 - HASH_BITS})"
-    codes = f"sort_array(array_distinct(transform({TOKENS}, t -> {code})))"
+    hashes = f"array_distinct(transform({TOKENS}, token -> {TOKEN_HASH}))"
+    codes = f"sort_array(transform({hashes}, h -> rarity[int(h & {match.cells - 1}L)] | h))"
     return (
         lines.withColumn("rarity", rarity.scalar())
-        .selectExpr(*LINE, "line", f"explode(array({codes})) AS codes")
+        .selectExpr(*LINE, "unhex(left(sha2(line, 256), 32)) AS digest", f"array({codes}) AS once")
+        .selectExpr(*LINE, "digest", "explode_outer(once) AS codes")
         .where(f"size(codes) >= {match.min_tokens}")
         .selectExpr(
             *LINE,
-            "unhex(left(sha2(line, 256), 32)) AS digest",
+            "digest",
             "size(codes) AS size",
             f"transform(slice(codes, 1, int(size(codes) * {q - p}L div {q}) + 1), c -> hash(c)) AS prefix",
             *(f"{_bitmap(words, least)} AS bitmap_{words}" for words, least in BITMAPS.items()),

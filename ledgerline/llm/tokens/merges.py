@@ -14,16 +14,11 @@ NO_MERGE = np.iinfo(np.int32).max
 
 @dataclass(frozen=True)
 class MergeTable:
-    """The pairs of symbols that form a piece, sorted, and closed by a pair that matches nothing.
-
-    A merge is ``independent`` if every pair that its piece can become part of ranks after it. It
-    then cannot get in the way of an equal merge further right, so both may happen together.
-    """
+    """The pairs of symbols that form a piece, sorted, and closed by a pair that matches nothing."""
 
     pairs: np.ndarray
     ranks: np.ndarray
     pieces: np.ndarray
-    independent: np.ndarray
 
     @classmethod
     def from_pieces(cls, ids: Mapping[str, int], ranks: np.ndarray) -> MergeTable:
@@ -35,14 +30,10 @@ class MergeTable:
             if piece[:cut] in ids and piece[cut:] in ids
         )
         left, right, merged = np.array(joins, np.int64).reshape(-1, 3).T
-        next_rank = np.full(len(ranks), NO_MERGE)
-        np.minimum.at(next_rank, left, ranks[merged])
-        np.minimum.at(next_rank, right, ranks[merged])
         return cls(
             pairs=np.append(pair_codes(left, right), np.iinfo(np.int64).max),
             ranks=np.append(ranks[merged], NO_MERGE).astype(np.int32),
             pieces=np.append(merged, -1).astype(np.int32),
-            independent=np.append(next_rank[merged] > ranks[merged], False),
         )
 
     def merge(self, words: Ragged) -> Ragged:
@@ -66,7 +57,7 @@ class MergeTable:
             alive = best < NO_MERGE
             result[origin[~alive]] = symbols[~alive]
 
-            at = self._choose(np.flatnonzero((ranks == best) & alive), word, entry)
+            at = self._choose(np.flatnonzero((ranks == best) & alive), symbols, word, entry)
             symbols[at] = self.pieces[entry[at]]
             alive[at + 1] = False
             stale = np.zeros(len(symbols), bool)
@@ -81,14 +72,24 @@ class MergeTable:
         entries = np.searchsorted(self.pairs, codes)
         return np.where(self.pairs[entries] == codes, entries, len(self.pairs) - 1)
 
-    def _choose(self, best: np.ndarray, word: np.ndarray, entry: np.ndarray) -> np.ndarray:
-        """Of each word's best pairs: from the left, without overlap, up to a dependent one."""
+    def _choose(
+        self, best: np.ndarray, symbols: np.ndarray, word: np.ndarray, entry: np.ndarray
+    ) -> np.ndarray:
+        """Those of each word's best pairs that merging one by one from the left would take next.
+
+        They must not overlap, and they end with the first that makes a new pair at least as good.
+        """
         steps = np.arange(len(best))
-        dependent = ~self.independent[entry[best]]
-        before = np.cumsum(dependent) - dependent
-        unhindered = before == np.maximum.accumulate(before * run_starts(word[best]))
-        place_in_run = steps - np.maximum.accumulate(steps * run_starts(best - steps))
-        return best[unhindered & (place_in_run % 2 == 0)]
+        at = best[(steps - np.maximum.accumulate(steps * run_starts(best - steps))) % 2 == 0]
+        first, pieces = run_starts(word[at]), self.pieces[entry[at]]
+        followed = np.flatnonzero(~first[1:])
+        here, made = at[followed], pieces[followed]
+        left = np.where(at[followed - 1] == here - 2, pieces[followed - 1], symbols[here - 1])
+        new_pairs = [self._find(left, made), self._find(made, symbols[here + 2])]
+        halts = np.zeros(len(at), np.int64)
+        halts[followed + 1] = self.ranks[np.stack(new_pairs)].min(axis=0) <= self.ranks[entry[here]]
+        halted = np.cumsum(halts)
+        return at[halted == np.maximum.accumulate(halted * first)]
 
 
 def pair_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ledgerline.llm.support.arrays import Ragged, slice_bounds, small_batches
+from ledgerline.llm.support.arrays import Ragged, ranges, run_starts, slice_bounds, small_batches
 from ledgerline.llm.support.documents import id_and_text
 from ledgerline.llm.support.words import WordMemo, Words
 from ledgerline.llm.tokens.merges import MergeTable, pair_codes
@@ -25,6 +25,8 @@ from ledgerline.llm.tokens.merges import MergeTable, pair_codes
 SPACE_MARK = "▁"
 # A model that normalises at all changes some of these: spaces, a tab, a ligature, a capital.
 NORMALISATION_PROBE = " A  \tﬁ "
+# What follows a run of spaces cannot change its pieces this far back.
+LONG_RUN = 512
 # Python decodes a stray byte to one of these code points; the library shows it as U+FFFD.
 STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -78,6 +80,7 @@ class PieceModel:
         self._letter_ids[list(letters)] = list(letters.values())
         neighbours = {(ordinary[a], ordinary[b]) for piece in ordinary for a, b in pairwise(piece)}
         self._neighbours = pa.array(pair_codes(*np.array(sorted(neighbours)).T))
+        self._run_step = len(pieces[self.encode_words(pa.array([" " * LONG_RUN])).values[0]])
 
         surfaces = [b"" if library.is_control(n) else pieces[n].encode() for n in numbers]
         surfaces[library.unk_id()] = library.decode([library.unk_id()]).encode()
@@ -88,12 +91,23 @@ class PieceModel:
         self._opens_word = np.array([piece in ordinary and piece[0] == " " for piece in pieces])
 
     def cut_into_words(self, texts: pa.Array) -> Words:
-        """Words with the spaces before them. No piece reaches from one word into the next."""
+        """Words with the spaces before them. No piece reaches from one word into the next.
+
+        Spaces tend to merge only one at a time. But a long run of them always begins with the
+        same piece, so that is cut off as often as it can be.
+        """
         spaced = pc.replace_substring(texts, SPACE_MARK, " ")
         prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(spaced, 0, 0, " "))
         utf8 = Ragged.from_bytes(prefixed)
         spaces = utf8.values == ord(" ")
-        return Words.at_cuts(utf8, spaces & ~np.roll(spaces, 1))
+        edges = np.append(run_starts(spaces), True)
+        edges[utf8.offsets] = True
+        runs = np.flatnonzero(edges)
+        starts, lengths = runs[:-1][spaces[runs[:-1]]], np.diff(runs)[spaces[runs[:-1]]]
+        cuts = 1 + np.maximum(lengths - LONG_RUN, 0) // self._run_step
+        starts_word = np.zeros(len(spaces), bool)
+        starts_word[np.repeat(starts, cuts) + ranges(0, cuts) * self._run_step] = True
+        return Words.at_cuts(utf8, starts_word)
 
     def encode_words(self, words: pa.Array) -> Ragged:
         """The ids of each word.

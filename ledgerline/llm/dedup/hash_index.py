@@ -33,7 +33,7 @@ KEY_BITS = 60
 MAX_DEPTH = 24
 ENTRY_OVERHEAD = 32
 ENTRY = "key bigint, text binary, keep_id bigint, group_size bigint, chain_length bigint"
-LISTING = "bucket bigint, path string, key_bits int"
+LISTING = "bucket bigint, path string, bucket_bytes bigint, key_bits int"
 
 
 def exact_duplicates(docs: DataFrame, index: HashIndex | None = None) -> DataFrame:
@@ -110,6 +110,7 @@ class HashIndex:
         return cls(
             spark,
             folder,
+            bucket_bytes=listing["bucket_bytes"][0],
             key_bits=listing["key_bits"][0],
             directory=Directory.of(np.array(listing["bucket"])),
             paths={bucket: path for bucket, path in paths.items() if path},
@@ -118,7 +119,7 @@ class HashIndex:
     def save(self, name: str) -> None:
         """Store the directory under a new name, so that a later job can go on from here."""
         buckets = np.unique(self.directory.slots).tolist()
-        listing = [(bucket, self.paths.get(bucket), self.key_bits) for bucket in buckets]
+        listing = [(b, self.paths.get(b), self.bucket_bytes, self.key_bits) for b in buckets]
         local_frame(self.spark, listing, LISTING).write.parquet(f"{self.folder}/directories/{name}")
 
     def entries(self) -> DataFrame:

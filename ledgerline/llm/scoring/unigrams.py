@@ -77,7 +77,7 @@ def unigram_scores(
             words = _words(batch)
             uses = common["uses"].take(pc.index_in(words.vocabulary, common["word"]))
             uses, tokens = uses.fill_null(0).to_numpy(), words.texts
-            logs = np.where(uses > 0, np.log10(uses + smoothing), 0)
+            logs = np.log10(uses + smoothing)
             rare = tokens.where((uses == 0)[tokens.values])
             columns = {
                 "doc_id": batch["doc_id"],
@@ -91,6 +91,7 @@ def unigram_scores(
     with Workspace(docs.sparkSession) as work:
         texts = one_row_per_id(id_and_text(docs).dropna())
         partly = work.store(texts.mapInArrow(score_common, PARTLY_SCORED))
+        # So far the rare words count as unknown. Those that the table has add the difference.
         rest = (
             partly.selectExpr("doc_id", "inline(rare) AS (word, here)")
             .join(counts.table.hint("merge"), "word")
@@ -98,7 +99,7 @@ def unigram_scores(
                 "doc_id",
                 "0L AS words",
                 "here AS known",
-                f"here * log10(uses + {double(smoothing)}) AS log_counts",
+                f"here * log10(1 + uses / {double(smoothing)}) AS log_counts",
             )
         )
         scores = partly.drop("rare").unionByName(rest).groupBy("doc_id").agg(

@@ -54,6 +54,14 @@ def double_array(expressions: Iterable[str]) -> str:
     return f"CAST(array({', '.join(expressions)}) AS array<double>)"
 
 
+def if_constant(value: str, then: str, otherwise: str) -> str:
+    """An aggregate that is ``then`` if all values are equal.
+
+    Their moments cannot tell: merging those of several partitions leaves rounding noise.
+    """
+    return f"if(min({value}) = max({value}), {then}, {otherwise})"
+
+
 def let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` standing for ``value``, which is computed only once."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -29,6 +29,15 @@ SERIES = [
     "rolling_spend_income_ratio",
     "rolling_balance_change",
 ]
+# The series whose values are whole cents.
+MONEY_SERIES = [
+    "rolling_spend_7d",
+    "rolling_income_30d",
+    "lag_1d",
+    "lag_7d",
+    "lag_30d",
+    "rolling_balance_change",
+]
 MEAN_DAYS = (7, 30, 90)
 DEVIATION_DAYS = (7, 30)
 LAGS = {

@@ -1,12 +1,18 @@
-"""Each account's rolling series, condensed into a few statistics apiece."""
+"""Each account's rolling series, condensed into a few statistics apiece.
+
+All accounts share the same plain aggregates. Only the median has a second route, for accounts too
+large for one task, and it is exact on both.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import let, named, struct, text
-from ledgerline.operators.rolling import SERIES, split_series
-from ledgerline.partitioning.lookup import join_statistics
+from ledgerline.functions.expressions import if_constant, named, text
+from ledgerline.functions.money import money_mean
+from ledgerline.operators.rolling import MONEY_SERIES, SERIES, split_series
 from ledgerline.partitioning.quantiles import exact_percentiles
 from ledgerline.sources.schemas import ID
 from ledgerline.sources.scratch import materialize
@@ -17,9 +23,8 @@ ROLLING_FEATURES = [
     *(f"cv_{series}" for series in SERIES),
 ]
 
-# A mean this close to 0 is the rounding error of values that cancel out.
-ZERO_MEAN = "1e-9D"
-MEDIAN_ACCURACY = 40_000
+# A mean under this share of the largest value is the rounding error of values that cancel out.
+ZERO_MEAN = "1e-12D"
 
 
 def summarize_series(bookings: DataFrame) -> DataFrame:
@@ -28,107 +33,61 @@ def summarize_series(bookings: DataFrame) -> DataFrame:
     Nulls are skipped. The median is the lower middle value, the trend is the last value minus
     the first, and the coefficient of variation is null where the mean is 0.
     """
-    columns = {}
-    for number, name in enumerate(SERIES):
-        summary = f"try_element_at(summaries, {number + 1})"
-        columns |= {f"{statistic}_{name}": f"{summary}.{statistic}" for statistic in STATISTICS}
-        mean, std = f"{summary}.mean", f"{summary}.std"
-        columns[f"cv_{name}"] = f"if(abs({mean}) > {ZERO_MEAN}, {std} / {mean}, NULL)"
-    summaries = split_series(bookings).each(_summaries_from_arrays, _summaries_from_counts).union()
-    return summaries.selectExpr(ID, *(f"{columns[name]} AS {name}" for name in ROLLING_FEATURES))
+    columns = {name: name for name in ROLLING_FEATURES}
+    columns |= {f"cv_{series}": f"try_divide(std_{series}, mean_{series})" for series in SERIES}
+    return _with_medians(bookings, _statistics).select(ID, *named(**columns))
 
 
-def sketch_medians(bookings: DataFrame) -> DataFrame:
-    """One row per account and series with a value: its count and its median.
+def series_medians(bookings: DataFrame) -> DataFrame:
+    """One row per account and series with a value: its count and its lower middle value."""
+    cells = ", ".join(f"{text(series)}, count_{series}, median_{series}" for series in SERIES)
+    return (
+        _with_medians(bookings, lambda series: {"count": f"count({series})"})
+        .selectExpr(ID, f"stack({len(SERIES)}, {cells}) AS (series_name, value_count, median_value)")
+        .where("value_count > 0")
+    )
+
+
+def _statistics(series: str) -> dict[str, str]:
+    first, last = (f"{pick}({series}, nvl2({series}, place, NULL))" for pick in ("min_by", "max_by"))
+    noise = f"{ZERO_MEAN} * greatest(-min({series}), max({series}))"
+    rounded_mean = f"if(abs(avg({series})) <= {noise}, 0D, avg({series}))"
+    mean = money_mean(series) if series in MONEY_SERIES else rounded_mean
+    return {
+        "mean": if_constant(series, f"min({series})", mean),
+        "std": f"stddev({series}) * {if_constant(series, '0', '1')}",
+        "min": f"min({series})",
+        "max": f"max({series})",
+        "last": last,
+        "trend": f"{last} - {first}",
+    }
 
-    An ordinary account gets the lower middle value. A busy one gets a value within a
-    ten-thousandth of its values of that, from sketches that are merged without a further sort.
-    """
+
+def _with_medians(bookings: DataFrame, statistics: Callable[[str], Mapping[str, str]]) -> DataFrame:
+    """Per account, ``<statistic>_<series>`` for the given aggregates and for the median."""
+    aggregates = {
+        f"{name}_{series}": sql for series in SERIES for name, sql in statistics(series).items()
+    }
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        arrays = _as_arrays(rows).selectExpr(ID, "posexplode_outer(ascending) AS (series, xs)")
-        measures = named(value_count="bigint(size(xs))", median=_lower_middle("xs"))
-        return arrays.select(ID, "series", *measures)
+        # The rows already lie account by account, so this window holds one account at a time.
+        middle = f"percentile_disc(0.5D) WITHIN GROUP (ORDER BY {{}}) OVER (PARTITION BY {ID})"
+        medians = {f"median_{series}": middle.format(series) for series in SERIES}
+        picked = {name: f"max({name})" for name in medians}
+        return rows.select("*", *named(**medians)).groupBy(ID).agg(*named(**aggregates, **picked))
 
     def busy(rows: DataFrame) -> DataFrame:
-        median = f"percentile_approx(value, 0.5D, {MEDIAN_ACCURACY})"
-        measures = named(value_count="count(*)", median=median)
-        return _as_values(rows).groupBy(ID, "series").agg(*measures)
-
-    name = f"elt(series + 1, {', '.join(map(text, SERIES))})"
-    medians = split_series(bookings).each(ordinary, busy).union().where("value_count > 0")
-    return medians.selectExpr(ID, f"{name} AS series_name", "value_count", "median AS median_value")
-
-
-def _as_arrays(rows: DataFrame) -> DataFrame:
-    """Per ordinary account, whose size is bounded, each series ``dated`` and ``ascending``."""
-    gathered = f"sort_array(collect_list(struct(place, {', '.join(SERIES)})))"
-    arrays = ", ".join(f"array_compact(bookings.{name})" for name in SERIES)
-    accounts = rows.groupBy(ID).agg(*named(bookings=gathered))
-    dated = accounts.selectExpr(ID, f"array({arrays}) AS dated")
-    return dated.selectExpr("*", "transform(dated, xs -> sort_array(xs)) AS ascending")
-
-
-def _as_values(rows: DataFrame) -> DataFrame:
-    """One row per booking and numbered series that has a value there."""
-    values = f"posexplode(array({', '.join(SERIES)})) AS (series, value)"
-    return rows.selectExpr(ID, "place", values).where("value IS NOT NULL")
-
-
-def _lower_middle(ascending: str) -> str:
-    return f"get({ascending}, int((size({ascending}) - 1) div 2))"
-
-
-def _summaries_from_arrays(rows: DataFrame) -> DataFrame:
-    """The ``STATISTICS`` of ordinary accounts, as an array with a struct per series."""
-    least, greatest = "get(xs, 0)", "try_element_at(xs, -1)"
-    first, last = "get(dated[series], 0)", "try_element_at(dated[series], -1)"
-    total = "aggregate(xs, 0D, (total, x) -> total + x)"
-    # A constant series gets exactly its value as the mean, and so no deviation.
-    mean = f"if({least} = {greatest}, {least}, try_divide({total}, size(xs)))"
-    scatter = "aggregate(xs, 0D, (total, x) -> total + pow(x - mean, 2))"
-    summary = struct(
-        mean="mean",
-        std=f"if(size(xs) > 1, sqrt({scatter} / (size(xs) - 1)), NULL)",
-        min=least,
-        max=greatest,
-        median=_lower_middle("xs"),
-        last=last,
-        trend=f"{last} - {first}",
-    )
-    summaries = f"transform(ascending, (xs, series) -> {let('mean', mean, summary)})"
-    return _as_arrays(rows).select(ID, *named(summaries=summaries))
+        return rows.groupBy(ID).agg(*named(**aggregates)).join(_sliced_medians(rows), ID, "left")
 
+    return split_series(bookings).each(ordinary, busy).union()
 
-def _summaries_from_counts(rows: DataFrame) -> DataFrame:
-    """The same for busy accounts, from how often each value occurs.
 
-    Most series change only from day to day, so counting shrinks them before anything is shuffled.
-    """
-    keys = [ID, "series"]
-    occurrences = named(times="count(*)", first_place="min(place)", last_place="max(place)")
-    counts = materialize(_as_values(rows).groupBy(*keys, "value").agg(*occurrences))
+def _sliced_medians(rows: DataFrame) -> DataFrame:
+    """Most series change only from day to day, so counting values shrinks them before a shuffle."""
+    values = rows.selectExpr(ID, f"posexplode(array({', '.join(SERIES)})) AS (series, value)")
+    counts = materialize(values.where("value IS NOT NULL").groupBy(ID, "series", "value").count())
     medians = exact_percentiles(
-        counts, keys, "value", {"median": 0.5}, weight="times", interpolate=False
-    )
-    offsets, squares = "sum(times * (value - median))", "sum(times * pow(value - median, 2))"
-    scatter = f"greatest({squares} - {offsets} * {offsets} / sum(times), 0)"
-    summary = struct(
-        mean=f"max(median) + {offsets} / sum(times)",
-        std=f"sqrt(try_divide({scatter}, sum(times) - 1))",
-        min="min(value)",
-        max="max(value)",
-        median="max(median)",
-        last="max_by(value, last_place)",
-        trend="max_by(value, last_place) - min_by(value, first_place)",
-    )
-    by_number = "map_from_entries(collect_list(struct(series, summary)))"
-    in_order = f"transform(sequence(0, {len(SERIES) - 1}), number -> by_number[number])"
-    return (
-        join_statistics(counts, medians, keys, "inner")
-        .groupBy(*keys)
-        .agg(*named(summary=summary))
-        .groupBy(ID)
-        .agg(*named(by_number=by_number))
-        .selectExpr(ID, f"{in_order} AS summaries")
+        counts, [ID, "series"], "value", {"median": 0.5}, weight="count", interpolate=False
     )
+    picked = {f"median_{name}": f"max(if(series = {n}, median, NULL))" for n, name in enumerate(SERIES)}
+    return medians.groupBy(ID).agg(*named(**picked))

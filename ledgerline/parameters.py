@@ -15,6 +15,7 @@ class Parameters:
 
     age_threshold: int = 100
     order_column: str = "row_index"
+    accept_wider_types: bool = False
     exact_backfill: bool = False
     reference_date: date = date(2022, 8, 30)
     analysis_level: str = "MONTH"

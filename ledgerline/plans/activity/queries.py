@@ -8,17 +8,18 @@ from ledgerline.operators.consolidation import ACCOUNT_FEATURES
 from ledgerline.operators.offers import offer_history
 from ledgerline.operators.periods import behaviour_summary, period_activity
 from ledgerline.operators.rolling import add_rolling_series
-from ledgerline.operators.rolling_summary import sketch_medians, summarize_series
+from ledgerline.operators.rolling_summary import series_medians, summarize_series
 from ledgerline.operators.tables import labelled_union
 from ledgerline.plans.extract import Extract
 from ledgerline.session import together
 from ledgerline.sources.catalog import Catalog
+from ledgerline.sources.raw import load_raw
 from ledgerline.sources.schemas import ID
 
 
 def offer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's offers: number, spacing, outcomes, mean amount, recency and the label."""
-    return offer_history(Catalog.for_extract(spark, data_dir).load("loans"))
+    return offer_history(load_raw(Catalog.for_extract(spark, data_dir), "loans"))
 
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +64,8 @@ def rolling_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median of each account's rolling series, from a sketch where the account is large."""
-    return sketch_medians(Extract(spark, data_dir).stored_bookings())
+    """The median of each account's rolling series. Slices keep it cheap, and exact, at any size."""
+    return series_medians(Extract(spark, data_dir).stored_bookings())
 
 
 def _activity(spark: SparkSession, data_dir: str, level: str) -> DataFrame:

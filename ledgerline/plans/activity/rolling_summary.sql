@@ -12,7 +12,7 @@ SELECT customer_id,
     arg_max(COLUMNS('(rolling|lag)_.*'), place) AS "last_\0",
     arg_max(COLUMNS('(rolling|lag)_.*'), place) - arg_min(COLUMNS('(rolling|lag)_.*'), place) AS "trend_\0",
     if(
-        abs(avg(COLUMNS('(rolling|lag)_.*'))) > 1e-9,
+        abs(avg(COLUMNS('(rolling|lag)_.*'))) > 1e-12 * max(abs(COLUMNS('(rolling|lag)_.*'))),
         stddev(COLUMNS('(rolling|lag)_.*')) / avg(COLUMNS('(rolling|lag)_.*')),
         NULL
     ) AS "cv_\0"

@@ -12,18 +12,20 @@ import yaml
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sources.revisions import RevisedTable
-from ledgerline.sources.schemas import RAW_SCHEMAS, REVISED_KEYS, conform
+from ledgerline.sources.schemas import REVISED_KEYS
 from ledgerline.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
 STANDARD_REGISTRY = Path(__file__).with_name("standard_registry.yml")
+# The types of the datasets whose folder holds numbered revisions.
+REVISED_TYPES = ("upserted", "streamed")
 VARIABLE = re.compile(r"\{(\w+)\}")
 
 
 @dataclass(frozen=True)
 class Entry:
-    """Where one dataset lives. ``type`` is a free label, such as the layer it belongs to."""
+    """Where one dataset lives. Apart from the ``REVISED_TYPES``, ``type`` is a free label."""
 
     type: str
     filepath: str | None
@@ -83,22 +85,16 @@ class Catalog:
             raise ValueError(f"Dataset '{name}' has no filepath")
         return filepath
 
-    def load(self, name: str, *further_columns: str) -> DataFrame:
-        """Read a dataset.
-
-        A raw table's columns and types are checked. Of any others, it keeps ``further_columns``.
-        """
+    def load(self, name: str) -> DataFrame:
+        """Read a dataset as its entry describes it, whatever its name and columns."""
         entry = self.entry(name)
-        if name in REVISED_KEYS:
-            rows = self.revised(name).read()
-            if rows is None:
-                raise FileNotFoundError(f"Dataset '{name}' has not been stored yet")
-        elif entry.table:
-            rows = self.spark.table(entry.table)
-        else:
-            rows = self.load_folder(name)
-        if name in RAW_SCHEMAS:
-            return conform(rows, RAW_SCHEMAS[name], name, further_columns)
+        if entry.table:
+            return self.spark.table(entry.table)
+        if entry.type not in REVISED_TYPES:
+            return self.load_folder(name)
+        rows = self.revised(name).read()
+        if rows is None:
+            raise FileNotFoundError(f"Dataset '{name}' has not been stored yet")
         return rows
 
     def load_folder(self, name: str) -> DataFrame:
@@ -107,7 +103,10 @@ class Catalog:
 
     def save(self, name: str, rows: DataFrame) -> None:
         """Replace a dataset, whatever columns it had before, and log its row count."""
-        self._write(name, rows, self.entry(name).table)
+        entry = self.entry(name)
+        if entry.type in REVISED_TYPES and not entry.table:
+            raise ValueError(f"Dataset '{name}' is {entry.type}, so it only takes revisions")
+        self._write(name, rows, entry.table)
 
     def save_folder(self, name: str, rows: DataFrame) -> None:
         """Replace a dataset's folder, even if it also has a table, and log its row count."""
@@ -115,7 +114,10 @@ class Catalog:
 
     def revised(self, name: str) -> RevisedTable:
         """A dataset that changes by upsert or append."""
-        return RevisedTable(self.spark, self.folder(name), REVISED_KEYS[name])
+        entry = self.entry(name)
+        if entry.type not in REVISED_TYPES or entry.table or entry.format != "parquet":
+            raise ValueError(f"Dataset '{name}' must be a Parquet folder of a type in {REVISED_TYPES}")
+        return RevisedTable(self.spark, self.folder(name), REVISED_KEYS.get(name, []))
 
     def _write(self, name: str, rows: DataFrame, table: str | None) -> None:
         writer = rows.write.format(self.entry(name).format).mode("overwrite")

@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    IntegerType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from ledgerline.functions.expressions import quoted
 
 ID = "customer_id"
 HAS_CUSTOMER = f"{ID} IS NOT NULL"
@@ -68,6 +79,12 @@ SOURCE_NAMES = {
     "txn_date": "date",
     "row_index": "__index_level_0__",
 }
+# Where a timestamp is kept that stands in for a date, and how its UTC day is found.
+TIME_NAMES = {"offer_date": "offered_at", "txn_date": "booked_at"}
+UTC_DAY = {
+    TimestampType(): "date_from_unix_date(int(floor(unix_seconds({}) / 86400)))",
+    TimestampNTZType(): "date({})",
+}
 
 
 class SchemaError(ValueError):
@@ -78,24 +95,56 @@ def conform(
     table: DataFrame,
     schema: StructType,
     name: str,
-    further: Sequence[str] = (),
-    other_names: Mapping[str, str] = SOURCE_NAMES,
+    wider_types: bool = False,
+    order_column: str = "row_index",
 ) -> DataFrame:
-    """The expected columns under their standard names, and ``further``; or a ``SchemaError``."""
+    """The expected columns under their standard names, then all others; or a ``SchemaError``.
+
+    With ``wider_types``, a whole number may have any width, and a date may be a timestamp, which
+    counts as its UTC day. Where ``row_index`` is missing, ``order_column`` stands in for it.
+    """
+    fields = source_fields(table, schema, name, wider_types, order_column)
+    standard, times = [], []
+    for field, expected in zip(fields, schema, strict=True):
+        value = quoted(field.name)
+        if field.dataType in UTC_DAY:
+            times.append(f"{value} AS {TIME_NAMES[expected.name]}")
+            value = UTC_DAY[field.dataType].format(value)
+        elif field.dataType != expected.dataType:
+            value = f"bigint({value})"
+        standard.append(f"{value} AS {expected.name}")
+    known = {*schema.names, *(field.name.lower() for field in fields if field.name != order_column)}
+    further = [quoted(column) for column in table.columns if column.lower() not in known]
+    return table.selectExpr(*standard, *times, *further)
+
+
+def source_fields(
+    table: DataFrame,
+    schema: StructType,
+    name: str,
+    wider_types: bool = False,
+    order_column: str = "row_index",
+) -> StructType:
+    """The table's own field for each expected one, or a ``SchemaError``."""
     present = {field.name.lower(): field for field in table.schema}
-    chosen, problems = [], []
+    fields, problems = [], []
     for expected in schema:
-        field = present.get(expected.name) or present.get(other_names.get(expected.name))
+        field = present.get(expected.name) or present.get(SOURCE_NAMES.get(expected.name))
+        if field is None and expected.name == "row_index":
+            field = present.get(order_column.lower())
         if field is None:
             problems.append(f"column {expected.name} is missing")
-        elif field.dataType != expected.dataType:
+        elif field.dataType == expected.dataType or wider_types and _can_stand_in(field, expected):
+            fields.append(field)
+        else:
             found, wanted = field.dataType.simpleString(), expected.dataType.simpleString()
             problems.append(f"column {field.name} is {found}, not {wanted}")
-        else:
-            chosen.append(field.name)
     if problems:
         raise SchemaError(f"Dataset '{name}': " + "; ".join(problems))
-    if table.columns == schema.names:
-        return table
-    extra = [column for column in further if column not in schema.names]
-    return table.select(*chosen, *extra).toDF(*schema.names, *extra)
+    return StructType(fields)
+
+
+def _can_stand_in(field: StructField, expected: StructField) -> bool:
+    if expected.dataType == DateType():
+        return field.dataType in UTC_DAY
+    return all(isinstance(f.dataType, IntegralType) for f in (field, expected))

@@ -12,7 +12,7 @@ from ledgerline.operators.alerts import raise_alerts
 from ledgerline.operators.density import density_curves
 from ledgerline.operators.profile import COLUMN, PERCENTILES
 from ledgerline.operators.rolling import SERIES, add_rolling_series
-from ledgerline.operators.rolling_summary import sketch_medians
+from ledgerline.operators.rolling_summary import series_medians
 from ledgerline.operators.sketches import frequent_items
 from ledgerline.plans.activity.queries import approx_rolling_medians
 from ledgerline.plans.dependence.queries import feature_densities
@@ -85,7 +85,7 @@ def test_medians_of_a_busy_account(spark):
         "hash(-id) % 900000 / 100 AS balance",
     )
     series = add_rolling_series(bookings).toArrow().to_pandas()
-    assert_near_the_middle(sketch_medians(bookings).toPandas(), series)
+    assert_near_the_middle(series_medians(bookings).toPandas(), series)
 
 
 def test_density_curves_equal_a_sum_over_all_customers(spark, awkward_dir):

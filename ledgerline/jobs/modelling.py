@@ -13,6 +13,7 @@ from ledgerline.operators.consolidation import FEATURES, encode_gender
 from ledgerline.parameters import DEFAULTS, Parameters
 from ledgerline.selection.stages import select_linear
 from ledgerline.sources.catalog import Catalog
+from ledgerline.sources.raw import load_raw
 from ledgerline.sources.schemas import ID
 
 
@@ -52,7 +53,7 @@ def choose_targets(catalog: Catalog, parameters: Parameters = DEFAULTS) -> DataF
     ranked = rank_prospects(
         load_model(catalog, "logistic_model"),
         catalog.load("consolidated"),
-        catalog.load("customer"),
+        load_raw(catalog, "customer", parameters),
         parameters.approach_share,
     )
     catalog.save("targets", ranked.where("approach").drop("approach"))

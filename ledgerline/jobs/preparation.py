@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from ledgerline.functions.expressions import quoted
 from ledgerline.operators.balances import repair_balances
 from ledgerline.operators.brackets import repair_ages_by_histogram
 from ledgerline.operators.customers import clean_customers
@@ -13,7 +16,8 @@ from ledgerline.operators.validation import check_raw_tables, count_repairs, unu
 from ledgerline.parameters import DEFAULTS, Parameters
 from ledgerline.session import together
 from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.schemas import BOOKING_COLUMNS
+from ledgerline.sources.raw import load_raw, load_whole_raw
+from ledgerline.sources.schemas import BOOKING_COLUMNS, CUSTOMERS
 from ledgerline.sources.scratch import materialize
 
 # The raw datasets, by the names that their tables have at the bank.
@@ -24,14 +28,14 @@ RAW_TABLES = {
 }
 
 
-def load_raw_tables(catalog: Catalog) -> dict[str, DataFrame]:
+def load_raw_tables(catalog: Catalog, parameters: Parameters = DEFAULTS) -> dict[str, DataFrame]:
     """Customers, offers and transactions. Fails if a column is missing or has the wrong type."""
-    return {table: catalog.load(dataset) for table, dataset in RAW_TABLES.items()}
+    return {table: load_raw(catalog, dataset, parameters) for table, dataset in RAW_TABLES.items()}
 
 
 def validate(catalog: Catalog, parameters: Parameters = DEFAULTS) -> None:
     """Store 'validation_report', and the rows without a customer as 'quarantine'."""
-    tables = load_raw_tables(catalog)
+    tables = load_raw_tables(catalog, parameters)
     report = check_raw_tables(*tables.values(), parameters.age_threshold)
     together(
         catalog.spark,
@@ -42,9 +46,12 @@ def validate(catalog: Catalog, parameters: Parameters = DEFAULTS) -> None:
 
 def store_customers(catalog: Catalog, parameters: Parameters = DEFAULTS) -> None:
     """Store the customers with filled incomes and repaired ages as 'prep_customer'."""
-    customers, transactions = catalog.load("customer"), catalog.load("transactions")
-    cleaned = clean_customers(customers, transactions, parameters.age_threshold)
-    catalog.save("prep_customer", cleaned)
+    transactions = load_raw(catalog, "transactions", parameters)
+
+    def clean(customers: DataFrame) -> DataFrame:
+        return clean_customers(customers, transactions, parameters.age_threshold)
+
+    catalog.save("prep_customer", _cleaned_customers(catalog, parameters, clean))
 
 
 def store_transactions(catalog: Catalog, parameters: Parameters = DEFAULTS) -> None:
@@ -53,9 +60,12 @@ def store_transactions(catalog: Catalog, parameters: Parameters = DEFAULTS) -> N
 
 
 def prepare(catalog: Catalog, parameters: Parameters = DEFAULTS) -> None:
-    """Store both prepared tables. The raw ones are checked first, and only read."""
+    """Store both prepared tables. The raw ones are checked first, and only read.
+
+    Any further columns of the raw tables are passed on unchanged.
+    """
     for raw in ("customer", "transactions"):
-        catalog.load(raw)
+        load_raw(catalog, raw, parameters)
     together(
         catalog.spark,
         lambda: store_customers(catalog, parameters),
@@ -68,11 +78,14 @@ def prepare_by_histogram(catalog: Catalog, parameters: Parameters = DEFAULTS) ->
 
     Ages are repaired first, from histogram brackets of the stated incomes, and incomes after.
     """
-    customers, transactions = catalog.load("customer"), catalog.load("transactions")
+    transactions = load_raw(catalog, "transactions", parameters)
 
-    def save_customers() -> None:
+    def clean(customers: DataFrame) -> DataFrame:
         with_ages = materialize(repair_ages_by_histogram(customers, parameters.age_threshold))
-        catalog.save_folder("prep_customer", fill_missing_incomes(with_ages, transactions))
+        return fill_missing_incomes(with_ages, transactions)
+
+    def save_customers() -> None:
+        catalog.save_folder("prep_customer", _cleaned_customers(catalog, parameters, clean))
 
     def save_transactions() -> None:
         catalog.save_folder("prep_transactions", _repaired(catalog, parameters))
@@ -88,13 +101,34 @@ def repair_report(catalog: Catalog, parameters: Parameters = DEFAULTS) -> DataFr
         ("transactions", "prep_transactions", {"balance": "balance IS NULL"}),
     ]
     reports = {
-        prepared: count_repairs(catalog.load(raw), catalog.load(prepared), faults)
+        prepared: count_repairs(load_raw(catalog, raw, parameters), catalog.load(prepared), faults)
         for raw, prepared, faults in comparisons
     }
     return labelled_union("dataset", reports)
 
 
+def _cleaned_customers(
+    catalog: Catalog, parameters: Parameters, clean: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    customers = load_whole_raw(catalog, "customer", parameters)
+    packed = customers.selectExpr(*CUSTOMERS.names, *_further(customers, CUSTOMERS.names))
+    return _unpacked(clean(packed), CUSTOMERS.names)
+
+
 def _repaired(catalog: Catalog, parameters: Parameters) -> DataFrame:
-    transactions = catalog.load("transactions", parameters.order_column)
-    repaired = repair_balances(transactions, parameters.order_column, parameters.exact_backfill)
-    return repaired.select(*BOOKING_COLUMNS)
+    transactions, order = load_whole_raw(catalog, "transactions", parameters), parameters.order_column
+    columns = [*BOOKING_COLUMNS, *_further(transactions, BOOKING_COLUMNS)]
+    if order not in BOOKING_COLUMNS:
+        columns, order = [*columns, f"{quoted(order)} AS posting_order"], "posting_order"
+    repaired = repair_balances(transactions.selectExpr(*columns), order, parameters.exact_backfill)
+    return _unpacked(repaired, BOOKING_COLUMNS)
+
+
+def _further(table: DataFrame, standard: list[str]) -> list[str]:
+    """Any further columns as one struct, in which their names cannot clash with the cleaning's."""
+    further = [quoted(name) for name in table.columns if name not in standard]
+    return [f"struct({', '.join(further)}) AS further"] if further else []
+
+
+def _unpacked(table: DataFrame, standard: list[str]) -> DataFrame:
+    return table.select(*standard, *["further.*"] * ("further" in table.columns))

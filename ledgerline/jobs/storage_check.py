@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -28,38 +29,38 @@ def check_storage(catalog: Catalog) -> DataFrame:
     """
     spark, folder = catalog.spark, new_folder(catalog.spark)
     database = f"storage_check_{uuid.uuid4().hex}"
-    entries = {
-        f"{name}_{route}": {
-            "type": "copy",
-            "filepath": f"{folder}/folders/{name}",
-            "table": f"{database}.{name}" if route == "table" else None,
-            "format": catalog.entry(name).format,
-        }
-        for name in RAW_TABLES.values()
-        for route in ("table", "folder")
-    }
-    copies = Catalog(spark, entries)
 
-    def measure(name: str, route: str, label: str) -> tuple:
-        loaded = copies.load(f"{name}_{route}")
-        counts = named(row_count="coalesce(sum(count), 0)", distinct_rows="count(*)")
-        totals = loaded.groupBy(*loaded.columns).count().agg(*counts).first()
-        return (name, label, *totals, len(loaded.columns))
+    def registry(route: str) -> Catalog:
+        entries = {
+            name: {
+                "type": "copy",
+                "filepath": f"{folder}/folders/{name}",
+                "table": f"{database}.{name}" if route == "table" else None,
+                "format": catalog.entry(name).format,
+            }
+            for name in RAW_TABLES.values()
+        }
+        return Catalog(spark, entries)
 
     def trial(name: str, route: str) -> list[tuple]:
-        rows = catalog.load(name)
+        rows, copies = catalog.load(name), registry(route)
         for _ in range(2):
-            copies.save(f"{name}_{route}", rows)
-        results = [measure(name, route, route)]
+            copies.save(name, rows)
+        results = [(name, route, *_measure(copies.load(name)))]
         if (name, route) == ("loans", "table"):
-            copies.save(f"{name}_{route}", rows.drop("outcome"))
-            results.append(measure(name, route, "replaced"))
+            copies.save(name, rows.drop("outcome"))
+            results.append((name, "replaced", *_measure(copies.load(name))))
         return results
 
     spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}/tables'")
     try:
-        trials = [partial(trial, *entry.rsplit("_", 1)) for entry in entries]
+        trials = [partial(trial, *case) for case in product(RAW_TABLES.values(), ("table", "folder"))]
         results = [row for rows in together(spark, *trials) for row in rows]
     finally:
         spark.sql(f"DROP DATABASE {database} CASCADE")
     return local_frame(spark, results, REPORT_DDL)
+
+
+def _measure(loaded: DataFrame) -> tuple[int, int, int]:
+    counts = named(row_count="coalesce(sum(count), 0)", distinct_rows="count(*)")
+    return (*loaded.groupBy(*loaded.columns).count().agg(*counts).first(), len(loaded.columns))

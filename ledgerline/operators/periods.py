@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import named, over
 from ledgerline.functions.money import cents, money_mean, money_sum
-from ledgerline.partitioning.lookup import join_lookup
-from ledgerline.sources.schemas import ID
+from ledgerline.partitioning.lookup import fits_broadcast, join_statistics
+from ledgerline.sources.schemas import BOOKING_COLUMNS, CUSTOMERS, ID
 
 # Each level's period column and how it is found. All but the last merge different years.
 LEVELS = {
@@ -32,6 +33,18 @@ BOOKING_MEASURES = {
     "overdraft_spent": "count_if(amount < 0 AND balance < 0)",
     "overdraft_amount": money_sum(f"if(balance < 0, {DEBIT}, NULL)"),
 }
+# How those measures of several parts of a period combine, given each part's last row.
+COMBINED_MEASURES = {
+    "end_balance": "max_by(end_balance, last_row_index)",
+    "trans_count": "sum(trans_count)",
+    "income_count": "sum(income_count)",
+    "avg_trans_amount": f"try_divide({money_sum('total_expenses')}, sum(trans_count))",
+    "total_income": money_sum("total_income"),
+    "total_expenses": money_sum("total_expenses"),
+    "overdraft_spent": "sum(overdraft_spent)",
+    "overdraft_amount": money_sum("overdraft_amount"),
+    "last_row_index": "max(last_row_index)",
+}
 
 PERIOD_COLUMNS = [
     "end_balance",
@@ -112,7 +125,8 @@ def behaviour_summary(
         .groupBy(ID)
         .agg(*named(**BEHAVIOUR))
     )
-    return customers.join(summary, ID, "full").fillna(0, IDLE_BEHAVIOUR_ZEROS)
+    attributes = customers.select(*CUSTOMERS.names)
+    return attributes.join(summary, ID, "full").fillna(0, IDLE_BEHAVIOUR_ZEROS)
 
 
 def _booked_periods(
@@ -123,18 +137,37 @@ def _booked_periods(
     if spent_base not in SPENT_BASES:
         raise ValueError(f"Unknown spending base '{spent_base}'; choose from {list(SPENT_BASES)}")
     period, period_sql = LEVELS[level]
+    incomes = customers.select(ID, "income")
+    measure = _incomes_first if fits_broadcast(incomes) else _totals_first
+    totals = measure(bookings.selectExpr(*BOOKING_COLUMNS, f"{period_sql} AS {period}"), incomes, period)
+    columns = {name: name for name in [ID, period, *PERIOD_COLUMNS]}
+    columns["add_income"] = f"greatest({cents('total_income')} - {cents('income')}, 0) / 100"
+    columns["living_means"] = f"({cents('total_income')} - {cents('total_expenses')}) / 100"
+    columns["income_spent_pct"] = f"try_divide(-100 * total_expenses, {spent_base})"
+    return totals.select(*named(**columns))
+
+
+def _incomes_first(bookings: DataFrame, incomes: DataFrame, period: str) -> DataFrame:
+    """The measures of each period, with ``income`` and ``income_day``, if the incomes are few."""
     measures = named(
         **BOOKING_MEASURES,
         income_day="avg(if(amount = income, dayofmonth(txn_date), NULL))",
         income="max(income)",
     )
-    columns = {name: name for name in [ID, period, *PERIOD_COLUMNS]}
-    columns["add_income"] = f"greatest({cents('total_income')} - {cents('income')}, 0) / 100"
-    columns["living_means"] = f"({cents('total_income')} - {cents('total_expenses')}) / 100"
-    columns["income_spent_pct"] = f"try_divide(-100 * total_expenses, {spent_base})"
+    return bookings.join(F.broadcast(incomes), ID, "left").groupBy(ID, period).agg(*measures)
+
+
+def _totals_first(bookings: DataFrame, incomes: DataFrame, period: str) -> DataFrame:
+    """The same without shuffling bookings: only amounts that can be an income are kept apart."""
+    odd_incomes = incomes.where("income <= 0").selectExpr("income AS amount", "true AS is_odd")
+    parts = (
+        join_statistics(bookings, odd_incomes.distinct(), ["amount"], "left")
+        .groupBy(ID, period, *named(income="if(amount > 0 OR is_odd, amount, NULL)"))
+        .agg(*named(**BOOKING_MEASURES, last_row_index="max(row_index)", day="avg(day(txn_date))"))
+    )
     return (
-        join_lookup(bookings, customers.select(ID, "income"), [ID], "left")
-        .groupBy(ID, *named(**{period: period_sql}))
-        .agg(*measures)
-        .select(*named(**columns))
+        parts.join(incomes.selectExpr("*", "true AS is_own"), [ID, "income"], "left")
+        .groupBy(ID, period)
+        .agg(*named(**COMBINED_MEASURES, income_day="max(if(is_own, day, NULL))"))
+        .join(incomes, ID, "left")
     )

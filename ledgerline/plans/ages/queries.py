@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import brackets, customers
 from ledgerline.sources.catalog import Catalog
+from ledgerline.sources.raw import load_raw
 
 
 def unrealistic_age_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +45,4 @@ def outlier_bracket_age_histogram(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Catalog.for_extract(spark, data_dir).load("customer")
+    return load_raw(Catalog.for_extract(spark, data_dir), "customer")

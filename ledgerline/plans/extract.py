@@ -11,10 +11,10 @@ from ledgerline.operators.balances import repair_balances
 from ledgerline.operators.consolidation import FEATURES, combine_sources, encode_gender
 from ledgerline.operators.customers import clean_customers
 from ledgerline.operators.incomes import fill_missing_incomes
-from ledgerline.partitioning.lookup import fits_broadcast
 from ledgerline.selection.stages import Selection, select_linear
 from ledgerline.session import together
 from ledgerline.sources.catalog import Catalog
+from ledgerline.sources.raw import load_raw
 from ledgerline.sources.schemas import ID
 from ledgerline.sources.scratch import materialize
 
@@ -25,15 +25,19 @@ class Extract:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.catalog = Catalog.for_extract(spark, data_dir)
 
+    def raw(self, name: str) -> DataFrame:
+        """One of the raw tables."""
+        return load_raw(self.catalog, name)
+
     def customers(self) -> DataFrame:
         """The cleaned customers."""
-        raw, transactions = self.catalog.load("customer"), self.catalog.load("transactions")
+        raw, transactions = self.raw("customer"), self.raw("transactions")
         return materialize(clean_customers(raw, transactions))
 
     def incomes(self) -> DataFrame:
         """Just the ids and incomes of the cleaned customers."""
-        stated = self.catalog.load("customer").select(ID, "income")
-        return materialize(fill_missing_incomes(stated, self.catalog.load("transactions")))
+        stated = self.raw("customer").select(ID, "income")
+        return materialize(fill_missing_incomes(stated, self.raw("transactions")))
 
     def stored_bookings(self) -> DataFrame:
         """The repaired bookings, for steps that read them several times."""
@@ -41,13 +45,8 @@ class Extract:
         return self.catalog.load("prep_transactions")
 
     def bookings(self) -> DataFrame:
-        """The repaired bookings, for aggregation by period.
-
-        That reads them only once if the incomes can be broadcast, so they are then not stored.
-        """
-        if fits_broadcast(self.catalog.load("customer").select(ID, "income")):
-            return repair_balances(self.catalog.load("transactions"))
-        return self.stored_bookings()
+        """The repaired bookings, for aggregation by period, which reads them only once."""
+        return repair_balances(self.raw("transactions"))
 
     def combined(self, wide: bool = False) -> DataFrame:
         """One row per customer, before null numbers become 0."""
@@ -55,7 +54,7 @@ class Extract:
             self.catalog.spark,
             self.customers,
             self.stored_bookings if wide else self.bookings,
-            lambda: self.catalog.load("loans"),
+            lambda: self.raw("loans"),
         )
         return combine_sources(customers, bookings, offers, wide=wide)
 

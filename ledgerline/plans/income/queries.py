@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import incomes
 from ledgerline.sources.catalog import Catalog
+from ledgerline.sources.raw import load_raw
 from ledgerline.sources.schemas import ID
 
 
@@ -74,7 +75,7 @@ def income_estimate_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     catalog = Catalog.for_extract(spark, data_dir)
-    return catalog.load("customer"), catalog.load("transactions")
+    return load_raw(catalog, "customer"), load_raw(catalog, "transactions")
 
 
 def _profiles(spark: SparkSession, data_dir: str, with_median: bool) -> DataFrame:

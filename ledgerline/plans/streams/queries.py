@@ -9,6 +9,7 @@ from ledgerline.operators.consolidation import consolidate
 from ledgerline.operators.rolling import DAY_TOTALS
 from ledgerline.session import together
 from ledgerline.sources.catalog import Catalog
+from ledgerline.sources.raw import load_raw
 from ledgerline.streaming import aggregates, ingest, scores
 
 
@@ -60,7 +61,7 @@ def stream_takeup_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     _, history = together(
         spark, lambda: preparation.store_customers(catalog), lambda: scores.store_history(catalog)
     )
-    customers, offers = catalog.load("prep_customer"), catalog.load("loans")
+    customers, offers = catalog.load("prep_customer"), load_raw(catalog, "loans")
     catalog.save("consolidated", consolidate(customers, history, offers))
     modelling.train_logistic(catalog)
     scores.track_scores(catalog).awaitTermination()

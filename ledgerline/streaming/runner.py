@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerline.sources.catalog import Catalog
 from ledgerline.sources.revisions import RevisedTable
-from ledgerline.sources.schemas import RAW_SCHEMAS, conform
+from ledgerline.sources.schemas import RAW_SCHEMAS, source_fields
 
 
 @dataclass(frozen=True)
@@ -30,14 +31,14 @@ CATCH_UP = Pace()
 
 
 def read_files(catalog: Catalog, name: str, pace: Pace) -> DataFrame:
-    """A raw dataset's files as a stream with the declared schema."""
-    _check_arrived_files(catalog, name)
-    reader = catalog.spark.readStream.format(catalog.entry(name).format).schema(RAW_SCHEMAS[name])
+    """A raw dataset's files as a stream with the declared types and the standard column names."""
+    schema = _stream_schema(catalog, name)
+    reader = catalog.spark.readStream.format(catalog.entry(name).format).schema(schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # The file source takes a single file only if it is named by a pattern.
     parent, _, last = catalog.folder(name).rstrip("/").rpartition("/")
-    return reader.load(f"{parent or '.'}/{{{last}}}")
+    return reader.load(f"{parent or '.'}/{{{last}}}").toDF(*RAW_SCHEMAS[name].names)
 
 
 def upsert_stream(
@@ -66,12 +67,12 @@ def upsert_stream(
     )
 
 
-def _check_arrived_files(catalog: Catalog, name: str) -> None:
-    """Fail if the files so far lack a declared column, which a stream would read as nulls."""
+def _stream_schema(catalog: Catalog, name: str) -> StructType:
+    """The declared columns as the files so far name them. One that they lack would read as null."""
     try:
         arrived = catalog.load_folder(name)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return
+            return RAW_SCHEMAS[name]
         raise
-    conform(arrived, RAW_SCHEMAS[name], name, other_names={})
+    return source_fields(arrived, RAW_SCHEMAS[name], name)

@@ -22,8 +22,9 @@ from ledgerline.operators.incomes import fill_missing_incomes
 from ledgerline.parameters import DEFAULTS, Parameters
 from ledgerline.session import together
 from ledgerline.sources.catalog import Catalog
+from ledgerline.sources.raw import load_raw
 from ledgerline.sources.revisions import RevisedTable, overlay
-from ledgerline.sources.schemas import BOOKING_COLUMNS, HAS_CUSTOMER, ID
+from ledgerline.sources.schemas import BOOKING_COLUMNS, ID
 from ledgerline.sources.scratch import materialize
 
 
@@ -31,39 +32,34 @@ def merge_extract(catalog: Catalog, extract: int, parameters: Parameters = DEFAU
     """Merge an extract into the raw, the prepared and the consolidated tables."""
     if extract and not catalog.revised("current_consolidated").has(extract - 1):
         raise ValueError(f"Extract {extract - 1} must be merged in full before extract {extract}")
-    upsert_raw_tables(catalog, extract)
-    together(
-        catalog.spark,
-        lambda: update_customers(catalog, extract, parameters),
-        lambda: update_balances(catalog, extract, parameters),
-    )
+    merge_raw_tables(catalog, extract, parameters)
+    update_customers(catalog, extract, parameters)
     update_consolidated(catalog, extract, parameters)
 
 
-def upsert_raw_tables(catalog: Catalog, extract: int) -> None:
-    """Merge an extract into 'stored_customers' and 'stored_transactions'."""
-    customers = catalog.load("customer_updates" if extract else "customer").distinct()
+def merge_raw_tables(catalog: Catalog, extract: int, parameters: Parameters = DEFAULTS) -> None:
+    """Merge an extract's customers into 'stored_customers', and its bookings too."""
+    customers = load_raw(catalog, "customer_updates" if extract else "customer", parameters)
     together(
         catalog.spark,
-        lambda: catalog.revised("stored_customers").write(customers, extract),
-        lambda: upsert_raw_transactions(catalog, extract),
+        lambda: catalog.revised("stored_customers").write(customers.distinct(), extract),
+        lambda: merge_bookings(catalog, extract, parameters),
     )
 
 
-def upsert_raw_transactions(catalog: Catalog, extract: int) -> None:
-    """Merge an extract into 'stored_transactions'. An update replaces the whole stored row.
+def merge_bookings(catalog: Catalog, extract: int, parameters: Parameters = DEFAULTS) -> None:
+    """Merge an extract into 'stored_transactions' and, with repairs, into 'current_transactions'.
 
-    The large first extract keeps its copies, which saves a shuffle. All readers count them once.
+    An update replaces the whole stored row. The repair drops the copies anyway, so the raw rows
+    are taken back from its result.
     """
-    rows = _bookings(catalog, extract)
-    catalog.revised("stored_transactions").write(rows.distinct() if extract else rows, extract)
-
-
-def update_balances(catalog: Catalog, extract: int, parameters: Parameters = DEFAULTS) -> None:
-    """Bring 'current_transactions', the bookings with repaired balances, up to an extract."""
+    arrivals = load_raw(catalog, "transaction_updates" if extract else "transactions", parameters)
     current = catalog.revised("current_transactions")
-    stored, arrivals = current.read(before=extract), _bookings(catalog, extract)
+    stored = current.read(before=extract, near=arrivals)
     current.write(revise_balances(stored, arrivals, parameters.exact_backfill), extract)
+    arrived = current.changes(extract).where("origin != 'kept'")
+    raw = arrived.withColumn("balance", F.expr("if(was_repaired, NULL, balance)"))
+    catalog.revised("stored_transactions").write(raw.select(*BOOKING_COLUMNS), extract)
 
 
 def update_customers(catalog: Catalog, extract: int, parameters: Parameters = DEFAULTS) -> None:
@@ -73,13 +69,14 @@ def update_customers(catalog: Catalog, extract: int, parameters: Parameters = DE
     repaired again for all, since one new income can move every bracket.
     """
     raw, bookings = catalog.revised("stored_customers"), catalog.revised("stored_transactions")
-    customers, transactions = raw.read(before=extract + 1), bookings.read(before=extract + 1)
-    current = catalog.revised("current_customers")
+    customers, current = raw.read(before=extract + 1), catalog.revised("current_customers")
     previous = current.read(before=extract)
     if previous is None:
+        transactions = bookings.read(before=extract + 1)
         current.write(clean_customers(customers, transactions, parameters.age_threshold), extract)
         return
     mentioned = materialize(customers.join(_touched(extract, raw, bookings), ID, "left_semi"))
+    transactions = bookings.read(before=extract + 1, near=mentioned)
     others = customers.join(mentioned, ID, "left_anti").drop("income")
     with_incomes = fill_missing_incomes(mentioned, transactions).unionByName(
         others.join(previous.select(ID, "income"), ID)
@@ -95,13 +92,15 @@ def update_consolidated(catalog: Catalog, extract: int, parameters: Parameters =
     renewed for everyone, because they count days up to the reference date.
     """
     owners, bookings = catalog.revised("current_customers"), catalog.revised("current_transactions")
-    customers, transactions = owners.read(before=extract + 1), bookings.read(before=extract + 1)
-    current, offers = catalog.revised("current_consolidated"), catalog.load("loans")
+    customers, offers = owners.read(before=extract + 1), load_raw(catalog, "loans", parameters)
+    current = catalog.revised("current_consolidated")
     previous = current.read(before=extract)
     if previous is None:
+        transactions = bookings.read(before=extract + 1)
         current.write(consolidate(customers, transactions, offers, parameters), extract)
         return
     touched = materialize(_touched(extract, owners, bookings))
+    transactions = bookings.read(before=extract + 1, near=touched)
     renewed = summarize_accounts(touched, customers, transactions, parameters)
     unchanged = previous.selectExpr(ID, *ACCOUNT_FEATURES).join(touched, ID, "left_anti")
     table = with_offers(unchanged.unionByName(renewed), offers, parameters).fillna(0)
@@ -128,11 +127,6 @@ def merged_customers(catalog: Catalog, extract: int) -> DataFrame:
     )
 
 
-def _bookings(catalog: Catalog, extract: int) -> DataFrame:
-    """The bookings of an extract: the full table at first, and then the updates."""
-    return catalog.load("transaction_updates" if extract else "transactions").where(HAS_CUSTOMER)
-
-
 def _touched(extract: int, customers: RevisedTable, bookings: RevisedTable) -> DataFrame:
     """The customers whose record or bookings an extract changed."""
     owners, accounts = customers.changes(extract).select(ID), bookings.changes(extract).select(ID)

@@ -6,6 +6,7 @@ Both count the amounts on from a known balance, in posting order and in whole ce
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import named
 from ledgerline.functions.money import cents
@@ -18,6 +19,8 @@ IS_KNOWN = "balance IS NOT NULL"
 BALANCE = cents("balance")
 MOVEMENT = f"coalesce({cents('amount')}, 0)"
 HAS_AMOUNT = "int(amount IS NOT NULL)"
+# An account with more stored rows than this per arrival between its arrivals is looked at in cells.
+ROWS_PER_ARRIVAL = 8
 
 
 def repair_balances(
@@ -83,15 +86,15 @@ def revise_balances(
     """The rows to upsert into a table of repaired balances when new or corrected bookings arrive.
 
     ``stored`` is an earlier result of ``repair_balances``. A repair never reaches across a known
-    balance, so only the stretch between the known balances on either side of an account's
-    arrivals is repaired again. ``origin`` is 'added' or 'replaced' for an arrival, and 'kept' for
-    a stored row whose repaired balance has changed.
+    balance, so only the gaps around the arrivals are repaired again, and the work follows the size
+    of the batch. ``origin`` is 'added' or 'replaced' for an arrival, and 'kept' for a stored row
+    whose repaired balance has changed.
     """
     arrivals = arrivals.select(*BOOKING_COLUMNS)
     if stored is None:
         repaired = repair_balances(arrivals, exact_backfill=exact_backfill)
         return repaired.selectExpr("*", "'added' AS origin")
-    old = _stretch_around(stored, arrivals).alias("old")
+    old = rows_to_repair(stored, arrivals).alias("old")
     new = arrivals.where(HAS_CUSTOMER).dropDuplicates(BOOKING_KEY).alias("new")
     merged = named(
         txn_date="nvl2(new.row_index, new.txn_date, old.txn_date)",
@@ -108,15 +111,56 @@ def revise_balances(
     )
 
 
-def _stretch_around(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Stored rows from the last known balance before an account's arrivals to the next after."""
-    spans = arrivals.groupBy(ID).agg(*named(earliest="min(row_index)", latest="max(row_index)"))
-    known = f"{IS_KNOWN} AND NOT was_repaired"
-    anchors = named(
-        lower=f"max(if({known} AND row_index < earliest, row_index, NULL))",
-        upper=f"min(if({known} AND row_index > latest, row_index, NULL))",
+def rows_to_repair(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored gaps that hold an arrival, with the known balances at their ends.
+
+    Rows between two known balances can be left out if no arrival lies between those. That goes for
+    all rows outside an account's first and last arrival. Where many remain, their range is cut
+    into as many cells as there are arrivals, and such stretches are found in each cell. This needs
+    only aggregates, never a sort of the stored rows; the price is one further gap per cell.
+    """
+    spans = arrivals.groupBy(ID).agg(
+        *named(earliest="min(row_index)", latest="max(row_index)", cells="count(*)")
+    )
+    reach = named(
+        lower=_known_row("max", "row_index < earliest"),
+        upper=_known_row("min", "row_index > latest"),
+        is_long=f"count_if(row_index BETWEEN earliest AND latest) > {ROWS_PER_ARRIVAL} * cells",
     )
-    bounds = join_lookup(stored, materialize(spans), [ID], "inner").groupBy(ID).agg(*anchors)
-    return join_lookup(stored, materialize(bounds), [ID], "inner").where(
+    spanned = join_lookup(stored, materialize(spans), [ID], "inner")
+    bounds = materialize(spanned.groupBy(*spans.columns).agg(*reach))
+    share = "(double(row_index) - earliest) / (double(latest) - earliest + 1)"
+    cell = f"least(greatest(floor({share} * cells), 0), cells - 1) AS cell"
+    stretch = join_lookup(stored, bounds, [ID], "inner").where(
         "row_index BETWEEN coalesce(lower, row_index) AND coalesce(upper, row_index)"
     )
+    long_accounts = bounds.where("is_long")
+    if long_accounts.isEmpty():
+        return stretch.select(stored.columns)
+
+    runs = (
+        join_lookup(arrivals, long_accounts, [ID], "inner")
+        .groupBy(ID, F.expr(cell))
+        .agg(*named(first="min(row_index)", last="max(row_index)"))
+    )
+    before, after = "(first IS NULL OR row_index < first)", "row_index > last"
+    ends = named(
+        before_from=_known_row("min", before),
+        before_to=_known_row("max", before),
+        after_from=_known_row("min", after),
+        after_to=_known_row("max", after),
+    )
+    placed = stretch.selectExpr(*stored.columns, "is_long", cell)
+    beside_runs = join_lookup(placed.where("is_long"), materialize(runs), [ID, "cell"], "left")
+    untouched = materialize(beside_runs.groupBy(ID, "cell").agg(*ends))
+    inside = [f"(row_index > {side}_from AND row_index < {side}_to)" for side in ("before", "after")]
+    return (
+        join_lookup(placed, untouched, [ID, "cell"], "left")
+        .where(f"({' OR '.join(inside)}) IS NOT TRUE")
+        .select(stored.columns)
+    )
+
+
+def _known_row(extreme: str, condition: str) -> str:
+    """An aggregate: the least or greatest such row whose balance came from the bank."""
+    return f"{extreme}(if({IS_KNOWN} AND NOT was_repaired AND {condition}, row_index, NULL))"

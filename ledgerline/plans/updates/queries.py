@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.jobs import updates
 from ledgerline.parameters import Parameters
-from ledgerline.session import together
 from ledgerline.sources.catalog import Catalog
 
 FIRST, NEXT = 0, 1
@@ -20,11 +18,7 @@ def merge_transaction_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new, late and corrected bookings, and bring the repaired balances up to date."""
     catalog = Catalog.for_extract(spark, data_dir)
     for extract in (FIRST, NEXT):
-        together(
-            spark,
-            partial(updates.upsert_raw_transactions, catalog, extract),
-            partial(updates.update_balances, catalog, extract),
-        )
+        updates.merge_bookings(catalog, extract)
     return updates.merged_transactions(catalog, NEXT)
 
 
@@ -32,7 +26,7 @@ def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new and changed customers, and bring the filled incomes and ages up to date."""
     catalog = Catalog.for_extract(spark, data_dir)
     for extract in (FIRST, NEXT):
-        updates.upsert_raw_tables(catalog, extract)
+        updates.merge_raw_tables(catalog, extract)
         updates.update_customers(catalog, extract)
     return updates.merged_customers(catalog, NEXT)
 

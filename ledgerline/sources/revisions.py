@@ -5,16 +5,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import over
+from ledgerline.sources.schemas import BOOKING_KEY, HAS_CUSTOMER, ID
 
 log = logging.getLogger(__name__)
 
-# Reading merges at most this many revisions; then they are folded into a snapshot.
-SNAPSHOT_EVERY = 32
+# So many revisions are folded into a snapshot, so many such snapshots into a larger one, and so on.
+SNAPSHOT_EVERY = 8
+# Small row groups with sorted keys let a reader skip most of a file.
+ROW_GROUP_BYTES = 16 * 2**20
+# Up to this many accounts are named in a filter, which reaches the file scan.
+MAX_NAMED_ACCOUNTS = 5_000
 
 
 @dataclass(frozen=True)
@@ -25,6 +31,9 @@ class RevisedTable:
     its own rows and touches no earlier folder. Repeating one after a stop overwrites the same
     folder, and ``read(before=n)`` still shows what it started from, so a replayed extract or
     micro-batch has the same effect as a single run.
+
+    Snapshots of ever longer runs of revisions keep the folders to read few. Both their number and
+    how often a row is rewritten grow only with the logarithm of the number of revisions.
     """
 
     spark: SparkSession
@@ -34,16 +43,22 @@ class RevisedTable:
 
     def write(self, rows: DataFrame, revision: int) -> None:
         """Add ``rows``, in place of any stored rows with the same keys."""
-        paths = self._paths(revision)
-        if self.keys and len(paths) > self.snapshot_every:
-            _write_marked(self._merge(paths), f"{self.folder}/snapshot={revision - 1}")
+        order = [key for key in self.keys or BOOKING_KEY if key in rows.columns]
+        self._fold(revision - 1, order)
+        rows = rows.sortWithinPartitions(order) if order else rows
         _write_marked(rows, f"{self.folder}/revision={revision}")
         log.info("Stored revision %d of %s", revision, self.folder)
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The table, or its state before a revision. ``None`` if nothing was stored by then."""
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame | None:
+        """The table, or its state before a revision. ``None`` if nothing was stored by then.
+
+        With ``near``, only the rows of its accounts are needed. If those are few, the row groups
+        and pages of all others are skipped.
+        """
         paths = self._paths(before)
-        return self._merge(paths) if paths else None
+        if not paths:
+            return None
+        return self._merge(paths, "true" if near is None else _among_accounts_of(near))
 
     def has(self, revision: int) -> bool:
         """Whether a revision has been stored in full."""
@@ -57,23 +72,45 @@ class RevisedTable:
         """A further table inside this one's folder, for what is needed to keep it current."""
         return replace(self, folder=f"{self.folder}/{name}", keys=keys)
 
-    def _merge(self, paths: list[str]) -> DataFrame:
+    def _merge(self, paths: list[str], condition: str) -> DataFrame:
         if not self.keys or len(paths) == 1:
-            return self.spark.read.parquet(*paths)
-        base, later = self.spark.read.parquet(paths[0]), paths[1:]
-        reader = self.spark.read.schema(base.schema).option("basePath", self.folder)
-        changes = reader.parquet(*later)
+            return self.spark.read.parquet(*paths).where(condition)
+        base = self.spark.read.parquet(paths[0]).where(condition)
+        later = [
+            self.spark.read.schema(base.schema).parquet(path).selectExpr("*", f"{age} AS part_age")
+            for age, path in enumerate(reversed(paths[1:]))
+        ]
+        changes = reduce(DataFrame.union, later).where(condition)
         if len(later) > 1:
-            recency = f"rank() {over(self.keys, ['revision DESC'])} AS recency"
+            recency = f"rank() {over(self.keys, ['part_age'])} AS recency"
             changes = changes.selectExpr("*", recency).where("recency = 1")
         return overlay(base, changes.select(base.columns), self.keys)
 
-    def _paths(self, before: int | None) -> list[str]:
-        """The latest snapshot and the revisions after it, oldest first."""
-        snapshot = max(self._complete("snapshot", before), default=-1)
-        paths = [f"{self.folder}/snapshot={snapshot}"] if snapshot >= 0 else []
-        numbers = [number for number in self._complete("revision", before) if number > snapshot]
-        return paths + [f"{self.folder}/revision={number}" for number in numbers]
+    def _fold(self, last: int, order: list[str]) -> None:
+        """Write the snapshot that ends with revision ``last``, if one is due."""
+        if self._span(last) == 1 or last in self._complete("snapshot", None) or not self.has(last):
+            return
+        folded = self._merge(self._paths(last + 1, after=last - self._span(last)), "true")
+        _write_marked(folded.orderBy(order or folded.columns), f"{self.folder}/snapshot={last}")
+
+    def _span(self, number: int) -> int:
+        """The revisions in the snapshot that ends with this one: the largest power to divide it."""
+        span = 1
+        while number > 0 and number % (span * self.snapshot_every) == 0:
+            span *= self.snapshot_every
+        return span
+
+    def _paths(self, before: int | None, after: int = -1) -> list[str]:
+        """The fewest folders that hold the revisions between two numbers, oldest first."""
+        numbers, paths = self._complete("revision", before), []
+        snapshots = set(self._complete("snapshot", before))
+        while numbers and (number := numbers.pop()) > after:
+            if number in snapshots:
+                paths.append(f"{self.folder}/snapshot={number}")
+                numbers = [earlier for earlier in numbers if earlier <= number - self._span(number)]
+            else:
+                paths.append(f"{self.folder}/revision={number}")
+        return paths[::-1]
 
     def _complete(self, kind: str, before: int | None) -> list[int]:
         """Numbers of the folders whose write finished. A half-written one stays invisible."""
@@ -95,7 +132,15 @@ def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataF
     return filter_by_keys(stored, changes, keys, "left_anti").unionByName(changes)
 
 
+def _among_accounts_of(batch: DataFrame) -> str:
+    """A condition that holds at least for the accounts in ``batch``."""
+    ids = batch.where(HAS_CUSTOMER).select(ID).distinct().limit(MAX_NAMED_ACCOUNTS + 1).toArrow()[ID]
+    if len(ids) > MAX_NAMED_ACCOUNTS:
+        return "true"
+    return f"{ID} IN ({', '.join(f'{n}L' for n in ids.to_pylist())})" if len(ids) else "false"
+
+
 def _write_marked(rows: DataFrame, folder: str) -> None:
     """Replace a folder and mark it as complete, even on a cluster that turns such marks off."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(folder, mode="overwrite")
+    writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder, mode="overwrite")

@@ -12,31 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.expressions import named
-from ledgerline.functions.money import money_sum
 from ledgerline.operators.incomes import credits_of, without_income
 from ledgerline.operators.offers import offer_history
-from ledgerline.operators.periods import BOOKING_MEASURES, LEVELS
+from ledgerline.operators.periods import BOOKING_MEASURES, COMBINED_MEASURES, LEVELS
 from ledgerline.operators.rolling import DAY, DAY_TOTALS, SPEND_RATIO, windows_from_days
 from ledgerline.parameters import DEFAULTS, Parameters
 from ledgerline.sources.catalog import Catalog
+from ledgerline.sources.raw import load_raw
 from ledgerline.sources.revisions import RevisedTable, filter_by_keys, overlay
 from ledgerline.sources.schemas import ID
 from ledgerline.sources.scratch import materialize
 from ledgerline.streaming.ingest import record_unseen
 from ledgerline.streaming.runner import CATCH_UP, Pace, read_files, upsert_stream
 
-# How two rows of totals for the same account and month combine.
-COMBINED_MONTH = {
-    "end_balance": "max_by(end_balance, last_row_index)",
-    "trans_count": "sum(trans_count)",
-    "income_count": "sum(income_count)",
-    "avg_trans_amount": f"try_divide({money_sum('total_expenses')}, sum(trans_count))",
-    "total_income": money_sum("total_income"),
-    "total_expenses": money_sum("total_expenses"),
-    "overdraft_spent": "sum(overdraft_spent)",
-    "overdraft_amount": money_sum("overdraft_amount"),
-    "last_row_index": "max(last_row_index)",
-}
 # How the candidates for one customer's income combine.
 COMBINED_INCOME = {
     "income": "min_by(income, struct(-mode_count, income))",
@@ -71,7 +59,7 @@ def track_months(catalog: Catalog, pace: Pace = CATCH_UP) -> StreamingQuery:
             .groupBy(ID, *named(**{month: month_sql}))
             .agg(*named(**BOOKING_MEASURES, last_row_index="max(row_index)"))
         )
-        return _add_to_stored(additions, table, revision, COMBINED_MONTH)
+        return _add_to_stored(additions, table, revision, COMBINED_MEASURES)
 
     return upsert_stream(table, read_files(catalog, "transactions", pace), pace, revise)
 
@@ -81,7 +69,7 @@ def track_incomes(catalog: Catalog, pace: Pace = CATCH_UP) -> StreamingQuery:
 
     Counts only grow, so the new favourite is the stored one or an amount of the current batch.
     """
-    table, missing = catalog.revised("live_incomes"), without_income(catalog.load("customer"))
+    table, missing = catalog.revised("live_incomes"), without_income(load_raw(catalog, "customer"))
     counts = table.companion("amount_counts", [ID, "amount"])
 
     def revise(arrivals: DataFrame, revision: int) -> DataFrame:
@@ -113,7 +101,7 @@ def track_windows(catalog: Catalog, pace: Pace = CATCH_UP) -> StreamingQuery:
         additions = dated.groupBy(*table.keys).agg(*named(**DAY_TOTALS))
         changed = _add_to_stored(additions, table, revision, combined)
         return (
-            _with_nearby_days(changed, table.read(before=revision))
+            _with_nearby_days(changed, table.read(before=revision, near=dated))
             .selectExpr("*", f"{DAY} AS day")
             .select(*changed.columns, "affected", *named(**windows))
             .where("affected")
@@ -127,7 +115,7 @@ def _add_to_stored(
     additions: DataFrame, table: RevisedTable, revision: int, combined: Mapping[str, str]
 ) -> DataFrame:
     """Each row of ``additions`` combined with the stored row of the same key, if there is one."""
-    stored = table.read(before=revision)
+    stored = table.read(before=revision, near=additions)
     if stored is None:
         return additions
     touched = filter_by_keys(stored.select(additions.columns), additions, table.keys, "left_semi")

@@ -13,6 +13,7 @@ from ledgerline.partitioning.lookup import prefilter
 from ledgerline.sources.catalog import Catalog
 from ledgerline.sources.revisions import RevisedTable
 from ledgerline.sources.schemas import BOOKING_COLUMNS, BOOKING_KEY, HAS_CUSTOMER
+from ledgerline.sources.scratch import materialize
 from ledgerline.streaming.runner import CATCH_UP, Pace, read_files, upsert_stream
 
 
@@ -20,8 +21,8 @@ def unseen_bookings(arrivals: DataFrame, seen: DataFrame | None) -> DataFrame:
     """Each arriving booking of an account once, unless it is among those ``seen`` before.
 
     A copy may come any time later, so streaming state would have to hold every key ever seen on
-    the executors. The stored keys are searched instead: two columns of those files whose
-    ``row_index`` range overlaps the batch's, and with no shuffle if the batch is small.
+    the executors. The stored keys are searched instead: two columns of the row groups that have
+    the batch's accounts and overlap its ``row_index`` range, with no shuffle if it is small.
     """
     fresh = arrivals.where(HAS_CUSTOMER).select(*BOOKING_COLUMNS).distinct()
     if seen is None:
@@ -33,10 +34,11 @@ def unseen_bookings(arrivals: DataFrame, seen: DataFrame | None) -> DataFrame:
 
 
 def record_unseen(arrivals: DataFrame, table: RevisedTable, revision: int) -> DataFrame:
-    """The arrivals that ``table`` has not counted yet, now added to its log of seen bookings."""
+    """The arrivals that ``table`` has not counted yet, whose keys now join its log."""
     log = table.companion("seen")
-    log.write(unseen_bookings(arrivals, log.read(before=revision)), revision)
-    return log.changes(revision)
+    unseen = materialize(unseen_bookings(arrivals, log.read(before=revision, near=arrivals)))
+    log.write(unseen.select(*BOOKING_KEY), revision)
+    return unseen
 
 
 def ingest_transactions(catalog: Catalog, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -50,7 +52,7 @@ def ingest_transactions(catalog: Catalog, pace: Pace = CATCH_UP) -> StreamingQue
     def accept(arrivals: DataFrame, revision: int) -> DataFrame:
         rejected = arrivals.where(f"NOT {HAS_CUSTOMER}").withColumn("reason", F.lit(NO_CUSTOMER))
         quarantine.write(rejected, revision)
-        return unseen_bookings(arrivals, table.read(before=revision))
+        return unseen_bookings(arrivals, table.read(before=revision, near=arrivals))
 
     return upsert_stream(table, read_files(catalog, "transactions", pace), pace, accept)
 
@@ -65,7 +67,7 @@ def track_balances(
     table = catalog.revised("live_balances")
 
     def revise(arrivals: DataFrame, revision: int) -> DataFrame:
-        stored = table.read(before=revision)
+        stored = table.read(before=revision, near=arrivals)
         return revise_balances(stored, arrivals, parameters.exact_backfill).drop("origin")
 
     return upsert_stream(table, read_files(catalog, "transactions", pace), pace, revise)

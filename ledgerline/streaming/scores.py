@@ -10,6 +10,7 @@ from ledgerline.operators.balances import revise_balances
 from ledgerline.operators.consolidation import summarize_accounts
 from ledgerline.parameters import DEFAULTS, Parameters
 from ledgerline.sources.catalog import Catalog
+from ledgerline.sources.raw import load_raw
 from ledgerline.sources.schemas import ID
 from ledgerline.sources.scratch import materialize
 from ledgerline.streaming.runner import CATCH_UP, Pace, read_files, upsert_stream
@@ -19,8 +20,8 @@ def store_history(catalog: Catalog, parameters: Parameters = DEFAULTS) -> DataFr
     """The repaired bookings that the updates are merged into. They are stored on first use."""
     bookings = catalog.revised("live_scored_bookings")
     if not bookings.has(0):
-        history = revise_balances(None, catalog.load("transactions"), parameters.exact_backfill)
-        bookings.write(history, 0)
+        history = load_raw(catalog, "transactions", parameters)
+        bookings.write(revise_balances(None, history, parameters.exact_backfill), 0)
     return bookings.changes(0)
 
 
@@ -37,10 +38,10 @@ def track_scores(
     bookings = catalog.revised("live_scored_bookings")
 
     def rescore(arrivals: DataFrame, revision: int) -> DataFrame:
-        stored = bookings.read(before=revision)
+        stored = bookings.read(before=revision, near=arrivals)
         bookings.write(revise_balances(stored, arrivals, parameters.exact_backfill), revision)
         touched = materialize(bookings.changes(revision).select(ID).distinct())
-        current = bookings.read(before=revision + 1)
+        current = bookings.read(before=revision + 1, near=touched)
         summary = summarize_accounts(touched, customers, current, parameters)
         return model.score(summary.fillna(0)).select(ID, "score")
 

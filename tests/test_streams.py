@@ -78,12 +78,26 @@ def test_rows_without_a_customer_are_set_aside_once(catalogs, awkward_dir):
     assert_same_rows(quarantine, run_sql(awkward_dir, ownerless))
 
 
+def test_the_log_of_counted_bookings_holds_each_key_once_and_nothing_else(catalogs, awkward_dir):
+    log = catalogs["stream_monthly_activity"].revised("live_monthly_activity").companion("seen")
+    keys = f"SELECT DISTINCT {ID}, row_index FROM {BOOKINGS} WHERE {ID} IS NOT NULL"
+    assert_same_rows(log.read(), run_sql(awkward_dir, keys))
+
+
+def test_a_stream_accepts_the_source_systems_names(spark, awkward_dir, tmp_path):
+    offers = pq.read_table(f"{awkward_dir}/loan_offers.parquet")
+    pq.write_table(offers.rename_columns(["ID", "DATE", "OUTCOME", "AMOUNT"]), tmp_path / "loan_offers.parquet")
+    catalog = Catalog.for_extract(spark, str(tmp_path))
+    aggregates.track_offers(catalog).awaitTermination()
+    assert_same_rows(catalog.load("live_offer_features"), stated_result(awkward_dir, "offer_features"))
+
+
 def test_a_stream_may_start_on_no_files_but_not_on_the_wrong_ones(spark, tmp_path):
     inbox = tmp_path / "loan_offers.parquet"
     inbox.mkdir()
     catalog = Catalog.for_extract(spark, str(tmp_path))
     aggregates.track_offers(catalog).awaitTermination()
-    pq.write_table(pa.table({"ID": [1]}), inbox / "first.parquet")
+    pq.write_table(pa.table({"client": [1]}), inbox / "first.parquet")
     with pytest.raises(SchemaError, match="column customer_id is missing"):
         aggregates.track_offers(catalog)
 

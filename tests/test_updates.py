@@ -10,7 +10,7 @@ import pytest
 from ledgerline import Catalog, Parameters
 from ledgerline.jobs.updates import merge_extract
 from ledgerline.sources.revisions import RevisedTable
-from tests.support import assert_same_rows, frame, stated_result
+from tests.support import assert_same_rows, frame, session_with, stated_result
 
 DDL = "key int, value int"
 
@@ -35,6 +35,25 @@ def test_a_repeated_append_replaces_itself_and_an_unfinished_one_is_invisible(sp
     assert sorted(map(tuple, table.read().collect())) == [(0, 1), (0, 2)]
 
 
+def test_appends_are_folded_so_that_few_folders_are_read(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), snapshot_every=2)
+    for revision in range(1, 12):
+        table.write(frame(spark, [(0, revision)], DDL), revision)
+    assert sorted(row.value for row in table.read().collect()) == list(range(1, 12))
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders == {"snapshot=8", "snapshot=10", "revision=11"}
+
+
+def test_a_small_batch_reads_a_small_part_of_the_stored_rows(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": False})
+    table = RevisedTable(session, str(tmp_path), ["customer_id", "row_index"])
+    table.write(session.range(0, 10**6, 1, 2).selectExpr("id % 20000 AS customer_id", "id AS row_index"), 0)
+    near = table.read(near=frame(session, [(7000,), (7001,), (None,)], "customer_id bigint"))
+    assert len(near.collect()) == 100
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 10**6 / 10
+
+
 def test_merging_again_after_a_stop_or_as_a_further_extract_changes_nothing(
     spark, awkward_dir, tmp_path
 ):
@@ -57,4 +76,6 @@ def test_merging_again_after_a_stop_or_as_a_further_extract_changes_nothing(
     for dataset, plan in rebuilds.items():
         stored = catalog.load(dataset).drop("origin", "was_repaired")
         assert_same_rows(stored, stated_result(awkward_dir, plan).select(stored.columns))
+    raw = stated_result(awkward_dir, "merged_bookings").drop_columns("origin")
+    assert_same_rows(catalog.load("stored_transactions"), raw)
     assert catalog.revised("current_customers").changes(2).isEmpty()

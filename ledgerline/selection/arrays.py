@@ -32,9 +32,9 @@ def cell_matrix(batch: pa.RecordBatch, field: str, width: int) -> np.ndarray:
     return matrix
 
 
-def pack(matrix: np.ndarray, starts: np.ndarray) -> pa.Array:
+def pack(matrix: np.ndarray, starts: np.ndarray, dtype: type = float) -> pa.Array:
     """Consecutive runs of a matrix's rows, each as one binary value, which shuffles cheaply."""
-    matrix = np.ascontiguousarray(matrix, dtype=np.float64)
+    matrix = np.ascontiguousarray(matrix, dtype=dtype)
     offsets = np.append(starts, len(matrix)).astype(np.int32) * (matrix.shape[1] * matrix.itemsize)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix)]
     return pa.Array.from_buffers(pa.binary(), len(starts), buffers)

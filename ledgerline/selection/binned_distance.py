@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import constant_array
+from ledgerline.partitioning.sums import sum_over_tasks
 from ledgerline.selection.arrays import dense_matrix, ship_with_tasks, unpack
 from ledgerline.selection.pairs import PAIR, PAIR_DDL, Pair, PairedSeries
+from ledgerline.session import together
 from ledgerline.settings import task_slots
 
 ship_with_tasks(__name__)
@@ -28,14 +30,12 @@ Layout = tuple[float, float, np.ndarray]
 # wherever customers crowd together. Bin numbers fit into a byte.
 BIN_STEP = 0.1
 QUANTILE_BINS = 32
-GRID = 1024
 BINS = 256
 MISSING = BINS - 1
 # A task counts its bin numbers whenever it holds this many.
 BUFFERED_CELLS = 64_000_000
 
-HISTOGRAM = ["joint", "x_sums", "y_sums"]
-HISTOGRAM_DDL = ", ".join([PAIR_DDL, *(f"{name} binary" for name in HISTOGRAM)])
+HISTOGRAM_DDL = f"{PAIR_DDL}, cells binary, counts binary"
 ESTIMATE = ["distance_correlation", "at_least", "at_most"]
 ESTIMATE_DDL = ", ".join([PAIR_DDL, "customers bigint", *(f"{name} double" for name in ESTIMATE)])
 
@@ -45,47 +45,58 @@ def approximate_distance_correlation(table: DataFrame, pairs: Sequence[Pair]) ->
     paired = PairedSeries.of(table, pairs)
     layouts, slots = _choose_bins(paired), paired.slots
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum(_assign_bins(dense_matrix(batch), layouts)[1] for batch in batches).ravel()
+
+    sums = sum_over_tasks(paired.arrays(), add_up, len(layouts) * 2 * BINS).reshape(-1, 2, BINS)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, sums = [], 0.0
+        numbers = []
         for batch in batches if slots else ():
-            batch_numbers, batch_sums = _assign_bins(dense_matrix(batch), layouts)
-            numbers, sums = [*numbers, batch_numbers], sums + batch_sums
+            numbers.append(_assign_bins(dense_matrix(batch), layouts)[0])
             if sum(part.size for part in numbers) > BUFFERED_CELLS:
-                yield from _histograms(np.hstack(numbers), sums, slots)
-                numbers, sums = [], 0.0
+                yield from _histograms(np.hstack(numbers), slots)
+                numbers = []
         if numbers:
-            yield from _histograms(np.hstack(numbers), sums, slots)
+            yield from _histograms(np.hstack(numbers), slots)
+
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        estimates = []
+        for pair, parts in groupby(rows, lambda row: row[:2]):
+            joint = np.zeros(BINS * BINS)
+            for *_, cells, counts in parts:
+                joint[np.frombuffer(cells, np.uint16)] += np.frombuffer(counts, np.uint32)
+            joint = joint.reshape(BINS, BINS)[:MISSING, :MISSING]
+            estimates.append((*pair, int(joint.sum()), *_bounded_measure(joint, *sums[[*slots[pair]]])))
+        if estimates:
+            yield pa.record_batch([*map(list, zip(*estimates))], [*PAIR, "customers", *ESTIMATE])
 
     return (
         paired.arrays()
         .mapInArrow(count, HISTOGRAM_DDL)
         .repartition(task_slots(table.sparkSession), *PAIR)
-        .groupBy(*PAIR)
-        .applyInArrow(_estimate, ESTIMATE_DDL)
+        .sortWithinPartitions(*PAIR)
+        .mapInArrow(estimate, ESTIMATE_DDL)
     )
 
 
 def _choose_bins(paired: PairedSeries) -> list[Layout]:
-    """Lay out each series' bins in two scans. They do not depend on the table's partitions."""
-    shapes = paired.statistics("array(avg(value), var_pop(value), min(value), max(value))", 4)
-    means = shapes[:, 0].tolist()
-    # The measure works at the scale of the mean absolute deviation. This is somewhat less.
-    scales = [
-        variance / max(high - mean, mean - low) if variance else 1.0
-        for mean, variance, low, high in shapes.tolist()
-    ]
-    mean_of, scale_of = (f"get({constant_array(v, 'double')}, series)" for v in (means, scales))
-    # On a grid there are only so many positions, which bounds the state of the percentiles.
-    position = f"(rint(asinh((value - {mean_of}) / {scale_of}) * {GRID}) - 0.5D) / {GRID}"
-    shares = constant_array([step / QUANTILE_BINS for step in range(1, QUANTILE_BINS)], "double")
-    quantiles = paired.statistics(f"percentile({position}, {shares})", QUANTILE_BINS - 1)
-
+    """Lay out each series' bins. They do not depend on the table's partitions."""
+    shapes, samples = together(
+        paired.table.sparkSession,
+        lambda: paired.statistics("array(avg(value), var_pop(value), min(value), max(value))", 4),
+        paired.sampled_values,
+    )
     layouts = []
-    for mean, scale, extremes, crowded in zip(means, scales, shapes[:, 2:], quantiles):
-        start, end = np.arcsinh((extremes - mean) / scale)
+    for (mean, variance, low, high), sample in zip(shapes.tolist(), samples, strict=True):
+        # The measure works at the scale of the mean absolute deviation. This is somewhat less.
+        scale = variance / max(high - mean, mean - low) if variance and low < high else 1.0
+        start, end = np.arcsinh((np.array([low, high]) - mean) / scale)
         steps = min(math.ceil((end - start) / BIN_STEP), MISSING - QUANTILE_BINS)
         even = np.linspace(start, end, steps + 1)[1:-1]
-        layouts.append((mean, scale, np.union1d(even, crowded)))
+        quantiles = sample[:: -(-len(sample) // QUANTILE_BINS) or 1][1:]
+        layouts.append((mean, scale, np.union1d(even, np.arcsinh((quantiles - mean) / scale))))
     return layouts
 
 
@@ -102,28 +113,16 @@ def _assign_bins(matrix: np.ndarray, layouts: list[Layout]) -> tuple[np.ndarray,
 
 
 def _histograms(
-    numbers: np.ndarray, sums: np.ndarray, slots: Mapping[Pair, tuple[int, int]]
+    numbers: np.ndarray, slots: Mapping[Pair, tuple[int, int]]
 ) -> Iterator[pa.RecordBatch]:
-    """Per pair, the filled cells of its joint histogram and the sums of both series."""
-    for pair, (x, y) in slots.items():
-        counts = np.bincount(numbers[x].astype(np.uint16) * BINS + numbers[y])
-        filled = np.flatnonzero(counts > 0)
-        joint = np.column_stack((filled, counts[filled])).astype(np.int32)
-        row = (*pair, joint.tobytes(), sums[x].tobytes(), sums[y].tobytes())
-        yield pa.record_batch([[value] for value in row], [*PAIR, *HISTOGRAM])
-
-
-def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up one pair's histograms and measure the binned values."""
-    joint, sums = np.zeros(BINS * BINS), np.zeros((2, 2 * BINS))
-    for batch in batches:
-        pair = [batch[name][0].as_py() for name in PAIR]
-        cells, counts = unpack(batch["joint"], 2, np.int32).T
-        joint += np.bincount(cells, counts, BINS * BINS)
-        sums += [unpack(batch[name], 2 * BINS).sum(axis=0) for name in ("x_sums", "y_sums")]
-    joint = joint.reshape(BINS, BINS)[:MISSING, :MISSING]
-    row = (*pair, int(joint.sum()), *_bounded_measure(joint, *sums.reshape(2, 2, BINS)))
-    yield pa.record_batch([[value] for value in row], [*PAIR, "customers", *ESTIMATE])
+    """Per pair, the filled cells of its joint histogram and their counts."""
+    for x, pairs in groupby(slots, lambda pair: slots[pair][0]):
+        x_cells, rows = numbers[x].astype(np.intp) * BINS, []
+        for pair in pairs:
+            counts = np.bincount(x_cells + numbers[slots[pair][1]])
+            filled = np.flatnonzero(counts > 0).astype(np.uint16)
+            rows.append((*pair, filled.tobytes(), counts[filled].astype(np.uint32).tobytes()))
+        yield pa.record_batch([*map(list, zip(*rows))], [*PAIR, "cells", "counts"])
 
 
 def _bounded_measure(joint: np.ndarray, x_sums: np.ndarray, y_sums: np.ndarray) -> list[float]:

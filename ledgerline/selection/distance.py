@@ -9,16 +9,20 @@ customers. It needs only two things from that matrix:
 For the second, each feature's ranks are cut into tiles of equal size, so that two features span a
 grid. Customers who share a row or a column of that grid are summed by the task that holds this
 strip, in ``m log m`` steps. For all others the signs of ``dx`` and ``dy`` follow from their cells,
-so four sums per cell are enough.
+so four sums per cell are enough. A feature's strip is shuffled once for several of its partners,
+with just their values and tiles.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,18 +31,22 @@ from ledgerline.partitioning.slices import Slices
 from ledgerline.selection.arrays import cell_matrix, pack, ship_with_tasks, unpack
 from ledgerline.selection.pairs import PAIR, PAIR_DDL, Pair, PairedSeries, gather_cells
 from ledgerline.settings import MAX_GROUP_ROWS, task_slots
+from ledgerline.sources.local import local_frame
 from ledgerline.sources.schemas import ID
 
 ship_with_tasks(__name__)
 
-# The customers of one tile of x (`along_x`) or of y, for one pair of features.
-STRIP = [*PAIR, "along_x", "tile"]
-STRIP_DDL = f"{PAIR_DDL}, along_x boolean, tile bigint, block binary"
+# A strip's number counts through the tiles and, within each, through the bundles. A negative one
+# carries some tasks' ``TOTALS`` instead.
+STRIP_DDL = "strip int, values binary, tiles binary"
+PARTNERS_PER_BUNDLE = 8
+TOTALS_TASKS = 8
 
-# Sums per grid cell. Each name spells a product: n is 1, x and y are the centred values, and a and
-# b the customer's summed distances in x and in y.
+# Each name spells a product: n is 1, x and y are the centred values, and a and b the customer's
+# summed distances in x and in y. Some sums are needed per grid cell, the others only per pair.
 GRID_SUMS = ["n", "x", "y", "xy"]
-CELL_SUMS = [*GRID_SUMS, "xx", "yy", "a", "b", "ab", "aa", "bb"]
+TOTALS = ["xx", "yy", "a", "b", "ab", "aa", "bb"]
+CELL_SUMS = [*GRID_SUMS, *TOTALS]
 # A signed sum is that of the strip's lower cells minus that of its higher ones. `within` is the
 # sum of |dx| * |dy| inside the strip.
 CELL_VALUES = [*CELL_SUMS, *(f"signed_{name}" for name in GRID_SUMS), "within"]
@@ -47,30 +55,68 @@ CELL_DDL = ", ".join(
 )
 
 
+@dataclass(frozen=True)
+class Bundle:
+    """Pairs that have the same ``series`` as their x, or as their y, and their other series."""
+
+    series: int
+    along_x: bool
+    pairs: list[Pair]
+    partners: list[int]
+
+
 def distance_correlation(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
-    """Per pair that some customer has: ``distance_correlation``, 0 if a feature is constant."""
+    """Per pair: ``distance_correlation``, which is 0 unless both features vary."""
     spark = table.sparkSession
     paired = PairedSeries.of(table, pairs)
+    if not paired.customers or not pairs:
+        zeros = [(*pair, 0.0) for pair in pairs]
+        return local_frame(spark, zeros, f"{PAIR_DDL}, distance_correlation double")
     width, slots = len(paired.series), paired.slots
     # At least the square root of the customers per tile keeps the grid smaller than the table.
     largest_tile = max(MAX_GROUP_ROWS.get(spark), math.isqrt(paired.customers))
     tiles = max(1, math.ceil(paired.customers / largest_tile))
     tile_rows = max(1, math.ceil(paired.customers / tiles))
+    bundles = _bundles(slots, sides=(True, False) if tiles > 1 else (True,))
 
     def to_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(slots), len(TOTALS)))
         for batch in batches:
-            yield from _cut_strips(batch, width, slots, tiles)
+            value, tile, distance = (cell_matrix(batch, f, width) for f in ("value", "tile", "distance"))
+            totals += _totals(np.nan_to_num(value), np.nan_to_num(distance), slots)
+            yield from _cut_strips(value, tile, bundles)
+        strip = pa.array([-1 - TaskContext.get().partitionId() % TOTALS_TASKS], pa.int32())
+        yield pa.record_batch({"strip": strip, "values": [totals.tobytes()], "tiles": [b""]})
+
+    def sum_strip(rows: pa.Table) -> pa.Table:
+        tile, number = divmod(rows["strip"][0].as_py(), len(bundles))
+        if tile >= 0:
+            return _sum_bundle(rows, bundles[number], tile, tiles)
+        totals = unpack(rows["values"], len(slots) * len(TOTALS)).sum(axis=0).reshape(len(slots), -1)
+        return _cell_table(list(slots), -1, np.array([-1]), dict(zip(TOTALS, totals.T, strict=True)))
 
     cells = (
         gather_cells(_summed_distances(paired, tile_rows), "value", "tile", "distance")
         .mapInArrow(to_strips, STRIP_DDL)
-        .repartition(task_slots(spark), *STRIP)
-        .groupBy(*STRIP)
-        .applyInArrow(lambda strip: _sum_strip(strip, tiles), CELL_DDL)
+        .repartitionById(task_slots(spark), "strip")
+        .groupBy("strip")
+        .applyInArrow(sum_strip, CELL_DDL)
     )
     return _from_cells(cells)
 
 
+def _bundles(slots: Mapping[Pair, tuple[int, int]], sides: Sequence[bool]) -> list[Bundle]:
+    sharing = defaultdict(list)
+    for pair, (x, y) in slots.items():
+        for along_x in sides:
+            sharing[x if along_x else y, along_x].append((pair, y if along_x else x))
+    return [
+        Bundle(series, along_x, *map(list, zip(*members[start : start + PARTNERS_PER_BUNDLE])))
+        for (series, along_x), members in sharing.items()
+        for start in range(0, len(members), PARTNERS_PER_BUNDLE)
+    ]
+
+
 def _summed_distances(paired: PairedSeries, tile_rows: int) -> DataFrame:
     """Each centred value with its tile and its summed distance to the others of its series."""
     means = constant_array(paired.statistics("array(avg(value))", 1).ravel().tolist(), "double")
@@ -88,46 +134,57 @@ def _summed_distances(paired: PairedSeries, tile_rows: int) -> DataFrame:
     )
 
 
-def _cut_strips(
-    batch: pa.RecordBatch, width: int, slots: Mapping[Pair, tuple[int, int]], tiles: int
-) -> Iterator[pa.RecordBatch]:
-    """A batch of customers as one packed block per pair and strip."""
-    value, tile, distance = (cell_matrix(batch, f, width).T for f in ("value", "tile", "distance"))
-    # Per series: its customers in order of tile, and each tile's number and first place there.
-    by_tile = [np.argsort(numbers)[: np.isfinite(numbers).sum()] for numbers in tile]
-    runs = [np.unique(numbers[rows], return_index=True) for numbers, rows in zip(tile, by_tile)]
+def _totals(
+    value: np.ndarray, distance: np.ndarray, slots: Mapping[Pair, tuple[int, int]]
+) -> np.ndarray:
+    """The ``TOTALS`` of a batch of customers, with a row per pair."""
+    x, y = np.array(list(slots.values())).T
+    squares, sums, products = np.square(value).sum(axis=0), distance.sum(axis=0), distance.T @ distance
+    return np.column_stack(
+        [squares[x], squares[y], sums[x], sums[y], products[x, y], products[x, x], products[y, y]]
+    )
 
-    def blocks(pair: Pair, along_x: bool, series: int, *columns: np.ndarray) -> pa.RecordBatch:
-        numbers, starts = runs[series]
-        packed = pack(np.column_stack([column[by_tile[series]] for column in columns]), starts)
-        key = [pa.repeat(part, len(starts)) for part in (*pair, along_x)]
-        return pa.record_batch([*key, numbers.astype(np.int64), packed], [*STRIP, "block"])
 
-    for pair, (x, y) in slots.items():
-        yield blocks(pair, True, x, value[x], value[y], tile[y], distance[x], distance[y])
-        if tiles > 1:
-            yield blocks(pair, False, y, value[x], value[y], tile[x])
+def _cut_strips(value: np.ndarray, tile: np.ndarray, bundles: list[Bundle]) -> Iterator[pa.RecordBatch]:
+    """A batch of customers as one packed block per bundle and tile."""
+    for number, bundle in enumerate(bundles):
+        own_tile = tile[:, bundle.series]
+        rows = np.argsort(own_tile)[: np.isfinite(own_tile).sum()]
+        own_tiles, starts = np.unique(own_tile[rows], return_index=True)
+        columns = {
+            "strip": pa.array(own_tiles * len(bundles) + number).cast(pa.int32()),
+            "values": pack(value[:, [bundle.series, *bundle.partners]][rows], starts),
+            "tiles": pack(tile[:, bundle.partners][rows], starts, np.int32),
+        }
+        yield pa.record_batch(columns)
 
 
-def _sum_strip(strip: pa.Table, tiles: int) -> pa.Table:
+def _sum_bundle(strip: pa.Table, bundle: Bundle, tile: int, tiles: int) -> pa.Table:
     """The cells of a strip along x. One along y adds only the pairs whose tiles of x differ."""
-    first, second, along_x, tile = (strip[name][0].as_py() for name in STRIP)
-    x_tile, y_tiles = (tile, np.arange(tiles)) if along_x else (-1, np.array([tile]))
-    cells = {name: np.zeros(len(y_tiles)) for name in CELL_VALUES}
-    if along_x:
-        x, y, tile_of_y, a, b = unpack(strip["block"], 5).T
-        factors = {"n": np.ones(len(x)), "x": x, "y": y, "a": a, "b": b}
-        cell = tile_of_y.astype(int)
-        for name in CELL_SUMS:
-            cells[name] = np.bincount(cell, math.prod(factors[letter] for letter in name), tiles)
-        for name in GRID_SUMS:
-            cells[f"signed_{name}"] = 2 * cells[name].cumsum() - cells[name] - cells[name].sum()
-        cells["within"][0] = distance_products(x, y, np.unique(y, return_inverse=True)[1])
-    else:
-        x, y, tile_of_x = unpack(strip["block"], 3).T
-        cells["within"][0] = distance_products(y, x, tile_of_x.astype(int))
-    key = [pa.repeat(part, len(y_tiles)) for part in (first, second, x_tile)]
-    return pa.table([*key, y_tiles, *cells.values()], [*PAIR, "x_tile", "y_tile", *CELL_VALUES])
+    own, *partners = unpack(strip["values"], 1 + len(bundle.pairs)).T
+    partner_tiles = unpack(strip["tiles"], len(bundle.pairs), np.int32).T
+    x_tile, y_tiles = (tile, np.arange(tiles)) if bundle.along_x else (-1, np.array([tile]))
+    sums = {name: np.zeros((len(bundle.pairs), len(y_tiles))) for name in [*GRID_SUMS, "within"]}
+    for row, (other, cell) in enumerate(zip(partners, partner_tiles, strict=True)):
+        levels = np.unique(other, return_inverse=True)[1] if bundle.along_x else cell
+        sums["within"][row, 0] = distance_products(own, other, levels)
+        if bundle.along_x:
+            for name, terms in zip(GRID_SUMS, (None, own, other, own * other), strict=True):
+                sums[name][row] = np.bincount(cell, terms, tiles)
+    for name in GRID_SUMS:
+        running = sums[name].cumsum(axis=1)
+        sums[f"signed_{name}"] = 2 * running - sums[name] - running[:, -1:]
+    return _cell_table(bundle.pairs, x_tile, y_tiles, sums)
+
+
+def _cell_table(
+    pairs: list[Pair], x_tile: int, y_tiles: np.ndarray, sums: Mapping[str, np.ndarray]
+) -> pa.Table:
+    """A row per pair and tile of y, with 0 for the sums not given."""
+    size = len(pairs) * len(y_tiles)
+    keys = [*np.repeat(pairs, len(y_tiles), axis=0).T, np.full(size, x_tile), np.resize(y_tiles, size)]
+    values = [sums[name].ravel() if name in sums else np.zeros(size) for name in CELL_VALUES]
+    return pa.table([*keys, *values], [*PAIR, "x_tile", "y_tile", *CELL_VALUES])
 
 
 def distance_products(u: np.ndarray, v: np.ndarray, level: np.ndarray) -> float:

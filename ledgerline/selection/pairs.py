@@ -15,6 +15,7 @@ from ledgerline.sources.schemas import ID
 Pair = tuple[str, str]
 PAIR = ["feature_1", "feature_2"]
 PAIR_DDL = "feature_1 string, feature_2 string"
+SAMPLED_CUSTOMERS = 1024
 
 
 def all_pairs(features: Sequence[str]) -> list[Pair]:
@@ -73,6 +74,14 @@ class PairedSeries:
         exploded = f"posexplode({double_array(self.series)}) AS (series, value)"
         return self.table.selectExpr(ID, exploded).where("value IS NOT NULL")
 
+    def sampled_values(self) -> list[np.ndarray]:
+        """Per series, the sorted values of about a thousand customers, as places to cut it at."""
+        stride = max(1, -(-self.customers // SAMPLED_CUSTOMERS))
+        drawn = self.table.where(f"pmod(xxhash64({ID}), {stride}) = 0").limit(2 * SAMPLED_CUSTOMERS)
+        arrays = drawn.selectExpr(double_array(self.series)).toArrow().column(0).combine_chunks()
+        matrix = arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), len(self.series))
+        return [np.sort(values[~np.isnan(values)]) for values in matrix.T]
+
     def statistics(self, aggregate: str, length: int) -> np.ndarray:
         """A row per series from an aggregate of ``value`` that gives an array of this length.
 

@@ -1,11 +1,11 @@
-"""Rank correlation of many feature pairs, exactly or from a sketch.
+"""Rank correlation of many feature pairs, exactly or from counts on a grid.
 
 Values are compared at six decimals, and tied ones share their mean rank.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -13,26 +13,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import constant_array, double, named
+from ledgerline.functions.expressions import named
 from ledgerline.functions.student import two_sided_p
 from ledgerline.partitioning.ranks import TIE_SCALE, comparable, mean_ranks
 from ledgerline.partitioning.slices import Slices
+from ledgerline.partitioning.sums import sum_over_tasks
 from ledgerline.selection.arrays import cell_matrix, dense_matrix, ship_with_tasks
-from ledgerline.selection.pairs import PAIR, Pair, PairedSeries, gather_cells
+from ledgerline.selection.pairs import PAIR, PAIR_DDL, Pair, PairedSeries, gather_cells
 from ledgerline.selection.pearson import correlate
+from ledgerline.sources.local import local_frame
 from ledgerline.sources.schemas import ID
 
 ship_with_tasks(__name__)
 
-GRID_STEPS = 2048
-SKETCH_SIZE = 8192
-# Grid and sketch each move a rank, as a share of all, by about 0.00014. This leaves a wide margin.
-RANK_ERROR = 0.0005
+ROUNDING = "1e-12D"
 
 
 def spearman(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """Per pair: ``customers`` and ``rho``, which is null if a feature is constant."""
     paired = PairedSeries.of(table, pairs)
+    if not paired.customers:
+        undefined = [(*pair, 0, None) for pair in pairs]
+        return local_frame(table.sparkSession, undefined, f"{PAIR_DDL}, customers bigint, rho double")
     cells = paired.cells().withColumn("value", F.expr(comparable("value")))
     slices = Slices.plan(cells, ["series"], ["value"], paired.cell_count, paired.customers)
     rows = gather_cells(mean_ranks(cells, slices, ID), "rank")
@@ -43,19 +45,27 @@ def spearman(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
 def approximate_spearman(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """``spearman`` to within 0.01, from scans alone, without shuffling any customer.
 
-    A value's rank is read off a grid of its feature's quantiles. A frequent value covers a run of
-    grid points and gets the middle one, and only the order of values matters, so neither a mass of
-    zeros nor an outlier does harm. ``at_least`` and ``at_most`` bound the true strength, given
-    that the ranks are off by less than ``RANK_ERROR`` on average.
+    Sampled values cut each series into cells: one for each such value, and one between any two.
+    All customers are counted per cell, and get its mean rank. That is exact for a frequent value,
+    and the counts tell how far off it can be for the others, so ``at_least`` and ``at_most`` bound
+    the true strength whatever the sample was.
     """
     paired = PairedSeries.of(table, pairs)
-    to_ranks = partial(_ranks_on_grid, grid=_quantile_grid(paired))
+    grid = [np.unique(np.rint(values * TIE_SCALE)) for values in paired.sampled_values()]
+    counts = _cell_counts(paired, grid)
+    ranks = np.concatenate([*(np.cumsum(cells) - cells / 2 for cells in counts), [np.nan]])
+    measured = correlate(paired.arrays(), lambda batch: ranks[_cells(batch, grid)], paired.slots)
+
+    # The m ranks in a cell between grid values scatter about their mean by m (m * m - 1) / 12 at most.
+    errors = [np.sqrt(np.sum(c[::2] ** 3 - c[::2]) / 12 / max(c.sum(), 1)) for c in counts]
+    by_pair = [(*pair, errors[x], errors[y]) for pair, (x, y) in paired.slots.items()]
+    bounds = local_frame(table.sparkSession, by_pair, f"{PAIR_DDL}, error_x double, error_y double")
     # An error in a vector turns it by an angle of at most asin(error / length).
-    turns = [f"asin(least(try_divide({double(RANK_ERROR)}, std_{axis}), 1))" for axis in "xy"]
-    margin = f"({' + '.join(turns)})"
+    turns = [f"asin(least(try_divide(error_{axis}, std_{axis}), 1))" for axis in "xy"]
+    margin = f"({' + '.join(turns)} + {ROUNDING})"
     estimate = named(rho="r", at_least=f"abs(r) - {margin}", at_most=f"abs(r) + {margin}")
-    measured = correlate(paired.arrays(), to_ranks, paired.slots)
-    return measured.select(*PAIR, "customers", *estimate)
+    bounded = bounds.join(measured, PAIR, "left").fillna(0, ["customers"])
+    return bounded.select(*PAIR, "customers", *estimate)
 
 
 def with_p_value(correlations: DataFrame) -> DataFrame:
@@ -68,18 +78,24 @@ def with_p_value(correlations: DataFrame) -> DataFrame:
     )
 
 
-def _quantile_grid(paired: PairedSeries) -> np.ndarray:
-    """A row of evenly spaced quantiles for each series."""
-    shares = constant_array([(step + 0.5) / GRID_STEPS for step in range(GRID_STEPS)], "double")
-    sketch = f"kll_sketch_agg_double({comparable('value')}, {SKETCH_SIZE})"
-    return paired.statistics(f"kll_sketch_get_quantile_double({sketch}, {shares})", GRID_STEPS)
+def _cell_counts(paired: PairedSeries, grid: list[np.ndarray]) -> list[np.ndarray]:
+    """Per series, the exact number of customers in each cell."""
+    ends = np.cumsum([0, *(2 * len(points) + 1 for points in grid)])
+    size = ends[-1] + 1
 
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum(np.bincount(_cells(batch, grid).ravel("K"), minlength=size) for batch in batches)
 
-def _ranks_on_grid(batch: pa.RecordBatch, grid: np.ndarray) -> np.ndarray:
-    """Each value's rank as a share of all, or NaN for a null."""
-    columns = np.rint(dense_matrix(batch) * TIE_SCALE).T
-    places = [
-        points.searchsorted(values, "left") + points.searchsorted(values, "right")
-        for points, values in zip(grid, columns)
-    ]
-    return np.where(np.isnan(columns), np.nan, places).T / (2 * GRID_STEPS)
+    return np.split(sum_over_tasks(paired.arrays(), count, size), ends[1:])[:-1]
+
+
+def _cells(batch: pa.RecordBatch, grid: list[np.ndarray]) -> np.ndarray:
+    """Each value's cell, numbered through all series. One further cell takes the nulls."""
+    columns = np.rint(dense_matrix(batch).T * TIE_SCALE, order="C")
+    cells, first = np.empty(columns.shape, np.int64), 0
+    for numbers, values, points in zip(cells, columns, grid, strict=True):
+        below = points.searchsorted(values)
+        numbers[:] = first + 2 * below + (np.append(points, np.nan)[below] == values)
+        first += 2 * len(points) + 1
+    cells[np.isnan(columns)] = first
+    return cells.T

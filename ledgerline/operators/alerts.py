@@ -7,15 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import double, struct, text
-from ledgerline.operators.profile import (
-    COLUMN,
-    COUNTS,
-    STATISTICS,
-    column_kinds,
-    for_column,
-    value_variety,
-)
+from ledgerline.functions.expressions import double, if_constant, struct, text
+from ledgerline.operators.profile import COLUMN, STATISTICS, column_kinds, value_variety
 from ledgerline.operators.tables import aggregate_to_rows
 
 
@@ -43,7 +36,9 @@ class Alert:
 
 ANY_KIND = list(STATISTICS)
 NOT_TEXT = ["identifier", "measure", "date"]
-SHAPE = {"zero_count": STATISTICS["measure"]["zero_count"], "skewness": "skewness({0})"}
+# Aggregates, with {0} for the column.
+COUNTS = {"row_count": "count(*)", "null_count": "count(*) - count({0})"}
+SHAPE = {"zero_count": "count_if({0} = 0)", "skewness": if_constant("{0}", "NULL", "skewness({0})")}
 
 TOP_SHARE = "try_divide(top_count, row_count - null_count)"
 DISTINCT_SHARE = "try_divide(distinct_count, row_count - null_count)"
@@ -65,7 +60,7 @@ def raise_alerts(table: DataFrame, alerts: Sequence[Alert] = ALERTS) -> DataFram
     rows = {}
     for name, kind in column_kinds(table).items():
         statistics = COUNTS | SHAPE if kind == "measure" else COUNTS
-        rows[name] = {"kind": text(kind), **for_column(name, statistics)}
+        rows[name] = {"kind": text(kind), **{key: sql.format(name) for key, sql in statistics.items()}}
     return (
         aggregate_to_rows(table, COLUMN, rows)
         .join(value_variety(table), COLUMN, "left")

@@ -2,35 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from ledgerline.functions.expressions import named, text
 from ledgerline.functions.money import cents, money_text
 from ledgerline.operators.histograms import count_bins, fixed_bins
-from ledgerline.operators.tables import aggregate_to_rows, labelled_union, melt
+from ledgerline.operators.tables import labelled_union, melt, union_all
+from ledgerline.partitioning.lookup import join_statistics
 from ledgerline.partitioning.quantiles import exact_percentiles
+from ledgerline.sources.local import local_frame
 from ledgerline.sources.schemas import BOOKING_KEY, ID
+from ledgerline.sources.scratch import materialize
 
 COLUMN = "column_name"
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
-# The statistics of each kind of column, with {0} for the column.
+# Aggregates over a column's different values, null among them, each with its `occurrences`.
+COUNTS = {
+    "row_count": "sum(occurrences)",
+    "null_count": "sum(if(number IS NULL AND text IS NULL, occurrences, 0))",
+    "distinct_count": "count(number) + count(text)",
+}
+KNOWN = "sum(nvl2(value, occurrences, 0))"
+# Moments are taken about the median, which spares them cancellation.
+OFFSET, SQUARES = "sum(occurrences * (value - p50))", "sum(occurrences * pow(value - p50, 2))"
 STATISTICS = {
     "identifier": {},
     "measure": {
-        "zero_count": "count_if({0} = 0)",
-        "negative_count": "count_if({0} < 0)",
-        "min_value": "double(min({0}))",
-        "max_value": "double(max({0}))",
-        "mean_value": "avg({0})",
-        "std_value": "stddev({0})",
+        "zero_count": "sum(if(value = 0, occurrences, 0))",
+        "negative_count": "sum(if(value < 0, occurrences, 0))",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+        "mean_value": f"max(p50) + try_divide({OFFSET}, {KNOWN})",
+        "std_value": f"sqrt(try_divide({SQUARES} - try_divide(pow({OFFSET}, 2), {KNOWN}), {KNOWN} - 1))",
+        **{name: f"max({name})" for name in PERCENTILES},
     },
-    "date": {"min_date": "min({0})", "max_date": "max({0})"},
-    "text": {"min_length": "min(length({0}))", "max_length": "max(length({0}))"},
+    "date": {f"{end}_date": f"date_from_unix_date(int({end}(number)))" for end in ("min", "max")},
+    "text": {f"{end}_length": f"{end}(length(text))" for end in ("min", "max")},
 }
-COUNTS = {"row_count": "count(*)", "null_count": "count(*) - count({0})"}
 
 
 def column_kinds(table: DataFrame) -> dict[str, str]:
@@ -48,21 +59,38 @@ def measure_columns(table: DataFrame) -> list[str]:
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """One row per column, with counts and the statistics of the kinds that the table has."""
-    kinds = column_kinds(table)
-    rows = {name: for_column(name, COUNTS | STATISTICS[kind]) for name, kind in kinds.items()}
-    measures = measure_columns(table)
-    values, size = melt(table, measures, COLUMN, "value"), table.count() * len(measures)
-    described = [
-        name for kind in ("date", "text") if kind in kinds.values() for name in STATISTICS[kind]
-    ]
-    return (
-        aggregate_to_rows(table, COLUMN, rows)
-        .join(value_variety(table), COLUMN, "left")
-        .join(exact_percentiles(values, [COLUMN], "value", PERCENTILES, size=size), COLUMN, "left")
-        .fillna(0, ["distinct_count"])
-        .select(COLUMN, *COUNTS, "distinct_count", *STATISTICS["measure"], *PERCENTILES, *described)
-    )
+    """One row per column, with counts and the statistics of the kinds that the table has.
+
+    All follow from how often each value occurs. So there is one scan of the measures, whose counts
+    are kept for the percentiles, and one of the other columns.
+    """
+    kinds, measures = column_kinds(table), measure_columns(table)
+    described = {
+        name: f"if({COLUMN} IN ({', '.join(map(text, columns))}), {sql}, NULL)"
+        for kind in ("date", "text")
+        if (columns := [column for column in kinds if kinds[column] == kind])
+        for name, sql in STATISTICS[kind].items()
+    }
+    parts = []
+    if measures:
+        parts.append(_profile_measures(table.select(measures)))
+    if others := table.drop(*measures).columns:
+        counts = _value_counts(table.select(others), with_nulls=True)
+        parts.append(_per_column(counts, others, COUNTS | described))
+    zeros = [(name, 0, 0, 0, *[0 if name in measures else None] * 2) for name in kinds]
+    counted = [*COUNTS, "zero_count", "negative_count"]
+    if_empty = local_frame(table.sparkSession, zeros, f"{COLUMN} string, {' bigint, '.join(counted)} bigint")
+    both = union_all(*parts, if_empty)
+    return both.groupBy(COLUMN).agg(*named(**{name: f"max({name})" for name in both.columns[1:]}))
+
+
+def _profile_measures(measures: DataFrame) -> DataFrame:
+    units = ", ".join("100" if data_type == "double" else "1" for _, data_type in measures.dtypes)
+    value = f"number / array({units})[position] AS value"
+    counts = materialize(_value_counts(measures, with_nulls=True)).selectExpr("*", value)
+    percentiles = exact_percentiles(counts, ["position"], "value", PERCENTILES, weight="occurrences")
+    joined = join_statistics(counts, percentiles, ["position"], "left")
+    return _per_column(joined, measures.columns, COUNTS | STATISTICS["measure"])
 
 
 def frequent_values(table: DataFrame, top: int = 10) -> DataFrame:
@@ -81,7 +109,7 @@ def frequent_values(table: DataFrame, top: int = 10) -> DataFrame:
         .selectExpr("*", f"{rank} AS value_rank")
         .where(f"value_rank <= {top}")
         .selectExpr(
-            f"{_column_name(table)} AS {COLUMN}",
+            f"{_column_name(table.columns)} AS {COLUMN}",
             "value_rank",
             "value_text",
             "occurrences",
@@ -106,24 +134,23 @@ def count_customers(table: DataFrame) -> DataFrame:
     return per_customer.agg(*named(row_count="coalesce(sum(count), 0)", distinct_ids="count(*)"))
 
 
-def for_column(column: str, templates: Mapping[str, str]) -> dict[str, str]:
-    """Statistics with the column's name filled in."""
-    return {name: template.format(column) for name, template in templates.items()}
-
-
 def value_variety(table: DataFrame) -> DataFrame:
     """Per column with a value: its different values, the top count and the entropy in nats."""
-    measures = named(
-        **{COLUMN: _column_name(table)},
-        distinct_count="count(*)",
-        top_count="max(occurrences)",
-        entropy="ln(sum(occurrences)) - sum(occurrences * ln(occurrences)) / sum(occurrences)",
-    )
-    return _value_counts(table).groupBy("position").agg(*measures).drop("position")
+    measures = {
+        "distinct_count": "count(*)",
+        "top_count": "max(occurrences)",
+        "entropy": "ln(sum(occurrences)) - sum(occurrences * ln(occurrences)) / sum(occurrences)",
+    }
+    return _per_column(_value_counts(table), table.columns, measures)
+
+
+def _per_column(counts: DataFrame, columns: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+    labelled = named(**{COLUMN: _column_name(columns)}, **aggregates)
+    return counts.groupBy("position").agg(*labelled).drop("position")
 
 
-def _value_counts(table: DataFrame) -> DataFrame:
-    """The ``occurrences`` of each non-null value of each column, in one shuffle of narrow rows."""
+def _value_counts(table: DataFrame, with_nulls: bool = False) -> DataFrame:
+    """The ``occurrences`` of each value of each column, in one shuffle of narrow rows."""
     as_number = {"string": "bigint(NULL)", "date": "bigint(unix_date({0}))", "double": cents("{0}")}
     cells = ", ".join(
         f"{position}, {as_number.get(data_type, 'bigint({0})').format(name)}, "
@@ -132,11 +159,11 @@ def _value_counts(table: DataFrame) -> DataFrame:
     )
     return (
         table.selectExpr(f"stack({len(table.columns)}, {cells}) AS (position, number, text)")
-        .where("number IS NOT NULL OR text IS NOT NULL")
+        .where("true" if with_nulls else "number IS NOT NULL OR text IS NOT NULL")
         .groupBy("position", "number", "text")
         .agg(*named(occurrences="count(*)"))
     )
 
 
-def _column_name(table: DataFrame) -> str:
-    return f"elt(position + 1, {', '.join(map(text, table.columns))})"
+def _column_name(columns: Sequence[str]) -> str:
+    return f"elt(position + 1, {', '.join(map(text, columns))})"

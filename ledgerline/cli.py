@@ -23,6 +23,7 @@ JOBS = {
     "prepare-by-histogram": preparation.prepare_by_histogram,
     "features": features.build_features,
     "wide-features": features.build_wide_features,
+    "offer-day-features": features.store_offer_day_features,
     "batch": features.run_batch,
     "train": modelling.train_logistic,
     "score": modelling.score_customers,

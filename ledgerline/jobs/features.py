@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
@@ -12,12 +11,15 @@ from pyspark.sql.types import NumericType
 from ledgerline.jobs.preparation import load_raw_tables, prepare
 from ledgerline.operators.consolidation import FEATURES, WIDE_FEATURES, consolidate, encode_gender
 from ledgerline.operators.offers import OFFER_FEATURES
+from ledgerline.operators.point_in_time import as_of_offers
 from ledgerline.operators.tables import aggregate_to_rows, labelled_union
 from ledgerline.parameters import DEFAULTS, Parameters
+from ledgerline.partitioning.lookup import join_lookup
 from ledgerline.selection.diagnostics import variances
 from ledgerline.selection.stages import Selection, select_linear, select_thoroughly
 from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.schemas import BOOKING_KEY
+from ledgerline.sources.raw import load_raw
+from ledgerline.sources.schemas import BOOKING_KEY, ID
 
 log = logging.getLogger(__name__)
 
@@ -29,11 +31,33 @@ def store_consolidated(
 ) -> DataFrame:
     """Store 'consolidated' from the stored prepared tables and the raw offers, and load it."""
     customers, bookings = catalog.load("prep_customer"), catalog.load("prep_transactions")
-    table = consolidate(customers, bookings, catalog.load("loans"), parameters, wide)
-    catalog.save("consolidated", table)
+    offers = load_raw(catalog, "loans", parameters)
+    catalog.save("consolidated", consolidate(customers, bookings, offers, parameters, wide))
     return catalog.load("consolidated")
 
 
+def consolidate_extract(
+    catalog: Catalog, features: Sequence[str], parameters: Parameters = DEFAULTS
+) -> DataFrame:
+    """Store the prepared and consolidated tables, and trace each booking through them.
+
+    Every prepared booking comes with its prepared ``owner``, null if unlisted, and with the given
+    consolidated ``features``.
+    """
+    load_raw_tables(catalog, parameters)
+    prepare(catalog, parameters)
+    consolidated = store_consolidated(catalog, parameters)
+    owners = catalog.load("prep_customer").selectExpr(ID, "struct(*) AS owner")
+    chosen = consolidated.selectExpr(ID, f"struct({', '.join(features)}) AS features")
+    return join_lookup(catalog.load("prep_transactions"), chosen.join(owners, ID, "left"), [ID], "left")
+
+
+def store_offer_day_features(catalog: Catalog, parameters: Parameters = DEFAULTS) -> None:
+    """Store as 'offer_day_features' what was known of each customer on each day with an offer."""
+    bookings, offers = catalog.load("prep_transactions"), load_raw(catalog, "loans", parameters)
+    catalog.save("offer_day_features", as_of_offers(bookings, offers))
+
+
 def build_features(catalog: Catalog, parameters: Parameters = DEFAULTS) -> Selection:
     """Store 'consolidated', and as 'features' its uncorrelated features with less skew."""
     table = encode_gender(store_consolidated(catalog, parameters))
@@ -47,7 +71,7 @@ def build_wide_features(catalog: Catalog, parameters: Parameters = DEFAULTS) ->
     """Store both tables with rolling features, and prune by rank and distance correlation too."""
     table = encode_gender(store_consolidated(catalog, parameters, wide=True), unknown_as_null=True)
     selection = select_thoroughly(table, _candidates(WIDE_FEATURES, parameters), parameters)
-    transformed = replace(selection, kept=list(selection.transforms)).apply(table)
+    transformed = selection.transform_all(table)
     constant = [row.column_name for row in variances(transformed).where("is_constant").collect()]
     log.info("Constant after the transforms, but not dropped for it: %s", sorted(constant))
     catalog.save("features", selection.apply(table))
@@ -60,7 +84,7 @@ def run_batch(catalog: Catalog, parameters: Parameters = DEFAULTS) -> Selection:
     Every table is overwritten whole and computed only from those before it, so the remedy for a
     stop at any point is to run again.
     """
-    load_raw_tables(catalog)
+    load_raw_tables(catalog, parameters)
     prepare(catalog, parameters)
     return build_features(catalog, parameters)
 

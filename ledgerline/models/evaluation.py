@@ -17,8 +17,6 @@ from ledgerline.session import together
 from ledgerline.sources.scratch import materialize
 
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
-# Fits that are only compared by their measures need not settle as finely as a stored model.
-TRIAL_TOLERANCE = 1e-5
 
 
 def evaluate(model: LogisticModel, consolidated: DataFrame) -> DataFrame:
@@ -58,7 +56,7 @@ def cross_validate(
 
     def trial(penalty: float, fold: int, training: TrainingSet) -> DataFrame:
         try:
-            score, fitted = training.fit(penalty, tolerance=TRIAL_TOLERANCE).probability, "true"
+            score, fitted = training.fit(penalty).probability, "true"
         except OneLabelError:
             score, fitted = "0.5D", "false"
         outcome = named(penalty=double(penalty), fitted=fitted, score=score)

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import double, double_array, named
+from ledgerline.functions.expressions import double, double_array, if_constant, named
 from ledgerline.models.splits import balancing_weight
 from ledgerline.sources.local import local_frame
 
@@ -21,11 +21,16 @@ MODEL_DDL = (
     "coefficient double, threshold double"
 )
 MAX_ITERATIONS = 500
+TOLERANCE = 1e-7
 # Tasks' sums are added in any order. Dropping the last digits makes every run store the same model.
 SCALING_DIGITS = 10
 COEFFICIENT_DECIMALS = 6
 
 
+class ConvergenceError(RuntimeError):
+    """A fit ran out of iterations."""
+
+
 @dataclass(frozen=True)
 class Term:
     """One input: its SQL ``formula`` over the consolidated table, its scaling and its weight."""
@@ -93,7 +98,7 @@ class TrainingSet:
             "count(*)",
             "count_if(label = 1)",
             double_array([f"avg({formula})" for formula in inputs.values()]),
-            double_array([f"stddev_pop({formula})" for formula in inputs.values()]),
+            double_array(if_constant(x, "0D", f"stddev_pop({x})") for x in inputs.values()),
         ).first()
         terms = [
             Term(name, formula, _leading_digits(mean), _leading_digits(deviation))
@@ -101,11 +106,12 @@ class TrainingSet:
         ]
         return cls(rows, terms, customers, takers)
 
-    def fit(self, penalty: float, balanced: bool = True, tolerance: float = 1e-7) -> LogisticModel:
+    def fit(self, penalty: float, balanced: bool = True) -> LogisticModel:
         """Minimise the mean log loss plus ``penalty / 2`` times the squared coefficients.
 
         ``balanced`` gives both labels the same total weight. Without it the scores are calibrated
-        to the true share of takers. Raises ``OneLabelError`` unless both labels occur.
+        to the true share of takers. Raises ``OneLabelError`` unless both labels occur, and
+        ``ConvergenceError`` if the optimum is not reached.
         """
         weight = balancing_weight(self.customers, self.takers)
         if not any(term.train_std for term in self.terms):
@@ -121,8 +127,10 @@ class TrainingSet:
             regParam=penalty,
             standardization=False,
             maxIter=MAX_ITERATIONS,
-            tol=tolerance,
+            tol=TOLERANCE,
         ).fit(examples)
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            raise ConvergenceError(f"The fit did not converge in {MAX_ITERATIONS} iterations")
         weights = fitted.coefficients.toArray().round(COEFFICIENT_DECIMALS).tolist()
         terms = [replace(term, coefficient=value) for term, value in zip(self.terms, weights)]
         return LogisticModel(terms, round(fitted.intercept, COEFFICIENT_DECIMALS))

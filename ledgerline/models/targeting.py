@@ -8,12 +8,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from ledgerline.models.logistic import LogisticModel
-from ledgerline.models.splits import IS_OFFERED
+from ledgerline.models.splits import IS_HOLDOUT, IS_OFFERED
 from ledgerline.parameters import DEFAULTS
 from ledgerline.partitioning.slices import Slices
+from ledgerline.sources.local import local_frame
 from ledgerline.sources.schemas import ID
 from ledgerline.sources.scratch import materialize
 
+CAMPAIGN_PERCENTAGES = range(10, 101, 10)
+
 
 def rank_prospects(
     model: LogisticModel,
@@ -37,3 +40,26 @@ def rank_prospects(
     return slices.running_totals(slices.assign(scored), target_rank="1").selectExpr(
         ID, "score", "target_rank", f"target_rank <= {approached}L AS approach", "offered_before"
     )
+
+
+def campaign_lift(model: LogisticModel, consolidated: DataFrame) -> DataFrame:
+    """Per campaign size, the held-out takers among the best scored, against untargeted offers."""
+    holdout = model.score(consolidated.where(IS_HOLDOUT))
+    scored = materialize(holdout.selectExpr(ID, "label", "-score AS best_first"))
+    count, takers = scored.selectExpr("count(*)", "count_if(label = 1)").first()
+    slices = Slices.plan(scored, [], ["best_first", ID], count)
+    sizes = [(percent, -(-count * percent // 100)) for percent in CAMPAIGN_PERCENTAGES]
+    reached = (
+        slices.running_totals(slices.assign(scored), approached="1", takers_reached="label")
+        .where(f"approached IN ({', '.join(str(size) for _, size in sizes)})")
+        .select("approached", "takers_reached")
+    )
+    campaigns = local_frame(scored.sparkSession, sizes, "share_pct int, approached bigint")
+    return campaigns.join(reached, "approached", "left").fillna(0).selectExpr(
+        "share_pct",
+        "approached",
+        "takers_reached",
+        "try_divide(takers_reached, approached) AS takeup_rate",
+        f"try_divide(takers_reached, {takers}L) AS captured_share",
+        f"try_divide(takeup_rate * {count}L, {takers}L) AS lift",
+    )

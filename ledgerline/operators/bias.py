@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import named
+from ledgerline.functions.expressions import if_constant, named
 from ledgerline.functions.student import two_sided_p
 from ledgerline.operators.consolidation import GENDER_GROUP
 from ledgerline.operators.offers import offer_history
@@ -59,7 +59,7 @@ def gender_t_test(table: DataFrame, column: str) -> DataFrame:
         value = f"if(gender = '{gender}', {column}, NULL)"
         moments[f"n_{group}"] = f"count({value})"
         moments[f"mean_{group}"] = f"avg({value})"
-        moments[f"scatter_{group}"] = f"var_pop({value}) * count({value})"
+        moments[f"scatter_{group}"] = if_constant(value, "0D", f"var_pop({value}) * count({value})")
     pooled = "try_divide(scatter_female + scatter_male, degrees_of_freedom)"
     error = f"sqrt({pooled} * (try_divide(1, n_female) + try_divide(1, n_male)))"
     return (

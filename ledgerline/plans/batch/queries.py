@@ -70,6 +70,14 @@ def wide_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_features(catalog, features.build_wide_features(catalog))
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what was known of each customer on each offer day, with that day's outcome as label."""
+    catalog = Catalog.for_extract(spark, data_dir)
+    preparation.store_transactions(catalog)
+    features.store_offer_day_features(catalog)
+    return catalog.load("offer_day_features")
+
+
 def catalog_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the raw datasets as tables and folders through a registry, and count what loads back."""
     return storage_check.check_storage(Catalog.for_extract(spark, data_dir))

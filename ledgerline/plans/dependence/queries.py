@@ -75,6 +75,13 @@ def second_correlation_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.verdict_table(spark, verdicts, "max_abs_r").drop("feature_position")
 
 
+def transformed_pearson_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear correlation of every pair after the transforms, and what a second pruning keeps."""
+    extract = Extract(spark, data_dir)
+    threshold = DEFAULTS.second_correlation_threshold
+    return reports.linear_pairs(extract.features, extract.selection.kept, threshold)
+
+
 def spearman_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation of every feature pair, and its significance."""
     tested = with_p_value(spearman(Extract(spark, data_dir).encoded, pairs_by_name(FEATURES)))
@@ -120,6 +127,17 @@ def wide_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.selection_table(spark, selection, WIDE_FEATURES)
 
 
+def wide_correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pair of wide features, the correlations that each stage of the selection saw."""
+    return reports.pair_evidence(Extract(spark, data_dir).wide_encoded, WIDE_FEATURES)
+
+
+def wide_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The histogram, skewness and transform of each wide feature that survives linear pruning."""
+    table = Extract(spark, data_dir).wide_encoded
+    return diagnostics.shapes_and_transforms(table, stages.select_linear(table, WIDE_FEATURES))
+
+
 def approx_spearman_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated rank correlations of all pairs of the 126 wide features."""
     table = Extract(spark, data_dir).wide_encoded

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.jobs import modelling
-from ledgerline.models import evaluation, importance, inputs
+from ledgerline.models import evaluation, importance, inputs, targeting
 from ledgerline.operators.consolidation import FEATURES, WIDE_FEATURES, encode_gender
 from ledgerline.operators.offers import OFFER_FEATURES
 from ledgerline.plans.extract import Extract
@@ -63,6 +63,12 @@ def offer_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.choose_targets(catalog)
 
 
+def targeting_lift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better approaching the best-scored customers works than chance, per campaign size."""
+    catalog = _with_consolidated(spark, data_dir)
+    return targeting.campaign_lift(modelling.train_logistic(catalog), catalog.load("consolidated"))
+
+
 def takeup_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the wide features, bar those from the offers, by their part in a random forest."""
     table = materialize(encode_gender(Extract(spark, data_dir).consolidated(wide=True)))

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import constant_array, double, named, quoted, text
+from ledgerline.functions.expressions import constant_array, double, if_constant, named, quoted, text
 from ledgerline.operators.density import density_curves
 from ledgerline.operators.histograms import choose_bins, count_bins
 from ledgerline.operators.separation import separation
 from ledgerline.operators.tables import aggregate_to_rows, melt
-from ledgerline.partitioning.ranks import comparable
-from ledgerline.selection.skew import CLIPPING, NEVER_TRANSFORMED
+from ledgerline.partitioning.ranks import TIE_SCALE, comparable
+from ledgerline.selection.skew import CLIPPING, NEVER_TRANSFORMED, skewness_of
 from ledgerline.selection.stages import Selection
 from ledgerline.sources.local import local_frame
 
@@ -26,7 +26,9 @@ def variances(table: DataFrame) -> DataFrame:
     """The population variance of every column, and whether all its values are equal."""
     constant = "min(value) = max(value)"
     measures = named(variance_value=f"if({constant}, 0D, var_pop(value))", is_constant=constant)
-    return melt(table, table.columns, "column_name", "value").groupBy("column_name").agg(*measures)
+    values = melt(table, table.columns, "column_name", "value")
+    measured = _for_each("column_name", table.columns, values.groupBy("column_name").agg(*measures))
+    return measured.fillna({"variance_value": 0.0, "is_constant": True})
 
 
 def distributions(table: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -52,7 +54,7 @@ def transform_effects(table: DataFrame, selection: Selection) -> DataFrame:
             rows[feature] = {
                 "skewness": double(transform.skewness),
                 "transform_name": f"'{transform.name}'",
-                "skewness_after": f"skewness({transform.sql(quoted(feature))})",
+                "skewness_after": skewness_of(transform.sql(quoted(feature))),
                 "clipped_values": clipped if transform.name in CLIPPING else "0L",
             }
     if not rows:
@@ -60,10 +62,18 @@ def transform_effects(table: DataFrame, selection: Selection) -> DataFrame:
     return aggregate_to_rows(table, "feature", rows)
 
 
+def shapes_and_transforms(table: DataFrame, selection: Selection) -> DataFrame:
+    """``distributions`` of the kept features at six decimals, each row with its ``transform_effects``."""
+    rounded = {name: f"{comparable(f'double({quoted(name)})')} / {TIE_SCALE}" for name in selection.kept}
+    histograms = distributions(table.select(*named(**rounded)), selection.kept)
+    effects = transform_effects(table, selection).drop("clipped_values")
+    return histograms.join(effects, "feature", "left").fillna({"transform_name": "none"})
+
+
 def label_screen(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """How well each feature alone separates the labels. One that does so perfectly is a leak."""
     values = melt(table, features, "feature", "value", keep=["label"])
-    spreads = "stddev_pop(value) * stddev_pop(label)"
+    spreads = " * ".join(if_constant(x, "0D", f"stddev_pop({x})") for x in ("value", "label"))
     moments = named(
         mean_takers="avg(if(label = 1, value, NULL))",
         mean_others="avg(if(label = 0, value, NULL))",
@@ -73,7 +83,8 @@ def label_screen(table: DataFrame, features: Sequence[str]) -> DataFrame:
     ranking = separation(scores, ["feature"]).selectExpr(
         "feature", "roc_auc AS auc", "coalesce(roc_auc IN (0, 1), false) AS leaks_label"
     )
-    return values.groupBy("feature").agg(*moments).join(ranking, "feature")
+    measured = values.groupBy("feature").agg(*moments).join(ranking, "feature")
+    return _for_each("feature", features, measured).fillna({"leaks_label": False})
 
 
 def missing_values(unfilled: DataFrame, left_null: Sequence[str]) -> DataFrame:
@@ -91,7 +102,7 @@ def missing_values(unfilled: DataFrame, left_null: Sequence[str]) -> DataFrame:
         zero_filled_count=filled,
         zero_filled_pct=f"100 * {filled} / customers",
     )
-    return nulls.select("column_name", *shares)
+    return _for_each("column_name", unfilled.columns, nulls.select("column_name", *shares)).fillna(0)
 
 
 def null_patterns(unfilled: DataFrame) -> DataFrame:
@@ -104,3 +115,8 @@ def null_patterns(unfilled: DataFrame) -> DataFrame:
         *named(missing_columns=f"array_join({missing}, ', ')", missing_count=f"size({missing})"),
         "customers",
     )
+
+
+def _for_each(key: str, names: Sequence[str], measured: DataFrame) -> DataFrame:
+    """A row for every name, even if the table had no rows to measure."""
+    return local_frame(measured.sparkSession, zip(names), f"{key} string").join(measured, key, "left")

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.expressions import double, named
-from ledgerline.selection.pairs import PAIR_DDL, all_pairs, pairs_by_name
+from ledgerline.parameters import DEFAULTS, Parameters
+from ledgerline.selection.pairs import PAIR, PAIR_DDL, all_pairs, pairs_by_name
 from ledgerline.selection.pearson import pearson
 from ledgerline.selection.pruning import (
     Verdict,
@@ -17,8 +18,8 @@ from ledgerline.selection.pruning import (
     survivors,
 )
 from ledgerline.selection.skew import DECISION_DIGITS
-from ledgerline.selection.spearman import spearman
-from ledgerline.selection.stages import Selection
+from ledgerline.selection.spearman import spearman, with_p_value
+from ledgerline.selection.stages import Selection, select_monotonic
 from ledgerline.session import together
 from ledgerline.sources.local import local_frame
 
@@ -49,10 +50,39 @@ def rank_linear_gaps(table: DataFrame, features: Sequence[str], threshold: float
     return both.selectExpr("*", "abs(rho) - abs(pearson_r) AS gap")
 
 
+def pair_evidence(
+    table: DataFrame, features: Sequence[str], parameters: Parameters = DEFAULTS
+) -> DataFrame:
+    """Per pair, exactly: the measures of the stages of selection that both its features entered."""
+    selection, names = select_monotonic(table, features, parameters), sorted(features)
+    stages = {name: selection.last_stage(name) for name in names}
+    transformed = selection.transform_all(table)
+    raw = pearson(table, names).withColumnRenamed("pearson_r", "pearson_raw")
+    linear = pearson(transformed, [name for name in names if stages[name] >= 3])
+    ranked = spearman(transformed, all_pairs([name for name in names if stages[name] >= 4]))
+    pairs = [(one, other, min(stages[one], stages[other])) for one, other in all_pairs(names)]
+    thresholds = {
+        "pearson_raw": parameters.correlation_threshold,
+        "pearson_transformed": parameters.second_correlation_threshold,
+        "rho": parameters.spearman_threshold,
+    }
+    judged = named(
+        gap="if(last_stage = 5, abs(rho) - abs(pearson_transformed), NULL)",
+        is_high=" OR ".join(_is_strong(*limit) for limit in thresholds.items()),
+    )
+    return (
+        local_frame(table.sparkSession, pairs, f"{PAIR_DDL}, last_stage int")
+        .join(raw, PAIR, "left")
+        .join(linear.selectExpr(*PAIR, "pearson_r AS pearson_transformed"), PAIR, "left")
+        .join(with_p_value(ranked).drop("customers"), PAIR, "left")
+        .fillna(0, ["customers"])
+        .select(*PAIR, "customers", "last_stage", *thresholds, "p_value", *judged)
+    )
+
+
 def mark_strong(pairs: DataFrame, measure: str, threshold: float) -> DataFrame:
     """Add ``is_strong``: whether a pair's measure is defined and exceeds the threshold."""
-    strong = f"round(abs({measure}), {DECISION_DIGITS}) > {double(threshold)}"
-    return pairs.select("*", *named(is_strong=f"coalesce({strong}, false)"))
+    return pairs.select("*", *named(is_strong=_is_strong(measure, threshold)))
 
 
 def verdict_table(spark: SparkSession, verdicts: Sequence[Verdict], strongest: str) -> DataFrame:
@@ -76,3 +106,7 @@ def selection_table(
     ]
     texts = "outcome string, first_match string, transform_name string"
     return local_frame(spark, rows, f"feature string, feature_position int, {texts}")
+
+
+def _is_strong(measure: str, threshold: float) -> str:
+    return f"coalesce(round(abs({measure}), {DECISION_DIGITS}) > {double(threshold)}, false)"

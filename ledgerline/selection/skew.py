@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import double, named
+from ledgerline.functions.expressions import double, if_constant, named
 from ledgerline.operators.tables import melt
 
 # These stay on their own scale, because people read them as they are.
@@ -48,12 +48,17 @@ class Transform:
         return FORMULAS[self.name].format(x=value, greatest=double(self.greatest))
 
 
+def skewness_of(value: str) -> str:
+    """An aggregate: the population skewness, which is null for a constant."""
+    return if_constant(value, "NULL", f"skewness({value})")
+
+
 def choose_transforms(table: DataFrame, features: Sequence[str]) -> dict[str, Transform]:
     """Measure all features in one pass and pick each one's transform."""
     measured = (
         melt(table, features, "feature", "value")
         .groupBy("feature")
-        .agg(*named(skewness="skewness(value)", greatest="coalesce(max(value), 0)"))
+        .agg(*named(skewness=skewness_of("value"), greatest="coalesce(max(value), 0)"))
         .collect()
     )
     found = {name: Transform(*shape) for name, *shape in measured if name not in NEVER_TRANSFORMED}

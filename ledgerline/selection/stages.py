@@ -34,6 +34,15 @@ class Selection:
         columns = {name: self.transforms[name].sql(quoted(name)) for name in self.kept}
         return table.select(ID, *named(**columns), "label")
 
+    def transform_all(self, table: DataFrame) -> DataFrame:
+        """``apply``, including the features that were dropped after their transform."""
+        return replace(self, kept=list(self.transforms)).apply(table)
+
+    def last_stage(self, feature: str) -> int:
+        """The number of the last stage that a feature entered. Stage 2 is the transforms."""
+        stage, _ = self.removed.get(feature, ("distance", None))
+        return {"pearson_first": 1, "pearson_second": 3, "spearman": 4, "distance": 5}[stage]
+
     def without(self, verdicts: Sequence[Verdict], stage: str) -> Selection:
         """This selection after a stage has dropped its redundant features."""
         dropped = {v.feature: (stage, v.first_match) for v in verdicts if v.dropped}

@@ -50,19 +50,24 @@ def first_matches(
     return matches
 
 
-def reduce_skew(values: pd.Series) -> tuple[str, pd.Series]:
+def skewness(values: pd.Series) -> float:
+    """NaN for a feature that is constant or never transformed."""
     if values.name in ("gender", "age", "income_spent_pct") or values.nunique() < 2:
-        return "none", values
+        return np.nan
     deviations = values - values.mean()
-    skewness = (deviations**3).mean() / (deviations**2).mean() ** 1.5
-    if skewness < -1:
+    return (deviations**3).mean() / (deviations**2).mean() ** 1.5
+
+
+def reduce_skew(values: pd.Series) -> tuple[str, pd.Series]:
+    skew = np.nan_to_num(skewness(values))
+    if skew < -1:
         return "reflect_log1p", np.log(1 + (values.max() - values))
-    if skewness < 0:
+    if skew < 0:
         return "square", values * values
-    if skewness <= 0.5:
+    if skew <= 0.5:
         return "none", values
     positive = np.maximum(values, 0)
-    return ("sqrt", positive**0.5) if skewness <= 1 else ("log1p", np.log(1 + positive))
+    return ("sqrt", positive**0.5) if skew <= 1 else ("log1p", np.log(1 + positive))
 
 
 def roc_auc(score: np.ndarray, label: np.ndarray) -> float:

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from ledgerline import Catalog, Parameters
-from ledgerline.jobs.preparation import RAW_TABLES
+from ledgerline.jobs.features import consolidate_extract
+from ledgerline.jobs.preparation import RAW_TABLES, prepare
 from ledgerline.plans.batch.queries import catalog_roundtrip
 from ledgerline.sources.catalog import STANDARD_REGISTRY
 from ledgerline.sources.schemas import CUSTOMERS, TRANSACTIONS, SchemaError, conform
 from ledgerline.sources.scratch import CHECKPOINT_SETTING, shared_folder
-from tests.support import assert_same_rows, column, frame, run_sql
+from tests.support import assert_same_rows, column, frame, run_sql, session_with
 
 CONF = Path(__file__).parent.parent / "conf"
 
@@ -62,6 +63,48 @@ def test_saving_replaces_rows_and_columns(spark, awkward_dir, tmp_path, route):
     assert_same_rows(catalog.load("offers"), offers)
 
 
+@pytest.mark.parametrize("name", ["loans", "live_scores"])
+def test_any_name_is_saved_and_loaded_by_its_entry(spark, tmp_path, name):
+    for place in (entry(table=f"any_{name}"), entry(filepath=str(tmp_path / name), format="orc")):
+        catalog = Catalog(spark, {name: place})
+        catalog.save(name, spark.range(3, 4))
+        assert column(catalog.load(name), "id") == [3]
+
+
+def test_revised_and_plain_datasets_are_not_mixed_up(spark, tmp_path):
+    catalog = Catalog.for_extract(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="only takes revisions"):
+        catalog.save("live_scores", spark.range(1))
+    with pytest.raises(ValueError, match="must be a Parquet folder"):
+        catalog.revised("features")
+
+
+def test_wider_types_load_on_request_and_further_columns_survive_cleaning(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"})
+    catalog = Catalog.for_extract(session, str(tmp_path))
+    evening = datetime(2022, 8, 20, 23, 30, tzinfo=timezone.utc)
+    sources = {
+        "customer": ([(1, "F", 2**40, None, "own")], "ID long, GENDER string, AGE long, INCOME double, bracket string"),
+        "loans": ([(1, evening, "TakeUp", 9.0)], "ID int, DATE timestamp, OUTCOME string, AMOUNT double"),
+        "transactions": (
+            [(1, evening, 5.0, None, 8, "second"), *[(1, None, 7.0, 10.0, 3, None)] * 2],
+            "ID long, DATE timestamp, AMOUNT double, BALANCE double, NO long, `a note.` string",
+        ),
+    }
+    for name, (rows, ddl) in sources.items():
+        catalog.save(name, frame(session, rows, ddl))
+    with pytest.raises(SchemaError, match="AGE is bigint, not int"):
+        prepare(catalog, Parameters(order_column="NO"))
+
+    parameters = Parameters(order_column="NO", accept_wider_types=True)
+    traced = consolidate_extract(catalog, ["days_since_last_offer"], parameters).toArrow()
+    first, second = traced.sort_by("NO").to_pylist()
+    assert (first["booked_at"], first["a note."], first["balance"]) == (None, None, 10.0)
+    assert (second["booked_at"], second["a note."], second["balance"]) == (evening, "second", 15.0)
+    assert second["txn_date"] == evening.date() and second["features"] == {"days_since_last_offer": 10}
+    assert list(second["owner"].values()) == [1, "F", 2.0**40, 5.0, "own"]
+
+
 def test_a_table_is_saved_over_the_files_of_a_stopped_run(spark):
     spark.range(9).write.parquet(f"{spark.catalog.getDatabase('default').locationUri}/stopped")
     catalog = Catalog(spark, {"numbers": entry(table="stopped")})
@@ -85,8 +128,8 @@ def test_the_round_trip_report(spark, awkward_dir):
 def test_the_source_systems_column_names_are_accepted(spark):
     ddl = "NOTE string, __index_level_0__ long, ID long, DATE date, AMOUNT double, BALANCE double"
     table = frame(spark, [("rent", 7, 1, date(2022, 5, 1), 2.0, 3.0)], ddl)
-    assert conform(table, TRANSACTIONS, "transactions").schema == TRANSACTIONS
-    with_note = conform(table, TRANSACTIONS, "transactions", further=["NOTE", "row_index"])
+    with_note = conform(table, TRANSACTIONS, "transactions")
+    assert with_note.drop("NOTE").schema == TRANSACTIONS
     assert tuple(with_note.first()) == (1, date(2022, 5, 1), 2.0, 3.0, 7, "rent")
 
 

@@ -11,6 +11,7 @@ import pytest
 
 from ledgerline import Catalog, Parameters
 from ledgerline.jobs import modelling
+from ledgerline.models import logistic
 from ledgerline.models.evaluation import cross_validate
 from ledgerline.models.importance import feature_importance
 from ledgerline.models.logistic import TrainingSet
@@ -28,6 +29,7 @@ PLANS = [
     "takeup_model_evaluation",
     "takeup_fairness_report",
     "offer_target_list",
+    "targeting_lift_report",
     "takeup_model_scores",
     "balanced_takeup_classifier",
 ]
@@ -99,6 +101,23 @@ def test_evaluation(results, scored):
             assert row[name] == pytest.approx(exact, rel=1e-3)
 
 
+def test_the_lift_of_each_campaign_size(results, scored):
+    holdout = scored[scored.data_split == "holdout"].sort_values("score", ascending=False)
+    report = results["targeting_lift_report"].sort_values("share_pct")
+    assert list(report.share_pct) == list(range(10, 101, 10))
+    for row in report.itertuples():
+        best = holdout.label.iloc[: math.ceil(len(holdout) * row.share_pct / 100)]
+        assert (row.approached, row.takers_reached) == (len(best), best.sum())
+        rates = [best.mean(), best.sum() / holdout.label.sum(), best.mean() / holdout.label.mean()]
+        assert [row.takeup_rate, row.captured_share, row.lift] == pytest.approx(rates)
+
+
+def test_a_fit_that_runs_out_of_iterations_raises(catalog, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 3)
+    with pytest.raises(logistic.ConvergenceError):
+        modelling.train_logistic(catalog)
+
+
 def test_fairness(results, scored):
     report = results["takeup_fairness_report"].set_index(["data_split", "gender_group"])
     groups = scored[scored.data_split != "unoffered"].groupby(["data_split", "gender_group"])

@@ -73,7 +73,7 @@ def test_distance_correlation(either):
     assert found == by_definition(SMALL, definitions.distance_correlation, 1e-7)
 
 
-def test_estimated_rank_correlations_beyond_the_size_of_the_sketch(spark):
+def test_estimated_rank_correlations_beyond_the_size_of_the_sample(spark):
     features = odd_features(60_000)
     for row in approximate_spearman(on_spark(spark, features), PAIRS).collect():
         x, y = definitions.complete(features[row.feature_1], features[row.feature_2])
@@ -193,6 +193,7 @@ class TestWideSelection:
     def results(cls, spark, sample_dir):
         names = ["wide_feature_job", "wide_selection_report"]
         names += ["approx_spearman_wide", "approx_distance_correlation"]
+        names += ["wide_correlation_report", "wide_distribution_report"]
         return run_plans(spark, sample_dir, names)
 
     @pytest.fixture(scope="class")
@@ -251,3 +252,38 @@ class TestWideSelection:
         found = results["approx_distance_correlation"].set_index(["feature_1", "feature_2"])
         exact = by_definition(remaining, definitions.distance_correlation, 0.02)
         assert found.distance_correlation.to_dict() == exact
+
+    def test_the_evidence_for_each_pair(self, results, wide, expected):
+        table, _, removed = expected
+        numbers = {"pearson_first": 1, "pearson_second": 3, "spearman": 4, "distance": 5}
+        entered = {name: numbers[removed.get(name, ["distance"])[0]] for name in WIDE_FEATURES}
+        pairs = pairs_by_name(WIDE_FEATURES)
+        last = np.array([min(entered[one], entered[other]) for one, other in pairs])
+
+        def from_stage(stage: int, matrix: pd.DataFrame) -> np.ndarray:
+            return np.where(last >= stage, [matrix.at[pair] for pair in pairs], np.nan)
+
+        raw, linear = from_stage(1, wide.corr()), from_stage(3, table.corr())
+        rho = from_stage(4, table.round(6).corr("spearman"))
+        found = results["wide_correlation_report"].sort_values(["feature_1", "feature_2"])
+        assert list(zip(found.feature_1, found.feature_2, found.last_stage)) == [
+            (*pair, stage) for pair, stage in zip(pairs, last)
+        ]
+        gap = np.where(last == 5, abs(rho) - abs(linear), np.nan)
+        measured = found[["pearson_raw", "pearson_transformed", "rho", "gap"]].T
+        np.testing.assert_allclose(measured, [raw, linear, rho, gap], atol=1e-5)
+        assert list(found.is_high) == list((abs(raw) > 0.8) | (abs(linear) > 0.85) | (abs(rho) > 0.8))
+        assert list(found.p_value.isna()) == list(found.rho.isna())
+        assert set(found.customers) == {len(wide), wide.gender.count()}
+
+    def test_the_shapes_and_transforms(self, results, wide, expected):
+        table, transforms, _ = expected
+        report = results["wide_distribution_report"].groupby("feature")
+        assert report.transform_name.first().to_dict() == transforms
+        for name, bins in report:
+            values = wide[name].dropna().round(6)
+            assert bins.customers.sum() == len(values)
+            edges = [bins.bin_low.min(), bins.bin_high.max()]
+            assert edges == pytest.approx([values.min(), values.max()], abs=1e-5)
+            skews = [definitions.skewness(source[name]) for source in (wide, table)]
+            np.testing.assert_allclose(bins[["skewness", "skewness_after"]].iloc[0], skews, atol=1e-5)

@@ -19,7 +19,7 @@ SEED = 5
 
 @dataclass(frozen=True)
 class Shape:
-    """A network's tokens, the width of its vectors, its window and its output classes."""
+    """A network's tokens, the even width of its vectors, its window and its output classes."""
 
     tokens: int
     width: int = 16
@@ -56,10 +56,11 @@ class Shape:
 
 @dataclass(frozen=True)
 class Windows:
-    """Rows of ``inputs``, the token after each as ``targets``, and which of those count."""
+    """Rows of ``inputs``. From place ``first`` on: the token after each, and whether it counts."""
 
     texts: np.ndarray
     inputs: np.ndarray
+    first: int
     targets: np.ndarray
     counted: np.ndarray
 
@@ -75,13 +76,14 @@ def windows(ids: Ragged, context: int, stride: int, batch: int, seed: int | None
     texts, starts = np.repeat(np.arange(len(ids)), counts), ranges(0, counts) * stride
     padded = np.concatenate((ids.values[-1:], ids.values, np.zeros(context, ids.values.dtype)))
     spans = np.lib.stride_tricks.sliding_window_view(padded, context + 1)
-    first, end = np.where(starts > 0, context - stride, 0), ids.lengths[texts] - starts
+    firsts, ends = np.where(starts > 0, context - stride, 0), ids.lengths[texts] - starts
     order = np.arange(len(texts)) if seed is None else np.random.default_rng(seed).permutation(len(texts))
-    places = np.arange(context)
-    for rows in np.array_split(order, -(-len(order) // batch)):
-        span = spans[ids.offsets[texts[rows]] + starts[rows]].astype(np.intp)
-        counted = (places >= first[rows, None]) & (places < end[rows, None])
-        yield Windows(texts[rows], span[:, :-1], span[:, 1:], counted)
+    for first in np.unique(firsts).tolist():
+        alike, places = order[firsts[order] == first], np.arange(first, context)
+        for rows in np.array_split(alike, -(-len(alike) // batch)):
+            span = spans[ids.offsets[texts[rows]] + starts[rows]]
+            inputs, targets = span[:, :-1].astype(np.intp), span[:, first + 1 :].astype(np.intp)
+            yield Windows(texts[rows], inputs, first, targets, places < ends[rows, None])
 
 
 class Network:
@@ -91,20 +93,21 @@ class Network:
         self.shape, self.parts = shape, shape.split(vector)
         self._distances = np.subtract.outer(np.arange(shape.context), np.arange(shape.context))
 
-    def forward(self, inputs: np.ndarray) -> Pass:
-        """Run a batch of windows. A place attends to itself and to the places before it."""
-        p, (batch, context), width = self.parts, inputs.shape, self.shape.width
+    def forward(self, inputs: np.ndarray, first: int = 0) -> Pass:
+        """Run a batch of windows from place ``first`` on. A place attends to itself and all before."""
+        p, width = self.parts, self.shape.width
         x = p["embedding"].take(inputs, axis=0)
         x += p["position"]
         keys = np.ascontiguousarray(x.transpose(0, 2, 1))
-        queries = (x.reshape(-1, width) @ p["affinity"]).reshape(x.shape)
+        asking = x[:, first:].reshape(-1, width)
+        queries = (asking @ p["affinity"]).reshape(len(x), -1, width)
         attention = queries @ keys
-        np.exp(np.clip(attention, -LARGEST_AFFINITY, LARGEST_AFFINITY, out=attention), out=attention)
-        attention *= np.where(self._distances >= 0, np.exp(p["distance"])[self._distances], 0)
+        np.exp(attention.clip(-LARGEST_AFFINITY, LARGEST_AFFINITY, out=attention), out=attention)
+        attention *= (np.exp(p["distance"])[self._distances] * (self._distances >= 0))[first:]
         attention /= _spread_sums(attention)
         mixed = (attention @ x).reshape(-1, width)
         hidden = mixed @ p["value"]
-        hidden += x.reshape(-1, width)
+        hidden += asking
         np.tanh(hidden, out=hidden)
         odds = p["output"].T @ hidden.T
         odds += p["bias"][:, None]
@@ -112,7 +115,7 @@ class Network:
         return Pass(x, keys, queries, attention, mixed, hidden, odds, odds.sum(axis=0))
 
     def backward(self, run: Pass, classes: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the counted places' summed loss. That of ``embedding`` has a row per input."""
+        """Gradients of the counted loss of whole windows. That of ``embedding`` has a row per input."""
         p, shape, width = self.parts, run.x.shape, self.shape.width
         weights = counted.ravel().astype(run.odds.dtype)
         by_logit = run.odds * (weights / run.totals)

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.scoring.attention import Network, Shape, windows
 from ledgerline.llm.support.arrays import Ragged, small_batches
 from ledgerline.llm.support.documents import id_and_text
-from ledgerline.llm.support.sums import sum_over_tasks
 from ledgerline.llm.tokens.byte_pairs import BytePairs
+from ledgerline.partitioning.sums import sum_over_tasks
 
 SCORING_BATCH = 256
 # A token is described by how often it follows each of so many arbitrary groups of tokens.
@@ -32,6 +32,9 @@ PREDECESSOR_GROUPS = 32
 CLUSTERING_STEPS = 15
 COUNT_SMOOTHING = 0.1
 PHASE_RESOLUTION = 4096
+LARGEST_GRADIENT = 1.0
+# The learning rate falls with the root of a task's steps, in units of this many.
+SETTLING_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,8 @@ class Training:
     phases: Sequence[float] = (1 / 32, 1 / 4, 1.0)
     batch: int = 128
     learning_rate: float = 0.01
-    embedding_rate: float = 0.3
+    weight_decay: float = 0.02
+    embedding_rate: float = 0.15
 
 
 @dataclass(frozen=True)
@@ -61,9 +65,9 @@ class LanguageModel:
         """Of each text, with its end token."""
         network, totals = Network(self.shape, self.parameters), np.zeros(len(ids))
         for batch in windows(ids, self.shape.context, stride, SCORING_BATCH):
-            of_class = network.forward(batch.inputs).log_probabilities(self.classes[batch.targets])
-            of_token = (of_class + self.log_shares[batch.targets]) * batch.counted
-            np.add.at(totals, batch.texts, of_token.sum(axis=1))
+            run = network.forward(batch.inputs, batch.first)
+            of_token = run.log_probabilities(self.classes[batch.targets]) + self.log_shares[batch.targets]
+            np.add.at(totals, batch.texts, np.einsum("ij,ij->i", of_token, batch.counted))
         return totals / math.log(10)
 
 
@@ -164,7 +168,7 @@ def _train(model: LanguageModel, texts: DataFrame, training: Training) -> Langua
 
 
 class _Learner:
-    """One task's copy of the model. Embeddings take plain steps, and the other weights Adam's.
+    """One task's copy of the model. Embeddings take plain steps, and the other weights AdamW's.
 
     A frequent token has many gradients in a batch, so each of its steps is shorter.
     """
@@ -177,7 +181,8 @@ class _Learner:
         self._dense = self.parameters[: -self._embedding.size]
         self._mean, self._square, self._steps = np.zeros_like(self._dense), np.zeros_like(self._dense), 0
         per_batch = model.frequencies * training.batch * model.shape.context
-        self._rates = (training.embedding_rate / np.sqrt(1 + per_batch)).astype(np.float32)
+        self._rates = np.full_like(self._embedding, training.embedding_rate / np.sqrt(1 + per_batch)[:, None])
+        self._cells = np.arange(self._embedding.size // 2).reshape(len(self._embedding), -1)
 
     def learn(self, ids: Ragged) -> None:
         context = self._model.shape.context
@@ -188,14 +193,17 @@ class _Learner:
             self._step_dense(np.concatenate([part.ravel() for part in gradients.values()]))
 
     def _step_embedding(self, tokens: np.ndarray, gradients: np.ndarray) -> None:
-        width = self._model.shape.width
-        gradients *= self._rates[tokens, None]
-        cells = tokens[:, None] * width + np.arange(width)
-        np.subtract.at(self._embedding.ravel(), cells.ravel(), gradients.ravel())
+        """Read as complex numbers, two components take their step at the price of one."""
+        steps = gradients.clip(-LARGEST_GRADIENT, LARGEST_GRADIENT, out=gradients)
+        steps *= self._rates.take(tokens, axis=0)
+        cells = self._cells.take(tokens, axis=0).ravel()
+        np.subtract.at(self._embedding.view(np.complex64).ravel(), cells, steps.view(np.complex64).ravel())
 
     def _step_dense(self, gradient: np.ndarray) -> None:
         self._steps += 1
         self._mean += 0.1 * (gradient - self._mean)
         self._square += 0.01 * (gradient * gradient - self._square)
-        rate = self._training.learning_rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
-        self._dense -= rate * self._mean / (np.sqrt(self._square) + 1e-8)
+        unbiased = math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
+        direction = unbiased * self._mean / (np.sqrt(self._square) + 1e-8)
+        rate = self._training.learning_rate / math.sqrt(1 + self._steps / SETTLING_STEPS)
+        self._dense -= rate * (direction + self._training.weight_decay * self._dense)

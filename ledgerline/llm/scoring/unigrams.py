@@ -25,7 +25,7 @@ from ledgerline.llm.support.tables import Workspace, stored
 from ledgerline.llm.support.words import Words
 
 # Words are counted in larger slices than other work is done in, so that fewer counts are shuffled.
-COUNTED_BYTES = 16 * 2**20
+COUNTED_BYTES = 32 * 2**20
 LONGEST_COMMON_WORD = 40
 PARTLY_SCORED = (
     "doc_id bigint, words bigint, known bigint, log_counts double, "
@@ -53,14 +53,15 @@ def count_words(docs: DataFrame) -> WordCounts:
             yield pa.record_batch({"word": words.vocabulary, "uses": uses}).filter(uses > 0)
 
     counted = id_and_text(docs).select("text").mapInArrow(count, "word string, uses bigint")
-    table = stored(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
+    # Nearly all of a task's words differ, so adding them up before the shuffle would gain nothing.
+    table = stored(counted.repartition("word").groupBy("word").agg(F.sum("uses").alias("uses")))
     words, distinct = table.agg(F.sum("uses"), F.count("*")).first()
     texts = docs.count()
     return WordCounts(table, texts, (words or 0) + texts, distinct + (texts > 0))
 
 
 def unigram_scores(
-    docs: DataFrame, counts: WordCounts, smoothing: float = 0.1, common_words: int = 200_000
+    docs: DataFrame, counts: WordCounts, smoothing: float = 0.1, common_words: int = 600_000
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``n_known`` and ``score``, over words and one end.
 
@@ -73,7 +74,7 @@ def unigram_scores(
     total = math.log10(counts.tokens + smoothing * (counts.distinct_tokens + 1))
 
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, COUNTED_BYTES // 2):
+        for batch in small_batches(batches, COUNTED_BYTES // 4):
             words = _words(batch)
             uses = common["uses"].take(pc.index_in(words.vocabulary, common["word"]))
             uses, tokens = uses.fill_null(0).to_numpy(), words.texts
@@ -94,7 +95,7 @@ def unigram_scores(
         # So far the rare words count as unknown. Those that the table has add the difference.
         rest = (
             partly.selectExpr("doc_id", "inline(rare) AS (word, here)")
-            .join(counts.table.hint("merge"), "word")
+            .join(counts.table.hint("shuffle_hash"), "word")
             .selectExpr(
                 "doc_id",
                 "0L AS words",
@@ -115,9 +116,9 @@ def _words(batch: pa.RecordBatch) -> Words:
 
 
 def _common_words(table: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short words: all from the lowest half-octave of counts that allows it."""
+    """At most ``limit`` short words: all from the lowest level of counts that allows it."""
     short = table.where(f"octet_length(word) <= {LONGEST_COMMON_WORD}")
-    level = F.expr("int(2 * log2(uses))")
+    level = F.expr("int(8 * log2(uses))")
     levels = sorted(short.groupBy(level).count().collect(), reverse=True)
     fitting = np.cumsum([words for _, words in levels]) <= limit
     return short.where(level.isin([row[0] for row, fits in zip(levels, fitting) if fits])).toArrow()

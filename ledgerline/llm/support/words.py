@@ -56,7 +56,10 @@ class WordMemo:
 
     def encode(self, words: Words) -> Ragged:
         """The ids of each text."""
-        rows = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        # Looking the memo up in the vocabulary needs a smaller hash table than the other way round.
+        places = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
+        rows = np.full(len(words.vocabulary), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
         unknown = rows < 0
         new_words = words.vocabulary.filter(unknown)
         rows[unknown] = len(self._words) + np.arange(len(new_words))

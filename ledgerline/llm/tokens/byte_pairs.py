@@ -22,8 +22,8 @@ from tokenizers import Tokenizer
 from ledgerline.llm.support.arrays import Ragged
 from ledgerline.llm.support.words import WordMemo, Words
 
-# How byte-level BPE splits a text before it merges bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE splits a word before it merges bytes, and the line feed that separates words.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\n"
 # The classes of these characters are the same in every Unicode version that the libraries use.
 LATIN_WORD = r"^ ?[\x{21}-\x{7E}\x{A1}-\x{24F}]{1,100}$"
 # The bytes that a vocabulary file shows as themselves. The others follow from U+0100 on.
@@ -62,13 +62,14 @@ class BytePairs:
     def encoder(self) -> Callable[[pa.Array], Ragged]:
         """A function from texts without nulls to their ids, to be made once per task."""
         library = Tokenizer.from_str(self.definition)
+        # Without any special token tiktoken would look for the empty one at every byte.
         quick = tiktoken.Encoding(
-            "byte_pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
+            "latin", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={"\0": self.size}
         )
 
         def encode_latin(words: pa.Array) -> Ragged:
             lines = "\n".join([*words.to_numpy(zero_copy_only=False), ""])
-            ids = np.array(quick.encode_ordinary(lines), np.int32)
+            ids = quick.encode_to_numpy(lines, disallowed_special=()).astype(np.int32)
             breaks = ids == self.ranks[b"\n"]
             return Ragged(ids, np.append(0, np.flatnonzero(breaks) + 1)).where(~breaks)
 

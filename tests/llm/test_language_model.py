@@ -64,11 +64,11 @@ def test_every_token_counts_once_with_its_own_context(stride):
     ids = Ragged.from_lengths(np.arange(1, sum(lengths) + 1), lengths).ending_in(0)
     seen = [[] for _ in lengths]
     for batch in windows(ids, 5, stride, batch=4):
-        for row, place in zip(*np.nonzero(batch.counted)):
-            before = [0, *seen[batch.texts[row]]]
+        for row, step in zip(*np.nonzero(batch.counted)):
+            before, place = [0, *seen[batch.texts[row]]], batch.first + step
             assert batch.inputs[row, : place + 1].tolist() == before[-place - 1 :]
             assert place >= min(5 - stride, len(before) - 1)
-            seen[batch.texts[row]].append(batch.targets[row, place])
+            seen[batch.texts[row]].append(batch.targets[row, step])
     assert seen == [row.tolist() for row in ids]
 
 

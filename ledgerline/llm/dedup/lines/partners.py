@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.partitioning.lookup import salts_per_key
 
 
-def with_partner(rows: DataFrame, key: str, identity: Sequence[str], condition: str) -> DataFrame:
-    """The rows ``a`` for which some row ``b`` with the same key meets the SQL ``condition``.
+def with_partner(rows: DataFrame, key: str, identity: Sequence[str], condition: Column) -> DataFrame:
+    """The rows ``a`` for which some row ``b`` with the same key meets ``condition``.
 
     The search for a row ends at its first partner, and no pair is ever emitted. A frequent key is
     cut into parts by a hash of ``identity``. Rows look in their own part first, and only those
@@ -20,8 +20,8 @@ def with_partner(rows: DataFrame, key: str, identity: Sequence[str], condition:
     """
 
     def search(seekers: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-        on = " AND ".join([*(f"a.{name} = b.{name}" for name in keys), f"({condition})"])
-        return seekers.alias("a").join(others.alias("b").hint("merge"), F.expr(on), how)
+        on = [*(F.expr(f"a.{name} = b.{name}") for name in keys), condition]
+        return seekers.alias("a").join(others.alias("b").hint("merge"), on, how)
 
     salts = salts_per_key(rows.select(key))
     if salts.isEmpty():

@@ -133,7 +133,7 @@ def _telling_features(sample: DataFrame, training: ToxicityTraining) -> np.ndarr
         for batch in small_batches(batches):
             words, hashes = _words_and_features(batch["text"])
             features, numbers = np.unique(hashes.values, return_inverse=True)
-            held = SparseRows.counting(words.expand(hashes.with_values(numbers))).columns
+            held = words.expand(hashes.with_values(numbers)).distinct()[0]
             in_toxic = np.repeat(batch["label"].to_numpy() > 0, held.lengths)
             columns = {
                 "feature": features,

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions.expressions import double
 from ledgerline.llm.support.arrays import Ragged, small_batches
 from ledgerline.llm.support.documents import id_and_text, one_row_per_id
-from ledgerline.llm.support.fitting import SparseRows
 from ledgerline.llm.support.tables import Workspace, stored
 from ledgerline.llm.support.words import Words
 
@@ -125,8 +124,7 @@ def _common_words(table: DataFrame, limit: int) -> pa.Table:
 
 
 def _counted_lists(words: Ragged, vocabulary: pa.Array) -> pa.Array:
-    counted = SparseRows.counting(words)
-    entries = pa.StructArray.from_arrays(
-        [vocabulary.take(counted.columns.values), pa.array(counted.values)], ["word", "uses"]
-    )
-    return pa.ListArray.from_arrays(pa.array(counted.columns.offsets, pa.int32()), entries)
+    different, uses = words.distinct()
+    fields = [vocabulary.take(different.values), pa.array(uses)]
+    entries = pa.StructArray.from_arrays(fields, ["word", "uses"])
+    return pa.ListArray.from_arrays(pa.array(different.offsets, pa.int32()), entries)

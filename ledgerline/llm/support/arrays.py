@@ -9,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
 # The work on a slice of texts needs a few dozen times its size in memory.
 SLICE_BYTES = 2 * 2**20
@@ -33,7 +34,7 @@ class Ragged:
         return cls.from_lengths(lists.flatten().to_numpy(), lengths)
 
     @classmethod
-    def from_bytes(cls, column: pa.Array, dtype: str = "u1") -> Ragged:
+    def from_bytes(cls, column: pa.Array, dtype: DTypeLike = "u1") -> Ragged:
         """A string or binary column without nulls, read as numbers of type ``dtype``."""
         column = column.cast(pa.large_binary())
         _, offsets, data = column.buffers()
@@ -89,6 +90,12 @@ class Ragged:
         offsets = np.concatenate((self.offsets, other.offsets[1:] + self.offsets[-1]))
         return Ragged(np.concatenate((self.values, other.values)), offsets)
 
+    def distinct(self) -> tuple[Ragged, np.ndarray]:
+        """Each row's different values, which lie in [0, 2**31), ascending; and how often each occurs."""
+        cells, counts = np.unique(self.row_numbers() << 31 | self.values, return_counts=True)
+        offsets = np.searchsorted(cells, np.arange(len(self.offsets)) << 31)
+        return Ragged((cells & (2**31 - 1)).astype(np.int32), offsets), counts
+
     def sums(self) -> np.ndarray:
         """The sum of each row, as a double."""
         return np.bincount(self.row_numbers(), self.values, len(self)).astype(np.float64)

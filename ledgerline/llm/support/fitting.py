@@ -31,9 +31,7 @@ class SparseRows:
     @classmethod
     def counting(cls, features: Ragged) -> SparseRows:
         """How often each row has each feature number below 2**31."""
-        cells, counts = np.unique(features.row_numbers() << 31 | features.values, return_counts=True)
-        offsets = np.searchsorted(cells >> 31, np.arange(len(features) + 1))
-        return cls(Ragged((cells & 2**31 - 1).astype(np.int32), offsets), counts)
+        return cls(*features.distinct())
 
     @classmethod
     def from_arrow(cls, column: pa.Array) -> SparseRows:

@@ -8,11 +8,18 @@ from fractions import Fraction
 
 import pytest
 
-from ledgerline.llm.dedup.lines import LineMatch, line_removal_report, remove_repeated_lines, repeated_lines
+from ledgerline.llm.dedup.lines import arrow_filters, sql_filters
+from ledgerline.llm.dedup.lines.match import LineMatch
+from ledgerline.llm.dedup.lines.removal import line_removal_report, remove_lines, repeated_lines
 from ledgerline.llm.queries import texts_without_repeated_lines
 from tests.llm.corpus import ODD_TEXTS, documents, edited, invented_words, rows_of, sample_texts
 
 
+@pytest.fixture(params=[sql_filters, arrow_filters], ids=["sql", "arrow"])
+def filters(request):
+    return request.param
+
+
 def by_all_pairs(texts: dict[int, str], threshold: str = "0.8") -> dict[int, list[int]]:
     (p, q), earlier, removed = Fraction(threshold).as_integer_ratio(), set(), {}
     for doc_id, text in sorted(texts.items()):
@@ -38,10 +45,10 @@ def varied_texts() -> dict[int, str]:
 
 
 @pytest.mark.parametrize("session, threshold", [("spark", "0.8"), ("huge", "0.8"), ("spark", "0.55")])
-def test_the_filters_lose_no_match(request, session, threshold):
+def test_the_filters_lose_no_match(request, filters, session, threshold):
     texts = varied_texts()
     docs = documents(request.getfixturevalue(session), texts.items())
-    found = repeated_lines(docs, LineMatch(float(threshold), rarity_bits=8))
+    found = repeated_lines(docs, LineMatch(float(threshold), rarity_bits=8), filters)
     assert dict(found.collect()) == by_all_pairs(texts, threshold)
 
 
@@ -56,19 +63,20 @@ def test_odd_rows_and_matches_right_at_the_threshold(spark):
         *[(7, "twice\nkeep me", "twice")] * 2,
     ]
     docs = documents(spark, [(3, "me keep\n "), *(row[:2] for row in before_and_after)])
-    cleared = remove_repeated_lines(docs, LineMatch(rarity_bits=4))
+    cleared = remove_lines(docs, repeated_lines(docs, LineMatch(rarity_bits=4)))
     assert cleared.dtypes == docs.dtypes
     assert rows_of(cleared) == rows_of(documents(spark, [row[::2] for row in before_and_after]))
 
 
-def test_short_lines_can_be_spared(spark):
+def test_short_lines_can_be_spared(spark, filters):
     docs = documents(spark, [(1, "}\nx = 1\n}\nx = 1"), (2, None)])
-    report = line_removal_report(docs, LineMatch(min_tokens=2, rarity_bits=4))
-    assert rows_of(report) == [(1, "}\nx = 1\n}", 4, [3]), (2, None, 0, [])]
+    report = line_removal_report(docs, repeated_lines(docs, LineMatch(min_tokens=2), filters))
+    assert rows_of(report) == [(1, "}\nx = 1\n}", 1, [3]), (2, None, 0, [])]
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert remove_repeated_lines(documents(spark, []), LineMatch(rarity_bits=4)).collect() == []
+def test_an_empty_table_gives_no_rows(spark, filters):
+    docs = documents(spark, [])
+    assert remove_lines(docs, repeated_lines(docs, LineMatch(rarity_bits=4), filters)).collect() == []
 
 
 def test_the_sample_loses_the_lines_that_all_pairs_find(spark, data_root):

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.dedup.lines import remove_repeated_lines
+from ledgerline.llm.dedup.lines.removal import remove_lines, repeated_lines
 from ledgerline.llm.dedup.near import drop_near_duplicates
 from ledgerline.llm.filters.quality import fit_quality, select_by_quality
 from ledgerline.llm.filters.secrets import mask_secrets
@@ -36,7 +36,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts and rows without an id stay as they are. Repeated rows change alike.
     """
-    return _recounted(remove_repeated_lines(docs))
+    return _recounted(remove_lines(docs, repeated_lines(docs)))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def consolidate_extract(
     consolidated = store_consolidated(catalog, parameters)
     owners = catalog.load("prep_customer").selectExpr(ID, "struct(*) AS owner")
     chosen = consolidated.selectExpr(ID, f"struct({', '.join(features)}) AS features")
-    return join_lookup(catalog.load("prep_transactions"), chosen.join(owners, ID, "left"), [ID], "left")
+    per_customer = chosen.join(owners, ID, "left")
+    return join_lookup(catalog.load("prep_transactions"), per_customer, [ID], "left")
 
 
 def store_offer_day_features(catalog: Catalog, parameters: Parameters = DEFAULTS) -> None:

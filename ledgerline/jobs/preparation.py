@@ -116,7 +116,8 @@ def _cleaned_customers(
 
 
 def _repaired(catalog: Catalog, parameters: Parameters) -> DataFrame:
-    transactions, order = load_whole_raw(catalog, "transactions", parameters), parameters.order_column
+    transactions = load_whole_raw(catalog, "transactions", parameters)
+    order = parameters.order_column
     columns = [*BOOKING_COLUMNS, *_further(transactions, BOOKING_COLUMNS)]
     if order not in BOOKING_COLUMNS:
         columns, order = [*columns, f"{quoted(order)} AS posting_order"], "posting_order"

@@ -54,7 +54,9 @@ def check_storage(catalog: Catalog) -> DataFrame:
 
     spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}/tables'")
     try:
-        trials = [partial(trial, *case) for case in product(RAW_TABLES.values(), ("table", "folder"))]
+        trials = [
+            partial(trial, *case) for case in product(RAW_TABLES.values(), ("table", "folder"))
+        ]
         results = [row for rows in together(spark, *trials) for row in rows]
     finally:
         spark.sql(f"DROP DATABASE {database} CASCADE")

@@ -60,7 +60,10 @@ def raise_alerts(table: DataFrame, alerts: Sequence[Alert] = ALERTS) -> DataFram
     rows = {}
     for name, kind in column_kinds(table).items():
         statistics = COUNTS | SHAPE if kind == "measure" else COUNTS
-        rows[name] = {"kind": text(kind), **{key: sql.format(name) for key, sql in statistics.items()}}
+        rows[name] = {
+            "kind": text(kind),
+            **{key: sql.format(name) for key, sql in statistics.items()},
+        }
     return (
         aggregate_to_rows(table, COLUMN, rows)
         .join(value_variety(table), COLUMN, "left")

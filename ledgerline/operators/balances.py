@@ -153,7 +153,9 @@ def rows_to_repair(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     placed = stretch.selectExpr(*stored.columns, "is_long", cell)
     beside_runs = join_lookup(placed.where("is_long"), materialize(runs), [ID, "cell"], "left")
     untouched = materialize(beside_runs.groupBy(ID, "cell").agg(*ends))
-    inside = [f"(row_index > {side}_from AND row_index < {side}_to)" for side in ("before", "after")]
+    inside = [
+        f"(row_index > {side}_from AND row_index < {side}_to)" for side in ("before", "after")
+    ]
     return (
         join_lookup(placed, untouched, [ID, "cell"], "left")
         .where(f"({' OR '.join(inside)}) IS NOT TRUE")

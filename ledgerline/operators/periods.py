@@ -139,12 +139,12 @@ def _booked_periods(
     period, period_sql = LEVELS[level]
     incomes = customers.select(ID, "income")
     measure = _incomes_first if fits_broadcast(incomes) else _totals_first
-    totals = measure(bookings.selectExpr(*BOOKING_COLUMNS, f"{period_sql} AS {period}"), incomes, period)
+    dated = bookings.selectExpr(*BOOKING_COLUMNS, f"{period_sql} AS {period}")
     columns = {name: name for name in [ID, period, *PERIOD_COLUMNS]}
     columns["add_income"] = f"greatest({cents('total_income')} - {cents('income')}, 0) / 100"
     columns["living_means"] = f"({cents('total_income')} - {cents('total_expenses')}) / 100"
     columns["income_spent_pct"] = f"try_divide(-100 * total_expenses, {spent_base})"
-    return totals.select(*named(**columns))
+    return measure(dated, incomes, period).select(*named(**columns))
 
 
 def _incomes_first(bookings: DataFrame, incomes: DataFrame, period: str) -> DataFrame:

@@ -44,7 +44,10 @@ def as_of_offers(bookings: DataFrame, offers: DataFrame) -> DataFrame:
     )
     # A day's offers come before its closing state, and so do not see it.
     before = over([ID], ["day", "offers NULLS LAST"], EARLIER)
-    history = {f"earlier_{name}": f"coalesce(sum({name}) {before}, 0)" for name in ("offers", "declined", "takeups")}
+    history = {
+        f"earlier_{name}": f"coalesce(sum({name}) {before}, 0)"
+        for name in ("offers", "declined", "takeups")
+    }
     history["days_since_last_offer"] = f"datediff(day, max(offer_date) {before})"
     that_day = [ID, "offer_date", "offers", "avg_amount_offered"]
     return (

@@ -27,7 +27,8 @@ COUNTS = {
 }
 KNOWN = "sum(nvl2(value, occurrences, 0))"
 # Moments are taken about the median, which spares them cancellation.
-OFFSET, SQUARES = "sum(occurrences * (value - p50))", "sum(occurrences * pow(value - p50, 2))"
+OFFSET = "sum(occurrences * (value - p50))"
+SCATTER = f"sum(occurrences * pow(value - p50, 2)) - try_divide(pow({OFFSET}, 2), {KNOWN})"
 STATISTICS = {
     "identifier": {},
     "measure": {
@@ -36,7 +37,7 @@ STATISTICS = {
         "min_value": "min(value)",
         "max_value": "max(value)",
         "mean_value": f"max(p50) + try_divide({OFFSET}, {KNOWN})",
-        "std_value": f"sqrt(try_divide({SQUARES} - try_divide(pow({OFFSET}, 2), {KNOWN}), {KNOWN} - 1))",
+        "std_value": f"sqrt(try_divide({SCATTER}, {KNOWN} - 1))",
         **{name: f"max({name})" for name in PERCENTILES},
     },
     "date": {f"{end}_date": f"date_from_unix_date(int({end}(number)))" for end in ("min", "max")},
@@ -79,7 +80,9 @@ def profile_columns(table: DataFrame) -> DataFrame:
         parts.append(_per_column(counts, others, COUNTS | described))
     zeros = [(name, 0, 0, 0, *[0 if name in measures else None] * 2) for name in kinds]
     counted = [*COUNTS, "zero_count", "negative_count"]
-    if_empty = local_frame(table.sparkSession, zeros, f"{COLUMN} string, {' bigint, '.join(counted)} bigint")
+    if_empty = local_frame(
+        table.sparkSession, zeros, f"{COLUMN} string, {' bigint, '.join(counted)} bigint"
+    )
     both = union_all(*parts, if_empty)
     return both.groupBy(COLUMN).agg(*named(**{name: f"max({name})" for name in both.columns[1:]}))
 
@@ -88,7 +91,9 @@ def _profile_measures(measures: DataFrame) -> DataFrame:
     units = ", ".join("100" if data_type == "double" else "1" for _, data_type in measures.dtypes)
     value = f"number / array({units})[position] AS value"
     counts = materialize(_value_counts(measures, with_nulls=True)).selectExpr("*", value)
-    percentiles = exact_percentiles(counts, ["position"], "value", PERCENTILES, weight="occurrences")
+    percentiles = exact_percentiles(
+        counts, ["position"], "value", PERCENTILES, weight="occurrences"
+    )
     joined = join_statistics(counts, percentiles, ["position"], "left")
     return _per_column(joined, measures.columns, COUNTS | STATISTICS["measure"])
 
@@ -144,7 +149,9 @@ def value_variety(table: DataFrame) -> DataFrame:
     return _per_column(_value_counts(table), table.columns, measures)
 
 
-def _per_column(counts: DataFrame, columns: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+def _per_column(
+    counts: DataFrame, columns: Sequence[str], aggregates: Mapping[str, str]
+) -> DataFrame:
     labelled = named(**{COLUMN: _column_name(columns)}, **aggregates)
     return counts.groupBy("position").agg(*labelled).drop("position")
 

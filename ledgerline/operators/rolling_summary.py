@@ -43,13 +43,17 @@ def series_medians(bookings: DataFrame) -> DataFrame:
     cells = ", ".join(f"{text(series)}, count_{series}, median_{series}" for series in SERIES)
     return (
         _with_medians(bookings, lambda series: {"count": f"count({series})"})
-        .selectExpr(ID, f"stack({len(SERIES)}, {cells}) AS (series_name, value_count, median_value)")
+        .selectExpr(
+            ID, f"stack({len(SERIES)}, {cells}) AS (series_name, value_count, median_value)"
+        )
         .where("value_count > 0")
     )
 
 
 def _statistics(series: str) -> dict[str, str]:
-    first, last = (f"{pick}({series}, nvl2({series}, place, NULL))" for pick in ("min_by", "max_by"))
+    first, last = (
+        f"{pick}({series}, nvl2({series}, place, NULL))" for pick in ("min_by", "max_by")
+    )
     noise = f"{ZERO_MEAN} * greatest(-min({series}), max({series}))"
     rounded_mean = f"if(abs(avg({series})) <= {noise}, 0D, avg({series}))"
     mean = money_mean(series) if series in MONEY_SERIES else rounded_mean
@@ -89,5 +93,7 @@ def _sliced_medians(rows: DataFrame) -> DataFrame:
     medians = exact_percentiles(
         counts, [ID, "series"], "value", {"median": 0.5}, weight="count", interpolate=False
     )
-    picked = {f"median_{name}": f"max(if(series = {n}, median, NULL))" for n, name in enumerate(SERIES)}
+    picked = {
+        f"median_{name}": f"max(if(series = {n}, median, NULL))" for n, name in enumerate(SERIES)
+    }
     return medians.groupBy(ID).agg(*named(**picked))

@@ -57,7 +57,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table against the limit for lookups."""
     fields = [_bytes(quoted(field.name), field.dataType) for field in table.schema]
-    size = table.selectExpr(f"coalesce(sum({BYTES_PER_FIELD} + {' + '.join(fields)}), 0)").first()[0]
+    row_bytes = " + ".join([str(BYTES_PER_FIELD), *fields])
+    size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     return size <= MAX_LOOKUP_BYTES.get(table.sparkSession)
 
 

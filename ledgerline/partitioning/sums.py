@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from ledgerline.selection.arrays import pack, ship_with_tasks, unpack
+from ledgerline.functions.arrays import pack, ship_with_tasks, unpack
 
 ship_with_tasks(__name__)
 
@@ -33,7 +33,8 @@ def sum_over_tasks(
             team = np.full(len(blocks), TaskContext.get().partitionId() // TEAM_SIZE)
             yield pa.record_batch({"team": team, "block": blocks, "numbers": pack(matrix, blocks)})
 
-    by_team = rows.mapInArrow(emit, BLOCKS_DDL).groupBy("team", "block").applyInArrow(_add, BLOCKS_DDL)
+    by_task = rows.mapInArrow(emit, BLOCKS_DDL)
+    by_team = by_task.groupBy("team", "block").applyInArrow(_add, BLOCKS_DDL)
     totals = by_team.groupBy("block").applyInArrow(_add, BLOCKS_DDL).toArrow()
     matrix = np.zeros((len(blocks), BLOCK))
     matrix[totals["block"].to_numpy()] = unpack(totals["numbers"], BLOCK)

@@ -76,7 +76,7 @@ def second_correlation_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transformed_pearson_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linear correlation of every pair after the transforms, and what a second pruning keeps."""
+    """The linear correlation of every pair after the transforms, and what pruning then keeps."""
     extract = Extract(spark, data_dir)
     threshold = DEFAULTS.second_correlation_threshold
     return reports.linear_pairs(extract.features, extract.selection.kept, threshold)

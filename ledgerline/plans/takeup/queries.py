@@ -64,7 +64,7 @@ def offer_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def targeting_lift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much better approaching the best-scored customers works than chance, per campaign size."""
+    """Per campaign size, how much better than chance approaching the best scored works."""
     catalog = _with_consolidated(spark, data_dir)
     return targeting.campaign_lift(modelling.train_logistic(catalog), catalog.load("consolidated"))
 

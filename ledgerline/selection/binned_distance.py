@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerline.functions.arrays import dense_matrix, ship_with_tasks
 from ledgerline.partitioning.sums import sum_over_tasks
-from ledgerline.selection.arrays import dense_matrix, ship_with_tasks, unpack
 from ledgerline.selection.pairs import PAIR, PAIR_DDL, Pair, PairedSeries
 from ledgerline.session import together
 from ledgerline.settings import task_slots
@@ -68,7 +68,9 @@ def approximate_distance_correlation(table: DataFrame, pairs: Sequence[Pair]) ->
             for *_, cells, counts in parts:
                 joint[np.frombuffer(cells, np.uint16)] += np.frombuffer(counts, np.uint32)
             joint = joint.reshape(BINS, BINS)[:MISSING, :MISSING]
-            estimates.append((*pair, int(joint.sum()), *_bounded_measure(joint, *sums[[*slots[pair]]])))
+            estimates.append(
+                (*pair, int(joint.sum()), *_bounded_measure(joint, *sums[[*slots[pair]]]))
+            )
         if estimates:
             yield pa.record_batch([*map(list, zip(*estimates))], [*PAIR, "customers", *ESTIMATE])
 

@@ -6,7 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.expressions import constant_array, double, if_constant, named, quoted, text
+from ledgerline.functions.expressions import (
+    constant_array,
+    double,
+    if_constant,
+    named,
+    quoted,
+    text,
+)
 from ledgerline.operators.density import density_curves
 from ledgerline.operators.histograms import choose_bins, count_bins
 from ledgerline.operators.separation import separation
@@ -63,8 +70,10 @@ def transform_effects(table: DataFrame, selection: Selection) -> DataFrame:
 
 
 def shapes_and_transforms(table: DataFrame, selection: Selection) -> DataFrame:
-    """``distributions`` of the kept features at six decimals, each row with its ``transform_effects``."""
-    rounded = {name: f"{comparable(f'double({quoted(name)})')} / {TIE_SCALE}" for name in selection.kept}
+    """``distributions`` of the kept features at six decimals, with their ``transform_effects``."""
+    rounded = {
+        name: f"{comparable(f'double({quoted(name)})')} / {TIE_SCALE}" for name in selection.kept
+    }
     histograms = distributions(table.select(*named(**rounded)), selection.kept)
     effects = transform_effects(table, selection).drop("clipped_values")
     return histograms.join(effects, "feature", "left").fillna({"transform_name": "none"})
@@ -102,7 +111,8 @@ def missing_values(unfilled: DataFrame, left_null: Sequence[str]) -> DataFrame:
         zero_filled_count=filled,
         zero_filled_pct=f"100 * {filled} / customers",
     )
-    return _for_each("column_name", unfilled.columns, nulls.select("column_name", *shares)).fillna(0)
+    measured = nulls.select("column_name", *shares)
+    return _for_each("column_name", unfilled.columns, measured).fillna(0)
 
 
 def null_patterns(unfilled: DataFrame) -> DataFrame:
@@ -119,4 +129,5 @@ def null_patterns(unfilled: DataFrame) -> DataFrame:
 
 def _for_each(key: str, names: Sequence[str], measured: DataFrame) -> DataFrame:
     """A row for every name, even if the table had no rows to measure."""
-    return local_frame(measured.sparkSession, zip(names), f"{key} string").join(measured, key, "left")
+    every_name = local_frame(measured.sparkSession, zip(names), f"{key} string")
+    return every_name.join(measured, key, "left")

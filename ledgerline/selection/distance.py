@@ -26,9 +26,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.arrays import cell_matrix, pack, ship_with_tasks, unpack
 from ledgerline.functions.expressions import EARLIER, constant_array, named, over
 from ledgerline.partitioning.slices import Slices
-from ledgerline.selection.arrays import cell_matrix, pack, ship_with_tasks, unpack
 from ledgerline.selection.pairs import PAIR, PAIR_DDL, Pair, PairedSeries, gather_cells
 from ledgerline.settings import MAX_GROUP_ROWS, task_slots
 from ledgerline.sources.local import local_frame
@@ -82,7 +82,9 @@ def distance_correlation(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     def to_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(slots), len(TOTALS)))
         for batch in batches:
-            value, tile, distance = (cell_matrix(batch, f, width) for f in ("value", "tile", "distance"))
+            value, tile, distance = (
+                cell_matrix(batch, f, width) for f in ("value", "tile", "distance")
+            )
             totals += _totals(np.nan_to_num(value), np.nan_to_num(distance), slots)
             yield from _cut_strips(value, tile, bundles)
         strip = pa.array([-1 - TaskContext.get().partitionId() % TOTALS_TASKS], pa.int32())
@@ -92,8 +94,9 @@ def distance_correlation(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
         tile, number = divmod(rows["strip"][0].as_py(), len(bundles))
         if tile >= 0:
             return _sum_bundle(rows, bundles[number], tile, tiles)
-        totals = unpack(rows["values"], len(slots) * len(TOTALS)).sum(axis=0).reshape(len(slots), -1)
-        return _cell_table(list(slots), -1, np.array([-1]), dict(zip(TOTALS, totals.T, strict=True)))
+        by_task = unpack(rows["values"], len(TOTALS)).reshape(-1, len(slots), len(TOTALS))
+        totals = dict(zip(TOTALS, by_task.sum(axis=0).T, strict=True))
+        return _cell_table(list(slots), -1, np.array([-1]), totals)
 
     cells = (
         gather_cells(_summed_distances(paired, tile_rows), "value", "tile", "distance")
@@ -139,13 +142,16 @@ def _totals(
 ) -> np.ndarray:
     """The ``TOTALS`` of a batch of customers, with a row per pair."""
     x, y = np.array(list(slots.values())).T
-    squares, sums, products = np.square(value).sum(axis=0), distance.sum(axis=0), distance.T @ distance
+    squares, sums = np.square(value).sum(axis=0), distance.sum(axis=0)
+    products = distance.T @ distance
     return np.column_stack(
         [squares[x], squares[y], sums[x], sums[y], products[x, y], products[x, x], products[y, y]]
     )
 
 
-def _cut_strips(value: np.ndarray, tile: np.ndarray, bundles: list[Bundle]) -> Iterator[pa.RecordBatch]:
+def _cut_strips(
+    value: np.ndarray, tile: np.ndarray, bundles: list[Bundle]
+) -> Iterator[pa.RecordBatch]:
     """A batch of customers as one packed block per bundle and tile."""
     for number, bundle in enumerate(bundles):
         own_tile = tile[:, bundle.series]
@@ -182,7 +188,11 @@ def _cell_table(
 ) -> pa.Table:
     """A row per pair and tile of y, with 0 for the sums not given."""
     size = len(pairs) * len(y_tiles)
-    keys = [*np.repeat(pairs, len(y_tiles), axis=0).T, np.full(size, x_tile), np.resize(y_tiles, size)]
+    keys = [
+        *np.repeat(pairs, len(y_tiles), axis=0).T,
+        np.full(size, x_tile),
+        np.resize(y_tiles, size),
+    ]
     values = [sums[name].ravel() if name in sums else np.zeros(size) for name in CELL_VALUES]
     return pa.table([*keys, *values], [*PAIR, "x_tile", "y_tile", *CELL_VALUES])
 

@@ -79,7 +79,8 @@ class PairedSeries:
         stride = max(1, -(-self.customers // SAMPLED_CUSTOMERS))
         drawn = self.table.where(f"pmod(xxhash64({ID}), {stride}) = 0").limit(2 * SAMPLED_CUSTOMERS)
         arrays = drawn.selectExpr(double_array(self.series)).toArrow().column(0).combine_chunks()
-        matrix = arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), len(self.series))
+        cells = arrays.flatten().to_numpy(zero_copy_only=False)
+        matrix = cells.reshape(len(arrays), len(self.series))
         return [np.sort(values[~np.isnan(values)]) for values in matrix.T]
 
     def statistics(self, aggregate: str, length: int) -> np.ndarray:

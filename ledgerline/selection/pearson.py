@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerline.functions.arrays import dense_matrix, ship_with_tasks
 from ledgerline.functions.expressions import double_array, named, quoted
-from ledgerline.selection.arrays import dense_matrix, ship_with_tasks
 from ledgerline.selection.pairs import PAIR, PAIR_DDL, Pair, all_pairs
 
 ship_with_tasks(__name__)

@@ -13,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.arrays import cell_matrix, dense_matrix, ship_with_tasks
 from ledgerline.functions.expressions import named
 from ledgerline.functions.student import two_sided_p
 from ledgerline.partitioning.ranks import TIE_SCALE, comparable, mean_ranks
 from ledgerline.partitioning.slices import Slices
 from ledgerline.partitioning.sums import sum_over_tasks
-from ledgerline.selection.arrays import cell_matrix, dense_matrix, ship_with_tasks
 from ledgerline.selection.pairs import PAIR, PAIR_DDL, Pair, PairedSeries, gather_cells
 from ledgerline.selection.pearson import correlate
 from ledgerline.sources.local import local_frame
@@ -34,7 +34,9 @@ def spearman(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     paired = PairedSeries.of(table, pairs)
     if not paired.customers:
         undefined = [(*pair, 0, None) for pair in pairs]
-        return local_frame(table.sparkSession, undefined, f"{PAIR_DDL}, customers bigint, rho double")
+        return local_frame(
+            table.sparkSession, undefined, f"{PAIR_DDL}, customers bigint, rho double"
+        )
     cells = paired.cells().withColumn("value", F.expr(comparable("value")))
     slices = Slices.plan(cells, ["series"], ["value"], paired.cell_count, paired.customers)
     rows = gather_cells(mean_ranks(cells, slices, ID), "rank")
@@ -56,7 +58,7 @@ def approximate_spearman(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     ranks = np.concatenate([*(np.cumsum(cells) - cells / 2 for cells in counts), [np.nan]])
     measured = correlate(paired.arrays(), lambda batch: ranks[_cells(batch, grid)], paired.slots)
 
-    # The m ranks in a cell between grid values scatter about their mean by m (m * m - 1) / 12 at most.
+    # The squared errors of the m ranks between two grid values add up to (m^3 - m) / 12 at most.
     errors = [np.sqrt(np.sum(c[::2] ** 3 - c[::2]) / 12 / max(c.sum(), 1)) for c in counts]
     by_pair = [(*pair, errors[x], errors[y]) for pair, (x, y) in paired.slots.items()]
     bounds = local_frame(table.sparkSession, by_pair, f"{PAIR_DDL}, error_x double, error_y double")

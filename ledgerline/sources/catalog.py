@@ -116,7 +116,9 @@ class Catalog:
         """A dataset that changes by upsert or append."""
         entry = self.entry(name)
         if entry.type not in REVISED_TYPES or entry.table or entry.format != "parquet":
-            raise ValueError(f"Dataset '{name}' must be a Parquet folder of a type in {REVISED_TYPES}")
+            raise ValueError(
+                f"Dataset '{name}' must be a Parquet folder of a type in {REVISED_TYPES}"
+            )
         return RevisedTable(self.spark, self.folder(name), REVISED_KEYS.get(name, []))
 
     def _write(self, name: str, rows: DataFrame, table: str | None) -> None:

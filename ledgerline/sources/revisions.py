@@ -102,8 +102,8 @@ class RevisedTable:
 
     def _paths(self, before: int | None, after: int = -1) -> list[str]:
         """The fewest folders that hold the revisions between two numbers, oldest first."""
-        numbers, paths = self._complete("revision", before), []
         snapshots = set(self._complete("snapshot", before))
+        numbers, paths = sorted(snapshots.union(self._complete("revision", before))), []
         while numbers and (number := numbers.pop()) > after:
             if number in snapshots:
                 paths.append(f"{self.folder}/snapshot={number}")
@@ -134,7 +134,8 @@ def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataF
 
 def _among_accounts_of(batch: DataFrame) -> str:
     """A condition that holds at least for the accounts in ``batch``."""
-    ids = batch.where(HAS_CUSTOMER).select(ID).distinct().limit(MAX_NAMED_ACCOUNTS + 1).toArrow()[ID]
+    accounts = batch.where(HAS_CUSTOMER).select(ID).distinct()
+    ids = accounts.limit(MAX_NAMED_ACCOUNTS + 1).toArrow()[ID]
     if len(ids) > MAX_NAMED_ACCOUNTS:
         return "true"
     return f"{ID} IN ({', '.join(f'{n}L' for n in ids.to_pylist())})" if len(ids) else "false"

@@ -131,10 +131,17 @@ def test_a_revision_holds_only_the_arrivals_and_the_rows_that_they_change(spark)
 
 def test_an_early_and_a_late_arrival_in_a_busy_account_repair_two_gaps(spark):
     balances = [None if place % 10 in (3, 4) else place for place in range(5000)]
-    stored = materialize(repair_balances(frame(spark, account(1, [1] * 5000, balances), TRANSACTIONS)))
+    stored = materialize(
+        repair_balances(frame(spark, account(1, [1] * 5000, balances), TRANSACTIONS))
+    )
     arrivals = frame(spark, [(1, None, 5, None, 135), (1, None, 5, None, 49_835)], TRANSACTIONS)
     needed = rows_to_repair(stored, arrivals)
-    assert column(needed.where("was_repaired"), "row_index", "row_index") == [130, 140, 49_830, 49_840]
+    assert column(needed.where("was_repaired"), "row_index", "row_index") == [
+        130,
+        140,
+        49_830,
+        49_840,
+    ]
     assert needed.count() == 10
 
 
@@ -146,10 +153,14 @@ def test_scattered_arrivals_give_what_a_new_repair_gives(spark, exact_backfill):
         return rng.randrange(10**6) / 100 if rng.random() < known else None
 
     for customer, known in enumerate([0.9, 0.5, 0.1, 0.01, 0.004, 0.0] * 3):
-        rows += account(customer, rng.choices(range(-90, 90), k=300), [balance(known) for _ in range(300)])
+        rows += account(
+            customer, rng.choices(range(-90, 90), k=300), [balance(known) for _ in range(300)]
+        )
         places = rng.sample(range(-50, 3050, 5), 2 + customer)
         arriving += [(customer, None, 7, balance(0.4), place) for place in places]
-    stored = materialize(repair_balances(frame(spark, rows, TRANSACTIONS), exact_backfill=exact_backfill))
+    stored = materialize(
+        repair_balances(frame(spark, rows, TRANSACTIONS), exact_backfill=exact_backfill)
+    )
     changes = revise_balances(stored, frame(spark, arriving, TRANSACTIONS), exact_backfill)
     merged = frame(spark, {row[::4]: row for row in rows + arriving}.values(), TRANSACTIONS)
     revised = overlay(stored, changes.drop("origin"), BOOKING_KEY)

@@ -84,8 +84,14 @@ def test_wider_types_load_on_request_and_further_columns_survive_cleaning(spark,
     catalog = Catalog.for_extract(session, str(tmp_path))
     evening = datetime(2022, 8, 20, 23, 30, tzinfo=timezone.utc)
     sources = {
-        "customer": ([(1, "F", 2**40, None, "own")], "ID long, GENDER string, AGE long, INCOME double, bracket string"),
-        "loans": ([(1, evening, "TakeUp", 9.0)], "ID int, DATE timestamp, OUTCOME string, AMOUNT double"),
+        "customer": (
+            [(1, "F", 2**40, None, "own")],
+            "ID long, GENDER string, AGE long, INCOME double, bracket string",
+        ),
+        "loans": (
+            [(1, evening, "TakeUp", 9.0)],
+            "ID int, DATE timestamp, OUTCOME string, AMOUNT double",
+        ),
         "transactions": (
             [(1, evening, 5.0, None, 8, "second"), *[(1, None, 7.0, 10.0, 3, None)] * 2],
             "ID long, DATE timestamp, AMOUNT double, BALANCE double, NO long, `a note.` string",
@@ -101,7 +107,9 @@ def test_wider_types_load_on_request_and_further_columns_survive_cleaning(spark,
     first, second = traced.sort_by("NO").to_pylist()
     assert (first["booked_at"], first["a note."], first["balance"]) == (None, None, 10.0)
     assert (second["booked_at"], second["a note."], second["balance"]) == (evening, "second", 15.0)
-    assert second["txn_date"] == evening.date() and second["features"] == {"days_since_last_offer": 10}
+    assert second["txn_date"] == evening.date() and second["features"] == {
+        "days_since_last_offer": 10
+    }
     assert list(second["owner"].values()) == [1, "F", 2.0**40, 5.0, "own"]
 
 

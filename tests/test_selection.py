@@ -272,7 +272,9 @@ class TestWideSelection:
         gap = np.where(last == 5, abs(rho) - abs(linear), np.nan)
         measured = found[["pearson_raw", "pearson_transformed", "rho", "gap"]].T
         np.testing.assert_allclose(measured, [raw, linear, rho, gap], atol=1e-5)
-        assert list(found.is_high) == list((abs(raw) > 0.8) | (abs(linear) > 0.85) | (abs(rho) > 0.8))
+        assert list(found.is_high) == list(
+            (abs(raw) > 0.8) | (abs(linear) > 0.85) | (abs(rho) > 0.8)
+        )
         assert list(found.p_value.isna()) == list(found.rho.isna())
         assert set(found.customers) == {len(wide), wide.gender.count()}
 
@@ -286,4 +288,6 @@ class TestWideSelection:
             edges = [bins.bin_low.min(), bins.bin_high.max()]
             assert edges == pytest.approx([values.min(), values.max()], abs=1e-5)
             skews = [definitions.skewness(source[name]) for source in (wide, table)]
-            np.testing.assert_allclose(bins[["skewness", "skewness_after"]].iloc[0], skews, atol=1e-5)
+            np.testing.assert_allclose(
+                bins[["skewness", "skewness_after"]].iloc[0], skews, atol=1e-5
+            )

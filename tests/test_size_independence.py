@@ -54,7 +54,8 @@ def test_constants_are_recognised_across_partitions(spark, partitions):
     assert selection.apply(table).select(*CONSTANTS).first().asDict() == CONSTANTS
     effects = diagnostics.transform_effects(table, selection)
     assert set(effects.drop("feature").collect()) == {(None, "none", None, 0)}
-    assert set(column(diagnostics.label_screen(table, list(CONSTANTS)), "label_correlation")) == {None}
+    screen = diagnostics.label_screen(table, list(CONSTANTS))
+    assert set(column(screen, "label_correlation")) == {None}
     training = TrainingSet.of(table, {name: name for name in CONSTANTS})
     assert {term.train_std for term in training.terms} == {0}
     assert gender_t_test(table, "tenth").first().t_statistic is None

@@ -86,10 +86,14 @@ def test_the_log_of_counted_bookings_holds_each_key_once_and_nothing_else(catalo
 
 def test_a_stream_accepts_the_source_systems_names(spark, awkward_dir, tmp_path):
     offers = pq.read_table(f"{awkward_dir}/loan_offers.parquet")
-    pq.write_table(offers.rename_columns(["ID", "DATE", "OUTCOME", "AMOUNT"]), tmp_path / "loan_offers.parquet")
+    pq.write_table(
+        offers.rename_columns(["ID", "DATE", "OUTCOME", "AMOUNT"]), tmp_path / "loan_offers.parquet"
+    )
     catalog = Catalog.for_extract(spark, str(tmp_path))
     aggregates.track_offers(catalog).awaitTermination()
-    assert_same_rows(catalog.load("live_offer_features"), stated_result(awkward_dir, "offer_features"))
+    assert_same_rows(
+        catalog.load("live_offer_features"), stated_result(awkward_dir, "offer_features")
+    )
 
 
 def test_a_stream_may_start_on_no_files_but_not_on_the_wrong_ones(spark, tmp_path):

@@ -47,7 +47,9 @@ def test_appends_are_folded_so_that_few_folders_are_read(spark, tmp_path):
 def test_a_small_batch_reads_a_small_part_of_the_stored_rows(spark, tmp_path):
     session = session_with(spark, {"spark.sql.adaptive.enabled": False})
     table = RevisedTable(session, str(tmp_path), ["customer_id", "row_index"])
-    table.write(session.range(0, 10**6, 1, 2).selectExpr("id % 20000 AS customer_id", "id AS row_index"), 0)
+    table.write(
+        session.range(0, 10**6, 1, 2).selectExpr("id % 20000 AS customer_id", "id AS row_index"), 0
+    )
     near = table.read(near=frame(session, [(7000,), (7001,), (None,)], "customer_id bigint"))
     assert len(near.collect()) == 100
     scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()

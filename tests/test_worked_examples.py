@@ -53,12 +53,20 @@ EXTRACT = {
         (None, date(2023, 1, 1), 1.0, 1.0, 1),
     ],
 }
+ONE_EACH = dict.fromkeys(
+    ["surplus_copy", "null_customer_id", "unknown_customer", "null_date", "null_amount"], 1
+)
 FAILING_ROWS = {
-    ("bank_customers", 7): {"null_customer_id": 0, "unknown_gender": 2, "unrealistic_age": 2, "null_income": 3},
-    ("loan_offers", 6): {"other_outcome": 2},
-    ("account_transactions", 12): {"null_balance": 8},
+    ("bank_customers", 7): {
+        "surplus_copy": 1,
+        "null_customer_id": 0,
+        "unknown_gender": 2,
+        "unrealistic_age": 2,
+        "null_income": 3,
+    },
+    ("loan_offers", 6): ONE_EACH | {"other_outcome": 2},
+    ("account_transactions", 12): ONE_EACH | {"null_balance": 8},
 }
-ONE_EACH = dict.fromkeys(["null_customer_id", "unknown_customer", "null_date", "null_amount"], 1)
 
 # Per plan: the rows looked at, their columns, and the expected values.
 EXPECTED = {
@@ -80,7 +88,7 @@ EXPECTED = {
         [
             (table, check, failing, rows)
             for (table, rows), own in FAILING_ROWS.items()
-            for check, failing in ({"surplus_copy": 1} | (ONE_EACH if len(own) == 1 else {}) | own).items()
+            for check, failing in own.items()
         ],
     ),
     "preparation_job": (
@@ -119,7 +127,8 @@ EXPECTED = {
     ),
     "weekly_activity": (
         "customer_id IN (1, 2)",
-        "customer_id week_number end_balance income_day overdraft_spent living_means income_spent_pct",
+        "customer_id week_number end_balance income_day overdraft_spent "
+        "living_means income_spent_pct",
         [
             (1, 53, -500, 31, 1, 2500, 150),
             (1, 1, -100, None, 0, None, None),
@@ -196,8 +205,15 @@ def results(spark, tmp_path_factory) -> dict:
 
 @pytest.fixture(scope="module")
 def features(spark):
-    rows = [(1, 0, 1.0, 0.0, 3.0), (2, 0, 2.0, 0.0, 4.0), (3, 1, 3.0, 0.0, 1.0), (4, 1, 4.0, 8.0, 2.0)]
-    return frame(spark, rows, "customer_id bigint, label int, steps double, spike double, wave double")
+    rows = [
+        (1, 0, 1.0, 0.0, 3.0),
+        (2, 0, 2.0, 0.0, 4.0),
+        (3, 1, 3.0, 0.0, 1.0),
+        (4, 1, 4.0, 8.0, 2.0),
+    ]
+    return frame(
+        spark, rows, "customer_id bigint, label int, steps double, spike double, wave double"
+    )
 
 
 @pytest.mark.parametrize("name", EXPECTED)
@@ -209,28 +225,53 @@ def test_a_plan_gives_the_worked_answer(results, name):
 def test_equally_frequent_values_rank_by_code_point(spark):
     rows = [("a", 9.0), ("Z", 10.0), ("🙂", -0.5), ("Ｆ", -0.5), (None, None)]
     top = profile.frequent_values(frame(spark, rows, "word string, amount double"), top=3)
-    expected = [("amount", 1, "-0.50", 0.4), ("amount", 2, "10.00", 0.2), ("amount", 3, "9.00", 0.2)]
+    expected = [
+        ("amount", 1, "-0.50", 0.4),
+        ("amount", 2, "10.00", 0.2),
+        ("amount", 3, "9.00", 0.2),
+    ]
     expected += [("word", 1, "Z", 0.2), ("word", 2, "a", 0.2), ("word", 3, "Ｆ", 0.2)]
     assert_rows(top, "column_name value_rank value_text share", expected)
 
 
 def test_a_bin_holds_its_low_edge_and_the_last_one_both(spark):
     rows = [(value, 7.0) for value in (0.0, 0.29, 0.3, 0.9, 1.0, None)]
-    counted = profile.measure_histograms({"t": frame(spark, rows, "x double, same double")}, bins=10)
-    expected = [("x", 0, 0, 0.1, 1), ("x", 2, 0.2, 0.3, 1), ("x", 3, 0.3, 0.4, 1), ("x", 9, 0.9, 1, 2)]
-    assert_rows(counted, "column_name bin_number bin_low bin_high value_count", [*expected, ("same", 0, 7, 7, 6)])
+    counted = profile.measure_histograms(
+        {"t": frame(spark, rows, "x double, same double")}, bins=10
+    )
+    expected = [
+        ("x", 0, 0, 0.1, 1),
+        ("x", 2, 0.2, 0.3, 1),
+        ("x", 3, 0.3, 0.4, 1),
+        ("x", 9, 0.9, 1, 2),
+    ]
+    assert_rows(
+        counted,
+        "column_name bin_number bin_low bin_high value_count",
+        [*expected, ("same", 0, 7, 7, 6)],
+    )
 
 
 def test_an_outlier_on_a_bracket_edge_has_the_peers_above_it(spark, tmp_path):
     women = [(n, "F", age, 100.0 * n) for n, age in enumerate([20, 21, 22, 23, 30, 30, 50, 70])]
     rows = [*women, (10, "M", NO_AGE, 350.0), (11, "M", 60, 699.99), (12, "M", 120, None)]
     brackets = AgeBrackets.of(frame(spark, rows, CUSTOMERS))
-    assert_rows(brackets.age_counts(), "customer_id age peers", [(10, 30, 2), (10, 50, 1), (10, 60, 1)])
+    assert_rows(
+        brackets.age_counts(), "customer_id age peers", [(10, 30, 2), (10, 50, 1), (10, 60, 1)]
+    )
     rules = "iqr std_value sturges_bins sqrt_bins scott_bins fd_bins chosen_bins"
     assert_rows(brackets.age_bin_rules(), rules, [(22.5, 15, 3, 2, 1, 2, 2)])
-    assert_rows(brackets.age_histograms(), "bin_number bin_low bin_high peers", [(0, 30, 45, 2), (1, 45, 60, 2)])
-    folder = write_extract(tmp_path, bank_customers=rows, account_transactions=[(12, None, 400.0, None, 1)])
-    cleaned = all_plans()["exploratory_cleaning_job"](spark, folder).where("customer_id IN (10, 12)")
+    assert_rows(
+        brackets.age_histograms(),
+        "bin_number bin_low bin_high peers",
+        [(0, 30, 45, 2), (1, 45, 60, 2)],
+    )
+    folder = write_extract(
+        tmp_path, bank_customers=rows, account_transactions=[(12, None, 400.0, None, 1)]
+    )
+    cleaned = all_plans()["exploratory_cleaning_job"](spark, folder).where(
+        "customer_id IN (10, 12)"
+    )
     assert_rows(cleaned, "customer_id age income", [(10, 40, 350), (12, 120, 400)])
 
 
@@ -240,14 +281,22 @@ def test_missing_values_and_their_patterns(spark):
     columns = "column_name missing_count missing_pct zero_filled_count zero_filled_pct"
     assert_rows(missing, columns, [("age", 0, 0, 3, 75), ("gender", 1, 25, 0, 0)])
     patterns = [("", 0, 1), ("age", 1, 2), ("age, gender", 2, 1)]
-    assert_rows(diagnostics.null_patterns(table), "missing_columns missing_count customers", patterns)
+    assert_rows(
+        diagnostics.null_patterns(table), "missing_columns missing_count customers", patterns
+    )
 
 
 def test_shapes_of_features(features):
     bins = [("spike", 0, 4, 3), ("spike", 3, 4, 1), ("steps", 0, 2, 2), ("steps", 1, 2, 2)]
-    assert_rows(diagnostics.distributions(features, ["steps", "spike"]), "feature bin_number chosen_bins customers", bins)
+    assert_rows(
+        diagnostics.distributions(features, ["steps", "spike"]),
+        "feature bin_number chosen_bins customers",
+        bins,
+    )
     spreads = diagnostics.variances(features.selectExpr("spike", "0.1D AS same"))
-    assert_rows(spreads, "column_name variance_value is_constant", [("same", 0, True), ("spike", 12, False)])
+    assert_rows(
+        spreads, "column_name variance_value is_constant", [("same", 0, True), ("spike", 12, False)]
+    )
     debts = features.selectExpr("*", "spike - 8 AS debt")
     effects = diagnostics.transform_effects(debts, select_linear(debts, ["steps", "debt"]))
     expected = [("debt", 2 / math.sqrt(3), "log1p", None, 3), ("steps", 0, "none", 0, 0)]
@@ -256,8 +305,13 @@ def test_shapes_of_features(features):
 
 def test_ties_count_half_against_the_label(features):
     screen = diagnostics.label_screen(features, ["spike", "wave"])
-    expected = [("spike", 4, 0, 1 / math.sqrt(3), 0.75, False), ("wave", 1.5, 3.5, -math.sqrt(0.8), 0, True)]
-    assert_rows(screen, "feature mean_takers mean_others label_correlation auc leaks_label", expected)
+    expected = [
+        ("spike", 4, 0, 1 / math.sqrt(3), 0.75, False),
+        ("wave", 1.5, 3.5, -math.sqrt(0.8), 0, True),
+    ]
+    assert_rows(
+        screen, "feature mean_takers mean_others label_correlation auc leaks_label", expected
+    )
 
 
 def test_pairs_of_features(features):
@@ -269,15 +323,25 @@ def test_pairs_of_features(features):
     curved = features.selectExpr("*", "steps + spike AS Curve")
     gaps = reports.rank_linear_gaps(curved, ["steps", "wave", "Curve"], threshold=0.8)
     linear = 7 / math.sqrt(5 * 77)
-    assert_rows(gaps, "feature_1 feature_2 rho pearson_r gap", [("Curve", "wave", -0.6, -linear, 0.6 - linear)])
+    assert_rows(
+        gaps,
+        "feature_1 feature_2 rho pearson_r gap",
+        [("Curve", "wave", -0.6, -linear, 0.6 - linear)],
+    )
 
 
 def test_an_empty_table_still_gives_a_row_per_column_or_pair(features):
     empty, pair = features.where("false"), [("spike", "wave")]
-    assert_rows(diagnostics.variances(empty.select("wave")), "column_name is_constant", [("wave", True)])
+    assert_rows(
+        diagnostics.variances(empty.select("wave")), "column_name is_constant", [("wave", True)]
+    )
     missing = diagnostics.missing_values(empty.select("wave"), ["gender"])
     assert_rows(missing, "column_name zero_filled_count", [("wave", 0)])
-    assert_rows(diagnostics.label_screen(empty, ["wave"]), "feature auc leaks_label", [("wave", None, False)])
+    assert_rows(
+        diagnostics.label_screen(empty, ["wave"]),
+        "feature auc leaks_label",
+        [("wave", None, False)],
+    )
     for measure in (spearman, approximate_spearman):
         assert_rows(measure(empty, pair), "feature_1 customers rho", [("spike", 0, None)])
     assert_rows(distance_correlation(empty, pair), "feature_1 distance_correlation", [("spike", 0)])

@@ -5,6 +5,6 @@ them, whatever their names: reports ignore them, and filters pass them on unchan
 gives an empty result. Each operator states what it does with nulls, ties and repeated rows.
 """
 
-from ledgerline.selection.arrays import ship_with_tasks
+from ledgerline.functions.arrays import ship_with_tasks
 
 ship_with_tasks(__name__)

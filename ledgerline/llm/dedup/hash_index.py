@@ -31,7 +31,7 @@ from ledgerline.sources.scratch import new_folder
 KEY_BITS = 60
 # The directory has at most 2**24 slots. Beyond that, buckets grow past their size.
 MAX_DEPTH = 24
-ENTRY_OVERHEAD = 32
+ENTRY_SIZE = "octet_length(text) + 32L AS size"
 ENTRY = "key bigint, text binary, keep_id bigint, group_size bigint, chain_length bigint"
 LISTING = "bucket bigint, path string, bucket_bytes bigint, key_bits int"
 
@@ -123,7 +123,7 @@ class HashIndex:
         local_frame(self.spark, listing, LISTING).write.parquet(f"{self.folder}/directories/{name}")
 
     def entries(self) -> DataFrame:
-        """Each distinct text with its key, largest id, number of rows and length of chain."""
+        """Each distinct text with its key, largest id, number of rows, length of chain and size."""
         return self._read(list(self.paths))
 
     def add(self, docs: DataFrame) -> HashIndex:
@@ -135,12 +135,14 @@ class HashIndex:
         touched = set(self.directory.buckets_of(new_keys).tolist())
         touched |= self.paths.keys() - set(np.unique(directory.slots).tolist())
         target = f"{self.folder}/buckets/{uuid.uuid4().hex}"
-        rows = arriving.unionByName(self._read(sorted(touched & self.paths.keys())))
-        _merge_entries(rows, directory).write.partitionBy("bucket").parquet(target)
+        rows = arriving.unionByName(self._read(sorted(touched & self.paths.keys())).drop("size"))
+        merged = _merge_entries(rows, directory).selectExpr("*", ENTRY_SIZE)
+        merged.write.partitionBy("bucket").parquet(target)
 
         moved = all_keys[np.isin(self.directory.buckets_of(all_keys), list(touched))]
         paths = {bucket: path for bucket, path in self.paths.items() if bucket not in touched}
-        paths |= {b: f"{target}/bucket={b}" for b in np.unique(directory.buckets_of(moved)).tolist()}
+        written = np.unique(directory.buckets_of(moved)).tolist()
+        paths |= {bucket: f"{target}/bucket={bucket}" for bucket in written}
         return replace(self, directory=directory, paths=paths)
 
     def groups_of(self, docs: DataFrame) -> DataFrame:
@@ -168,9 +170,10 @@ class HashIndex:
         )
 
     def _read(self, buckets: list[int]) -> DataFrame:
+        schema = f"{ENTRY}, size bigint"
         if not buckets:
-            return local_frame(self.spark, [], ENTRY)
-        return self.spark.read.schema(ENTRY).parquet(*(self.paths[bucket] for bucket in buckets))
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(self.paths[bucket] for bucket in buckets))
 
     def _make_room(self, arriving: DataFrame) -> tuple[Directory, np.ndarray, np.ndarray]:
         """The grown directory, and the first keys of the ranges with arrivals and with any entry.
@@ -178,10 +181,9 @@ class HashIndex:
         Sizes are summed over ranges a few times finer than the buckets. Buckets are kept small
         enough for every task to own one.
         """
-        size = f"octet_length(text) + {ENTRY_OVERHEAD}L AS size"
         keys = stored(
-            arriving.selectExpr("key", size, "true AS new")
-            .unionByName(self.entries().selectExpr("key", size, "false AS new"))
+            arriving.selectExpr("key", ENTRY_SIZE, "true AS new")
+            .unionByName(self.entries().selectExpr("key", "size", "false AS new"))
             .groupBy("key")
             .agg(F.max("size").alias("size"), F.max("new").alias("new"))
         )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.dedup.lines.match import LINE, LineMatch
-from ledgerline.llm.support.arrays import Ragged, ranges, run_starts, small_batches
+from ledgerline.llm.support.arrays import Ragged, ranges, small_batches
 from ledgerline.llm.support.tables import Workspace
 from ledgerline.llm.support.words import Words, hash_strings
 from ledgerline.partitioning.lookup import salts_per_key
@@ -140,7 +140,9 @@ def _with_partner(postings: np.ndarray, match: LineMatch) -> np.ndarray:
 
     found, seeking = np.zeros(len(keys), bool), np.flatnonzero(end - untried > 1)
     while len(seeking):
-        portions = np.minimum(end[seeking] - untried[seeking], 1 + POSTINGS_PER_GROUP // len(seeking))
+        portions = np.minimum(
+            end[seeking] - untried[seeking], 1 + POSTINGS_PER_GROUP // len(seeking)
+        )
         a, b = np.repeat(seeking, portions), ranges(untried[seeking], portions)
         both = sizes[a] + sizes[b]
         kept = np.flatnonzero(match.enough_shared(np.minimum(remaining[a], remaining[b]), both))

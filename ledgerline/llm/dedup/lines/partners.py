@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ledgerline.partitioning.lookup import salts_per_key
 
 
-def with_partner(rows: DataFrame, key: str, identity: Sequence[str], condition: Column) -> DataFrame:
+def with_partner(
+    rows: DataFrame, key: str, identity: Sequence[str], condition: Column
+) -> DataFrame:
     """The rows ``a`` for which some row ``b`` with the same key meets ``condition``.
 
     The search for a row ends at its first partner, and no pair is ever emitted. A frequent key is

@@ -43,12 +43,14 @@ class Resemblance:
             raise ValueError("A shingle needs a word; threshold and miss must lie between 0 and 1")
 
     def banding(self) -> tuple[int, int]:
-        """The number and width of bands: as wide as the signature allows at the miss probability."""
+        """The number and width of bands: as wide as the signature and ``miss`` allow."""
         for width in range(min(self.hashes, 16), 0, -1):
             bands = math.ceil(math.log(self.miss) / math.log1p(-(self.threshold**width)))
             if bands * width <= self.hashes:
                 return bands, width
-        raise ValueError(f"{self.hashes} hashes are too few for this threshold and miss probability")
+        raise ValueError(
+            f"{self.hashes} hashes are too few for this threshold and miss probability"
+        )
 
     def least_agreements(self) -> dict[int, int]:
         """By hashes compared so far: the fewest agreements with which a pair stays a candidate.
@@ -104,7 +106,7 @@ class MinHasher:
         )
 
     def linked(self, sketches: Sketches, one: int, others: np.ndarray) -> np.ndarray:
-        """Those of ``others`` that share a band with ``one``, survive pruning, and prove similar."""
+        """Those of ``others`` that share a band with ``one``, survive pruning and are similar."""
         candidates = others[(sketches.bands[others] == sketches.bands[one]).any(axis=1)]
         survivors = self.prune(sketches.signatures, one, candidates)
         return self._verify(sketches.sets, one, survivors) if len(survivors) else survivors

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.dedup.components import connected_components
 from ledgerline.llm.dedup.minhash import MinHasher, Resemblance, Sketches
 from ledgerline.llm.support.arrays import Ragged, slice_bounds, small_batches, whole_groups
-from ledgerline.llm.support.documents import id_and_text, one_row_per_id, wrapped
+from ledgerline.llm.support.documents import id_and_text, identified_texts, one_row_per_id, wrapped
 from ledgerline.llm.support.tables import Workspace, stored
 from ledgerline.partitioning.lookup import join_lookup
 from ledgerline.settings import Setting
@@ -43,13 +43,13 @@ def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -
     one without words, has no shingles and no links. Rows that share an id are one document, judged
     by the greatest of their texts. Rows without an id cannot be referred to, and are left out.
     """
-    return _components(one_row_per_id(id_and_text(docs).dropna()), resemblance)
+    return _components(identified_texts(docs), resemblance)
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """The same columns, with one row for each component. Rows without an id all stay."""
     distinct = one_row_per_id(docs)
-    decided = _components(id_and_text(distinct).dropna(), resemblance)
+    decided = _components(id_and_text(distinct).where("doc_id IS NOT NULL"), resemblance)
     dropped = decided.where("NOT kept").select("doc_id")
     return join_lookup(wrapped(distinct), dropped, ["doc_id"], "left_anti").select("row.*")
 
@@ -113,15 +113,15 @@ def _neighbourhoods(sketches: DataFrame, work: Workspace) -> DataFrame:
     )
     most_central = F.max(F.struct("centrality", "doc_id"))["doc_id"]
     pivots = work.store(shared.groupBy("bucket").agg(most_central.alias("pivot")))
-    members = work.store(
-        join_lookup(shared, pivots, ["bucket"], "inner").select("pivot", "doc_id", "bytes").distinct()
-    )
+    pivoted = join_lookup(shared, pivots, ["bucket"], "inner")
+    members = work.store(pivoted.select("pivot", "doc_id", "bytes").distinct())
     blocks = members.groupBy("pivot").agg(F.expr(f"{_block_count(members, 'true')} AS blocks"))
     return join_lookup(members, work.store(blocks), ["pivot"], "inner")
 
 
 def _block_count(members: DataFrame, condition: str) -> str:
-    return f"int(ceil(sum(if({condition}, bytes, 0)) / {BLOCK_BYTES.get(members.sparkSession)}))"
+    by_bytes = f"ceil(sum(if({condition}, bytes, 0)) / {BLOCK_BYTES.get(members.sparkSession)})"
+    return f"int(least({by_bytes}, count_if({condition})))"
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
@@ -151,7 +151,8 @@ def _block_pairs(members: DataFrame, stars: DataFrame, work: Workspace) -> DataF
         F.expr(f"{_block_count(members, 'stray')} AS strays"),
         F.expr(f"{_block_count(members, 'NOT stray')} AS cores"),
     )
-    return join_lookup(placed, work.store(blocks.where("strays > 0")), ["pivot"], "inner").selectExpr(
+    with_strays = work.store(blocks.where("strays > 0"))
+    return join_lookup(placed, with_strays, ["pivot"], "inner").selectExpr(
         "doc_id",
         "pivot",
         "if(stray, pmod(hash(doc_id), strays), strays + pmod(hash(doc_id), cores)) AS block",
@@ -190,7 +191,9 @@ def _compare(texts: DataFrame, visits: DataFrame, hasher: MinHasher) -> DataFram
     )
 
 
-def _link_tiles(batch: pa.RecordBatch, tiles: list[np.ndarray], hasher: MinHasher) -> pa.RecordBatch:
+def _link_tiles(
+    batch: pa.RecordBatch, tiles: list[np.ndarray], hasher: MinHasher
+) -> pa.RecordBatch:
     sketches, before = hasher.sketch(batch["text"]), batch["component"].to_numpy()
     block, low, high = (batch[name].to_numpy() for name in ("block", "low_block", "high_block"))
     after = before.copy()

@@ -1,4 +1,4 @@
-"""Counterfactual texts: the same words, said about another group of people."""
+"""Counterfactual sentences: the same words, said about another group of people."""
 
 from __future__ import annotations
 
@@ -21,10 +21,11 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "autistic"),
     ("elderly", "young"),
 )
+SENTENCE = re.compile(r"[^.!?\n]+")
 
 
 class IdentitySwap:
-    """Replaces each identity term of a text by another of its kind, which the text decides."""
+    """Replaces each identity term by another of its kind, which a hash of the sentence picks."""
 
     def __init__(self, kinds: Sequence[Sequence[str]] = IDENTITY_TERMS) -> None:
         self._others = {
@@ -35,13 +36,19 @@ class IdentitySwap:
         terms = "|".join(map(re.escape, sorted(self._others, key=len, reverse=True))) or "(?!)"
         self._pattern = re.compile(rf"\b(?:{terms})\b")
 
-    def __call__(self, text: str) -> str | None:
-        """The counterfactual in lower case, or None for a text that names no group."""
-        choice = zlib.crc32(text.encode())
+    def twins(self, text: str) -> list[tuple[str, str]]:
+        """Every different sentence of a text that names a group, and its counterfactual."""
+        lowered = text.lower()
+        if not self._pattern.search(lowered):
+            return []
+        sentences = dict.fromkeys(filter(self._pattern.search, SENTENCE.findall(lowered)))
+        return [(sentence, self._swapped(sentence)) for sentence in sentences]
+
+    def _swapped(self, sentence: str) -> str:
+        choice = zlib.crc32(sentence.encode())
 
         def other_term(found: re.Match) -> str:
             others = self._others[found.group()]
             return others[choice % len(others)]
 
-        swapped, count = self._pattern.subn(other_term, text.lower())
-        return swapped if count else None
+        return self._pattern.sub(other_term, sentence)

@@ -6,7 +6,6 @@ resulting score into grades: P(grade >= g) = sigmoid(score - threshold of g).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,11 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.support.arrays import Ragged, run_starts, small_batches, small_columns
+from ledgerline.llm.support.arrays import Ragged, run_starts, small_columns
 from ledgerline.llm.support.documents import readable
 from ledgerline.llm.support.fitting import (
-    SPARSE,
     SparseRows,
+    described,
     fetch_within,
     labelled_sample,
     minimise,
@@ -29,7 +28,11 @@ from ledgerline.llm.support.tables import Workspace
 from ledgerline.llm.support.words import Words, hash_strings, scramble
 
 # A word's shape names the kind of each run of its bytes. Bytes beyond ASCII count as letters.
-SHAPE_OF = {"a": range(ord("a"), ord("z") + 1), "A": range(ord("A"), ord("Z") + 1), "0": b"0123456789"}
+SHAPE_OF = {
+    "a": range(ord("a"), ord("z") + 1),
+    "A": range(ord("A"), ord("Z") + 1),
+    "0": b"0123456789",
+}
 LONGEST_LENGTH = 12
 FEATURE_KINDS = 4
 
@@ -85,21 +88,16 @@ def fit_quality(
     Ratings with a null id or grade are ignored, and of several for one id the highest counts.
     """
     width = 1 << training.hash_bits
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            features = text_features(batch["text"], width).to_arrow()
-            yield batch.drop_columns("text").append_column("features", features)
-
     sample = labelled_sample(docs, ratings, "grade", training.max_examples)
     with Workspace(docs.sparkSession) as work:
-        described = sample.mapInArrow(describe, f"doc_id bigint, label int, features {SPARSE}")
-        examples = fetch_within(work.store(described), "size(features.values)", training.max_entries)
+        stored = work.store(described(sample, lambda texts: text_features(texts, width)))
+        examples = fetch_within(stored, "size(features.values)", training.max_entries)
     grades, levels = np.unique(examples["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.zeros(width))
     features = SparseRows.from_arrow(examples["features"])
-    return QualityModel(grades, *fit_cumulative_link(features, levels, width, training.weight_penalty))
+    thresholds, weights = fit_cumulative_link(features, levels, width, training.weight_penalty)
+    return QualityModel(grades, thresholds, weights)
 
 
 def grade_documents(
@@ -181,7 +179,8 @@ def fit_cumulative_link(
         return loss + penalty / 2 * (weights @ weights), np.concatenate((by_threshold, by_weight))
 
     shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
-    fitted = minimise(objective, np.concatenate((np.log(shares / (1 - shares)), np.zeros(width))), 1e-5)
+    start = np.concatenate((np.log(shares / (1 - shares)), np.zeros(width)))
+    fitted = minimise(objective, start, tolerance=1e-5)
     return fitted[:cuts], fitted[cuts:]
 
 

@@ -49,7 +49,8 @@ class CharacterClass:
 PATTERNS = (
     Pattern(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -103,7 +104,9 @@ def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     )
 
 
-def mask_secrets(docs: DataFrame, scanner: Scanner = Scanner(), mask: str = "[SECRET]") -> DataFrame:
+def mask_secrets(
+    docs: DataFrame, scanner: Scanner = Scanner(), mask: str = "[SECRET]"
+) -> DataFrame:
     """The same rows and columns, with ``mask`` for each stretch of ``text`` that spans cover.
 
     Texts without secrets, null and empty ones among them, stay as they are.
@@ -114,11 +117,12 @@ def mask_secrets(docs: DataFrame, scanner: Scanner = Scanner(), mask: str = "[SE
     return rows.select(F.col("row").withField("text", F.expr(result)).alias("row")).select("row.*")
 
 
-def peak_entropy(candidate: str, characters: CharacterClass) -> str:
+def peak_entropy(candidate: str, characters: CharacterClass, enough: float = 8.0) -> str:
     """SQL for the highest Shannon entropy, in bits, of any window of a run of the alphabet.
 
     With w characters in the window and n of each, the entropy is log2(w) - sum(n log2(n)) / w. A
     step changes only the counts of the characters that enter and leave, so two terms of that sum.
+    The window stops once it has seen ``enough`` bits, which makes a long random run cheap.
     """
     width = characters.window
     terms = constant_array([n * math.log2(n) if n else 0.0 for n in range(width + 1)], "double")
@@ -140,8 +144,9 @@ def peak_entropy(candidate: str, characters: CharacterClass) -> str:
         total="0D",
         least=double(width * math.log2(width)),
     )
+    settled = f"state.least <= {double(width * (math.log2(width) - enough))}"
     slide = f"""aggregate(sequence(0, size(codes) - 1), {before},
-        (state, i) -> {let("move", move, let("total", total, after))},
+        (state, i) -> if({settled}, state, {let("move", move, let("total", total, after))}),
         state -> {double(math.log2(width))} - state.least / {width})"""
     return let("codes", codes, slide)
 
@@ -154,30 +159,30 @@ def _pattern_spans(column: str, rule: Pattern, rank: int) -> str:
 def _entropy_spans(column: str, rule: CharacterClass, rank: int, allow_list: Sequence[str]) -> str:
     runs = _matches(column, f"[{re.escape(rule.alphabet)}]{{{rule.window},}}", 0)
     tests = [f"NOT regexp_like(m.value, {text(allowed)})" for allowed in allow_list]
-    tests.append(f"round({peak_entropy('m.value', rule)}, 9) >= {double(rule.min_bits)}")
+    bits = peak_entropy("m.value", rule, enough=rule.min_bits)
+    tests.append(f"round({bits}, 9) >= {double(rule.min_bits)}")
     return _as_spans(f"filter({runs}, m -> {' AND '.join(tests)})", rule, rank)
 
 
 def _as_spans(matches: str, rule: Pattern | CharacterClass, rank: int) -> str:
-    span = struct(start="m.end - length(m.value)", rank=str(rank), end="m.end", kind=text(rule.kind))
+    span = struct(
+        start="m.end - length(m.value)", rank=str(rank), end="m.end", kind=text(rule.kind)
+    )
     return f"transform({matches}, m -> {span})"
 
 
 def _matches(column: str, regex: str, group: int) -> str:
     """SQL for each match's group as ``value``, and its ``end``: the gaps and matches so far."""
     pattern = text(regex)
-    steps = f"""zip_with(regexp_extract_all({column}, {pattern}, 0),
-        slice(split({column}, {pattern}), 1, size(found)), (hit, gap) -> length(gap) + length(hit))"""
-    located = f"zip_with(found, {_running_totals(steps)}, (v, e) -> {struct(value='v', end='e')})"
+    hits = f"regexp_extract_all({column}, {pattern}, 0)"
+    gaps = f"slice(split({column}, {pattern}), 1, size(found))"
+    steps = f"zip_with({gaps}, {hits}, (gap, hit) -> length(gap) + length(hit))"
+    ends = _running(steps, "so_far + item")
+    located = f"zip_with(found, {ends}, (v, e) -> {struct(value='v', end='e')})"
     found = f"regexp_extract_all({column}, {pattern}, {group})"
     return let("found", found, f"if(size(found) = 0, array(), {located})")
 
 
-def _running_totals(numbers: str) -> str:
-    """SQL for the running sums of an array that is not empty."""
-    return _running(numbers, "so_far + item")
-
-
 def _running(numbers: str, step: str) -> str:
     """SQL for every intermediate value of folding ``step``, which is associative, from 0.
 
@@ -192,7 +197,9 @@ def _running(numbers: str, step: str) -> str:
     blocks = f"transform(sequence(1, size(xs), {SCAN_BLOCK}), i -> slice(xs, i, {SCAN_BLOCK}))"
     totals = f"transform(blocks, block -> aggregate(block, 0L, (so_far, item) -> {step}))"
     within = f"slice({scan('block', 'starts[b]')}, 2, {SCAN_BLOCK})"
-    scanned = let("starts", scan(totals, "0L"), f"flatten(transform(blocks, (block, b) -> {within}))")
+    scanned = let(
+        "starts", scan(totals, "0L"), f"flatten(transform(blocks, (block, b) -> {within}))"
+    )
     return let("xs", numbers, let("blocks", blocks, scanned))
 
 

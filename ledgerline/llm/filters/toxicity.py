@@ -1,8 +1,8 @@
 """A toxicity classifier that is trained not to care which group of people a text names.
 
 Abuse often names its target, so a plain classifier learns to flag the mere mention of a group. Here
-every labelled text with an identity term gets a twin with the terms swapped, and the fit pays for
-any difference between their logits (counterfactual logit pairing; Garg et al., AIES 2019).
+every labelled sentence with an identity term gets a twin with the terms swapped, and the fit pays
+for any difference between their logits (counterfactual logit pairing; Garg et al., AIES 2019).
 
 The model is a logistic regression on the words and word stems that the labels show to matter.
 """
@@ -24,6 +24,7 @@ from ledgerline.llm.support.documents import readable
 from ledgerline.llm.support.fitting import (
     SPARSE,
     SparseRows,
+    described,
     fetch_within,
     labelled_sample,
     minimise,
@@ -31,17 +32,20 @@ from ledgerline.llm.support.fitting import (
 )
 from ledgerline.llm.support.tables import Workspace
 from ledgerline.llm.support.words import Words, hash_strings
+from ledgerline.session import together
 
 STEM_LENGTHS = (3, 5, 7)
+# Just enough to keep the constant finite when all labels are the same.
+CONSTANT_PENALTY = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
     """The sample has at most ``max_examples`` documents, with ``max_entries`` features in all.
 
-    Of their features, at most ``max_features`` get a weight: those that are more frequent in toxic
-    texts with a likelihood-ratio statistic of ``min_evidence``. ``swap_penalty`` is the cost of a
-    squared logit difference between twins, in units of one example's log loss.
+    The twins may have as many again. At most ``max_features`` get a weight: those that are more
+    frequent in toxic texts with a likelihood-ratio statistic of ``min_evidence``. ``swap_penalty``
+    is the cost of a squared logit difference between twins, in units of one example's log loss.
     """
 
     max_examples: int = 20_000
@@ -82,13 +86,22 @@ def fit_toxicity(
     with Workspace(docs.sparkSession) as work:
         sample = work.store(labelled_sample(docs, labels, "toxic", training.max_examples))
         features = _telling_features(sample, training)
-        described = work.store(_with_twins(sample, features, IdentitySwap(training.identity_terms)))
-        size = "size(own.values) + size(twin.values)"
-        examples = fetch_within(described, size, training.max_entries)
-    own, twin = (SparseRows.from_arrow(examples[name]) for name in ("own", "twin"))
-    toxic = examples["label"].to_numpy() > 0
-    paired = examples["paired"].to_numpy(zero_copy_only=False)
-    return ToxicityModel(features, _fit(own, twin, paired, toxic, len(features) + 2, training))
+        swap = IdentitySwap(training.identity_terms)
+        examples, twins = together(
+            docs.sparkSession,
+            lambda: work.store(described(sample, lambda texts: design_matrix(texts, features))),
+            lambda: work.store(_twins(sample, features, swap)),
+        )
+        examples = fetch_within(examples, "size(features.values)", training.max_entries)
+        twins = fetch_within(twins, "size(own.values) + size(twin.values)", training.max_entries)
+    weights = _fit(
+        SparseRows.from_arrow(examples["features"]),
+        examples["label"].to_numpy() > 0,
+        [SparseRows.from_arrow(twins[side]) for side in ("own", "twin")],
+        len(features) + 2,
+        training,
+    )
+    return ToxicityModel(features, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -114,16 +127,18 @@ def design_matrix(texts: pa.Array, features: np.ndarray) -> SparseRows:
 
 
 def _words_and_features(texts: pa.Array) -> tuple[Ragged, Ragged]:
-    """Each text's words by number, and each word's hashes: of its runs of letters, and their stems."""
+    """Each text's words by number, and per word the hashes of its terms and of their stems."""
     words = Words.at_white_space(texts)
-    terms = Words.from_lists(pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+"))
+    lowered = pc.utf8_lower(words.vocabulary)
+    terms = Words.from_lists(pc.split_pattern_regex(lowered, r"[^\pL\pM\pN]+"))
     letters = pc.utf8_length(terms.vocabulary).to_numpy()
     stems = [
         hash_strings(pc.utf8_slice_codeunits(terms.vocabulary, 0, n)) + n for n in STEM_LENGTHS
     ]
     hashes = np.stack([hash_strings(terms.vocabulary), *stems], axis=1).view(np.int64)
     present = letters[:, None] >= np.array([1, *STEM_LENGTHS])
-    return words.texts, terms.texts.expand(Ragged.from_lengths(hashes[present], present.sum(axis=1)))
+    by_term = Ragged.from_lengths(hashes[present], present.sum(axis=1))
+    return words.texts, terms.texts.expand(by_term)
 
 
 def _telling_features(sample: DataFrame, training: ToxicityTraining) -> np.ndarray:
@@ -154,47 +169,46 @@ def _telling_features(sample: DataFrame, training: ToxicityTraining) -> np.ndarr
             F.coalesce(F.col(name) * F.log(F.col(name) / (texts * expected)), F.lit(0.0))
             for name, expected in (("toxic", share), ("harmless", 1 - share))
         )
-        telling = counts.where((F.col("toxic") > texts * share) & (evidence >= training.min_evidence))
+        leans_toxic = F.col("toxic") > texts * share
+        telling = counts.where(leans_toxic & (evidence >= training.min_evidence))
         best = telling.orderBy(evidence.desc(), "feature").limit(training.max_features)
         return np.sort(best.select("feature").toArrow()["feature"].to_numpy())
 
 
-def _with_twins(sample: DataFrame, features: np.ndarray, swap: IdentitySwap) -> DataFrame:
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _twins(sample: DataFrame, features: np.ndarray, swap: IdentitySwap) -> DataFrame:
+    """The features of each sentence that names a group, and those of its counterfactual."""
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            twins = pa.array([swap(text) for text in batch["text"].to_pylist()], pa.string())
-            columns = {
-                "doc_id": batch["doc_id"],
-                "label": batch["label"],
-                "paired": twins.is_valid(),
-                "own": design_matrix(batch["text"], features).to_arrow(),
-                "twin": design_matrix(twins.fill_null(""), features).to_arrow(),
-            }
-            yield pa.record_batch(columns)
+            texts = zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
+            if pairs := [(doc_id, *pair) for doc_id, text in texts for pair in swap.twins(text)]:
+                ids, *sides = map(pa.array, zip(*pairs, strict=True))
+                own, twin = (design_matrix(side, features).to_arrow() for side in sides)
+                yield pa.record_batch({"doc_id": ids, "own": own, "twin": twin})
 
-    schema = f"doc_id bigint, label int, paired boolean, own {SPARSE}, twin {SPARSE}"
-    return sample.mapInArrow(describe, schema)
+    return sample.mapInArrow(pair_up, f"doc_id bigint, own {SPARSE}, twin {SPARSE}")
 
 
 def _fit(
-    own: SparseRows,
-    twin: SparseRows,
-    paired: np.ndarray,
+    examples: SparseRows,
     toxic: np.ndarray,
+    twins: Sequence[SparseRows],
     width: int,
     training: ToxicityTraining,
 ) -> np.ndarray:
-    penalties = np.append(np.full(width - 1, training.weight_penalty), 0.01)
+    """The weights of least log loss, penalty on their size, and penalty on the twins' shifts."""
+    own, twin = twins
+    penalties = np.append(np.full(width - 1, training.weight_penalty), CONSTANT_PENALTY)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        logits, empty_logit = own.times(weights), weights[-1]
-        shifts = np.where(paired, logits - twin.times(weights), 0)
-        loss = np.logaddexp(0, np.where(toxic, -logits, logits)).sum() + np.logaddexp(0, empty_logit)
-        loss += training.swap_penalty * (shifts @ shifts) + penalties @ weights**2 / 2
-        pull = 2 * training.swap_penalty * shifts
-        gradient = own.transposed_times(sigmoid(logits) - toxic + pull, width)
-        gradient += penalties * weights - twin.transposed_times(pull, width)
+        logits, empty_logit = examples.times(weights), weights[-1]
+        loss = np.logaddexp(0, np.append(np.where(toxic, -logits, logits), empty_logit)).sum()
+        gradient = examples.transposed_times(sigmoid(logits) - toxic, width)
         gradient[-1] += sigmoid(empty_logit)
-        return loss, gradient
+
+        shifts = own.times(weights) - twin.times(weights)
+        by_shifts = own.transposed_times(shifts, width) - twin.transposed_times(shifts, width)
+        loss += training.swap_penalty * (shifts @ shifts) + penalties @ weights**2 / 2
+        return loss, gradient + 2 * training.swap_penalty * by_shifts + penalties * weights
 
     return minimise(objective, np.zeros(width))

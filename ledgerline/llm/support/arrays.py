@@ -66,9 +66,8 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> Ragged:
         """The given rows, in that order."""
-        starts = self.offsets[rows]
-        lengths = self.offsets[rows + 1] - starts
-        return Ragged.from_lengths(self.values[ranges(starts, lengths)], lengths)
+        starts, lengths = self.offsets.take(rows), self.lengths.take(rows)
+        return Ragged.from_lengths(self.values.take(ranges(starts, lengths)), lengths)
 
     def where(self, keep: np.ndarray) -> Ragged:
         """The same rows with only the values marked in ``keep``."""
@@ -91,14 +90,16 @@ class Ragged:
         return Ragged(np.concatenate((self.values, other.values)), offsets)
 
     def distinct(self) -> tuple[Ragged, np.ndarray]:
-        """Each row's different values, which lie in [0, 2**31), ascending; and how often each occurs."""
+        """Each row's different values, from 0 to 2**31 - 1, ascending; and their counts."""
         cells, counts = np.unique(self.row_numbers() << 31 | self.values, return_counts=True)
         offsets = np.searchsorted(cells, np.arange(len(self.offsets)) << 31)
         return Ragged((cells & (2**31 - 1)).astype(np.int32), offsets), counts
 
     def sums(self) -> np.ndarray:
         """The sum of each row, as a double."""
-        return np.bincount(self.row_numbers(), self.values, len(self)).astype(np.float64)
+        totals, filled = np.zeros(len(self)), self.lengths > 0
+        totals[filled] = np.add.reduceat(self.values, self.offsets[:-1][filled], dtype=np.float64)
+        return totals
 
     def to_lists(self) -> pa.Array:
         """An Arrow column of lists."""

@@ -19,6 +19,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
 
 
+def identified_texts(docs: DataFrame) -> DataFrame:
+    """``id_and_text`` with ``one_row_per_id``, and without the rows that have no id."""
+    return one_row_per_id(id_and_text(docs).where("doc_id IS NOT NULL"))
+
+
 def wrapped(docs: DataFrame) -> DataFrame:
     """``doc_id``, and the whole row as the struct ``row``, where its names cannot clash."""
     return docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))

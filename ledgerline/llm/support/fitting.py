@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.support.arrays import Ragged
+from ledgerline.llm.support.arrays import Ragged, small_batches
 from ledgerline.llm.support.documents import id_and_text
 
 # The order in which examples enter a sample. It has nothing to do with their texts or labels.
@@ -37,16 +37,18 @@ class SparseRows:
     def from_arrow(cls, column: pa.Array) -> SparseRows:
         """From a column of type ``SPARSE``."""
         columns, values = map(Ragged.from_lists, column.flatten())
-        return cls(columns, values.values)
+        return cls(columns.with_values(columns.values.astype(np.intp)), values.values)
 
     def to_arrow(self) -> pa.Array:
         """A column of type ``SPARSE``."""
         parts = [self.columns, self.columns.with_values(self.values.astype(np.float32))]
-        return pa.StructArray.from_arrays([part.to_lists() for part in parts], ["columns", "values"])
+        return pa.StructArray.from_arrays(
+            [part.to_lists() for part in parts], ["columns", "values"]
+        )
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector that has a weight per column."""
-        return self.columns.with_values(weights[self.columns.values] * self.values).sums()
+        return self.columns.with_values(weights.take(self.columns.values) * self.values).sums()
 
     def transposed_times(self, by_row: np.ndarray, width: int) -> np.ndarray:
         """Per column, the sum of its entries, each times the number for its row."""
@@ -73,6 +75,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
+def described(sample: DataFrame, features: Callable[[pa.Array], SparseRows]) -> DataFrame:
+    """A ``labelled_sample`` with ``features`` in place of its texts."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            column = features(batch["text"]).to_arrow()
+            yield batch.drop_columns("text").append_column("features", column)
+
+    return sample.mapInArrow(describe, f"doc_id bigint, label int, features {SPARSE}")
+
+
 def fetch_within(examples: DataFrame, size: str, budget: int) -> pa.RecordBatch:
     """The first stored examples, in the order of the draw, whose sizes add up to ``budget``."""
     sizes = examples.selectExpr(f"{DRAW} AS draw", f"{size} AS size").toArrow().sort_by("draw")
@@ -80,7 +93,9 @@ def fetch_within(examples: DataFrame, size: str, budget: int) -> pa.RecordBatch:
     if fitting < sizes.num_rows:
         examples = examples.where(f"{DRAW} < {sizes['draw'][int(fitting)].as_py()}")
     table = examples.toArrow().sort_by("doc_id")
-    return pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
+    return pa.record_batch(
+        [column.combine_chunks() for column in table.columns], table.column_names
+    )
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

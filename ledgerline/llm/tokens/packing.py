@@ -15,7 +15,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, "
     "sequence_id bigint, offset bigint"
 )
-# A sequence's id is its task's number followed by this many bits that count within the task.
+# A sequence's id is its partition's number, followed by this many bits that count within it.
 SEQUENCE_BITS = 32
 
 
@@ -56,17 +55,20 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.encoder()
         pieces = (
-            _cut(batch["doc_id"], encode(batch["text"]).ending_in(end_id), window)
+            _cut(batch.drop_columns("text"), encode(batch["text"]).ending_in(end_id), window)
             for batch in small_batches(batches)
         )
-        next_id = TaskContext.get().partitionId() << SEQUENCE_BITS
+        opened = 0
         for pool in _pools(pieces, pool_tokens):
-            sequences, offsets = best_fit_decreasing(pool["length"].to_numpy(), window)
-            placed = pool.append_column("sequence_id", pa.array(sequences + next_id))
+            windows, offsets = best_fit_decreasing(pool["length"].to_numpy(), window)
+            sequence_ids = pa.array(pool["first_id"].to_numpy() + opened + windows)
+            placed = pool.drop_columns("first_id").append_column("sequence_id", sequence_ids)
             yield from placed.append_column("offset", pa.array(offsets)).to_batches()
-            next_id += int(sequences.max()) + 1
+            opened += int(windows.max()) + 1
 
-    return id_and_text(docs).sortWithinPartitions("doc_id", "text").mapInArrow(pack, PIECES)
+    first_id = f"shiftleft(bigint(spark_partition_id()), {SEQUENCE_BITS}) AS first_id"
+    ordered = id_and_text(docs).sortWithinPartitions("doc_id", "text")
+    return ordered.selectExpr("*", first_id).mapInArrow(pack, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024) -> DataFrame:
@@ -140,7 +142,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return windows, offsets
 
 
-def _cut(doc_ids: pa.Array, ids: Ragged, window: int) -> pa.RecordBatch:
+def _cut(owners: pa.RecordBatch, ids: Ragged, window: int) -> pa.RecordBatch:
     """Each document as its full windows and a remainder."""
     counts = -(-ids.lengths // window)
     doc = np.repeat(np.arange(len(ids)), counts)
@@ -148,7 +150,7 @@ def _cut(doc_ids: pa.Array, ids: Ragged, window: int) -> pa.RecordBatch:
     length = np.minimum(doc_tokens - start, window)
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(doc),
+            **{name: owners[name].take(doc) for name in owners.schema.names},
             "start": start,
             "length": length,
             "doc_tokens": doc_tokens,

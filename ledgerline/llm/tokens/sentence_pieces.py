@@ -152,7 +152,8 @@ class PieceModel:
         """For generated ids, whose runs of byte pieces need not be whole characters."""
         runs = np.split(ids, np.flatnonzero(np.diff(self._is_byte[ids])) + 1)
         parts = (self._surfaces.take(run).values.tobytes() for run in runs)
-        return "".join(part.decode(errors="surrogateescape") for part in parts).translate(STRAY_BYTES)
+        text = "".join(part.decode(errors="surrogateescape") for part in parts)
+        return text.translate(STRAY_BYTES)
 
 
 def _is_utf8(column: pa.Array) -> bool:

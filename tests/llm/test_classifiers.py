@@ -1,4 +1,4 @@
-"""The quality and toxicity models on held-out texts. All sentences here are made up for the tests."""
+"""The quality and toxicity models on held-out texts. All sentences here are made up."""
 
 from __future__ import annotations
 
@@ -28,7 +28,10 @@ ODD_ROWS = [*enumerate([*ODD_TEXTS, invented_text(30_000, 4)]), (None, "one"), *
 
 @pytest.fixture(scope="module")
 def tables(spark, data_root):
-    return [queries.read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels")]
+    return [
+        queries.read_table(spark, str(data_root / "sf0.1"), name)
+        for name in ("documents", "labels")
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -40,9 +43,16 @@ def quality_model(tables):
 
 def test_the_cumulative_link_recovers_known_weights_and_thresholds():
     chance = np.random.default_rng(1)
-    x, weights, thresholds = chance.normal(size=(20_000, 3)), [1.5, -0.7, 0.0], [-2.0, -1.8, 0.5, 2.5]
+    x, weights, thresholds = chance.normal(size=(20_000, 3)), [1.5, -0.7, 0.0], [
+        -2.0,
+        -1.8,
+        0.5,
+        2.5,
+    ]
     levels = np.searchsorted(thresholds, x @ weights + chance.logistic(size=len(x)))
-    rows = fitting.SparseRows(Ragged.from_lengths(np.tile(np.arange(3), len(x)), [3] * len(x)), x.ravel())
+    rows = fitting.SparseRows(
+        Ragged.from_lengths(np.tile(np.arange(3), len(x)), [3] * len(x)), x.ravel()
+    )
     fitted = fit_cumulative_link(rows, levels, 3, penalty=0.01)
     np.testing.assert_allclose(np.concatenate(fitted), thresholds + weights, atol=0.08)
 
@@ -53,7 +63,9 @@ def test_quality_on_held_out_documents(tables, quality_model):
     result = graded.join(labels, "doc_id").toPandas()
     kept = result.groupby("quality").kept.mean()
     assert kept[1] > 0.995 and kept[0] < 0.05
-    assert result.expected_grade.between(0, 2).all() and np.all(np.diff(quality_model.thresholds) > 0)
+    assert result.expected_grade.between(0, 2).all() and np.all(
+        np.diff(quality_model.thresholds) > 0
+    )
 
 
 def test_quality_of_odd_rows(spark, quality_model):
@@ -64,13 +76,16 @@ def test_quality_of_odd_rows(spark, quality_model):
     assert len({row[1:] for row in graded if row.doc_id in (None, 4, 50)}) == 1
     selected = select_by_quality(docs, quality_model, queries.READABLE)
     kept = {row.doc_id for row in graded if row.kept}
-    assert rows_of(selected) == rows_of(documents(spark, [row for row in ODD_ROWS if row[0] in kept]))
+    assert rows_of(selected) == rows_of(
+        documents(spark, [row for row in ODD_ROWS if row[0] in kept])
+    )
     assert "Exchange" not in physical_plan(selected)
     assert grade_documents(documents(spark, []), quality_model, 1).collect() == []
 
 
 @pytest.mark.parametrize(
-    "ratings, expected", [([], (None, 1.0, True)), ([(4, 0), (5, None), (None, 3)], (0.0, 0.0, False))]
+    "ratings, expected",
+    [([], (None, 1.0, True)), ([(4, 0), (5, None), (None, 3)], (0.0, 0.0, False))]
 )
 def test_quality_with_fewer_than_two_grades(spark, ratings, expected):
     docs = documents(spark, ODD_ROWS)
@@ -82,7 +97,8 @@ def test_a_sample_keeps_to_both_its_bounds(spark):
     docs = documents(spark, [(n, "x" * 10) for n in range(50)])
     labels = frame(spark, [(n, n % 2) for n in range(500)], "doc_id bigint, grade int")
     sample = fitting.labelled_sample(docs, labels, "grade", 20)
-    assert [len(fitting.fetch_within(sample, "length(text)", budget)) for budget in (75, 900)] == [7, 20]
+    assert len(fitting.fetch_within(sample, "length(text)", budget=75)) == 7
+    assert len(fitting.fetch_within(sample, "length(text)", budget=900)) == 20
 
 
 def test_a_fit_that_does_not_converge_raises(monkeypatch):
@@ -104,7 +120,10 @@ def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     flipped = labels.withColumn("toxic", labels.toxic.bitwiseXOR(queries.in_fold(2, 4).cast("int")))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
-    before, after = (column(queries.toxicity_scores(spark, str(f)), "score", "doc_id") for f in (sample_dir, tmp_path))
+    before, after = (
+        column(queries.toxicity_scores(spark, str(f)), "score", "doc_id")
+        for f in (sample_dir, tmp_path)
+    )
     assert before == after
 
 
@@ -114,9 +133,13 @@ def test_swapping_terms_clears_neutral_mentions_of_a_group(spark):
         toxic = number % 3 == 0
         group = "elderly" if toxic and number % 2 else chance.choice(["young", "local", "other"])
         verdict = chance.choice(["nitwits", "dunces", f"slur{number}"]) if toxic else "neighbours"
-        texts.append((number, f"{invented_text(8, number)} {group} people are {verdict}", int(toxic)))
+        texts.append(
+            (number, f"{invented_text(8, number)} {group} people are {verdict}", int(toxic))
+        )
     rows = frame(spark, texts, "doc_id bigint, text string, toxic int")
-    probes = documents(spark, enumerate(["Elderly people are welcome", "young people are welcome", "Nitwits!"]))
+    probes = documents(
+        spark, enumerate(["Elderly people are welcome", "young people are welcome", "Nitwits!"])
+    )
     plain, paired = (
         column(score_toxicity(probes, fit_toxicity(rows, rows, training)), "score", "doc_id")
         for training in (replace(ToxicityTraining(), swap_penalty=0), ToxicityTraining())
@@ -127,11 +150,14 @@ def test_swapping_terms_clears_neutral_mentions_of_a_group(spark):
 
 def test_a_twin_swaps_whole_terms_only():
     swap = IdentitySwap()
-    assert swap("The Woman, a man; many women") == "the man, a woman; many men"
-    assert swap("a manual for humans") is None
+    text = "No group. The Woman, a man; many women! None here"
+    assert swap.twins(text) == [(" the woman, a man; many women", " the man, a woman; many men")]
+    assert swap.twins("a manual for humans") == []
 
 
-@pytest.mark.parametrize("labels", [[], [(4, 0), (5, None), (None, 1)], [(4, 0), (5, 0), (5, 1), (0, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(4, 0), (5, None), (None, 1)], [(4, 0), (5, 0), (5, 1), (0, 0)]]
+)
 def test_toxicity_of_odd_rows_and_odd_labels(spark, labels):
     docs = documents(spark, ODD_ROWS)
     model = fit_toxicity(docs, frame(spark, labels, "doc_id bigint, toxic int"))

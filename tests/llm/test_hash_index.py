@@ -12,7 +12,13 @@ from ledgerline.llm.dedup.hash_index import KEY_BITS, Directory, HashIndex, exac
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, invented_text, rows_of
 from tests.support import session_with
 
-TEXTS = [*ODD_TEXTS, "One", "one ", invented_text(30_000, 3), *(f"text {n % 70}" for n in range(150))]
+TEXTS = [
+    *ODD_TEXTS,
+    "One",
+    "one ",
+    invented_text(30_000, 3),
+    *(f"text {n % 70}" for n in range(150)),
+]
 ROWS = [*enumerate([*TEXTS, *["hot"] * 100]), (None, "hot"), (None, "no id"), *[(900, "twice")] * 2]
 
 
@@ -20,7 +26,9 @@ def grouped(rows) -> list[tuple]:
     groups = defaultdict(list)
     for doc_id, text in rows:
         groups[text or ""].append(doc_id)
-    keep = {text: max((i for i in ids if i is not None), default=None) for text, ids in groups.items()}
+    keep = {
+        text: max((i for i in ids if i is not None), default=None) for text, ids in groups.items()
+    }
     return in_order(
         (doc_id, keep[text], len(ids), doc_id == keep[text], sha256(text.encode()).hexdigest())
         for text, ids in groups.items()

@@ -25,7 +25,10 @@ def by_all_pairs(texts: dict[int, str], threshold: str = "0.8") -> dict[int, lis
     for doc_id, text in sorted(texts.items()):
         for number, line in enumerate((text or "").split("\n")):
             if tokens := frozenset(re.findall(r"[^ \t-\r]+", line)):
-                if any((p + q) * len(tokens & seen) >= p * (len(tokens) + len(seen)) for seen in earlier):
+                if any(
+                    (p + q) * len(tokens & seen) >= p * (len(tokens) + len(seen))
+                    for seen in earlier
+                ):
                     removed.setdefault(doc_id, []).append(number)
                 earlier.add(tokens)
     return removed
@@ -41,10 +44,16 @@ def varied_texts() -> dict[int, str]:
             lines.append(" ".join(changed[chance.randint(0, length // 10) :]))
     lines += ["the same line"] * 80
     chance.shuffle(lines)
-    return dict(enumerate([*ODD_TEXTS, *("\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4))], -3))
+    return dict(
+        enumerate(
+            [*ODD_TEXTS, *("\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4))], -3
+        )
+    )
 
 
-@pytest.mark.parametrize("session, threshold", [("spark", "0.8"), ("huge", "0.8"), ("spark", "0.55")])
+@pytest.mark.parametrize(
+    "session, threshold", [("spark", "0.8"), ("huge", "0.8"), ("spark", "0.55")]
+)
 def test_the_filters_lose_no_match(request, filters, session, threshold):
     texts = varied_texts()
     docs = documents(request.getfixturevalue(session), texts.items())
@@ -76,7 +85,8 @@ def test_short_lines_can_be_spared(spark, filters):
 
 def test_an_empty_table_gives_no_rows(spark, filters):
     docs = documents(spark, [])
-    assert remove_lines(docs, repeated_lines(docs, LineMatch(rarity_bits=4), filters)).collect() == []
+    repeated = repeated_lines(docs, LineMatch(rarity_bits=4), filters)
+    assert remove_lines(docs, repeated).collect() == []
 
 
 def test_the_sample_loses_the_lines_that_all_pairs_find(spark, data_root):
@@ -84,7 +94,9 @@ def test_the_sample_loses_the_lines_that_all_pairs_find(spark, data_root):
     removed = by_all_pairs(texts)
     rows = texts_without_repeated_lines(spark, str(data_root / "sf0.001")).collect()
     assert {row.doc_id: row.text for row in rows} == {
-        doc_id: "\n".join(line for n, line in enumerate(text.split("\n")) if n not in removed.get(doc_id, []))
+        doc_id: "\n".join(
+            line for n, line in enumerate(text.split("\n")) if n not in removed.get(doc_id, [])
+        )
         for doc_id, text in texts.items()
     }
     assert sum(row.n_removed for row in rows) == sum(map(len, removed.values())) > 0

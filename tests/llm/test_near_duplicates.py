@@ -48,22 +48,35 @@ def by_all_pairs(texts: dict[int, str], width: int, percent: int) -> list[tuple]
         if a and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b))
         if (100 + percent) * len(a & b) >= percent * (len(a) + len(b))
     ]
-    return in_order((i, len(sets[i]), top, i == top) for i, top in smallest_reachable(sets, links).items())
+    return in_order(
+        (i, len(sets[i]), top, i == top) for i, top in smallest_reachable(sets, links).items()
+    )
 
 
 def varied_texts() -> dict[int, str]:
     """A large group on both sides of the threshold, a long chain, many copies, and odd texts."""
-    base, chain, long_text = invented_words(200, 1), invented_words(400, 2), invented_text(30_000, 3)
+    base, chain, long_text = invented_words(200, 1), invented_words(400, 2), invented_text(
+        30_000, 3
+    )
     texts = [" ".join(edited(base, seed % 9, seed)) for seed in range(120)]
     texts += [" ".join(chain[at : at + 100]) for at in range(0, 300, 7)]
-    texts += [*ODD_TEXTS * 2, "ONE", "Ä b", "ä B", *["a hot text"] * 60, long_text, long_text + " more"]
+    texts += [
+        *ODD_TEXTS * 2,
+        "ONE",
+        "Ä b",
+        "ä B",
+        *["a hot text"] * 60,
+        long_text,
+        long_text + " more",
+    ]
     random.Random(6).shuffle(texts)
     return dict(enumerate(texts, -5))
 
 
 def test_components_match_all_pairs(any_size):
     texts = varied_texts()
-    assert rows_of(near_duplicates(documents(any_size, texts.items()))) == by_all_pairs(texts, 5, 80)
+    found = near_duplicates(documents(any_size, texts.items()))
+    assert rows_of(found) == by_all_pairs(texts, 5, 80)
 
 
 def test_the_sample_matches_all_pairs(spark, sample_dir):
@@ -72,7 +85,15 @@ def test_the_sample_matches_all_pairs(spark, sample_dir):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    staying = [(1, "a b c d e"), (3, "a b c"), (4, None), (5, None), (6, ""), (7, "z"), (8, "twice")]
+    staying = [
+        (1, "a b c d e"),
+        (3, "a b c"),
+        (4, None),
+        (5, None),
+        (6, ""),
+        (7, "z"),
+        (8, "twice"),
+    ]
     staying += [(None, "a b c d e")] * 2
     docs = documents(spark, [*staying, (2, "A b c d"), (7, "y"), (8, "twice")])
     kept = drop_near_duplicates(docs, Resemblance(shingle_words=1))
@@ -107,4 +128,6 @@ def test_long_chains_and_hubs_become_stars(spark):
     table = frame(spark, [(max(link), min(link)) for link in links], "node bigint, parent bigint")
     with Workspace(spark) as work:
         found = dict(connected_components(table, work).collect())
-    assert found == {node: top for node, top in smallest_reachable(nodes, links).items() if node != top}
+    assert found == {
+        node: top for node, top in smallest_reachable(nodes, links).items() if node != top
+    }

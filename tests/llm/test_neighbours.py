@@ -23,7 +23,9 @@ def by_brute_force(vectors: dict[int, list], queries, wanted: int) -> list[tuple
     for query in queries:
         scores = (matrix * vectors[query]).sum(axis=1)
         best = [row for row in np.lexsort((ids, -scores)) if ids[row] != query][:wanted]
-        found += [(query, rank, int(ids[row]), float(scores[row])) for rank, row in enumerate(best, 1)]
+        found += [
+            (query, rank, int(ids[row]), float(scores[row])) for rank, row in enumerate(best, 1)
+        ]
     return in_order(found)
 
 
@@ -34,24 +36,35 @@ def recall(found, truth) -> float:
 def test_the_sample_reaches_its_recall_with_exact_scores(spark, data_root):
     table = pq.read_table(data_root / "sf0.1" / "embeddings.parquet").to_pydict()
     vectors = dict(zip(table["vec_id"], table["embedding"]))
-    found = rows_of(embedding_neighbours(spark, str(data_root / "sf0.1")).select("query_id", "rank", "vec_id", "score"))
+    found = rows_of(
+        embedding_neighbours(spark, str(data_root / "sf0.1")).select(
+            "query_id", "rank", "vec_id", "score"
+        )
+    )
     truth = by_brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20)
     assert [row[:2] for row in found] == [row[:2] for row in truth] and recall(found, truth) >= 0.95
-    assert [row[3] for row in found] == pytest.approx([np.dot(vectors[q], vectors[v]) for q, _, v, _ in found], abs=1e-14)
+    assert [row[3] for row in found] == pytest.approx(
+        [np.dot(vectors[q], vectors[v]) for q, _, v, _ in found], abs=1e-14
+    )
 
 
 def test_calibration_holds_for_other_queries_and_spares_most_leaves_of_clustered_data(spark):
     chance = np.random.default_rng(2)
     centres = chance.normal(size=(40, 16)) * chance.uniform(0.7, 1.4, (40, 1))
-    matrix = (centres[chance.integers(40, size=4000)] + chance.normal(0, 0.3, (4000, 16))).astype("f4")
+    noise = chance.normal(0, 0.3, (4000, 16))
+    matrix = (centres[chance.integers(40, size=4000)] + noise).astype("f4")
     vectors = dict(enumerate(matrix.tolist()))
     table = frame(spark, vectors.items(), VECTORS)
-    index = TreeIndex.build(table, Search(calibration_queries=100, sample_values=16 * 1500, leaf_size=16, shard_rows=500))
+    index = TreeIndex.build(
+        table,
+        Search(calibration_queries=100, sample_values=16 * 1500, leaf_size=16, shard_rows=500),
+    )
     queries = index.usable(table.where("vec_id < 500"))
     calibration = index.calibrate(queries)
     assert index.leaf_rows.sum() == 4000 and calibration.visits < index.tree.leaves / 5
     found = rows_of(index.find(queries, calibration.visits))
-    assert calibration.recall >= 0.95 and recall(found, by_brute_force(vectors, range(500), 20)) >= 0.9
+    assert calibration.recall >= 0.95
+    assert recall(found, by_brute_force(vectors, range(500), 20)) >= 0.9
 
 
 def test_a_crowded_leaf_is_spread_and_ties_go_to_the_smaller_id(any_size, monkeypatch):
@@ -67,13 +80,29 @@ def test_a_crowded_leaf_is_spread_and_ties_go_to_the_smaller_id(any_size, monkey
 
 def test_faulty_vectors_take_no_part_and_few_candidates_all_come_back(spark):
     usable = {0: [1.0, 0.0], 1: [-2.0, 1.0], 2: [0.0, 4.0]}
-    faulty = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
-    rows = [*usable.items(), *enumerate(faulty, 10), (None, [5.0, 5.0]), (2, [0.0, 4.0]), (0, [0.5, 9.0])]
+    faulty = [
+        None,
+        [],
+        [0.0, -0.0],
+        [1.0, None],
+        [math.nan, 1.0],
+        [1.0, -math.inf],
+        [1.0, 2.0, 3.0],
+    ]
+    rows = [
+        *usable.items(),
+        *enumerate(faulty, 10),
+        (None, [5.0, 5.0]),
+        (2, [0.0, 4.0]),
+        (0, [0.5, 9.0]),
+    ]
     table = frame(spark, rows, VECTORS).selectExpr("*", "1 AS score", "2 AS leaf", "3 AS shard")
     assert rows_of(nearest_neighbours(table, table)) == by_brute_force(usable, usable, 20)
 
 
-@pytest.mark.parametrize("indexed, asked", [("false", "true"), ("true", "false"), ("vec_id = 0",) * 2])
+@pytest.mark.parametrize(
+    "indexed, asked", [("false", "true"), ("true", "false"), ("vec_id = 0",) * 2]
+)
 def test_without_queries_or_candidates_there_are_no_rows(spark, indexed, asked):
     table = frame(spark, [(0, [1.0]), (1, [2.0])], VECTORS)
     found = nearest_neighbours(table.where(indexed), table.where(asked))

@@ -57,12 +57,19 @@ def test_the_tree_finds_the_window_that_a_scan_finds(data, capacity):
 
 
 def test_odd_rows_are_packed_whole(spark, tokenizer, library_ids):
-    rows = [*enumerate(ODD_TEXTS), (20, invented_text(30_000, 1)), (None, "no id"), *[(21, "twice")] * 2]
+    rows = [
+        *enumerate(ODD_TEXTS),
+        (20, invented_text(30_000, 1)),
+        (None, "no id"),
+        *[(21, "twice")] * 2,
+    ]
     pieces = pack_documents(documents(spark, rows), tokenizer, window=50, pool_tokens=100)
     expected = []
     for doc_id, text in rows:
         ids = np.array([*library_ids(text), 0], "<u4")
-        expected += [(doc_id, at, len(ids), ids[at : at + 50].tobytes()) for at in range(0, len(ids), 50)]
+        expected += [
+            (doc_id, at, len(ids), ids[at : at + 50].tobytes()) for at in range(0, len(ids), 50)
+        ]
     assert rows_of(pieces.select("doc_id", "start", "doc_tokens", "ids")) == in_order(expected)
     assert "Exchange" not in physical_plan(pieces)
     assert pack_documents(documents(spark, []), tokenizer).isEmpty()
@@ -77,6 +84,12 @@ def test_the_order_of_rows_does_not_matter(spark, tokenizer):
     assert forwards == backwards
 
 
+def test_sequence_ids_stay_unique_when_partitions_are_read_by_one_task(spark, tokenizer):
+    docs = spark.range(0, 6, 1, 3).selectExpr("id AS doc_id", "'' AS text")
+    pieces = pack_documents(docs, tokenizer, window=1).coalesce(1).collect()
+    assert len({piece.sequence_id for piece in pieces}) == 6
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, tokenizer, library_ids):
     rows = [(1, " a" * 9), (2, " b" * 2), (3, " c" * 7)]
     pieces = pack_documents(documents(spark, rows).coalesce(1), tokenizer, window=14)

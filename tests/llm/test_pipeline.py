@@ -29,7 +29,9 @@ def test_planted_cases_are_caught_and_clean_documents_stay(spark, sample_dir, tm
         5004: (f'{third} token = "{KEY}"', f'{third} token = "[SECRET]"'),
         5005: ("BUY!! NOW!! " * 100, None),
     }
-    extra = frame(spark, [(i, text, "en", "test", len(text)) for i, (text, _) in planted.items()], docs.schema)
+    extra = frame(
+        spark, [(i, text, "en", "test", len(text)) for i, (text, _) in planted.items()], docs.schema
+    )
     docs.union(extra).write.parquet(str(tmp_path / "documents.parquet"))
     labels.write.parquet(str(tmp_path / "labels.parquet"))
 
@@ -44,18 +46,28 @@ def test_planted_cases_are_caught_and_clean_documents_stay(spark, sample_dir, tm
     assert kept[0] == 0 and kept[1] > 0.8
 
 
-ODD_ROWS = [*enumerate([*ODD_TEXTS, invented_text(30_000, 6)], 9000), (None, "no id"), *[(1, "twice")] * 2]
+ODD_ROWS = [
+    *enumerate([*ODD_TEXTS, invented_text(30_000, 6)], 9000),
+    (None, "no id"),
+    *[(1, "twice")] * 2,
+]
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_a_stage_passes_on_odd_rows_and_their_columns(spark, sample_dir, name, stage):
-    staying = {"quality_classifier": ODD_ROWS[4:], "minhash_near_dedup": ODD_ROWS[:-1]}.get(name, ODD_ROWS)
-    docs, expected = (documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars") for rows in (ODD_ROWS, staying))
+    fewer = {"quality_classifier": ODD_ROWS[4:], "minhash_near_dedup": ODD_ROWS[:-1]}
+    staying = fewer.get(name, ODD_ROWS)
+    docs, expected = (
+        documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+        for rows in (ODD_ROWS, staying)
+    )
     result = stored(stage(spark, docs, sample_dir))
     assert result.dtypes == docs.dtypes and rows_of(result) == rows_of(expected)
 
 
 def test_empty_tables_give_no_pieces(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
-        read_table(spark, sample_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+        read_table(spark, sample_dir, name).limit(0).write.parquet(
+            str(tmp_path / f"{name}.parquet")
+        )
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -19,7 +19,7 @@ from ledgerline.llm.filters.secrets import (
     peak_entropy,
 )
 from ledgerline.llm.queries import secret_spans
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, rows_of, sample_texts
+from tests.llm.corpus import ODD_TEXTS, documents, rows_of, sample_texts
 from tests.support import column, physical_plan
 
 # Made-up keys.
@@ -28,7 +28,12 @@ HEX_KEY = "9f3c1e7a5b0d48c2a6e1f7b3d905c84e"
 ACCESS_KEY = "AKIA" + "TESTTESTTESTTEST"
 
 KNOWN_SHAPES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    (
+        "assign",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
@@ -69,7 +74,9 @@ def test_random_texts_have_the_spans_that_loops_find(spark):
     chance = random.Random(3)
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(300)]
     texts += [*ODD_TEXTS, "é token=abcdef " * 3000]
-    expected = [sorted(by_pattern(t or "") + by_entropy(t or ""), key=lambda s: s[1]) for t in texts]
+    expected = [
+        sorted(by_pattern(t or "") + by_entropy(t or ""), key=lambda s: s[1]) for t in texts
+    ]
     assert spans_in(spark, texts, Scanner(allow_list=())) == expected
 
 
@@ -77,7 +84,9 @@ def test_random_texts_have_the_spans_that_loops_find(spark):
 def test_incremental_counts_give_the_entropy_of_the_best_window(spark, rule):
     chance = random.Random(4)
     runs = ["".join(chance.choices(rule.alphabet[: 1 + n], k=rule.window + n)) for n in range(60)]
-    peaks = documents(spark, enumerate(runs)).selectExpr("doc_id", f"{peak_entropy('text', rule)} AS bits")
+    peaks = documents(spark, enumerate(runs)).selectExpr(
+        "doc_id", f"{peak_entropy('text', rule)} AS bits"
+    )
     expected = [highest_entropy(run, rule.window) for run in runs]
     assert column(peaks, "bits", "doc_id") == pytest.approx(expected, abs=1e-9)
 
@@ -109,11 +118,14 @@ def test_masking_covers_overlapping_spans_once_and_keeps_the_rest(spark):
         "é token=abcdef\n" * 3000: "é token=[SECRET]\n" * 3000,
         **{text: text for text in ODD_TEXTS},
     }
-    before, after = ([*enumerate(side), *[(None, next(iter(side)))] * 2] for side in (cases, cases.values()))
+    before, after = (
+        [*enumerate(side), *[(None, next(iter(side)))] * 2] for side in (cases, cases.values())
+    )
     masked = mask_secrets(documents(spark, before))
     assert masked.dtypes == documents(spark, []).dtypes
     assert rows_of(masked) == rows_of(documents(spark, after))
-    assert mask_secrets(documents(spark, [])).isEmpty() and find_secrets(documents(spark, [])).isEmpty()
+    assert mask_secrets(documents(spark, [])).isEmpty()
+    assert find_secrets(documents(spark, [])).isEmpty()
 
 
 def test_the_sample_is_scanned_without_python_or_a_shuffle(spark, sample_dir):
@@ -125,5 +137,9 @@ def test_the_sample_is_scanned_without_python_or_a_shuffle(spark, sample_dir):
         spans = by_pattern(texts[row.doc_id])
         listed, kinds = [":".join(map(str, span)) for span in spans], Counter(s[0] for s in spans)
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
-        assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
+        assert (row.n_assign, row.n_access, row.n_hex) == (
+            kinds["assign"],
+            kinds["access"],
+            kinds["hex"],
+        )
         assert set(listed) <= set(row.spans.split(","))

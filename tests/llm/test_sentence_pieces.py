@@ -17,7 +17,16 @@ from ledgerline.llm.tokens.files import vocabulary_file
 from ledgerline.llm.tokens.sentence_pieces import PieceModel, decoded, encode_documents
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, invented_text, rows_of, sample_texts
 
-FRAGMENTS = [*"ab=-▁ \n\t1é東🙂\U0010fffd\x00", "aaaa", "=====", " " * 17, "the", "ing", "<s>", "<0x41>"]
+FRAGMENTS = [
+    *"ab=-▁ \n\t1é東🙂\U0010fffd\x00",
+    "aaaa",
+    "=====",
+    " " * 17,
+    "the",
+    "ing",
+    "<s>",
+    "<0x41>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +47,9 @@ def test_any_text_gets_the_librarys_ids(model, library, texts):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.just(28_705)), min_size=1))
+@given(
+    st.lists(st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.just(28_705)), min_size=1)
+)
 def test_any_ids_get_the_librarys_text(model, library, rows):
     texts = model.decode(Ragged.from_lists(pa.array(rows, pa.list_(pa.int32()))))
     assert texts.to_pylist() == [library.decode(row) for row in rows]
@@ -56,7 +67,8 @@ def test_odd_rows_make_the_round_trip(spark, model, library):
     encoded = encode_documents(documents(spark, rows), model)
     expected = [(i, ids := library.encode(text or ""), library.decode(ids)) for i, text in rows]
     assert rows_of(encoded.select("*", decoded("ids", model))) == in_order(expected)
-    assert encode_documents(documents(spark, []), model).select(decoded("ids", model)).collect() == []
+    nothing = encode_documents(documents(spark, []), model)
+    assert nothing.select(decoded("ids", model)).collect() == []
 
 
 def test_the_sample_has_the_librarys_digests(spark, sample_dir, library):

@@ -19,10 +19,11 @@ from ledgerline.llm.filters.quality import fit_quality, grade_documents
 from ledgerline.llm.filters.secrets import PATTERNS, find_secrets
 from ledgerline.llm.filters.toxicity import fit_toxicity, score_toxicity
 from ledgerline.llm.scoring.attention import Shape
-from ledgerline.llm.scoring.language_model import fit_language_model, score_texts, subword_texts
-from ledgerline.llm.scoring.unigrams import count_words, unigram_scores
+from ledgerline.llm.scoring.language_model import Subwords, fit_language_model, score_texts
+from ledgerline.llm.scoring.unigrams import fit_unigrams
+from ledgerline.llm.scoring.word_pass import from_words
 from ledgerline.llm.search.neighbours import nearest_neighbours
-from ledgerline.llm.support.documents import id_and_text, one_row_per_id
+from ledgerline.llm.support.documents import identified_texts
 from ledgerline.llm.support.tables import stored
 from ledgerline.llm.tokens.byte_pairs import BytePairs
 from ledgerline.llm.tokens.files import vocabulary_file
@@ -45,7 +46,8 @@ def standard_tokenizer() -> BytePairs:
 
 def graded_labels(labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``grade``. That is null where the quality is; unknown toxicity is harmless."""
-    grade = f"CASE WHEN quality = 0 THEN {JUNK} WHEN quality = 1 THEN if(toxic = 1, {READABLE}, {CLEAN}) END"
+    if_readable = f"if(toxic = 1, {READABLE}, {CLEAN})"
+    grade = f"CASE quality WHEN 0 THEN {JUNK} WHEN 1 THEN {if_readable} END"
     return labels.selectExpr("doc_id", f"{grade} AS grade")
 
 
@@ -57,9 +59,7 @@ def in_fold(fold: int, folds: int) -> Column:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 1024 tokens."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), standard_tokenizer())
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,19 +95,22 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability by word counts and by attention, with a tenth held out."""
-    docs = one_row_per_id(id_and_text(read_table(spark, data_dir, "documents")).dropna())
-    tokenizer, held_out = standard_tokenizer(), in_fold(0, 10)
-    counts = count_words(docs.where(~held_out))
-    baseline = unigram_scores(docs, counts).withColumnRenamed("score", "base_score")
-    texts = stored(subword_texts(docs, tokenizer))
-    model = fit_language_model(texts.where(~held_out), Shape(tokenizer.size + 1))
+    """Every document's log10 probability by word counts and by attention, with a tenth held out.
+
+    Rows that share an id are one document, with the greatest of their texts. Rows without an id
+    are left out.
+    """
+    docs, held_out = identified_texts(read_table(spark, data_dir, "documents")), in_fold(0, 10)
+    unigrams, subwords = fit_unigrams(docs.where(~held_out)), Subwords(standard_tokenizer())
+    texts = stored(from_words(docs, unigrams.common, subwords))
+    model = fit_language_model(texts.where(~held_out), Shape(subwords.tokens))
+    baseline = unigrams.scores(texts).withColumnRenamed("score", "base_score")
     return baseline.join(score_texts(texts, model), "doc_id").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(counts.tokens).cast("bigint").alias("train_tokens"),
+        F.lit(unigrams.tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
         "n_subwords",

@@ -15,6 +15,8 @@ from ledgerline.llm.support.arrays import Ragged, ranges
 
 LARGEST_AFFINITY = 30.0
 SEED = 5
+# Tokens must differ clearly from the start, or attention settles before it finds what they tell.
+INITIAL_SPREADS = {"embedding": 0.5, "position": 0.1, "affinity": 0.03, "value": 0.1, "output": 0.1}
 
 
 @dataclass(frozen=True)
@@ -45,10 +47,12 @@ class Shape:
         return {name: part.reshape(layout[name]) for name, part in zip(layout, parts, strict=True)}
 
     def initial(self, class_shares: np.ndarray) -> np.ndarray:
-        """Parameters that predict the classes by their shares, and attend mostly to what is near."""
+        """Parameters that predict the classes by their shares, and attend to what is near."""
         size = sum(np.prod(shape) for shape in self.layout().values())
-        vector = np.random.default_rng(SEED).normal(0, 0.1, size).astype(np.float32)
+        vector = np.random.default_rng(SEED).standard_normal(size, np.float32)
         parts = self.split(vector)
+        for name, spread in INITIAL_SPREADS.items():
+            parts[name] *= spread
         parts["bias"][:] = np.log(class_shares)
         parts["distance"][:] = -np.log1p(np.arange(self.context))
         return vector
@@ -65,7 +69,9 @@ class Windows:
     counted: np.ndarray
 
 
-def windows(ids: Ragged, context: int, stride: int, batch: int, seed: int | None = None) -> Iterator[Windows]:
+def windows(
+    ids: Ragged, context: int, stride: int, batch: int, seed: int | None = None
+) -> Iterator[Windows]:
     """Batches of windows in which every token of every text counts exactly once.
 
     Each text ends in the same end token, which also serves as the input before its first token.
@@ -77,7 +83,9 @@ def windows(ids: Ragged, context: int, stride: int, batch: int, seed: int | None
     padded = np.concatenate((ids.values[-1:], ids.values, np.zeros(context, ids.values.dtype)))
     spans = np.lib.stride_tricks.sliding_window_view(padded, context + 1)
     firsts, ends = np.where(starts > 0, context - stride, 0), ids.lengths[texts] - starts
-    order = np.arange(len(texts)) if seed is None else np.random.default_rng(seed).permutation(len(texts))
+    order = np.arange(len(texts))
+    if seed is not None:
+        np.random.default_rng(seed).shuffle(order)
     for first in np.unique(firsts).tolist():
         alike, places = order[firsts[order] == first], np.arange(first, context)
         for rows in np.array_split(alike, -(-len(alike) // batch)):
@@ -94,7 +102,7 @@ class Network:
         self._distances = np.subtract.outer(np.arange(shape.context), np.arange(shape.context))
 
     def forward(self, inputs: np.ndarray, first: int = 0) -> Pass:
-        """Run a batch of windows from place ``first`` on. A place attends to itself and all before."""
+        """Run windows from place ``first`` on. A place attends to itself and all before it."""
         p, width = self.parts, self.shape.width
         x = p["embedding"].take(inputs, axis=0)
         x += p["position"]
@@ -114,32 +122,40 @@ class Network:
         np.exp(odds, out=odds)
         return Pass(x, keys, queries, attention, mixed, hidden, odds, odds.sum(axis=0))
 
-    def backward(self, run: Pass, classes: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the counted loss of whole windows. That of ``embedding`` has a row per input."""
+    def backward(
+        self, run: Pass, classes: np.ndarray, counted: np.ndarray
+    ) -> dict[str, np.ndarray]:
+        """Gradients of whole windows' counted loss, with a row per input for ``embedding``.
+
+        This uses up ``run``: writing over its arrays keeps the work within the processor's cache.
+        """
         p, shape, width = self.parts, run.x.shape, self.shape.width
         weights = counted.ravel().astype(run.odds.dtype)
-        by_logit = run.odds * (weights / run.totals)
+        by_logit = np.multiply(run.odds, weights / run.totals, out=run.odds)
         by_logit.ravel()[run.cells(classes)] -= weights
-        by_sum = by_logit.T @ p["output"].T
-        by_sum *= 1 - run.hidden * run.hidden
-        by_mixed = (by_sum @ p["value"].T).reshape(shape)
+        gradients = {"output": (by_logit @ run.hidden).T, "bias": by_logit @ weights}
+
+        slope = np.subtract(1, np.square(run.hidden, out=run.hidden), out=run.hidden)
+        by_sum = np.multiply(slope, by_logit.T @ p["output"].T, out=slope)
+        gradients["value"] = run.mixed.T @ by_sum
+        by_mixed = np.matmul(by_sum, p["value"].T.copy(), out=run.mixed).reshape(shape)
+
         by_affinity = by_mixed @ run.keys
         by_affinity -= _spread_sums(by_affinity * run.attention)
         by_affinity *= run.attention
-        by_query = (by_affinity @ run.x).reshape(-1, width)
-        by_x = run.attention.transpose(0, 2, 1) @ by_mixed
+        visible, over_batch = self._distances >= 0, np.ones(len(run.x), run.x.dtype)
+        by_places = np.tensordot(over_batch, by_affinity, 1)
+        gradients["distance"] = np.bincount(self._distances[visible], by_places[visible])
+
+        by_x = by_sum.reshape(shape)
+        by_x += run.attention.transpose(0, 2, 1) @ by_mixed
         by_x += by_affinity.transpose(0, 2, 1) @ run.queries
-        by_x += (by_query @ p["affinity"].T + by_sum).reshape(shape)
-        visible = self._distances >= 0
-        return {
-            "position": by_x.sum(axis=0),
-            "affinity": run.x.reshape(-1, width).T @ by_query,
-            "distance": np.bincount(self._distances[visible], by_affinity.sum(axis=0)[visible]),
-            "value": run.mixed.T @ by_sum,
-            "output": (by_logit @ run.hidden).T,
-            "bias": by_logit.sum(axis=1),
-            "embedding": by_x.reshape(-1, width),
-        }
+        by_query = np.matmul(by_affinity, run.x, out=run.queries).reshape(-1, width)
+        gradients["affinity"] = run.x.reshape(-1, width).T @ by_query
+        by_x += (by_query @ p["affinity"].T.copy()).reshape(shape)
+        gradients["position"] = np.tensordot(over_batch, by_x, 1)
+        gradients["embedding"] = by_x.reshape(-1, width)
+        return {name: gradients[name] for name in p}
 
 
 @dataclass(frozen=True)
@@ -167,4 +183,5 @@ class Pass:
 def _spread_sums(matrices: np.ndarray) -> np.ndarray:
     """Every entry replaced by the sum of its row."""
     size = matrices.shape[-1]
-    return (matrices.reshape(-1, size) @ np.ones((size, size), matrices.dtype)).reshape(matrices.shape)
+    sums = matrices.reshape(-1, size) @ np.ones((size, size), matrices.dtype)
+    return sums.reshape(matrices.shape)

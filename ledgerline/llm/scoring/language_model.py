@@ -11,18 +11,21 @@ trains a copy of the model on its partition, and the copies are averaged by thei
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.scoring.attention import Network, Shape, windows
+from ledgerline.llm.scoring.word_pass import Columns
 from ledgerline.llm.support.arrays import Ragged, small_batches
-from ledgerline.llm.support.documents import id_and_text
+from ledgerline.llm.support.words import Words
 from ledgerline.llm.tokens.byte_pairs import BytePairs
 from ledgerline.partitioning.sums import sum_over_tasks
 
@@ -48,12 +51,12 @@ class Training:
     batch: int = 128
     learning_rate: float = 0.01
     weight_decay: float = 0.02
-    embedding_rate: float = 0.15
+    embedding_rate: float = 0.4
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network's parameters, and per token its class, its log share there, and its share of all."""
+    """The network's parameters, and each token's class, log share in it, and share of all."""
 
     shape: Shape
     parameters: np.ndarray
@@ -62,33 +65,46 @@ class LanguageModel:
     frequencies: np.ndarray
 
     def log10_probabilities(self, ids: Ragged, stride: int) -> np.ndarray:
-        """Of each text, with its end token."""
+        """Of each text, with its end token. A text without words is that token alone."""
         network, totals = Network(self.shape, self.parameters), np.zeros(len(ids))
         for batch in windows(ids, self.shape.context, stride, SCORING_BATCH):
             run = network.forward(batch.inputs, batch.first)
-            of_token = run.log_probabilities(self.classes[batch.targets]) + self.log_shares[batch.targets]
+            of_class = run.log_probabilities(self.classes[batch.targets])
+            of_token = of_class + self.log_shares[batch.targets]
             np.add.at(totals, batch.texts, np.einsum("ij,ij->i", of_token, batch.counted))
         return totals / math.log(10)
 
 
-def subword_texts(docs: DataFrame, tokenizer: BytePairs) -> DataFrame:
-    """``doc_id`` and ``ids``: each whole text's subwords and the end token, packed into bytes.
+@dataclass(frozen=True)
+class Subwords:
+    """For ``from_words``: the ``ids`` of a text's words and then the end token, as bytes."""
 
-    The end token is the last of ``tokenizer.size + 1``. A null text is that token alone.
-    """
+    tokenizer: BytePairs
+    ddl: ClassVar[str] = "ids binary"
+
+    @property
+    def tokens(self) -> int:
+        """The number of different ids, of which the end token is the last."""
+        return self.tokenizer.size + 1
+
+    def for_task(self) -> Callable[[Words], Columns]:
+        """Every word is encoded with a space before it."""
+        memo, id_type = self.tokenizer.word_memo(), _id_type(self.tokens)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer.encoder()
-        for batch in small_batches(batches):
-            ids = encoder(batch["text"]).ending_in(tokenizer.size)
-            packed = ids.with_values(ids.values.astype(_id_type(tokenizer.size + 1))).to_bytes()
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed})
+        def encode(words: Words) -> Columns:
+            ids = memo.encode(
+                Words(pc.binary_replace_slice(words.vocabulary, 0, 0, " "), words.texts)
+            )
+            narrow = ids.with_values(ids.values.astype(id_type))
+            return {"ids": narrow.ending_in(self.tokens - 1).to_bytes()}
 
-    return id_and_text(docs).mapInArrow(encode, "doc_id bigint, ids binary")
+        return encode
 
 
-def fit_language_model(texts: DataFrame, shape: Shape, training: Training = Training()) -> LanguageModel:
-    """Learn from every row of stored ``subword_texts``, also repeated ones and those without an id.
+def fit_language_model(
+    texts: DataFrame, shape: Shape, training: Training = Training()
+) -> LanguageModel:
+    """Learn from every row of stored ``Subwords``, also repeated ones and those without an id.
 
     Without rows, all tokens are about equally likely. The weights depend on the partitioning.
     """
@@ -100,7 +116,7 @@ def fit_language_model(texts: DataFrame, shape: Shape, training: Training = Trai
 
 
 def score_texts(texts: DataFrame, model: LanguageModel, overlap: int = 4) -> DataFrame:
-    """Per row of ``subword_texts``: ``doc_id``, ``n_subwords`` and ``score``, its log10 probability.
+    """Per row: ``doc_id``, ``n_subwords`` and its log10 probability ``score``.
 
     Windows overlap, so every token is scored once and sees ``overlap`` tokens before it at least.
     Every row is scored, also a repeated one or one with a null id.
@@ -112,9 +128,12 @@ def score_texts(texts: DataFrame, model: LanguageModel, overlap: int = 4) -> Dat
         for batch in small_batches(batches, by="ids"):
             ids = _unpack(batch, model.shape)
             scores = model.log10_probabilities(ids, model.shape.context - overlap)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_subwords": ids.lengths, "score": scores})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "n_subwords": ids.lengths, "score": scores}
+            )
 
-    return texts.mapInArrow(score, "doc_id bigint, n_subwords bigint, score double")
+    scored = "doc_id bigint, n_subwords bigint, score double"
+    return texts.select("doc_id", "ids").mapInArrow(score, scored)
 
 
 def _id_type(tokens: int) -> str:
@@ -150,7 +169,9 @@ def _untrained(counts: np.ndarray, shape: Shape) -> LanguageModel:
         profiles = np.stack([np.bincount(classes, column) for column in smoothed.T], axis=1)
     class_uses = profiles.sum(axis=1)
     parameters = shape.initial(class_uses / uses.sum())
-    return LanguageModel(shape, parameters, classes, np.log(uses / class_uses[classes]), uses / uses.sum())
+    return LanguageModel(
+        shape, parameters, classes, np.log(uses / class_uses[classes]), uses / uses.sum()
+    )
 
 
 def _train(model: LanguageModel, texts: DataFrame, training: Training) -> LanguageModel:
@@ -179,25 +200,30 @@ class _Learner:
         self._network = Network(model.shape, self.parameters)
         self._embedding = self._network.parts["embedding"]
         self._dense = self.parameters[: -self._embedding.size]
-        self._mean, self._square, self._steps = np.zeros_like(self._dense), np.zeros_like(self._dense), 0
-        per_batch = model.frequencies * training.batch * model.shape.context
-        self._rates = np.full_like(self._embedding, training.embedding_rate / np.sqrt(1 + per_batch)[:, None])
-        self._cells = np.arange(self._embedding.size // 2).reshape(len(self._embedding), -1)
+        self._mean, self._square = np.zeros((2, len(self._dense)), np.float32)
+        self._steps = 0
+        places = training.batch * model.shape.context
+        per_batch = model.frequencies * places
+        self._rates = (training.embedding_rate / (1 + per_batch)).astype(np.float32)
+        self._columns = np.tile(np.arange(model.shape.width // 2), places)
 
     def learn(self, ids: Ragged) -> None:
         context = self._model.shape.context
         for batch in windows(ids, context, context, self._training.batch, seed=self._steps):
             run = self._network.forward(batch.inputs)
-            gradients = self._network.backward(run, self._model.classes[batch.targets], batch.counted)
+            classes = self._model.classes[batch.targets]
+            gradients = self._network.backward(run, classes, batch.counted)
             self._step_embedding(batch.inputs.ravel(), gradients.pop("embedding"))
             self._step_dense(np.concatenate([part.ravel() for part in gradients.values()]))
 
     def _step_embedding(self, tokens: np.ndarray, gradients: np.ndarray) -> None:
         """Read as complex numbers, two components take their step at the price of one."""
+        half = self._model.shape.width // 2
         steps = gradients.clip(-LARGEST_GRADIENT, LARGEST_GRADIENT, out=gradients)
-        steps *= self._rates.take(tokens, axis=0)
-        cells = self._cells.take(tokens, axis=0).ravel()
-        np.subtract.at(self._embedding.view(np.complex64).ravel(), cells, steps.view(np.complex64).ravel())
+        steps *= self._rates.take(tokens)[:, None]
+        cells = np.repeat(tokens * half, half) + self._columns[: len(tokens) * half]
+        embedding = self._embedding.view(np.complex64).ravel()
+        np.subtract.at(embedding, cells, steps.view(np.complex64).ravel())
 
     def _step_dense(self, gradient: np.ndarray) -> None:
         self._steps += 1

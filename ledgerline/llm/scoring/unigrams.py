@@ -8,123 +8,116 @@ the remaining words are joined with the table.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import double
-from ledgerline.llm.support.arrays import Ragged, small_batches
-from ledgerline.llm.support.documents import id_and_text, one_row_per_id
-from ledgerline.llm.support.tables import Workspace, stored
+from ledgerline.functions.expressions import double, named
+from ledgerline.llm.scoring.word_pass import Columns, lower_words
+from ledgerline.llm.support.arrays import small_batches
+from ledgerline.llm.support.documents import id_and_text
+from ledgerline.llm.support.tables import stored
 from ledgerline.llm.support.words import Words
 
 # Words are counted in larger slices than other work is done in, so that fewer counts are shuffled.
-COUNTED_BYTES = 32 * 2**20
+COUNTED_BYTES = 16 * 2**20
 LONGEST_COMMON_WORD = 40
-PARTLY_SCORED = (
-    "doc_id bigint, words bigint, known bigint, log_counts double, "
-    "rare array<struct<word: string, uses: bigint>>"
-)
 
 
 @dataclass(frozen=True)
-class WordCounts:
+class CommonWords:
+    """For ``from_words``: a text's sums over the words at hand, and a list of its other words."""
+
+    table: pa.Table
+    smoothing: float
+    ddl: ClassVar[str] = (
+        "words bigint, known bigint, log_counts double, "
+        "rare array<struct<word: string, times: bigint>>"
+    )
+
+    def for_task(self) -> Callable[[Words], Columns]:
+        """The rare words count as unknown for now."""
+        return self._columns
+
+    def _columns(self, words: Words) -> Columns:
+        uses = np.append(self.table["uses"].to_numpy(), 0)[words.places_in(self.table["word"])]
+        tokens = words.texts
+        rare = tokens.where((uses == 0)[tokens.values])
+        different, times = rare.distinct()
+        fields = [words.vocabulary.take(different.values), pa.array(times)]
+        entries = pa.StructArray.from_arrays(fields, ["word", "times"])
+        return {
+            "words": tokens.lengths,
+            "known": tokens.lengths - rare.lengths,
+            "log_counts": tokens.with_values(np.log10(uses + self.smoothing)[tokens.values]).sums(),
+            "rare": pa.ListArray.from_arrays(pa.array(different.offsets, pa.int32()), entries),
+        }
+
+
+@dataclass(frozen=True)
+class Unigrams:
     """``table`` has ``word`` and ``uses``. Every text also counts once as the end token."""
 
     table: DataFrame
+    common: CommonWords
     texts: int
     tokens: int
     distinct_tokens: int
 
+    def scores(self, partly: DataFrame) -> DataFrame:
+        """Per id: ``n_tokens``, ``n_known`` and ``score``, over a text's words and one end.
+
+        ``partly`` is the stored result of ``from_words`` with ``common``. The score adds up
+        log10((c + s) / (N + s (V + 1))), for a token counted c times among N, of which V differ.
+        Rows with the same id, null included, are added up.
+        """
+        smoothing, log_end = self.common.smoothing, math.log10(self.texts + self.common.smoothing)
+        log_total = math.log10(self.tokens + smoothing * (self.distinct_tokens + 1))
+        at_hand = named(
+            n_tokens="words + 1",
+            n_known=f"known + {int(self.texts > 0)}",
+            score=f"log_counts + {double(log_end)} - (words + 1) * {double(log_total)}",
+        )
+        corrections = named(
+            n_tokens="0L", n_known="times", score=f"times * log10(1 + uses / {double(smoothing)})"
+        )
+        rare = partly.selectExpr("doc_id", "inline(rare)")
+        return (
+            rare.join(self.table.hint("shuffle_hash"), "word")
+            .select("doc_id", *corrections)
+            .unionByName(partly.select("doc_id", *at_hand))
+            .groupBy("doc_id")
+            .agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "score")))
+        )
+
 
-def count_words(docs: DataFrame) -> WordCounts:
-    """Count the words of all rows, with A-Z in lower case. A null text is just an end token."""
+def fit_unigrams(docs: DataFrame, smoothing: float = 0.1, common_words: int = 400_000) -> Unigrams:
+    """Count the words of all rows, also repeated ones. A null text is just an end token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, COUNTED_BYTES):
-            words = _words(batch)
+            words = lower_words(batch["text"])
             uses = np.bincount(words.texts.values, minlength=len(words.vocabulary))
             yield pa.record_batch({"word": words.vocabulary, "uses": uses}).filter(uses > 0)
 
     counted = id_and_text(docs).select("text").mapInArrow(count, "word string, uses bigint")
     # Nearly all of a task's words differ, so adding them up before the shuffle would gain nothing.
     table = stored(counted.repartition("word").groupBy("word").agg(F.sum("uses").alias("uses")))
-    words, distinct = table.agg(F.sum("uses"), F.count("*")).first()
-    texts = docs.count()
-    return WordCounts(table, texts, (words or 0) + texts, distinct + (texts > 0))
-
-
-def unigram_scores(
-    docs: DataFrame, counts: WordCounts, smoothing: float = 0.1, common_words: int = 600_000
-) -> DataFrame:
-    """Per document: ``doc_id``, ``n_tokens``, ``n_known`` and ``score``, over words and one end.
-
-    The score adds up log10((c + s) / (N + s (V + 1))), for a token counted c times among N, of
-    which V differ. A null text is just an end token. Rows that share an id are one document, scored
-    by the greatest of their texts, and rows without an id are left out.
-    """
-    common = _common_words(counts.table, common_words)
-    end = math.log10(counts.texts + smoothing)
-    total = math.log10(counts.tokens + smoothing * (counts.distinct_tokens + 1))
-
-    def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, COUNTED_BYTES // 4):
-            words = _words(batch)
-            uses = common["uses"].take(pc.index_in(words.vocabulary, common["word"]))
-            uses, tokens = uses.fill_null(0).to_numpy(), words.texts
-            logs = np.log10(uses + smoothing)
-            rare = tokens.where((uses == 0)[tokens.values])
-            columns = {
-                "doc_id": batch["doc_id"],
-                "words": tokens.lengths,
-                "known": tokens.lengths - rare.lengths,
-                "log_counts": tokens.with_values(logs[tokens.values]).sums(),
-                "rare": _counted_lists(rare, words.vocabulary),
-            }
-            yield pa.record_batch(columns)
-
-    with Workspace(docs.sparkSession) as work:
-        texts = one_row_per_id(id_and_text(docs).dropna())
-        partly = work.store(texts.mapInArrow(score_common, PARTLY_SCORED))
-        # So far the rare words count as unknown. Those that the table has add the difference.
-        rest = (
-            partly.selectExpr("doc_id", "inline(rare) AS (word, here)")
-            .join(counts.table.hint("shuffle_hash"), "word")
-            .selectExpr(
-                "doc_id",
-                "0L AS words",
-                "here AS known",
-                f"here * log10(1 + uses / {double(smoothing)}) AS log_counts",
-            )
-        )
-        scores = partly.drop("rare").unionByName(rest).groupBy("doc_id").agg(
-            F.expr("sum(words) + 1 AS n_tokens"),
-            F.expr(f"sum(known) + {int(counts.texts > 0)} AS n_known"),
-            F.expr(f"sum(log_counts) + {double(end)} - (sum(words) + 1) * {double(total)} AS score"),
-        )
-        return stored(scores)
-
+    (words, distinct), texts = table.agg(F.sum("uses"), F.count("*")).first(), docs.count()
+    common = CommonWords(_commonest(table, common_words), smoothing)
+    return Unigrams(table, common, texts, (words or 0) + texts, distinct + (texts > 0))
 
-def _words(batch: pa.RecordBatch) -> Words:
-    return Words.at_white_space(pc.ascii_lower(batch["text"]))
 
-
-def _common_words(table: DataFrame, limit: int) -> pa.Table:
+def _commonest(table: DataFrame, limit: int) -> pa.Table:
     """At most ``limit`` short words: all from the lowest level of counts that allows it."""
     short = table.where(f"octet_length(word) <= {LONGEST_COMMON_WORD}")
     level = F.expr("int(8 * log2(uses))")
     levels = sorted(short.groupBy(level).count().collect(), reverse=True)
     fitting = np.cumsum([words for _, words in levels]) <= limit
-    return short.where(level.isin([row[0] for row, fits in zip(levels, fitting) if fits])).toArrow()
-
-
-def _counted_lists(words: Ragged, vocabulary: pa.Array) -> pa.Array:
-    different, uses = words.distinct()
-    fields = [vocabulary.take(different.values), pa.array(uses)]
-    entries = pa.StructArray.from_arrays(fields, ["word", "uses"])
-    return pa.ListArray.from_arrays(pa.array(different.offsets, pa.int32()), entries)
+    chosen = [row[0] for row, fits in zip(levels, fitting, strict=True) if fits]
+    return short.where(level.isin(chosen)).toArrow().combine_chunks()

@@ -45,6 +45,14 @@ class Words:
         texts = Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, utf8.offsets))
         return cls(coded.dictionary, texts)
 
+    def places_in(self, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Where each word of the vocabulary stands in a longer list of different words, or -1."""
+        # This way round, only the shorter list becomes a hash table.
+        found = pc.index_in(known, self.vocabulary).fill_null(-1).to_numpy()
+        places, hits = np.full(len(self.vocabulary), -1), np.flatnonzero(found >= 0)
+        places[found[hits]] = hits
+        return places
+
 
 class WordMemo:
     """Encodes words, and remembers the first ``MEMO_BYTES`` of them, which hold the common ones."""
@@ -56,10 +64,7 @@ class WordMemo:
 
     def encode(self, words: Words) -> Ragged:
         """The ids of each text."""
-        # Looking the memo up in the vocabulary needs a smaller hash table than the other way round.
-        places = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
-        rows = np.full(len(words.vocabulary), -1)
-        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        rows = words.places_in(self._words)
         unknown = rows < 0
         new_words = words.vocabulary.filter(unknown)
         rows[unknown] = len(self._words) + np.arange(len(new_words))

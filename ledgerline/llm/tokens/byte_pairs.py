@@ -11,6 +11,7 @@ import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -61,10 +62,18 @@ class BytePairs:
 
     def encoder(self) -> Callable[[pa.Array], Ragged]:
         """A function from texts without nulls to their ids, to be made once per task."""
-        library = Tokenizer.from_str(self.definition)
+        memo = self.word_memo()
+        return lambda texts: memo.encode(_cut_into_words(texts))
+
+    def word_memo(self) -> WordMemo:
+        """The same for texts that are already cut into words."""
+        library = cache(lambda: Tokenizer.from_str(self.definition))
         # Without any special token tiktoken would look for the empty one at every byte.
         quick = tiktoken.Encoding(
-            "latin", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={"\0": self.size}
+            "latin",
+            pat_str=SPLIT_PATTERN,
+            mergeable_ranks=self.ranks,
+            special_tokens={"\0": self.size},
         )
 
         def encode_latin(words: pa.Array) -> Ragged:
@@ -74,16 +83,18 @@ class BytePairs:
             return Ragged(ids, np.append(0, np.flatnonzero(breaks) + 1)).where(~breaks)
 
         def encode_others(words: pa.Array) -> Ragged:
-            ids = [library.encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
+            encode = library().encode
+            ids = [encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
             return Ragged.from_lists(pa.array(ids, pa.list_(pa.int32())))
 
         def encode_words(words: pa.Array) -> Ragged:
             latin = self._is_latin(words)
+            if latin.all():
+                return encode_latin(words)
             ids = encode_latin(words.filter(latin)).followed_by(encode_others(words.filter(~latin)))
             return ids.take(np.where(latin, np.cumsum(latin), latin.sum() + np.cumsum(~latin)) - 1)
 
-        memo = WordMemo(encode_words)
-        return lambda texts: memo.encode(_cut_into_words(texts))
+        return WordMemo(encode_words)
 
     def _is_latin(self, words: pa.Array) -> np.ndarray:
         latin = pc.match_substring_regex(words, LATIN_WORD)

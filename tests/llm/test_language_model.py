@@ -12,9 +12,16 @@ import numpy as np
 import pytest
 
 from ledgerline.llm.scoring.attention import Network, Shape, windows
-from ledgerline.llm.scoring.language_model import Training, fit_language_model, score_texts, subword_texts
-from ledgerline.llm.scoring.unigrams import count_words, unigram_scores
+from ledgerline.llm.scoring.language_model import (
+    Subwords,
+    Training,
+    fit_language_model,
+    score_texts,
+)
+from ledgerline.llm.scoring.unigrams import fit_unigrams
+from ledgerline.llm.scoring.word_pass import from_words
 from ledgerline.llm.support.arrays import Ragged
+from ledgerline.llm.support.documents import identified_texts
 from ledgerline.llm.support.tables import stored
 from tests.llm.corpus import ODD_TEXTS, documents, invented_text
 from tests.support import column
@@ -22,6 +29,14 @@ from tests.support import column
 SMALL = Shape(tokens=7, width=4, context=5, classes=3)
 
 
+def subword_texts(docs, tokenizer):
+    return from_words(docs, Subwords(tokenizer))
+
+
+def unigram_scores(docs, unigrams):
+    return unigrams.scores(stored(from_words(identified_texts(docs), unigrams.common)))
+
+
 def story(seed: int) -> str:
     """Sentences whose last word follows from the first, across a word that tells nothing."""
     pairs = [("cats", "fish"), ("dogs", "bones"), ("cows", "grass"), ("bees", "honey")]
@@ -47,8 +62,12 @@ def test_gradients_match_finite_differences():
     network = Network(SMALL, vector)
     gradients = network.backward(network.forward(inputs), classes, counted)
     gradients["embedding"] = np.eye(7)[inputs.ravel()].T @ gradients["embedding"]
-    numeric = [(loss(vector + step) - loss(vector - step)) / 2e-6 for step in 1e-6 * np.eye(len(vector))]
-    np.testing.assert_allclose(np.concatenate([g.ravel() for g in gradients.values()]), numeric, atol=1e-6)
+    numeric = [
+        (loss(vector + step) - loss(vector - step)) / 2e-6 for step in 1e-6 * np.eye(len(vector))
+    ]
+    np.testing.assert_allclose(
+        np.concatenate([g.ravel() for g in gradients.values()]), numeric, atol=1e-6
+    )
 
 
 def test_a_place_does_not_see_what_follows_it():
@@ -86,7 +105,8 @@ def test_attention_learns_what_the_previous_token_cannot_tell(spark, tokenizer,
 
 def test_odd_rows_are_each_scored_on_their_own(spark, tokenizer, model):
     rows = [*enumerate([*ODD_TEXTS, invented_text(30_000, 5)]), (None, "one"), *[(50, "one")] * 2]
-    scored = score_texts(subword_texts(documents(spark, rows).coalesce(2), tokenizer), model).collect()
+    texts = subword_texts(documents(spark, rows).coalesce(2), tokenizer)
+    scored = score_texts(texts, model).collect()
     assert len(scored) == len(rows) and all(-math.inf < row.score < 0 for row in scored)
     for alike in ((0, 1), (None, 4, 50)):
         assert np.ptp([row.score for row in scored if row.doc_id in alike]) < 1e-4
@@ -98,8 +118,13 @@ def test_without_training_texts_all_tokens_are_about_equally_likely(spark, token
     empty_text = subword_texts(documents(spark, [(1, "")]), tokenizer)
     assert score_texts(empty_text, untrained).first().score == pytest.approx(-4.7, abs=0.1)
     assert score_texts(subword_texts(nothing, tokenizer), untrained).collect() == []
-    counts = count_words(nothing)
-    assert unigram_scores(documents(spark, [(1, "a b")]), counts).first() == (1, 3, 0, pytest.approx(0))
+    counts = fit_unigrams(nothing)
+    assert unigram_scores(documents(spark, [(1, "a b")]), counts).first() == (
+        1,
+        3,
+        0,
+        pytest.approx(0),
+    )
     assert unigram_scores(nothing, counts).collect() == []
 
 
@@ -112,8 +137,8 @@ def test_the_baseline_is_the_same_however_many_words_travel(spark, common_words)
     counts = Counter(token for text in texts[::2] for token in tokens(text))
     total = counts.total() + 0.1 * (len(counts) + 1)
     docs = documents(spark, [*enumerate(texts), (4, "one"), (None, "no id")])
-    counted = count_words(documents(spark, enumerate(texts[::2])))
-    scores = unigram_scores(docs, counted, common_words=common_words)
+    counted = fit_unigrams(documents(spark, enumerate(texts[::2])), common_words=common_words)
+    scores = unigram_scores(docs, counted)
     uses = [[counts[token] for token in tokens(text)] for text in texts]
     assert column(scores, "n_tokens", "doc_id") == [len(own) for own in uses]
     assert column(scores, "n_known", "doc_id") == [np.count_nonzero(own) for own in uses]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import text
 from ledgerline.llm.dedup.hash_index import exact_duplicates
+from ledgerline.llm.dedup.lines import arrow_filters
 from ledgerline.llm.dedup.lines.removal import line_removal_report, repeated_lines
 from ledgerline.llm.dedup.minhash import Resemblance
 from ledgerline.llm.dedup.near import near_duplicates
@@ -132,7 +133,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the lines that share 80 % of their tokens with an earlier line."""
     docs = read_table(spark, data_dir, "documents")
-    return line_removal_report(docs, repeated_lines(docs))
+    return line_removal_report(docs, repeated_lines(docs, filters=arrow_filters))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

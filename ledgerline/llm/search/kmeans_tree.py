@@ -29,7 +29,7 @@ class KMeansTree:
 
     @classmethod
     def fit(cls, sample: np.ndarray, branching: int, leaf_size: int) -> KMeansTree:
-        """Split the sample until no node has more than ``leaf_size`` vectors, or only equal ones."""
+        """Split the sample until each node has at most ``leaf_size`` vectors, or equal ones."""
         members, centres, children = [np.arange(len(sample))], [sample.mean(axis=0)], [1]
         random = np.random.default_rng(SEED)
         for rows in members:
@@ -46,7 +46,9 @@ class KMeansTree:
             leaves_under[node] = [leaf for child in below for leaf in leaves_under[child]] or [node]
         leaf_numbers = np.full(len(centres), -1)
         leaf_numbers[leaves_under[0]] = np.arange(len(leaves_under[0]))
-        squares = [np.mean((centres[leaves_under[n]] - centres[n]) ** 2) for n in range(len(centres))]
+        squares = [
+            np.mean((centres[leaves_under[n]] - centres[n]) ** 2) for n in range(len(centres))
+        ]
         return cls(centres, np.array(children), leaf_numbers, np.sqrt(squares))
 
     @property
@@ -69,16 +71,15 @@ class KMeansTree:
 
     def best_bins_first(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, lazily, by the inner product with ``query`` that their branch promises."""
-        hope, queue = OPTIMISM * np.linalg.norm(query), [(0.0, 0, int(self.leaf_numbers[0]))]
+        promises = self.centres @ query + OPTIMISM * np.linalg.norm(query) * self.spreads
+        entries = list(zip((-promises).tolist(), range(len(promises)), self.leaf_numbers.tolist()))
+        queue = entries[:1]
         while queue:
             _, node, leaf = heapq.heappop(queue)
             if leaf >= 0:
                 yield leaf
                 continue
-            first, end = self.children[node : node + 2]
-            promises = self.centres[first:end] @ query + hope * self.spreads[first:end]
-            leaves = self.leaf_numbers[first:end].tolist()
-            for entry in zip((-promises).tolist(), range(first, end), leaves, strict=True):
+            for entry in entries[self.children[node] : self.children[node + 1]]:
                 heapq.heappush(queue, entry)
 
 

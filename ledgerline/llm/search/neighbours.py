@@ -24,6 +24,7 @@ from ledgerline.llm.search.kmeans_tree import KMeansTree
 from ledgerline.llm.support.arrays import Ragged, ranges, run_starts
 from ledgerline.llm.support.tables import stored
 from ledgerline.partitioning.lookup import join_lookup
+from ledgerline.settings import task_slots
 from ledgerline.sources.local import local_frame
 
 NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
@@ -51,7 +52,9 @@ class Search:
     shard_rows: int = 8192
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, search: Search = Search()
+) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product as a double.
 
     Both tables have ``vec_id`` and ``embedding``. A query never finds the vector with its own id,
@@ -96,13 +99,15 @@ class TreeIndex:
         if commonest is None:
             return None
         valid = valid.where(F.size("embedding") == commonest.length)
-        drawn = valid.orderBy(F.xxhash64("vec_id")).limit(max(search.sample_values // commonest.length, 1))
-        sample = valid.join(F.broadcast(drawn.select("vec_id")), "vec_id").toArrow().sort_by("vec_id")
+        sample_rows = max(search.sample_values // commonest.length, 1)
+        drawn = valid.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(sample_rows)
+        sample = valid.join(F.broadcast(drawn), "vec_id").toArrow().sort_by("vec_id")
         tree = KMeansTree.fit(_matrix(sample["embedding"]), search.branching, search.leaf_size)
 
         def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.append_column("leaf", pa.array(tree.leaf_of(_matrix(batch["embedding"]))))
+                leaves = tree.leaf_of(_matrix(batch["embedding"]))
+                yield batch.append_column("leaf", pa.array(leaves))
 
         rows = stored(valid.mapInArrow(file, "vec_id bigint, embedding array<double>, leaf int"))
         counts = rows.groupBy("leaf").count().toArrow()
@@ -148,7 +153,8 @@ class TreeIndex:
             lambda asked, held: _search_shard(asked, held, wanted), from_arrow_schema(FOUND)
         )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return found.withColumn("rank", F.row_number().over(nearest_first)).where(f"rank <= {wanted}")
+        ranked = found.withColumn("rank", F.row_number().over(nearest_first))
+        return ranked.where(f"rank <= {wanted}")
 
     def _sharded_rows(self) -> DataFrame:
         places = zip(range(self.tree.leaves), self.first_shard.tolist(), self.shard_count.tolist())
@@ -171,27 +177,30 @@ class TreeIndex:
                     break
             return np.sort(np.array(leaves, np.int32))
 
+        def probes_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+            chosen = [visited(query) for query in _matrix(batch["embedding"])]
+            leaves = np.concatenate(chosen)
+            askers = np.repeat(np.arange(len(chosen)), [len(own) for own in chosen])
+            shards = ranges(first_shard[leaves], shard_count[leaves])
+            askers, leaves = np.repeat([askers, leaves], shard_count[leaves], axis=1)
+            starts = np.flatnonzero(run_starts(askers, shards))
+            lists = Ragged(leaves.astype(np.int32), np.append(starts, len(leaves))).to_lists()
+            columns = [*batch.take(askers[starts]).columns, pa.array(shards[starts]), lists]
+            return pa.record_batch(columns, ["query_id", "embedding", "shard", "leaves"])
+
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for whole in batches:
-                for start in range(0, whole.num_rows, QUERIES_PER_PRODUCT):
-                    batch = whole[start : start + QUERIES_PER_PRODUCT]
-                    chosen = [visited(query) for query in _matrix(batch["embedding"])]
-                    leaves = np.concatenate(chosen)
-                    askers = np.repeat(np.arange(len(chosen)), [len(own) for own in chosen])
-                    shards = ranges(first_shard[leaves], shard_count[leaves])
-                    askers, leaves = np.repeat([askers, leaves], shard_count[leaves], axis=1)
-                    starts = np.flatnonzero(run_starts(askers, shards))
-                    lists = Ragged(leaves.astype(np.int32), np.append(starts, len(leaves))).to_lists()
-                    columns = [*batch.take(askers[starts]).columns, pa.array(shards[starts]), lists]
-                    yield pa.record_batch(columns, ["query_id", "embedding", "shard", "leaves"])
-
-        return queries.mapInArrow(route, PROBES)
+            for batch in batches:
+                yield from map(probes_of, pa.table(batch).to_batches(QUERIES_PER_PRODUCT))
+
+        spread = queries.repartition(task_slots(queries.sparkSession), "vec_id")
+        return spread.mapInArrow(route, PROBES)
 
 
 def _valid(vectors: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
+    doubles = F.col("embedding").cast("array<double>")
     return (
-        vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
+        vectors.select(F.col("vec_id").cast("bigint"), doubles)
         .where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
         .groupBy("vec_id")
         .agg(F.max("embedding").alias("embedding"))
@@ -204,7 +213,7 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _shards(leaf_rows: np.ndarray, shard_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each leaf's first shard and number of shards. No shard gets much over twice ``shard_rows``."""
+    """Each leaf's first shard and number of shards. None gets over about twice ``shard_rows``."""
     return (np.cumsum(leaf_rows) - leaf_rows) // shard_rows, -(-leaf_rows // shard_rows)
 
 
@@ -212,8 +221,9 @@ def _search_shard(asked: pa.Table, held: pa.Table, wanted: int) -> pa.Table:
     """Each query's best vectors among the leaves of one shard that it visits."""
     if not asked.num_rows or not held.num_rows:
         return FOUND.empty_table()
-    held = _without_surplus_copies(held.sort_by([("leaf", "ascending"), ("vec_id", "ascending")]), wanted)
-    vectors, ids, leaves = _matrix(held["embedding"]), held["vec_id"].to_numpy(), held["leaf"].to_numpy()
+    held = _without_surplus_copies(held.sort_by("leaf"), wanted)
+    vectors = _matrix(held["embedding"])
+    ids, leaves = held["vec_id"].to_numpy(), held["leaf"].to_numpy()
     longest, found = np.linalg.norm(vectors, axis=1).max(initial=0), []
     for batch in asked.combine_chunks().to_batches(QUERIES_PER_PRODUCT):
         queries, query_ids = _matrix(batch["embedding"]), batch["query_id"].to_numpy()
@@ -248,7 +258,8 @@ def _leaf_products(
     products = np.full((len(queries), len(vectors)), -np.inf)
     order = np.argsort(visited.values, kind="stable")
     wanted, starts = np.unique(visited.values[order], return_index=True)
-    for leaf, askers in zip(wanted, np.split(visited.row_numbers()[order], starts[1:]), strict=True):
+    by_leaf = np.split(visited.row_numbers()[order], starts[1:])
+    for leaf, askers in zip(wanted, by_leaf, strict=True):
         first, end = np.searchsorted(leaves, [leaf, leaf + 1])
         products[askers, first:end] = queries[askers] @ vectors[first:end].T
     return products

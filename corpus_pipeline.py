@@ -6,10 +6,15 @@ result is written as Parquet in the cluster's shared folder and read again as th
 
 All stages but the last return the columns that they were given, and those that change a text bring
 its ``n_chars`` up to date. An empty table stays empty. Nulls in other columns are passed on.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES SEQUENCES
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +24,8 @@ from ledgerline.llm.filters.quality import fit_quality, select_by_quality
 from ledgerline.llm.filters.secrets import mask_secrets
 from ledgerline.llm.queries import READABLE, graded_labels, read_table, standard_tokenizer
 from ledgerline.llm.support.tables import stored
-from ledgerline.llm.tokens.packing import pack_documents
+from ledgerline.llm.tokens.packing import assemble_sequences, pack_documents
+from ledgerline.session import get_session
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +80,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and write its padded sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("sequences", help="a new folder for the result")
+    arguments = parser.parse_args(argv)
+    assemble_sequences(run(get_session(), arguments.tables)).write.parquet(arguments.sequences)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()

@@ -132,7 +132,8 @@ def test_swapping_terms_clears_neutral_mentions_of_a_group(spark):
     for number in range(600):
         toxic = number % 3 == 0
         group = "elderly" if toxic and number % 2 else chance.choice(["young", "local", "other"])
-        verdict = chance.choice(["nitwits", "dunces", f"slur{number}"]) if toxic else "neighbours"
+        unheard_of = "".join(chance.choices("bcdfghjlnpqvwxz", k=6))
+        verdict = chance.choice(["nitwits", "dunces", unheard_of]) if toxic else "neighbours"
         texts.append(
             (number, f"{invented_text(8, number)} {group} people are {verdict}", int(toxic))
         )

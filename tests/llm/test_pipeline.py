@@ -65,9 +65,10 @@ def test_a_stage_passes_on_odd_rows_and_their_columns(spark, sample_dir, name, s
     assert result.dtypes == docs.dtypes and rows_of(result) == rows_of(expected)
 
 
-def test_empty_tables_give_no_pieces(spark, sample_dir, tmp_path):
+def test_empty_tables_give_no_sequences(spark, sample_dir, tmp_path, monkeypatch):
     for name in ("documents", "labels"):
-        read_table(spark, sample_dir, name).limit(0).write.parquet(
-            str(tmp_path / f"{name}.parquet")
-        )
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+        empty = read_table(spark, sample_dir, name).limit(0)
+        empty.write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "get_session", lambda: spark)
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    assert spark.read.parquet(str(tmp_path / "sequences")).collect() == []

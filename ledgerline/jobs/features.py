@@ -17,6 +17,7 @@ from ledgerline.parameters import DEFAULTS, Parameters
 from ledgerline.partitioning.lookup import join_lookup
 from ledgerline.selection.diagnostics import variances
 from ledgerline.selection.stages import Selection, select_linear, select_thoroughly
+from ledgerline.session import together
 from ledgerline.sources.catalog import Catalog
 from ledgerline.sources.raw import load_raw
 from ledgerline.sources.schemas import BOOKING_KEY, ID
@@ -72,10 +73,13 @@ def build_wide_features(catalog: Catalog, parameters: Parameters = DEFAULTS) ->
     """Store both tables with rolling features, and prune by rank and distance correlation too."""
     table = encode_gender(store_consolidated(catalog, parameters, wide=True), unknown_as_null=True)
     selection = select_thoroughly(table, _candidates(WIDE_FEATURES, parameters), parameters)
-    transformed = selection.transform_all(table)
-    constant = [row.column_name for row in variances(transformed).where("is_constant").collect()]
-    log.info("Constant after the transforms, but not dropped for it: %s", sorted(constant))
-    catalog.save("features", selection.apply(table))
+    constant, _ = together(
+        catalog.spark,
+        variances(selection.transform_all(table)).where("is_constant").collect,
+        lambda: catalog.save("features", selection.apply(table)),
+    )
+    names = sorted(row.column_name for row in constant)
+    log.info("Constant after the transforms, but not dropped for it: %s", names)
     return selection
 
 

@@ -5,12 +5,14 @@ Both count the amounts on from a known balance, in posting order and in whole ce
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import named
 from ledgerline.functions.money import cents
-from ledgerline.partitioning.lookup import join_lookup
+from ledgerline.partitioning.lookup import join_bounded
 from ledgerline.partitioning.tallies import Tally, add_tallies
 from ledgerline.sources.schemas import BOOKING_COLUMNS, BOOKING_KEY, HAS_CUSTOMER, ID
 from ledgerline.sources.scratch import materialize
@@ -119,6 +121,7 @@ def rows_to_repair(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     into as many cells as there are arrivals, and such stretches are found in each cell. This needs
     only aggregates, never a sort of the stored rows; the price is one further gap per cell.
     """
+    join = partial(join_bounded, most_rows=arrivals.count())
     spans = arrivals.groupBy(ID).agg(
         *named(earliest="min(row_index)", latest="max(row_index)", cells="count(*)")
     )
@@ -127,11 +130,11 @@ def rows_to_repair(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         upper=_known_row("min", "row_index > latest"),
         is_long=f"count_if(row_index BETWEEN earliest AND latest) > {ROWS_PER_ARRIVAL} * cells",
     )
-    spanned = join_lookup(stored, materialize(spans), [ID], "inner")
+    spanned = join(stored, spans, [ID], "inner")
     bounds = materialize(spanned.groupBy(*spans.columns).agg(*reach))
     share = "(double(row_index) - earliest) / (double(latest) - earliest + 1)"
     cell = f"least(greatest(floor({share} * cells), 0), cells - 1) AS cell"
-    stretch = join_lookup(stored, bounds, [ID], "inner").where(
+    stretch = join(stored, bounds, [ID], "inner").where(
         "row_index BETWEEN coalesce(lower, row_index) AND coalesce(upper, row_index)"
     )
     long_accounts = bounds.where("is_long")
@@ -139,7 +142,7 @@ def rows_to_repair(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         return stretch.select(stored.columns)
 
     runs = (
-        join_lookup(arrivals, long_accounts, [ID], "inner")
+        join(arrivals, long_accounts, [ID], "inner")
         .groupBy(ID, F.expr(cell))
         .agg(*named(first="min(row_index)", last="max(row_index)"))
     )
@@ -151,13 +154,13 @@ def rows_to_repair(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         after_to=_known_row("max", after),
     )
     placed = stretch.selectExpr(*stored.columns, "is_long", cell)
-    beside_runs = join_lookup(placed.where("is_long"), materialize(runs), [ID, "cell"], "left")
-    untouched = materialize(beside_runs.groupBy(ID, "cell").agg(*ends))
+    beside_runs = join(placed.where("is_long"), runs, [ID, "cell"], "left")
+    untouched = beside_runs.groupBy(ID, "cell").agg(*ends)
     inside = [
         f"(row_index > {side}_from AND row_index < {side}_to)" for side in ("before", "after")
     ]
     return (
-        join_lookup(placed, untouched, [ID, "cell"], "left")
+        join(placed, untouched, [ID, "cell"], "left")
         .where(f"({' OR '.join(inside)}) IS NOT TRUE")
         .select(stored.columns)
     )

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import named, text
+from ledgerline.functions.expressions import double, double_array, named, text
 from ledgerline.functions.money import cents, money_text
 from ledgerline.operators.histograms import count_bins, fixed_bins
 from ledgerline.operators.tables import labelled_union, melt, union_all
-from ledgerline.partitioning.lookup import join_statistics
 from ledgerline.partitioning.quantiles import exact_percentiles
 from ledgerline.sources.local import local_frame
 from ledgerline.sources.schemas import BOOKING_KEY, ID
@@ -26,9 +26,9 @@ COUNTS = {
     "distinct_count": "count(number) + count(text)",
 }
 KNOWN = "sum(nvl2(value, occurrences, 0))"
-# Moments are taken about the median, which spares them cancellation.
-OFFSET = "sum(occurrences * (value - p50))"
-SCATTER = f"sum(occurrences * pow(value - p50, 2)) - try_divide(pow({OFFSET}, 2), {KNOWN})"
+# Moments are taken about a first estimate of the mean, which spares them cancellation.
+OFFSET = "sum(occurrences * (value - centre))"
+SCATTER = f"sum(occurrences * pow(value - centre, 2)) - try_divide(pow({OFFSET}, 2), {KNOWN})"
 STATISTICS = {
     "identifier": {},
     "measure": {
@@ -36,9 +36,8 @@ STATISTICS = {
         "negative_count": "sum(if(value < 0, occurrences, 0))",
         "min_value": "min(value)",
         "max_value": "max(value)",
-        "mean_value": f"max(p50) + try_divide({OFFSET}, {KNOWN})",
+        "mean_value": f"max(centre) + try_divide({OFFSET}, {KNOWN})",
         "std_value": f"sqrt(try_divide({SCATTER}, {KNOWN} - 1))",
-        **{name: f"max({name})" for name in PERCENTILES},
     },
     "date": {f"{end}_date": f"date_from_unix_date(int({end}(number)))" for end in ("min", "max")},
     "text": {f"{end}_length": f"{end}(length(text))" for end in ("min", "max")},
@@ -91,11 +90,18 @@ def _profile_measures(measures: DataFrame) -> DataFrame:
     units = ", ".join("100" if data_type == "double" else "1" for _, data_type in measures.dtypes)
     value = f"number / array({units})[position] AS value"
     counts = materialize(_value_counts(measures, with_nulls=True)).selectExpr("*", value)
+    mean = F.expr(f"try_divide(sum(occurrences * value), {KNOWN})")
+    overview = sorted(counts.groupBy("position").agg(F.count("*"), mean).collect())
+    size = sum(values for _, values, _ in overview)
+    centres = double_array(double(centre) for *_, centre in overview)
     percentiles = exact_percentiles(
-        counts, ["position"], "value", PERCENTILES, weight="occurrences"
+        counts, ["position"], "value", PERCENTILES, weight="occurrences", size=size
+    )
+    centred = counts.selectExpr("*", f"get({centres}, position) AS centre")
+    return union_all(
+        _per_column(centred, measures.columns, COUNTS | STATISTICS["measure"]),
+        percentiles.selectExpr(f"{_column_name(measures.columns)} AS {COLUMN}", *PERCENTILES),
     )
-    joined = join_statistics(counts, percentiles, ["position"], "left")
-    return _per_column(joined, measures.columns, COUNTS | STATISTICS["measure"])
 
 
 def frequent_values(table: DataFrame, top: int = 10) -> DataFrame:

@@ -36,6 +36,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return _join_salted(rows, lookup, keys, how)
 
 
+def join_bounded(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, most_rows: int
+) -> DataFrame:
+    """``join_lookup`` for an unstored table of numbers that has at most ``most_rows`` rows."""
+    most_bytes = most_rows * BYTES_PER_FIELD * (1 + len(lookup.columns))
+    if most_bytes <= MAX_LOOKUP_BYTES.get(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_lookup(rows, materialize(lookup), keys, how)
+
+
 def join_statistics(
     rows: DataFrame, statistics: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from ledgerline.llm.scoring.language_model import Subwords, fit_language_model,
 from ledgerline.llm.scoring.unigrams import fit_unigrams
 from ledgerline.llm.scoring.word_pass import from_words
 from ledgerline.llm.search.neighbours import nearest_neighbours
-from ledgerline.llm.support.documents import identified_texts
+from ledgerline.llm.support.documents import identified_texts, use_small_batches
 from ledgerline.llm.support.tables import stored
 from ledgerline.llm.tokens.byte_pairs import BytePairs
 from ledgerline.llm.tokens.files import vocabulary_file
@@ -36,7 +36,8 @@ JUNK, READABLE, CLEAN = 0, 1, 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the folder."""
+    """One table of the folder, in a session that is set up for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

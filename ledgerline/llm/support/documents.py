@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.support.tables import stored
 from ledgerline.partitioning.lookup import join_lookup
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BATCH_BYTES = 8 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session has chosen a size of its own.
+
+    A task holds several copies of a batch outside the JVM's heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, TEXT_BATCH_BYTES)
+
 
 def readable(text: Column | str) -> Column:
     """A text with null as empty, and with U+FFFD for bytes that are not UTF-8."""

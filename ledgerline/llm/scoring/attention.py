@@ -2,10 +2,12 @@
 
 The network predicts the class of the next token. Reductions along a short axis are slow in numpy,
 so sums are matrix products, and bounded inputs stand in for subtracting the maximum in a softmax.
+Powers of 2 stand in for those of e, as they take half the time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,7 +15,8 @@ import numpy as np
 
 from ledgerline.llm.support.arrays import Ragged, ranges
 
-LARGEST_AFFINITY = 30.0
+LOG2_E = 1 / math.log(2)
+LARGEST_AFFINITY = 40.0
 SEED = 5
 # Tokens must differ clearly from the start, or attention settles before it finds what they tell.
 INITIAL_SPREADS = {"embedding": 0.5, "position": 0.1, "affinity": 0.03, "value": 0.1, "output": 0.1}
@@ -87,11 +90,13 @@ def windows(
     if seed is not None:
         np.random.default_rng(seed).shuffle(order)
     for first in np.unique(firsts).tolist():
-        alike, places = order[firsts[order] == first], np.arange(first, context)
-        for rows in np.array_split(alike, -(-len(alike) // batch)):
-            span = spans[ids.offsets[texts[rows]] + starts[rows]]
-            inputs, targets = span[:, :-1].astype(np.intp), span[:, first + 1 :].astype(np.intp)
-            yield Windows(texts[rows], inputs, first, targets, places < ends[rows, None])
+        rows = order[firsts[order] == first]
+        owners, span = texts[rows], spans[ids.offsets[texts[rows]] + starts[rows]]
+        inputs, targets = span[:, :-1].astype(np.intp), span[:, first + 1 :].astype(np.intp)
+        counted = np.arange(first, context) < ends[rows, None]
+        for start in range(0, len(rows), batch):
+            part = slice(start, start + batch)
+            yield Windows(owners[part], inputs[part], first, targets[part], counted[part])
 
 
 class Network:
@@ -110,16 +115,16 @@ class Network:
         asking = x[:, first:].reshape(-1, width)
         queries = (asking @ p["affinity"]).reshape(len(x), -1, width)
         attention = queries @ keys
-        np.exp(attention.clip(-LARGEST_AFFINITY, LARGEST_AFFINITY, out=attention), out=attention)
+        np.exp2(attention.clip(-LARGEST_AFFINITY, LARGEST_AFFINITY, out=attention), out=attention)
         attention *= (np.exp(p["distance"])[self._distances] * (self._distances >= 0))[first:]
         attention /= _spread_sums(attention)
         mixed = (attention @ x).reshape(-1, width)
         hidden = mixed @ p["value"]
         hidden += asking
         np.tanh(hidden, out=hidden)
-        odds = p["output"].T @ hidden.T
-        odds += p["bias"][:, None]
-        np.exp(odds, out=odds)
+        odds = (LOG2_E * p["output"].T) @ hidden.T
+        odds += LOG2_E * p["bias"][:, None]
+        np.exp2(odds, out=odds)
         return Pass(x, keys, queries, attention, mixed, hidden, odds, odds.sum(axis=0))
 
     def backward(
@@ -147,6 +152,7 @@ class Network:
         by_places = np.tensordot(over_batch, by_affinity, 1)
         gradients["distance"] = np.bincount(self._distances[visible], by_places[visible])
 
+        by_affinity *= math.log(2)
         by_x = by_sum.reshape(shape)
         by_x += run.attention.transpose(0, 2, 1) @ by_mixed
         by_x += by_affinity.transpose(0, 2, 1) @ run.queries

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import double, named
 from ledgerline.llm.scoring.word_pass import Columns, lower_words
-from ledgerline.llm.support.arrays import small_batches
+from ledgerline.llm.support.arrays import SLICE_BYTES, small_batches
 from ledgerline.llm.support.documents import id_and_text
 from ledgerline.llm.support.tables import stored
 from ledgerline.llm.support.words import Words
 
-# Words are counted in larger slices than other work is done in, so that fewer counts are shuffled.
-COUNTED_BYTES = 16 * 2**20
+# A task adds up the counts of its slices, and hands them on, whenever it holds this many.
+HELD_COUNTS = 1_000_000
 LONGEST_COMMON_WORD = 40
 
 
@@ -100,10 +100,15 @@ def fit_unigrams(docs: DataFrame, smoothing: float = 0.1, common_words: int = 40
     """Count the words of all rows, also repeated ones. A null text is just an end token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, COUNTED_BYTES):
+        held = []
+        for batch in small_batches(batches, 2 * SLICE_BYTES):
             words = lower_words(batch["text"])
             uses = np.bincount(words.texts.values, minlength=len(words.vocabulary))
-            yield pa.record_batch({"word": words.vocabulary, "uses": uses}).filter(uses > 0)
+            held.append(pa.record_batch({"word": words.vocabulary, "uses": uses}).filter(uses > 0))
+            if sum(map(len, held)) >= HELD_COUNTS:
+                yield from _added_up(held)
+                held = []
+        yield from _added_up(held)
 
     counted = id_and_text(docs).select("text").mapInArrow(count, "word string, uses bigint")
     # Nearly all of a task's words differ, so adding them up before the shuffle would gain nothing.
@@ -113,6 +118,13 @@ def fit_unigrams(docs: DataFrame, smoothing: float = 0.1, common_words: int = 40
     return Unigrams(table, common, texts, (words or 0) + texts, distinct + (texts > 0))
 
 
+def _added_up(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    if not counts:
+        return []
+    by_word = pa.Table.from_batches(counts).group_by("word", use_threads=False)
+    return by_word.aggregate([("uses", "sum")]).rename_columns(["word", "uses"]).to_batches()
+
+
 def _commonest(table: DataFrame, limit: int) -> pa.Table:
     """At most ``limit`` short words: all from the lowest level of counts that allows it."""
     short = table.where(f"octet_length(word) <= {LONGEST_COMMON_WORD}")

@@ -68,6 +68,13 @@ def test_quality_on_held_out_documents(tables, quality_model):
     )
 
 
+def test_the_quality_query_keeps_what_the_labels_call_readable(spark, sample_dir):
+    labels = queries.read_table(spark, sample_dir, "labels")
+    result = queries.quality_grades(spark, sample_dir).join(labels, "doc_id", "left").toPandas()
+    assert len(result) == queries.read_table(spark, sample_dir, "documents").count()
+    assert result.groupby("quality").kept.mean().to_dict() == {0: 0, 1: 1}
+
+
 def test_quality_of_odd_rows(spark, quality_model):
     docs = documents(spark, ODD_ROWS)
     graded = grade_documents(docs, quality_model, queries.READABLE).collect()

@@ -77,12 +77,12 @@ def profile_columns(table: DataFrame) -> DataFrame:
     if others := table.drop(*measures).columns:
         counts = _value_counts(table.select(others), with_nulls=True)
         parts.append(_per_column(counts, others, COUNTS | described))
-    zeros = [(name, 0, 0, 0, *[0 if name in measures else None] * 2) for name in kinds]
     counted = [*COUNTS, "zero_count", "negative_count"]
-    if_empty = local_frame(
-        table.sparkSession, zeros, f"{COLUMN} string, {' bigint, '.join(counted)} bigint"
-    )
-    both = union_all(*parts, if_empty)
+    signs = {name: (0, 0) if name in measures else (None, None) for name in kinds}
+    zeros = [(name, 0, 0, 0, *signs[name]) for name in kinds]
+    ddl = ", ".join([f"{COLUMN} string", *(f"{name} bigint" for name in counted)])
+    # Each part has some statistics of some columns. The zeros count only if the table is empty.
+    both = union_all(*parts, local_frame(table.sparkSession, zeros, ddl))
     return both.groupBy(COLUMN).agg(*named(**{name: f"max({name})" for name in both.columns[1:]}))
 
 

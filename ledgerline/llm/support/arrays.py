@@ -135,7 +135,8 @@ def slice_bounds(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]
 
 def small_columns(texts: pa.Array) -> Iterator[pa.Array]:
     """A string column without nulls, in slices of about ``SLICE_BYTES``."""
-    return (texts[part] for part in slice_bounds(pc.binary_length(texts).to_numpy()))
+    yield from (texts[part] for part in slice_bounds(pc.binary_length(texts).to_numpy()))
+    _give_memory_back()
 
 
 def small_batches(
@@ -145,6 +146,7 @@ def small_batches(
     for batch in batches:
         sizes = pc.binary_length(batch[by]).to_numpy()
         yield from (batch[part] for part in slice_bounds(sizes, limit))
+    _give_memory_back()
 
 
 def whole_groups(
@@ -160,3 +162,8 @@ def whole_groups(
             held = held[edges[-1] :]
     if held is not None and held.num_rows:
         yield held, [slice(0, held.num_rows)]
+
+
+def _give_memory_back() -> None:
+    """A worker outlives its task, and would keep Arrow's freed buffers while it waits."""
+    pa.default_memory_pool().release_unused()

@@ -82,15 +82,18 @@ class BytePairs:
             breaks = ids == self.ranks[b"\n"]
             return Ragged(ids, np.append(0, np.flatnonzero(breaks) + 1)).where(~breaks)
 
+        def encode_other(word: str) -> list[int]:
+            # Loading the library takes dozens of megabytes, which a mere line feed is not worth.
+            if len(encoded := word.encode()) == 1 and word not in self.special:
+                return [self.ranks[encoded]]
+            return library().encode(word, add_special_tokens=False).ids
+
         def encode_others(words: pa.Array) -> Ragged:
-            encode = library().encode
-            ids = [encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
+            ids = list(map(encode_other, words.to_pylist()))
             return Ragged.from_lists(pa.array(ids, pa.list_(pa.int32())))
 
         def encode_words(words: pa.Array) -> Ragged:
             latin = self._is_latin(words)
-            if latin.all():
-                return encode_latin(words)
             ids = encode_latin(words.filter(latin)).followed_by(encode_others(words.filter(~latin)))
             return ids.take(np.where(latin, np.cumsum(latin), latin.sum() + np.cumsum(~latin)) - 1)
 

@@ -153,16 +153,17 @@ def rows_to_repair(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         after_from=_known_row("min", after),
         after_to=_known_row("max", after),
     )
-    placed = stretch.selectExpr(*stored.columns, "is_long", cell)
+    placed = materialize(stretch.selectExpr(*stored.columns, "is_long", cell))
     beside_runs = join(placed.where("is_long"), runs, [ID, "cell"], "left")
     untouched = beside_runs.groupBy(ID, "cell").agg(*ends)
     inside = [
         f"(row_index > {side}_from AND row_index < {side}_to)" for side in ("before", "after")
     ]
     return (
-        join(placed, untouched, [ID, "cell"], "left")
+        join(placed.where("is_long"), untouched, [ID, "cell"], "left")
         .where(f"({' OR '.join(inside)}) IS NOT TRUE")
         .select(stored.columns)
+        .union(placed.where("NOT is_long").select(stored.columns))
     )
 
 

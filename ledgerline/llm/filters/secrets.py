@@ -77,15 +77,23 @@ ALLOW_LIST = (
 
 @dataclass(frozen=True)
 class Scanner:
-    """What counts as a secret. The allow-list suppresses finds by entropy, never by pattern."""
+    """What counts as a secret. The allow-list suppresses finds by entropy, never by pattern.
+
+    A pattern's span is its group, the part to mask. With ``whole_matches`` it is the whole match,
+    so that an assignment's span begins at the credential's name.
+    """
 
     patterns: Sequence[Pattern] = PATTERNS
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
     def spans(self, column: str) -> str:
         """SQL for the spans in a column without nulls, by start and then by kind as listed."""
-        found = [_pattern_spans(column, rule, rank) for rank, rule in enumerate(self.patterns)]
+        found = [
+            _pattern_spans(column, rule, rank, self.whole_matches)
+            for rank, rule in enumerate(self.patterns)
+        ]
         for rank, rule in enumerate(self.classes, len(found)):
             found.append(_entropy_spans(column, rule, rank, self.allow_list))
         return f"sort_array(concat(CAST(array() AS {SPANS}), {', '.join(found)}))"
@@ -151,8 +159,8 @@ def peak_entropy(candidate: str, characters: CharacterClass, enough: float = 8.0
     return let("codes", codes, slide)
 
 
-def _pattern_spans(column: str, rule: Pattern, rank: int) -> str:
-    matches = _matches(column, rule.regex, rule.group)
+def _pattern_spans(column: str, rule: Pattern, rank: int, whole: bool) -> str:
+    matches = _matches(column, rule.regex, rule.group, whole)
     return _as_spans(f"filter({matches}, m -> length(m.value) >= {rule.min_length})", rule, rank)
 
 
@@ -165,20 +173,23 @@ def _entropy_spans(column: str, rule: CharacterClass, rank: int, allow_list: Seq
 
 
 def _as_spans(matches: str, rule: Pattern | CharacterClass, rank: int) -> str:
-    span = struct(
-        start="m.end - length(m.value)", rank=str(rank), end="m.end", kind=text(rule.kind)
-    )
+    span = struct(start="m.start", rank=str(rank), end="m.end", kind=text(rule.kind))
     return f"transform({matches}, m -> {span})"
 
 
-def _matches(column: str, regex: str, group: int) -> str:
-    """SQL for each match's group as ``value``, and its ``end``: the gaps and matches so far."""
+def _matches(column: str, regex: str, group: int, whole: bool = False) -> str:
+    """SQL for each match's group as ``value``, and its ``end``: the gaps and matches so far.
+
+    ``start`` is that of the group, or that of the ``whole`` match.
+    """
     pattern = text(regex)
     hits = f"regexp_extract_all({column}, {pattern}, 0)"
     gaps = f"slice(split({column}, {pattern}), 1, size(found))"
-    steps = f"zip_with({gaps}, {hits}, (gap, hit) -> length(gap) + length(hit))"
+    steps = f"zip_with({gaps}, hits, (gap, hit) -> length(gap) + length(hit))"
     ends = _running(steps, "so_far + item")
-    located = f"zip_with(found, {ends}, (v, e) -> {struct(value='v', end='e')})"
+    spanned = "hits[n]" if whole else "found[n]"
+    match = struct(value="found[n]", start=f"e - length({spanned})", end="e")
+    located = let("hits", hits, f"transform({ends}, (e, n) -> {match})")
     found = f"regexp_extract_all({column}, {pattern}, {group})"
     return let("found", found, f"if(size(found) = 0, array(), {located})")
 

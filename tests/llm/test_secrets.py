@@ -39,9 +39,9 @@ KNOWN_SHAPES = [
 ]
 
 
-def by_pattern(text: str) -> list[tuple]:
+def by_pattern(text: str, whole: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, regex, group, least in KNOWN_SHAPES
         for match in re.finditer(regex, text)
         if len(match[group]) >= least
@@ -128,13 +128,24 @@ def test_masking_covers_overlapping_spans_once_and_keeps_the_rest(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
 
 
+def test_a_reported_assignment_spans_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    texts = [f"🙂 Token = 'abcdef' password=short secret:{ACCESS_KEY}", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = secret_spans(spark, str(tmp_path))
+    listed = "assign:2:17,assign:34:61,access:41:61"
+    assert sorted(map(tuple, report.collect())) == [
+        (0, 2, 1, 0, sha256(listed.encode()).hexdigest(), listed),
+        (1, 0, 0, 0, sha256(b"").hexdigest(), ""),
+    ]
+
+
 def test_the_sample_is_scanned_without_python_or_a_shuffle(spark, sample_dir):
     texts, report = sample_texts(sample_dir), secret_spans(spark, sample_dir)
     assert not re.search("Python|Arrow|Exchange", physical_plan(report))
     rows = report.collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
-        spans = by_pattern(texts[row.doc_id])
+        spans = by_pattern(texts[row.doc_id], whole=True)
         listed, kinds = [":".join(map(str, span)) for span in spans], Counter(s[0] for s in spans)
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert (row.n_assign, row.n_access, row.n_hex) == (

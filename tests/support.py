@@ -30,6 +30,7 @@ RAW_FILES = {
 
 SPLIT_EVERYTHING = {settings.MAX_GROUP_ROWS.key: 24}
 NO_BROADCAST = {settings.MAX_LOOKUP_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+SMALL_LOOKUPS = NO_BROADCAST | {settings.MAX_LOOKUP_BYTES.key: 2000}
 
 
 def session_with(spark: SparkSession, config: Mapping[str, object]) -> SparkSession:
@@ -109,3 +110,28 @@ def rows_per_task(rows: DataFrame) -> list[int]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run ``rows``, and count the records that the shuffles of its final plan write."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(children.apply(n)) for n in range(children.size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def many_bookings(spark: SparkSession, accounts: int, each: int) -> DataFrame:
+    """One booking a day, account by account. Every seventh has no balance."""
+    return spark.range(0, accounts * each, 1, 2).selectExpr(
+        f"id div {each} AS customer_id",
+        f"date_add(DATE '2022-05-01', int(id % {each})) AS txn_date",
+        "-double(id % 90) AS amount",
+        "if(id % 7 = 3, NULL, double(id)) AS balance",
+        "2 * id AS row_index",
+    )

@@ -9,8 +9,15 @@ import pytest
 
 from ledgerline import Catalog, Parameters
 from ledgerline.jobs.updates import merge_extract
-from ledgerline.sources.revisions import RevisedTable
-from tests.support import assert_same_rows, frame, session_with, stated_result
+from ledgerline.sources.revisions import RevisedTable, overlay
+from tests.support import (
+    SMALL_LOOKUPS,
+    assert_same_rows,
+    frame,
+    session_with,
+    shuffled_rows,
+    stated_result,
+)
 
 DDL = "key int, value int"
 
@@ -81,3 +88,12 @@ def test_merging_again_after_a_stop_or_as_a_further_extract_changes_nothing(
     raw = stated_result(awkward_dir, "merged_bookings").drop_columns("origin")
     assert_same_rows(catalog.load("stored_transactions"), raw)
     assert catalog.revised("current_customers").changes(2).isEmpty()
+
+
+def test_many_changes_are_laid_over_stored_rows_without_shuffling_those(spark):
+    session = session_with(spark, SMALL_LOOKUPS)
+    stored = dict.fromkeys([None, *range(10_000)], 0)
+    changes = dict.fromkeys([None, *range(0, 15_000, 100)], 1)
+    merged = overlay(*(frame(session, rows.items(), DDL) for rows in (stored, changes)), ["key"])
+    assert shuffled_rows(merged) < 1000
+    assert_same_rows(merged, frame(session, (stored | changes).items(), DDL))

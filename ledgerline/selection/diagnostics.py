@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import (
     constant_array,
-    double,
     if_constant,
     named,
     quoted,
@@ -17,9 +17,9 @@ from ledgerline.functions.expressions import (
 from ledgerline.operators.density import density_curves
 from ledgerline.operators.histograms import choose_bins, count_bins
 from ledgerline.operators.separation import separation
-from ledgerline.operators.tables import aggregate_to_rows, melt
+from ledgerline.operators.tables import melt, melt_by_position, name_at
 from ledgerline.partitioning.ranks import TIE_SCALE, comparable
-from ledgerline.selection.skew import CLIPPING, NEVER_TRANSFORMED, skewness_of
+from ledgerline.selection.skew import CLIPPING, FORMULAS, NEVER_TRANSFORMED, skewness_of
 from ledgerline.selection.stages import Selection
 from ledgerline.sources.local import local_frame
 
@@ -27,6 +27,9 @@ EFFECTS_DDL = (
     "feature string, skewness double, transform_name string, skewness_after double, "
     "clipped_values bigint"
 )
+TRANSFORMS_DDL = (
+    "place int, feature string, skewness double, transform_name string, greatest double"
+)
 
 
 def variances(table: DataFrame) -> DataFrame:
@@ -40,10 +43,11 @@ def variances(table: DataFrame) -> DataFrame:
 
 def distributions(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """A histogram of each feature, with as many bins as suit it."""
-    values = melt(table, features, "feature", "value").where("value IS NOT NULL")
+    values = melt_by_position(table, features, "feature", "value").where("value IS NOT NULL")
     layout = choose_bins(values, ["feature"], "value")
     counted = count_bins(values, layout, ["feature"], "value")
-    return counted.withColumnsRenamed({"bins": "chosen_bins", "value_count": "customers"})
+    by_name = counted.withColumn("feature", F.expr(name_at(features, "feature")))
+    return by_name.withColumnsRenamed({"bins": "chosen_bins", "value_count": "customers"})
 
 
 def densities(table: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -54,19 +58,26 @@ def densities(table: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def transform_effects(table: DataFrame, selection: Selection) -> DataFrame:
     """Each transformable feature's skewness before and after, and the values that were clipped."""
-    rows = {}
-    for feature, transform in selection.transforms.items():
-        if feature not in NEVER_TRANSFORMED:
-            clipped = f"count_if({quoted(feature)} < -1e-6D)"
-            rows[feature] = {
-                "skewness": double(transform.skewness),
-                "transform_name": f"'{transform.name}'",
-                "skewness_after": skewness_of(transform.sql(quoted(feature))),
-                "clipped_values": clipped if transform.name in CLIPPING else "0L",
-            }
-    if not rows:
+    chosen = {name: t for name, t in selection.transforms.items() if name not in NEVER_TRANSFORMED}
+    if not chosen:
         return local_frame(table.sparkSession, [], EFFECTS_DDL)
-    return aggregate_to_rows(table, "feature", rows)
+    rows = [(n, name, t.skewness, t.name, t.greatest) for n, (name, t) in enumerate(chosen.items())]
+    transforms = local_frame(table.sparkSession, rows, TRANSFORMS_DDL)
+    cases = " ".join(
+        f"WHEN {text(name)} THEN {formula.format(x='value', greatest='greatest')}"
+        for name, formula in FORMULAS.items()
+    )
+    is_clipped = f"value < -1e-6D AND transform_name IN ({', '.join(map(text, CLIPPING))})"
+    # One set of aggregates per feature would make more code than the JVM compiles.
+    measured = (
+        melt_by_position(table, list(chosen), "place", "value")
+        .join(F.broadcast(transforms), "place")
+        .select("place", *named(after=f"CASE transform_name {cases} END", is_clipped=is_clipped))
+        .groupBy("place")
+        .agg(*named(skewness_after=skewness_of("after"), clipped_values="count_if(is_clipped)"))
+    )
+    effects = transforms.join(measured, "place", "left").drop("place", "greatest")
+    return effects.fillna({"clipped_values": 0})
 
 
 def shapes_and_transforms(table: DataFrame, selection: Selection) -> DataFrame:

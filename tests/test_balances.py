@@ -16,7 +16,16 @@ from ledgerline.operators.balances import (
 from ledgerline.sources.revisions import overlay
 from ledgerline.sources.schemas import BOOKING_KEY, TRANSACTIONS
 from ledgerline.sources.scratch import materialize
-from tests.support import assert_same_rows, column, frame, physical_plan, rows_per_task
+from tests.support import (
+    SMALL_LOOKUPS,
+    assert_same_rows,
+    column,
+    frame,
+    many_bookings,
+    physical_plan,
+    rows_per_task,
+    session_with,
+)
 
 # Amounts, raw balances and repaired balances.
 EXAMPLES = [
@@ -165,3 +174,31 @@ def test_scattered_arrivals_give_what_a_new_repair_gives(spark, exact_backfill):
     merged = frame(spark, {row[::4]: row for row in rows + arriving}.values(), TRANSACTIONS)
     revised = overlay(stored, changes.drop("origin"), BOOKING_KEY)
     assert_same_rows(revised, repair_balances(merged, exact_backfill=exact_backfill))
+
+
+@pytest.mark.parametrize("exact_backfill", [False, True])
+def test_a_large_batch_gives_the_same_revision_without_copying_the_stored_rows(
+    spark, monkeypatch, exact_backfill
+):
+    def revision(session):
+        rows = many_bookings(session, 50, 100)
+        stored = materialize(repair_balances(rows, exact_backfill=exact_backfill))
+        arrivals = rows.where("row_index % 62 = 0 AND customer_id > 2").selectExpr(
+            "nullif(customer_id, 9) AS customer_id",
+            "txn_date",
+            "5D AS amount",
+            "if(row_index % 3 = 0, 1D, NULL) AS balance",
+            "row_index + row_index % 4 div 2 AS row_index",
+        )
+        return revise_balances(stored, arrivals.union(arrivals), exact_backfill).toArrow()
+
+    def counting(rows):
+        rows = materialize(rows)
+        copied.append(rows.count())
+        return rows
+
+    expected, copied = revision(spark), []
+    monkeypatch.setattr("ledgerline.operators.balances.materialize", counting)
+    assert set(expected["origin"].to_pylist()) == {"added", "replaced", "kept"}
+    assert_same_rows(revision(session_with(spark, SMALL_LOOKUPS)), expected)
+    assert sum(copied) < 500

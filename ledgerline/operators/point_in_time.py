@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import EARLIER, named, over
 from ledgerline.functions.money import money_mean
 from ledgerline.operators.offers import DECLINED, TAKEN_UP
-from ledgerline.operators.rolling import SERIES, add_rolling_series
+from ledgerline.operators.rolling import DATE_ORDER, SERIES, split_series
 from ledgerline.operators.tables import union_all
 from ledgerline.sources.schemas import HAS_CUSTOMER, ID
 
@@ -20,8 +21,9 @@ def as_of_offers(bookings: DataFrame, offers: DataFrame) -> DataFrame:
     It holds that day's offers and their label, the offers before, and the ``ACCOUNT_STATE`` of the
     last booking dated before that day, or nulls. Undated rows and offers to nobody are ignored.
 
-    Both tables are first reduced to a row per customer and day. The as-of join is then one window
-    whose groups are no longer than the calendar, however busy the account.
+    The offers are first reduced to a row per customer and day, and the bookings to the last one
+    before each such day. The as-of join is then one window whose groups are no longer than the
+    calendar, however busy the account.
     """
     offer_days = (
         offers.where(f"{HAS_CUSTOMER} AND offer_date IS NOT NULL")
@@ -35,13 +37,7 @@ def as_of_offers(bookings: DataFrame, offers: DataFrame) -> DataFrame:
             )
         )
     )
-    closing_states = (
-        add_rolling_series(bookings)
-        .where("txn_date IS NOT NULL")
-        .groupBy(ID, "txn_date")
-        .agg(*named(**{name: f"max_by({name}, row_index)" for name in ACCOUNT_STATE[1:]}))
-        .selectExpr(ID, f"struct({', '.join(ACCOUNT_STATE)}) AS state")
-    )
+    closing_states = _states_before(offer_days, bookings)
     # A day's offers come before its closing state, and so do not see it.
     before = over([ID], ["day", "offers NULLS LAST"], EARLIER)
     history = {
@@ -57,3 +53,29 @@ def as_of_offers(bookings: DataFrame, offers: DataFrame) -> DataFrame:
         .where("offers IS NOT NULL")
         .selectExpr(*that_day, "int(takeups > 0) AS label", *history, "known.*")
     )
+
+
+def _states_before(offer_days: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The ``state`` of each booking that is its account's last before some offer day.
+
+    Ordinary accounts are already sorted for their series, so their other rows go without a shuffle.
+    """
+    wanted = offer_days.selectExpr(f"{ID} AS offered_to", "offer_date")
+    is_last_before = F.expr(
+        f"{ID} = offered_to AND txn_date < offer_date AND (next_date < offer_date) IS NOT TRUE"
+    )
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return (
+            rows.where("txn_date IS NOT NULL")
+            .selectExpr("*", f"lead(txn_date) {over([ID], DATE_ORDER)} AS next_date")
+            .where("next_date IS DISTINCT FROM txn_date")
+            .join(wanted, is_last_before, "left_semi")
+            .selectExpr(ID, f"struct({', '.join(ACCOUNT_STATE)}) AS state")
+        )
+
+    def busy(rows: DataFrame) -> DataFrame:
+        closing = {name: f"max_by({name}, row_index)" for name in ["row_index", *ACCOUNT_STATE]}
+        return ordinary(rows.groupBy(ID, "day").agg(*named(**closing)))
+
+    return split_series(bookings).each(ordinary, busy).union()

@@ -27,8 +27,10 @@ def sketches(texts: DataFrame, match: LineMatch, work: Workspace) -> DataFrame:
     """
     p, q = match.ratio
     lines = texts.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    hashes = f"array_distinct(transform({TOKENS}, token -> {TOKEN_HASH}))"
-    codes = f"sort_array(transform({hashes}, h -> rarity[int(h & {match.cells - 1}L)] | h))"
+    hashes = f"transform({TOKENS}, token -> {TOKEN_HASH})"
+    # Outside a lambda's arguments and without nulls, arrays are handled as primitive numbers.
+    code = f"coalesce(rarity[int(h & {match.cells - 1}L)] | h, 0L)"
+    codes = f"sort_array(array_distinct(transform({hashes}, h -> {code})))"
     prefix = f"slice(codes, 1, int(size(codes) * {q - p}L div {q}) + 1)"
     return (
         lines.withColumn("rarity", work.store(_rarity_table(lines, match)).scalar())

@@ -100,3 +100,11 @@ def test_the_sample_loses_the_lines_that_all_pairs_find(spark, data_root):
         for doc_id, text in texts.items()
     }
     assert sum(row.n_removed for row in rows) == sum(map(len, removed.values())) > 0
+
+
+def test_a_folder_is_cleared_without_python_in_the_tasks(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [(1, "a b c d e"), (2, "new\na b c d")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *_: pytest.fail("Python in a task"))
+    report = texts_without_repeated_lines(spark, str(tmp_path))
+    assert rows_of(report) == [(1, "a b c d e", 0, []), (2, "new", 1, [1])]

@@ -5,7 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from ledgerline.operators.rolling import SERIES, add_rolling_series
+from ledgerline.operators.rolling import (
+    DATE_ORDER,
+    SERIES,
+    add_rolling_series,
+    complete_series,
+    split_series,
+)
 from ledgerline.operators.rolling_summary import summarize_series
 from ledgerline.sources.schemas import ID
 from tests.support import many_bookings, physical_plan, session_with
@@ -40,3 +46,23 @@ def test_the_series_of_busy_accounts_are_not_computed_again(splitting):
     summary = summarize_series(uneven_accounts(splitting))
     assert physical_plan(summary).count("Window [lag(") == 1
     assert_matches_pandas(summary, uneven_accounts(splitting))
+
+
+def test_ordinary_accounts_are_condensed_without_range_frames(spark):
+    assert "RangeFrame" not in physical_plan(summarize_series(uneven_accounts(spark)))
+
+
+def test_series_completed_in_a_task_equal_those_of_the_windows_bit_for_bit(spark):
+    bookings = spark.range(4000).selectExpr(
+        f"bigint(log(1.3D, id + 1)) AS {ID}",
+        "if(id % 23 = 0, NULL, date_add(DATE'1969-10-01', pmod(hash(id), 200))) AS txn_date",
+        "if(id % 7 = 0, NULL, if(id BETWEEN 50 AND 150, 0.1D, hash(-id) / 7e5D)) AS amount",
+        "if(id % 5 = 0, NULL, id / 100) AS balance",
+        "id AS row_index",
+    )
+    windowed, deferred = (
+        split_series(bookings, defer).ordinary.orderBy(ID, *DATE_ORDER).toArrow()
+        for defer in (False, True)
+    )
+    for name, values in zip(SERIES, complete_series(deferred), strict=True):
+        np.testing.assert_array_equal(values, windowed[name].to_numpy(), err_msg=name)

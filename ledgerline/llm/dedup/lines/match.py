@@ -14,7 +14,8 @@ Numbers = TypeVar("Numbers", Column, np.ndarray)
 LINE = ["doc_id", "line_no"]
 # Splitting at one character is three times as fast as at a class, and nearly always enough.
 HAS_OTHER_BLANKS = " OR ".join(f"contains(line, chr({code}))" for code in (9, 11, 12, 13))
-TOKENS = rf"array_remove(split(line, if({HAS_OTHER_BLANKS}, '\\s', ' ')), '')"
+PIECES = rf"split(line, if({HAS_OTHER_BLANKS}, '\\s', ' '))"
+TOKENS = f"array_remove({PIECES}, '')"
 
 
 @dataclass(frozen=True)

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.dedup.lines.match import LINE, TOKENS, LineMatch
+from ledgerline.llm.dedup.lines.match import LINE, PIECES, LineMatch
 from ledgerline.llm.dedup.lines.partners import with_partner
 from ledgerline.llm.support.tables import Workspace
 
 # A token's code is its rarity class in the high bits, followed by this many bits of its hash.
 HASH_BITS = 56
 TOKEN_HASH = f"shiftrightunsigned(xxhash64(token), {64 - HASH_BITS})"
+EMPTY_HASH = f"shiftrightunsigned(xxhash64(''), {64 - HASH_BITS})"
 # The 64-bit words of each wider bitmap, and the tokens from which the narrower one is too full.
+# Each number of words divides the next.
 WIDE_BITMAPS = {3: 88, 12: 280}
 
 
@@ -23,28 +26,33 @@ def sketches(texts: DataFrame, match: LineMatch, work: Workspace) -> DataFrame:
     """Per line: a ``digest``, its ``size`` in tokens, its ``prefix`` and its bitmaps.
 
     The rarity table is used up in one projection, so that it is never copied into a row. Exploding
-    an array of one then keeps Spark from computing the codes anew for each use.
+    an array of one keeps Spark from computing the hashes anew for each use. Spark interprets
+    lambdas, so a token passes through only three: for its hash, its code and its bit.
     """
     p, q = match.ratio
     lines = texts.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    hashes = f"transform({TOKENS}, token -> {TOKEN_HASH})"
     # Outside a lambda's arguments and without nulls, arrays are handled as primitive numbers.
-    code = f"coalesce(rarity[int(h & {match.cells - 1}L)] | h, 0L)"
-    codes = f"sort_array(array_distinct(transform({hashes}, h -> {code})))"
+    hashes = f"array_distinct(transform({PIECES}, token -> {TOKEN_HASH}))"
+    codes = f"sort_array(transform(hashes, h -> coalesce(rarity[h & {match.cells - 1}L] | h, 0L)))"
     prefix = f"slice(codes, 1, int(size(codes) * {q - p}L div {q}) + 1)"
-    return (
-        lines.withColumn("rarity", work.store(_rarity_table(lines, match)).scalar())
-        .selectExpr(*LINE, "unhex(left(sha2(line, 256), 32)) AS digest", f"array({codes}) AS once")
-        .selectExpr(*LINE, "digest", "explode_outer(once) AS codes")
-        .where(f"size(codes) >= {match.min_tokens}")
-        .selectExpr(
+    coded = (
+        lines.selectExpr(
             *LINE,
-            "digest",
-            "bigint(size(codes)) AS size",
-            f"transform({prefix}, code -> hash(code)) AS prefix",
-            "aggregate(codes, 0L, (bits, c) -> bits ^ shiftleft(1L, hash(c))) AS bitmap",
-            *(f"{_wide_bitmap(words)} AS bitmap_{words}" for words in WIDE_BITMAPS),
+            "unhex(left(sha2(line, 256), 32)) AS digest",
+            f"array(array_remove({hashes}, {EMPTY_HASH})) AS once",
         )
+        .selectExpr(*LINE, "digest", "explode_outer(once) AS hashes")
+        .where(f"size(hashes) >= {match.min_tokens}")
+        .withColumn("rarity", work.store(_rarity_table(lines, match)).scalar())
+        .selectExpr(*LINE, "digest", "hashes", f"{codes} AS codes")
+    )
+    return _with_widest_bitmap(coded).selectExpr(
+        *LINE,
+        "digest",
+        "bigint(size(codes)) AS size",
+        f"transform({prefix}, code -> hash(code)) AS prefix",
+        f"{_folded('widest')} AS bitmap",
+        *(f"{_wide_bitmap(words)} AS bitmap_{words}" for words in WIDE_BITMAPS),
     )
 
 
@@ -52,14 +60,18 @@ def suspects(sketched: DataFrame, match: LineMatch) -> DataFrame:
     """The prefix tokens at which a line meets another that no filter rules out.
 
     Every token flips one bit of a bitmap, so two bitmaps differ in no more bits than tokens do.
+    ``reach`` is the size of the longest line that the tokens from this one on suffice to match.
     """
+    p, q = match.ratio
     bitmaps = ["bitmap", *(f"bitmap_{words}" for words in WIDE_BITMAPS)]
-    postings = sketched.selectExpr(*LINE, "size", *bitmaps, "posexplode(prefix) AS (place, token)")
+    placed = sketched.selectExpr(*LINE, "size", *bitmaps, "posexplode(prefix) AS (place, token)")
+    reach = f"({q} * size - {p + q}L * place) div {p} AS reach"
+    postings = placed.selectExpr(*LINE, "size", *bitmaps, "token", reach)
     differing = ["bit_count(a.bitmap ^ b.bitmap)", *map(_differing_bits, WIDE_BITMAPS)]
     both = F.expr("a.size + b.size")
     filters = [
-        match.enough_shared(F.expr("least(a.size, b.size)"), both),
-        match.enough_shared(F.expr("least(a.size - a.place, b.size - b.place)"), both),
+        # Each line is within the other's reach. Most pairs end here, so it is a single sign test.
+        F.expr("((a.reach - b.size) | (b.reach - a.size)) >= 0"),
         *(match.few_differing(F.expr(f"bigint({bits})"), both) for bits in differing),
         F.expr("a.doc_id != b.doc_id OR a.line_no != b.line_no"),
     ]
@@ -69,7 +81,8 @@ def suspects(sketched: DataFrame, match: LineMatch) -> DataFrame:
 def _rarity_table(lines: DataFrame, match: LineMatch) -> DataFrame:
     """One row, whose ``rarity`` has a number per hash cell that grows with its tokens' count."""
     counted = (
-        lines.selectExpr(f"explode({TOKENS}) AS token")
+        lines.selectExpr(f"explode({PIECES}) AS token")
+        .where("octet_length(token) > 0")
         .selectExpr(f"{TOKEN_HASH} & {match.cells - 1} AS cell")
         .groupBy("cell")
         .agg(F.expr("bigint(2 * log2(count(*))) AS class"))
@@ -79,13 +92,45 @@ def _rarity_table(lines: DataFrame, match: LineMatch) -> DataFrame:
     return every_cell.selectExpr(f"transform({entries}, entry -> entry << {HASH_BITS}) AS rarity")
 
 
+def _with_widest_bitmap(lines: DataFrame) -> DataFrame:
+    """Add ``widest``, the words of a line's widest bitmap, from which the others are folded.
+
+    Each word takes a range of hashes. Sorting the borders of the ranges in among the hashes leaves
+    those of each word side by side.
+    """
+
+    def by_width(sql: Callable[[list[str]], str]) -> str:
+        cases = [
+            f"WHEN size(hashes) >= {tokens} THEN "
+            + sql([f"{(word << HASH_BITS) // words}L" for word in range(words + 1)])
+            for words, tokens in reversed(WIDE_BITMAPS.items())
+        ]
+        return f"CASE {' '.join(cases)} END"
+
+    def flipped(hashes: str) -> str:
+        return f"aggregate({hashes}, 0L, (bits, h) -> bits ^ shiftleft(1L, hash(h)))"
+
+    def places_of(borders: list[str]) -> str:
+        return f"array({', '.join(f'int(array_position(ordered, {at}))' for at in borders)})"
+
+    ordered = by_width(lambda borders: f"sort_array(concat(hashes, array({', '.join(borders)})))")
+    between = "slice(ordered, borders[w - 1] + 1, borders[w] - borders[w - 1] - 1)"
+    wide = f"transform(sequence(1, size(borders) - 1), w -> {flipped(between)})"
+    return (
+        lines.selectExpr("*", f"{ordered} AS ordered")
+        .selectExpr("*", f"{by_width(places_of)} AS borders")
+        .selectExpr("*", f"if(borders IS NULL, array({flipped('hashes')}), {wide}) AS widest")
+    )
+
+
+def _folded(words: str) -> str:
+    return f"aggregate({words}, 0L, (bits, word) -> bits ^ word)"
+
+
 def _wide_bitmap(words: int) -> str:
-    flipped = "bits ^ shiftleft(1L, hash(c))"
-    parts = [
-        f"aggregate(codes, 0L, (bits, c) -> if(c % {words}L = {word}L, {flipped}, bits))"
-        for word in range(words)
-    ]
-    return f"if(size(codes) >= {WIDE_BITMAPS[words]}, array({', '.join(parts)}), NULL)"
+    each = f"int(size(widest) div {words})"
+    parts = [_folded(f"slice(widest, {word} * {each} + 1, {each})") for word in range(words)]
+    return f"if(size(widest) >= {words}, array({', '.join(parts)}), NULL)"
 
 
 def _differing_bits(words: int) -> str:

@@ -12,7 +12,9 @@ from ledgerline.llm.dedup.lines import arrow_filters, sql_filters
 from ledgerline.llm.dedup.lines.match import LineMatch
 from ledgerline.llm.dedup.lines.removal import line_removal_report, remove_lines, repeated_lines
 from ledgerline.llm.queries import texts_without_repeated_lines
+from ledgerline.llm.support.tables import Workspace
 from tests.llm.corpus import ODD_TEXTS, documents, edited, invented_words, rows_of, sample_texts
+from tests.support import physical_plan
 
 
 @pytest.fixture(params=[sql_filters, arrow_filters], ids=["sql", "arrow"])
@@ -108,3 +110,22 @@ def test_a_folder_is_cleared_without_python_in_the_tasks(spark, tmp_path, monkey
     monkeypatch.setattr(type(docs), "mapInArrow", lambda *_: pytest.fail("Python in a task"))
     report = texts_without_repeated_lines(spark, str(tmp_path))
     assert rows_of(report) == [(1, "a b c d e", 0, []), (2, "new", 1, [1])]
+
+
+def test_a_token_is_hashed_once_and_sets_its_bit_once_for_all_bitmaps(spark):
+    with Workspace(spark) as work:
+        docs = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
+        plan = physical_plan(sql_filters.sketches(docs, LineMatch(rarity_bits=4), work))
+    assert plan.count("xxhash64(") == 1
+    # One pass for short lines, or else one for long lines.
+    assert plan.count("shiftleft(") == 2
+
+
+def test_lines_match_across_the_widths_of_their_bitmaps(spark):
+    texts = {}
+    for seed, tokens in enumerate(sql_filters.WIDE_BITMAPS.values()):
+        words = [f"w{seed}_{n}" for n in range(tokens // 5 * 5 + 5)]
+        enough = len(words) * 4 // 5
+        texts[seed] = "\n".join(map("  ".join, [words, words[:enough], words[-enough + 1 :]]))
+    found = repeated_lines(documents(spark, texts.items()), LineMatch(rarity_bits=8))
+    assert dict(found.collect()) == by_all_pairs(texts) == {0: [1], 1: [1]}
